@@ -1,76 +1,84 @@
 """Connected components by repeated contraction.
 
-In each pass the edges are laid out in ranges, and every task merges the nodes that are connected within one
-Arrow batch. Edges between different merged nodes are left for the next pass. A component that fits into a batch
-is finished at once, and no component, however large, has to fit into a task.
+In each pass the edges are laid out in ranges, and every task finds the pieces that are connected within one Arrow
+batch. The pieces are the nodes of the next pass, linked where they have a node in common. A component that fits
+into a batch is finished at once, and no component, however large, has to fit into a task.
 
-Each node meets all its neighbours in some batch and joins the one that comes first in a fresh pseudo-random
-order. So even a long chain shrinks by a constant factor per pass (Boegeholz, Brand and Todor, "In-database
-connected component analysis", 2020).
+A piece holds at least a node with its neighbours, and is named after the member that comes first in a fresh
+pseudo-random order. So even a long chain shrinks by a constant factor per pass (Boegeholz, Brand and Todor,
+"In-database connected component analysis", 2020).
 """
 
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import split_hot_keys
 from tallyhouse.session import materialize
 
 _Batches = Iterator[pd.DataFrame]
 
+_EDGE = ("region", "node", "neighbour")
+_MEMBERSHIP = "region bigint, node string, piece string, priority bigint"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """One row per ``node`` that is linked to another, with ``component``, the id of some node of its component.
+    """One row per ``node`` on an edge, with ``component``, the id of some node of its component.
 
-    ``edges`` has the text columns ``node`` and ``neighbour``, and ``region``, which is the same for all edges
-    of a component. Regions only keep related edges close together; the finer they are, the fewer the passes.
+    ``edges`` has the text columns ``node`` and ``neighbour``, and a number ``region`` that is the same for all
+    edges of a component. Regions only keep related edges close together; the finer they are, the fewer the passes.
     """
     passes = []
-    edges = _without_loops(edges)
-    while not edges.isEmpty():
-        merges = materialize(_merge_neighbours(edges, seed=len(passes)))
-        passes.append(merges)
-        edges = _without_loops(_rename(_rename(edges, "node", merges), "neighbour", merges))
-    if not passes:
-        return edges.select("node", F.col("node").alias("component"))
-    return reduce(lambda later, earlier: _rename(earlier, "component", later), reversed(passes))
-
+    edges = materialize(edges.select(*_EDGE))
+    for seed in count():
+        memberships = materialize(_memberships(edges, seed))
+        passes.append(memberships.where("is_first").select("node", "component"))
+        overlaps = memberships.where(F.col("piece") != F.col("component"))
+        if overlaps.isEmpty():
+            break
+        edges = overlaps.select("region", "piece", "component").distinct().toDF(*_EDGE)
+    return reduce(_follow, reversed(passes))
 
-def _without_loops(edges: DataFrame) -> DataFrame:
-    ends = [F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")]
-    return materialize(edges.where(F.col("node") != F.col("neighbour")).select("region", *ends).distinct())
 
+def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Move the nodes of an earlier pass to the components that their pieces ended up in."""
+    moved = split_hot_keys(earlier, ["component"]).look_up(materialize(later).toDF("component", "merged")).reunite()
+    return moved.select("node", F.coalesce("merged", "component").alias("component"))
 
-def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by the nodes that they were merged into."""
-    joined = rows.join(merges.toDF("_old", "_new"), F.col(column) == F.col("_old"), "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
-
-def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _memberships(edges: DataFrame, seed: int) -> DataFrame:
+    """One row per node and batch, with the node's ``piece`` there and, as ``component``, the first of its pieces."""
     both_ways = edges.union(edges.select("region", "neighbour", "node"))
-    laid_out = both_ways.repartitionByRange(*edges.columns).sortWithinPartitions(*edges.columns)
-    proposals = laid_out.mapInPandas(_batch_merger(seed), "node string, component string, priority bigint")
-    return proposals.groupBy("node").agg(F.min_by("component", "priority").alias("component"))
+    laid_out = both_ways.repartitionByRange(*_EDGE).sortWithinPartitions(*_EDGE)
+    own_pieces = Window.partitionBy("node").orderBy("priority", "piece")
+    return laid_out.mapInPandas(_piece_finder(seed), _MEMBERSHIP).withColumns(
+        {"component": F.first("piece").over(own_pieces), "is_first": F.row_number().over(own_pieces) == 1}
+    )
 
 
-def _batch_merger(seed: int) -> Callable[[_Batches], _Batches]:
+def _piece_finder(seed: int) -> Callable[[_Batches], _Batches]:
     """The task function, as a closure so that it is shipped whole and executors need not import this package."""
 
-    def merge(batches):
+    def find_pieces(batches):
         for batch in batches:
             codes, nodes = pd.factorize(np.concatenate([batch["node"], batch["neighbour"]]))
             priority = pd.util.hash_array(nodes, hash_key=f"{seed:016d}").view(np.int64)
             order = np.argsort(priority)
             nodes, priority, ends = nodes[order], priority[order], np.argsort(order)[codes].reshape(2, -1)
+            region = np.empty(len(nodes), np.int64)
+            region[ends] = batch["region"].to_numpy()
+
+            # Hook the later root of every edge to the earlier one, then point each node straight at its root.
             root = np.arange(len(nodes))
             while (root[ends[0]] != root[ends[1]]).any():
                 np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
                 while (root != root[root]).any():
                     root = root[root]
-            yield pd.DataFrame({"node": nodes, "component": nodes[root], "priority": priority[root]})
+            yield pd.DataFrame({"region": region, "node": nodes, "piece": nodes[root], "priority": priority[root]})
 
-    return merge
+    return find_pieces

@@ -8,13 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_partitions
 
-_MIN_SALTS = 64
-
-
-def salt(rows: DataFrame, identity: Sequence[str | Column]) -> Column:
-    """A repeatable number that deals the rows of any one group out over all shuffle partitions."""
-    return F.pmod(F.xxhash64(*identity), max(_MIN_SALTS, shuffle_partitions(rows.sparkSession))).cast("int")
-
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], *order: str | Column) -> DataFrame:
     """Each group's first row in ascending ``order``, nulls first.
@@ -40,7 +33,8 @@ def first_n_per_group(
         return source.withColumn(name, place).where(F.col(name) <= n)
 
     if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = cut(rows, *keys, salt(rows, rows.columns))
+        salt = F.pmod(F.xxhash64(*rows.columns), shuffle_partitions(rows.sparkSession))
+        rows = cut(rows, *keys, salt)
     return cut(rows, *keys)
 
 
@@ -56,30 +50,3 @@ def thin_out_copies(rows: DataFrame) -> DataFrame:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
     return rows.mapInArrow(distinct, rows.schema)
-
-
-class SaltedGroups:
-    """Gives each row facts about its group, as a window would, but with hot groups split over many tasks.
-
-    ``summarise`` aggregates the groups and notes which salts occur in each. ``attach`` repeats a summary for
-    just those salts and joins on key and salt, so a group of one row costs one copy of its summary and a huge
-    group is dealt out over the cluster. In between, the summary may be filtered or joined with other tables.
-
-    ``rows`` are read by both steps; ``identity`` names columns that tell the rows of a group apart.
-    """
-
-    SALTS = "_salts"
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str], identity: Sequence[str]):
-        self._keys = list(keys)
-        self._rows = rows.withColumn("_salt", salt(rows, identity))
-
-    def summarise(self, *aggregates: Column, where: Column | None = None) -> DataFrame:
-        """One row per group of the rows that meet ``where``. Only those rows are sure to get it attached."""
-        rows = self._rows if where is None else self._rows.where(where)
-        return rows.groupBy(*self._keys).agg(*aggregates, F.collect_set("_salt").alias(self.SALTS))
-
-    def attach(self, summary: DataFrame, how: str = "left") -> DataFrame:
-        """The rows, joined with the summary of their group."""
-        copies = summary.withColumn("_salt", F.explode(self.SALTS)).drop(self.SALTS)
-        return self._rows.join(copies, [*self._keys, "_salt"], how).drop("_salt")

@@ -1,13 +1,13 @@
 """An exact self-join on text that differs by at most one edit.
 
-Comparing all pairs of a block would take time quadratic in its size. Here the work grows with the number of
-rows and with the number of pairs that do match:
-
-1. Texts within one edit of each other agree in their first or their second half, so a row that shares neither
-   half with another row of its block is set aside.
-2. Two texts within one edit become equal when at most one character is deleted from each. The distinct
-   spellings that remain are joined on those deletions, and each match is verified.
-3. Pairs of spellings are expanded into pairs of rows, in salted slices.
+Comparing all pairs of a block would take time quadratic in its size. Here the work grows with the number of rows
+and with the number of pairs that do match:
+
+1. Rows with the same spelling are tied into bundles of bounded size, and only bundles are compared.
+2. Texts within one edit of each other agree in their first or in their second half. Bundles are filed under
+   their halves, and most turn out to be alone there.
+3. The few bundles under one half are compared directly. Where they are many, the rest of their texts must become
+   equal when at most one character is deleted from each, so they are joined on those deletions instead.
 """
 
 from collections.abc import Sequence
@@ -15,71 +15,91 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.groups import SaltedGroups
+from tallyhouse.operators.skew import split_hot_keys
 from tallyhouse.session import materialize, shuffle_partitions
 
-_SALTS = SaltedGroups.SALTS
+BUNDLE_SIZE = 500
+
+# Up to this many bundles under one half, comparing them costs less than shuffling their deletions.
+FEW_BUNDLES = 32
 
 
 def pairs_within_one_edit(rows: DataFrame, identity: str, text: str, block: Sequence[str]) -> DataFrame:
-    """Every pair of rows that are equal and not null in the ``block`` columns and at most one edit apart in ``text``.
+    """Every pair of rows with equal, non-null ``block`` columns whose ``text`` is at most one edit apart.
 
     The result has ``low`` and ``high``, the smaller and the greater ``identity`` of the pair, and ``edits``.
     """
     entries = rows.dropna(subset=[text, *block]).select(
-        F.col(identity).alias("id"), F.struct(*block).alias("block"), F.col(text).alias("text")
-    )
-    by_spelling = SaltedGroups(materialize(_sharing_a_half(entries)), ["block", "text"], identity=["id"])
-    spelling_pairs = _spelling_pairs(by_spelling.summarise(F.count("*").alias("entries")))
-    halfway = by_spelling.attach(spelling_pairs, "inner").select(
-        F.col("id").alias("first_id"),
-        "block",
-        F.col("other_text").alias("text"),
-        F.col("other_salts").alias(_SALTS),
-        "edits",
+        F.col(identity).alias("id"), F.to_json(F.struct(*block)).alias("block"), F.col(text).alias("text")
     )
-    # A fixed number of partitions, because few rows here can become very many pairs in the next join.
-    pairs = by_spelling.attach(halfway.repartition(shuffle_partitions(rows.sparkSession), "first_id"), "inner")
-    return pairs.where((F.col("edits") == 1) | (F.col("first_id") < F.col("id"))).select(
-        F.least("first_id", "id").alias("low"), F.greatest("first_id", "id").alias("high"), "edits"
+    bundles = materialize(_bundles(entries))
+    itself = F.struct(*bundles.columns)
+    within = bundles.where(F.array_size("ids") > 1).select(itself.alias("one"), itself.alias("other"))
+    # A fixed number of partitions, since adaptive execution cannot foresee that one row becomes very many pairs.
+    matches = _matching_bundles(bundles).union(within).repartition(shuffle_partitions(rows.sparkSession), "one", "other")
+    return (
+        matches.distinct()
+        .select(
+            (F.col("one.text") != F.col("other.text")).cast("int").alias("edits"),
+            (F.col("one") != F.col("other")).alias("two_bundles"),
+            F.col("one.ids").alias("id"),
+            F.col("other.ids").alias("other_id"),
+        )
+        .withColumn("id", F.explode("id"))
+        .withColumn("other_id", F.explode("other_id"))
+        .where(F.col("two_bundles") | (F.col("id") < F.col("other_id")))
+        .select(F.least("id", "other_id").alias("low"), F.greatest("id", "other_id").alias("high"), "edits")
     )
 
 
-def _sharing_a_half(entries: DataFrame) -> DataFrame:
-    """The entries that may have a partner. Halves are cut to the length of the shorter text of a pair."""
-
-    def halves(length: Column) -> list[Column]:
-        cut = F.shiftright(length, 1)
-        return [
-            F.xxhash64("block", length, F.lit("first"), F.left("text", cut)),
-            F.xxhash64("block", length, F.lit("second"), F.right("text", length - cut)),
-        ]
+def _bundles(entries: DataFrame) -> DataFrame:
+    """``text``, ``block`` and ``ids``; a spelling with many entries is dealt into as many bundles as it takes."""
 
-    own_length = F.char_length("text")
-    keyed = entries.withColumn("half", F.explode(F.array(*halves(own_length), *halves(own_length - 1))))
-    by_half = SaltedGroups(keyed, ["half"], identity=["id"])
-    shared = by_half.summarise(F.count("*").alias("entries")).where(F.col("entries") > 1)
-    return by_half.attach(shared, "left_semi").select(*entries.columns).distinct()
+    def tie_up(counted: DataFrame) -> DataFrame:
+        bundle = F.pmod(F.xxhash64("id"), F.ceil(F.col("entries") / BUNDLE_SIZE)).alias("bundle")
+        return counted.groupBy("text", "block", bundle).agg(F.collect_list("id").alias("ids")).drop("bundle")
 
+    spellings = split_hot_keys(entries, ["text", "block"])
+    return spellings.with_group_facts(entries=F.count("*")).transform(tie_up).reunite()
 
-def _spelling_pairs(spellings: DataFrame) -> DataFrame:
-    """Each pair of spellings one edit apart, and each spelling that several entries have paired with itself."""
-    text, length = F.col("text"), F.char_length("text")
 
-    def without_character(index: Column) -> Column:
-        return F.xxhash64("block", F.concat(F.left(text, index), F.substr(text, index + 2)))
-
-    # The last index lies past the end and leaves the text whole.
-    deletions = F.array_distinct(F.transform(F.sequence(F.lit(0), length), without_character))
-    ones = spellings.select("block", "text", _SALTS, F.explode(deletions).alias("deletion"))
-    others = ones.toDF("other_block", "other_text", "other_salts", "deletion")
+def _matching_bundles(bundles: DataFrame) -> DataFrame:
+    """The pairs ``one``, ``other`` of different bundles that match. A pair may come more than once."""
+    filed = bundles.select("*", F.inline(_halves()))
+    company = split_hot_keys(filed, ["half"]).with_group_facts(bundles=F.count("*"), useful=F.bool_or("is_shorter"))
+    suspects = materialize(company.reunite().where((F.col("bundles") > 1) & F.col("useful")))
+    keys = F.when(F.col("bundles") <= FEW_BUNDLES, F.array("half")).otherwise(_deletions())
+    keyed = suspects.select(F.struct(*bundles.columns).alias("one"), F.explode(keys).alias("key"))
     is_match = (
-        (text < F.col("other_text"))
-        & (F.col("block") == F.col("other_block"))
-        & (F.levenshtein("text", "other_text", 1) == 1)
+        (F.col("one") < F.col("other"))
+        & (F.col("one.block") == F.col("other.block"))
+        & (F.levenshtein("one.text", "other.text", 1) >= 0)
     )
-    columns = ["block", "text", _SALTS, "other_text", "other_salts"]
     # Spark's size estimates ignore how far an explode multiplies rows, so the hint keeps it from broadcasting.
-    near = ones.join(others.hint("merge"), "deletion").where(is_match).select(*columns).distinct()
-    same = spellings.where(F.col("entries") > 1).select("block", "text", _SALTS, "text", _SALTS).toDF(*columns)
-    return near.withColumn("edits", F.lit(1)).unionByName(same.withColumn("edits", F.lit(0)))
+    return keyed.join(keyed.toDF("other", "key").hint("merge"), "key").where(is_match).select("one", "other")
+
+
+def _halves() -> Column:
+    """The four places to file a text: under either half, as the shorter text of a pair or as the longer one."""
+    text, own_length = F.col("text"), F.char_length("text")
+    places = []
+    for surplus in (0, 1):
+        length = own_length - surplus
+        cut = F.shiftright(length, 1)
+        splits = {
+            "first": (F.left(text, cut), F.right(text, own_length - cut)),
+            "second": (F.right(text, length - cut), F.left(text, cut + surplus)),
+        }
+        for side, (shared, rest) in splits.items():
+            half = F.xxhash64("block", length, F.lit(side), shared)
+            places.append(F.struct(half.alias("half"), rest.alias("rest"), F.lit(surplus == 0).alias("is_shorter")))
+    return F.array(*places)
+
+
+def _deletions() -> Column:
+    """Keys for ``rest`` with each character left out in turn. The last index is past the end and leaves it whole."""
+
+    def without_character(index: Column) -> Column:
+        return F.xxhash64("half", F.concat(F.left("rest", index), F.substr("rest", index + 2)))
+
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.char_length("rest")), without_character))

@@ -1,11 +1,12 @@
 """Where the ballot topic disagrees with the election tables, and how late its messages arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import MINUTE
 from tallyhouse.operators.messages import decode_ballots
 from tallyhouse.operators.ordering import with_earlier_max
+from tallyhouse.operators.skew import split_hot_keys
 from tallyhouse.plans.counting.lookup import (
     LOOKUP_TABLES,
     candidacies,
@@ -14,6 +15,7 @@ from tallyhouse.plans.counting.lookup import (
     named_parties,
 )
 from tallyhouse.schemas import VOTERS
+from tallyhouse.session import materialize
 from tallyhouse.sources import DataFolder
 
 # How far, in seconds, a ballot may trail the newest one before it is called late.
@@ -56,13 +58,16 @@ def ballots_cast_elsewhere(messages: DataFrame, candidates: DataFrame) -> DataFr
 def differing_details(messages: DataFrame, voters: DataFrame) -> DataFrame:
     """One row per ballot of an enrolled voter and detail that is not as on the roll; two nulls are equal."""
 
-    def difference(name: str):
-        sent, enrolled = F.col(f"ballot.{name}"), F.col(f"roll.{name}")
+    def difference(name: str) -> Column:
+        sent, enrolled = F.col(name), F.col(f"roll_{name}")
         values = [sent.cast("string").alias("ballot_value"), enrolled.cast("string").alias("roll_value")]
         return F.when(~sent.eqNullSafe(enrolled), F.struct(F.lit(name).alias("field_name"), *values))
 
-    differences = F.array(*(difference(name) for name in VOTERS.columns if name != "id"))
-    pairs = decode_ballots(messages, *VOTERS.columns).alias("ballot").join(voters.alias("roll"), "id")
+    details = [name for name in VOTERS.columns if name != "id"]
+    ballots = decode_ballots(messages, *VOTERS.columns).select("msg_offset", *VOTERS.columns).dropna(subset="id")
+    roll = voters.withColumnsRenamed({name: f"roll_{name}" for name in details})
+    pairs = split_hot_keys(materialize(ballots), ["id"]).look_up(roll, "inner").reunite()
+    differences = F.array(*map(difference, details))
     return (
         pairs.select("msg_offset", F.col("id").alias("voter_id"), F.explode(differences).alias("found"))
         .where(F.col("found").isNotNull())

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import normalised_name
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.groups import SaltedGroups
 from tallyhouse.operators.near_matches import pairs_within_one_edit
+from tallyhouse.operators.skew import split_hot_keys
 from tallyhouse.plans.results.turnout import with_voted
 from tallyhouse.session import materialize
 from tallyhouse.sources import DataFolder
@@ -25,24 +25,19 @@ def similar_entries(voters: DataFrame) -> DataFrame:
 def entry_clusters(voters: DataFrame, votes: DataFrame) -> DataFrame:
     """The entries that chains of shared details connect, with the size of their cluster and its number of voters."""
     members = connected_components(_links(voters)).withColumnRenamed("node", "id")
-    clusters = SaltedGroups(materialize(with_voted(members, votes)), ["component"], identity=["id"])
-    facts = clusters.summarise(
-        F.min("id").alias("cluster_id"),
-        F.count("*").alias("cluster_size"),
-        F.count_if("voted").alias("entries_voted"),
+    clusters = split_hot_keys(materialize(with_voted(members, votes)), ["component"]).with_group_facts(
+        cluster_id=F.min("id"), cluster_size=F.count("*"), entries_voted=F.count_if("voted")
     )
-    return clusters.attach(facts).select(F.col("id").alias("voter_id"), "cluster_id", "cluster_size", "entries_voted")
+    return clusters.reunite().select(F.col("id").alias("voter_id"), "cluster_id", "cluster_size", "entries_voted")
 
 
 def _links(voters: DataFrame) -> DataFrame:
     """Link each entry to the first entry that shares a detail with it: n entries give n links, not n squared."""
     people = voters.select("id", normalised_name("name").alias("name"), "age", *LINKING_DETAILS)
     details = people.unpivot(["id", "name", "age"], list(LINKING_DETAILS), "detail", "value").dropna()
-    sharers = SaltedGroups(details, ["name", "age", "detail", "value"], identity=["id"])
-    shared = sharers.summarise(F.min("id").alias("neighbour"), F.count("*").alias("entries"))
-    return sharers.attach(shared.where(F.col("entries") > 1), "inner").select(
-        F.xxhash64("name", "age").alias("region"), F.col("id").alias("node"), "neighbour"
-    )
+    sharers = split_hot_keys(details, ["value", "name", "age", "detail"]).with_group_facts(neighbour=F.min("id"))
+    links = sharers.reunite().where(F.col("id") != F.col("neighbour"))
+    return links.select(F.xxhash64("name", "age").alias("region"), F.col("id").alias("node"), "neighbour")
 
 
 def similar_name_registrations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,10 +65,12 @@ def flooding_ids(messages: DataFrame, fraction: float = FLOOD_FRACTION) -> DataF
         .groupBy("part")
         .agg(F.count("*").alias("ballots"), F.call_function("approx_top_k_accumulate", "id", counters).alias("ids"))
     )
-    whole = parts.agg(
+    # Grouping by a constant gives no row for an empty topic, where there would be no sketch to combine.
+    whole = parts.groupBy(F.lit("all")).agg(
         F.sum("ballots").alias("ballots"), F.call_function("approx_top_k_combine", "ids", counters).alias("ids")
     )
-    frequent = whole.select("ballots", F.inline(F.call_function("approx_top_k_estimate", "ids", F.lit(2 * most_ids))))
+    estimates = F.call_function("approx_top_k_estimate", "ids", F.lit(2 * most_ids))
+    frequent = whole.select("ballots", F.inline(estimates))
     return frequent.where(F.col("count") >= fraction * F.col("ballots")).select(
         F.col("item").alias("voter_id"), F.col("count").alias("approx_ballots")
     )

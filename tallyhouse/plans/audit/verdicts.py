@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.groups import SaltedGroups
 from tallyhouse.operators.messages import VOTE_FIELDS, decode_ballots, with_event_time
+from tallyhouse.operators.skew import split_hot_keys
 from tallyhouse.session import materialize, new_work_folder
 from tallyhouse.sources import DataFolder
 from tallyhouse.sources.stored_table import save_table
@@ -28,22 +28,22 @@ def judge_ballots(messages: DataFrame, voters: DataFrame, candidates: DataFrame)
         .when(F.col("constituency_id") == F.col("stands_in"), None)
         .otherwise("wrong_constituency")
     )
-    columns = ["msg_offset", "voter_id", "candidate_id", "voted_time", "constituency_id"]
-    ballots = decode_ballots(messages, *VOTE_FIELDS).withColumnRenamed("id", "voter_id")
-    checked = ballots.join(roll, "voter_id", "left").join(lists, "candidate_id", "left")
-
-    by_voter = SaltedGroups(materialize(checked.select(*columns, fault.alias("fault"))), ["voter_id"], ["msg_offset"])
-    earliest = F.min(F.struct("voted_time", "msg_offset", "candidate_id")).alias("first")
+    ballots = decode_ballots(messages, *VOTE_FIELDS).select("msg_offset", *VOTE_FIELDS).withColumnRenamed("id", "voter_id")
+    compared = (
+        split_hot_keys(materialize(ballots.join(lists, "candidate_id", "left")), ["voter_id"])
+        .look_up(roll)
+        .with_group_facts(first=F.min(F.when(fault.isNull(), F.struct("voted_time", "msg_offset", "candidate_id"))))
+        .reunite()
+    )
     first = F.col("first")
     is_copy = (F.col("candidate_id") == first["candidate_id"]) & (F.col("voted_time") == first["voted_time"])
     verdict = (
-        F.when(F.col("fault").isNotNull(), F.col("fault"))
+        F.when(fault.isNotNull(), fault)
         .when(F.col("msg_offset") == first["msg_offset"], "valid")
         .when(is_copy, "resent")
         .otherwise("second_vote")
     )
-    compared = by_voter.attach(by_voter.summarise(earliest, where=F.isnull("fault")))
-    return with_event_time(compared.select(*columns, verdict.alias("verdict")))
+    return with_event_time(compared.select(*ballots.columns, "constituency_id", verdict.alias("verdict")))
 
 
 def audit_ballots(messages: DataFrame, voters: DataFrame, candidates: DataFrame, output: str) -> DataFrame:

@@ -7,7 +7,7 @@ does not grow with the roll, and only the scoring goes over every voter.
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import DEFAULT_SEED, happens
@@ -19,8 +19,9 @@ from tallyhouse.sources.stored_table import save_table
 
 HELD_OUT_FRACTION = 0.2
 
-_TRAITS = ("age", "gender", "constituency_id")
+_TRAITS = ("age_decade", "gender", "constituency_id")
 _HASHED_FEATURES = 2**15
+_CELLS_PER_TASK = 100_000
 
 # Every effect is drawn towards zero as by a normal prior with this spread, in log-odds. So a small constituency
 # stays near the average, and the pull fades as the roll grows.
@@ -36,7 +37,8 @@ def score_turnout(voters: DataFrame, votes: DataFrame, output: str, seed: int =
     The held-out error and that of a baseline go to ``<output>/errors``.
     """
     held_out = happens(HELD_OUT_FRACTION, seed, "held out", "id").alias("held_out")
-    labelled = materialize(with_voted(voters, votes).select("id", "voted", held_out, *_TRAITS))
+    described = voters.withColumn("age_decade", age_decade()).select("id", held_out, *_TRAITS)
+    labelled = materialize(with_voted(described, votes))
     cells = materialize(labelled.groupBy("voted", "held_out", *_TRAITS).agg(F.count("*").alias("voters")))
     model = _fit(cells.where(~F.col("held_out")))
     save_table(_held_out_errors(_with_probability(cells, model)), f"{output}/errors")
@@ -45,10 +47,8 @@ def score_turnout(voters: DataFrame, votes: DataFrame, output: str, seed: int =
 
 def _with_features(rows: DataFrame) -> DataFrame:
     """Hashing needs no list of categories, and gives a null or unseen one no effect of its own."""
-    inputs = {
-        "decade": age_decade().cast("string"),
-        "gender_and_decade": F.concat_ws(":", "gender", age_decade().cast("string")),
-    }
+    decade = F.col("age_decade").cast("string")
+    inputs = {"decade": decade, "gender_and_decade": F.concat_ws(":", "gender", decade)}
     hasher = FeatureHasher(
         inputCols=[*inputs, "gender", "constituency_id"], outputCol="features", numFeatures=_HASHED_FEATURES
     )
@@ -56,8 +56,8 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def _fit(cells: DataFrame) -> LogisticRegressionModel | None:
-    voter_count = cells.agg(F.sum("voters")).first()[0]
-    if voter_count is None:
+    cell_count, voter_count = cells.agg(F.count("*"), F.sum("voters")).first()
+    if cell_count == 0:
         return None
     regression = LogisticRegression(
         weightCol="voters",
@@ -66,7 +66,8 @@ def _fit(cells: DataFrame) -> LogisticRegressionModel | None:
         standardization=False,
         tol=1e-4,
     )
-    return regression.fit(_with_features(cells).withColumn("label", F.col("voted").cast("double")))
+    examples = _with_features(cells.repartition(1 + cell_count // _CELLS_PER_TASK))
+    return regression.fit(examples.withColumn("label", F.col("voted").cast("double")))
 
 
 def _with_probability(rows: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
@@ -78,10 +79,9 @@ def _with_probability(rows: DataFrame, model: LogisticRegressionModel | None) ->
 
 def _held_out_errors(cells: DataFrame) -> DataFrame:
     """The model's mean squared error beside that of the training turnout of each voter's age decade."""
-    cells = cells.withColumn("age_decade", age_decade())
     label = F.col("voted").cast("int")
 
-    def mean(value):
+    def mean(value: Column) -> Column:
         return F.try_divide(F.sum(value * F.col("voters")), F.sum("voters"))
 
     training = cells.where(~F.col("held_out"))

@@ -1,7 +1,7 @@
 """Setting up an election: the five tables, filled from the register files and the person feed."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +10,9 @@ from tallyhouse.functions.draws import DEFAULT_SEED, derived_uuid
 from tallyhouse.operators.constraints import enforce_key, is_loaded, screen
 from tallyhouse.plans.setup.field import MAJOR_PARTIES, with_drawn_party
 from tallyhouse.plans.setup.people import failed_responses, people_in_feed
-from tallyhouse.plans.setup.registers import import_register
+from tallyhouse.plans.setup.registers import register_entries, unreadable_files
 from tallyhouse.schemas import CANDIDATES, CONSTITUENCIES, ELECTION_TABLES, PARTIES, VOTERS, VOTES, Table
-from tallyhouse.session import materialize, new_work_folder
+from tallyhouse.session import materialize, new_work_folder, run_together
 from tallyhouse.sources import DataFolder, TableSource
 from tallyhouse.sources.stored_table import save_table
 
@@ -26,30 +26,43 @@ def set_up_election(
     Ids and parties are derived from the input, so a rerun, also after a stop, builds the same tables. Returns
     the numbers of rows offered, loaded and refused per table.
     """
-    for name in reversed(ELECTION_TABLES):
-        target.stored(name).clear()
-
     files, feed = source.tables("register_files", "person_feed")
-    entries = import_register(files, f"{target.path}/reports")
-    save_table(failed_responses(feed), f"{target.path}/reports/failed_responses")
+    run_together(
+        target.spark,
+        *(target.stored(name).clear for name in ELECTION_TABLES),
+        partial(save_table, unreadable_files(files), f"{target.path}/reports/unreadable_files"),
+        partial(save_table, failed_responses(feed), f"{target.path}/reports/failed_responses"),
+    )
 
-    accounts = []
-    for table in (PARTIES, CONSTITUENCIES):
-        offers = entries.where(F.col("list_kind") == table.name).select("file_name", "entry_no", *table.columns)
-        judged = enforce_key(screen(offers, table, {}), table, target.table(table.name), ["file_name", "entry_no"])
-        accounts.append(_load(judged, table, target))
+    entries = register_entries(files)
+    parents = run_together(
+        target.spark,
+        partial(_load_entries, entries, PARTIES, target),
+        partial(_load_entries, entries, CONSTITUENCIES, target),
+    )
 
-    # These ids are unique by construction, so the two large tables need no shuffle to enforce their key.
     people = people_in_feed(feed).withColumn("id", derived_uuid("response_id", "person_no"))
-    candidates = people.where(F.col("person_kind") == "candidate")
-    candidates = _with_loaded_party(candidates, target.table("parties"), majors, seed)
-    for table, rows in ((CANDIDATES, candidates), (VOTERS, people.where(F.col("person_kind") == "voter"))):
-        offers = rows.select("response_id", "person_no", *table.columns)
-        accounts.append(_load(screen(offers, table, target.parents_of(table)), table, target))
+    nominees, voters = (people.where(F.col("person_kind") == kind) for kind in ("candidate", "voter"))
+    children = run_together(
+        target.spark,
+        lambda: _load_people(_with_loaded_party(nominees, target.table("parties"), majors, seed), CANDIDATES, target),
+        partial(_load_people, voters, VOTERS, target),
+    )
 
     no_votes = target.table("votes")
-    accounts.append(_account(VOTES, loaded=no_votes, refused=no_votes))
-    return reduce(DataFrame.unionByName, accounts)
+    return reduce(DataFrame.unionByName, [*parents, *children, _account(VOTES, loaded=no_votes, refused=no_votes)])
+
+
+def _load_entries(entries: DataFrame, table: Table, target: DataFolder) -> DataFrame:
+    position = ["file_name", "entry_no"]
+    offers = entries.where(F.col("list_kind") == table.name).select(*position, *table.columns)
+    return _load(enforce_key(screen(offers, table, {}), table, target.table(table.name), position), table, target)
+
+
+def _load_people(people: DataFrame, table: Table, target: DataFolder) -> DataFrame:
+    """Their ids are unique by construction, so the two large tables need no shuffle to enforce the key."""
+    offers = people.select("response_id", "person_no", *table.columns)
+    return _load(screen(offers, table, target.parents_of(table)), table, target)
 
 
 def _with_loaded_party(candidates: DataFrame, parties: DataFrame, majors: Sequence[str], seed: int) -> DataFrame:

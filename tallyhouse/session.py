@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -69,3 +71,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run steps that do not depend on each other at the same time, and return their results in order.
+
+    A small Spark job leaves most of the cluster idle. The steps stay in the caller's job group, so cancelling the
+    caller cancels them.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

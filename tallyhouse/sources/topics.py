@@ -19,6 +19,8 @@ KAFKA_SCHEME = "kafka://"
 # Kafka counts offsets per partition. The low bits of msg_offset hold the partition, which makes it unique.
 _PARTITION_BITS = 16
 
+_MESSAGES_PER_REPLAY_FILE = 100_000
+
 
 class Sink(Protocol):
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
@@ -76,15 +78,14 @@ class FolderTopic:
     def replay(self, batches: int, folder: str) -> tuple["FolderTopic", Pace]:
         """A topic and a pace that play this recorded topic back in about so many batches.
 
-        A file is the least that a batch can take, so a recording in too few files is first cut by offset into
-        more, in ``folder``.
+        A file is the least that a batch can take, so a recording in too few files is first cut up, in ``folder``.
         """
-        recorded = self.read()
-        files = len(recorded.inputFiles())
-        if files >= batches:
-            return self, Pace(files_per_batch=math.ceil(files / batches))
-        recorded.repartitionByRange(batches, "msg_offset").write.parquet(folder)
-        return FolderTopic(self.spark, folder), Pace(files_per_batch=1)
+        topic, recorded = self, self.read()
+        if len(recorded.inputFiles()) < batches:
+            file_size = min(math.ceil(recorded.count() / batches), _MESSAGES_PER_REPLAY_FILE)
+            recorded.write.option("maxRecordsPerFile", file_size).parquet(folder)
+            topic = FolderTopic(self.spark, folder)
+        return topic, Pace(files_per_batch=max(1, len(topic.read().inputFiles()) // batches))
 
     def _next_offset(self, log: StoredTable) -> int:
         if not folders.list_names(self.spark, self.path):

@@ -1,6 +1,7 @@
 """The results board: stored tables that follow the tally topic, for a dashboard to read."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tallyhouse.pace import Pace
 from tallyhouse.plans.board.parties import parties_with_most_candidates, party_overview
 from tallyhouse.plans.board.standings import leader_table, standings_of, with_leader_flag
 from tallyhouse.schemas import BIGINT, TALLY, record
-from tallyhouse.session import new_work_folder
+from tallyhouse.session import new_work_folder, run_together
 from tallyhouse.sources import DataFolder, FolderTopic, StoredTable, TableSource, Topic
 from tallyhouse.sources.stored_table import load_table, save_table
 from tallyhouse.streaming.count import start_count
@@ -43,8 +44,8 @@ def start_board(
     def refresh(heard_of: DataFrame, token: str) -> None:
         table.upsert(heard_of, token)
         with cached(table.read()) as standings:
-            for name, view in BOARD_VIEWS.items():
-                save_table(view(standings), f"{output}/{name}", token)
+            writes = [partial(save_table, view(standings), f"{output}/{name}", token) for name, view in BOARD_VIEWS.items()]
+            run_together(table.spark, *writes)
 
     return start_batches(best_updates, "update", refresh, f"{output}/progress", pace)
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import MINUTE
 from tallyhouse.operators.messages import VOTE_FIELDS, decode_ballots, with_event_time
+from tallyhouse.operators.skew import split_hot_keys
 from tallyhouse.pace import Pace
 from tallyhouse.schemas import BIGINT, TEXT, TIMESTAMP, VOTES, record
 from tallyhouse.session import new_work_folder
@@ -43,15 +44,15 @@ def start_confirmations(
 
     def update(batch: DataFrame, token: str) -> None:
         arrived = batch.where(F.col("msg_offset").isNotNull()).drop("voting_time")
-        recorded = batch.where(F.col("msg_offset").isNull()).select(*VOTES.columns).toDF("voter", "candidate", "time")
-        confirms = [
-            F.col("voter_id") == F.col("voter"),
-            F.col("candidate_id") == F.col("candidate"),
-            F.abs(F.unix_seconds("voted_time") - F.col("time")) <= tolerance,
-        ]
+        recorded = batch.where(F.col("msg_offset").isNull()).select(*VOTES.columns)
+        is_confirmed = F.abs(F.unix_seconds("voted_time") - F.col("voting_time")) <= tolerance
+
+        def with_ledger_time(listed: DataFrame) -> DataFrame:
+            return split_hot_keys(listed, VOTES.key).look_up(recorded).reunite()
+
         if table.commits():
-            table.retract(table.read().join(recorded, confirms, "left_semi"), f"{token}-confirmed")
-        table.append(arrived.join(recorded, confirms, "left_anti"), token)
+            table.retract(with_ledger_time(table.read()).where(is_confirmed), f"{token}-confirmed")
+        table.append(with_ledger_time(arrived).where(F.isnull("voting_time") | ~is_confirmed), token)
 
     both = sent.unionByName(touched_ledger_rows, allowMissingColumns=True)
     return start_batches(both, "update", update, f"{output}/progress", pace, large_state=True)
