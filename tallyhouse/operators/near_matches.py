@@ -1,18 +1,19 @@
 """An exact self-join on text that differs by at most one edit.
 
-Comparing all pairs of a block would take time quadratic in its size. Here the work grows with the number of rows
-and with the number of pairs that do match:
-
-1. Rows with the same spelling are tied into bundles of bounded size, and only bundles are compared.
-2. Texts within one edit of each other agree in their first or in their second half. Bundles are filed under
-   their halves, and most turn out to be alone there.
-3. The few bundles under one half are compared directly. Where they are many, the rest of their texts must become
-   equal when at most one character is deleted from each, so they are joined on those deletions instead.
+Comparing all pairs of a large block would take time quadratic in its size. Here the work grows with the number of
+rows and with the number of pairs that do match, because a row is only ever compared with a few others:
+
+1. Most rows are alone in their block, or have few companions, with which they are compared directly.
+2. In a crowded block, rows with the same spelling are tied into bundles of bounded size, and only bundles are
+   compared. Texts within one edit of each other agree in their first or in their second half, so bundles are filed
+   under their halves, and the few under one half are compared directly.
+3. Under a crowded half, the rest of two matching texts becomes equal when at most one character is deleted from
+   each, so the bundles are joined on those deletions.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import split_hot_keys
@@ -20,8 +21,8 @@ from tallyhouse.session import materialize, shuffle_partitions
 
 BUNDLE_SIZE = 500
 
-# Up to this many bundles under one half, comparing them costs less than shuffling their deletions.
-FEW_BUNDLES = 32
+# A block or half with more members than this is crowded. Up to here, comparing them costs less than a shuffle.
+FEW = 32
 
 
 def pairs_within_one_edit(rows: DataFrame, identity: str, text: str, block: Sequence[str]) -> DataFrame:
@@ -29,18 +30,33 @@ def pairs_within_one_edit(rows: DataFrame, identity: str, text: str, block: Sequ
 
     The result has ``low`` and ``high``, the smaller and the greater ``identity`` of the pair, and ``edits``.
     """
-    entries = rows.dropna(subset=[text, *block]).select(
+    entries = rows.dropna(subset=block).select(
         F.col(identity).alias("id"), F.to_json(F.struct(*block)).alias("block"), F.col(text).alias("text")
     )
+    sized = split_hot_keys(entries, ["block"]).with_group_facts(members=F.count("*")).reunite()
+    in_company = materialize(sized.where(F.col("members") > 1)).dropna(subset="text")
+    pairs = _pairs_in_small_blocks(in_company.where(F.col("members") <= FEW).select(*entries.columns))
+    crowded = in_company.where(F.col("members") > FEW).select(*entries.columns)
+    return pairs if crowded.isEmpty() else pairs.union(_pairs_in_crowded_blocks(crowded))
+
+
+def _pairs_in_small_blocks(entries: DataFrame) -> DataFrame:
+    matches = _matches_under_one_key(entries.select(F.struct(*entries.columns).alias("one"), "block"))
+    return matches.select(F.col("one.id").alias("low"), F.col("other.id").alias("high"), _edits())
+
+
+def _pairs_in_crowded_blocks(entries: DataFrame) -> DataFrame:
     bundles = materialize(_bundles(entries))
     itself = F.struct(*bundles.columns)
     within = bundles.where(F.array_size("ids") > 1).select(itself.alias("one"), itself.alias("other"))
-    # A fixed number of partitions, since adaptive execution cannot foresee that one row becomes very many pairs.
-    matches = _matching_bundles(bundles).union(within).repartition(shuffle_partitions(rows.sparkSession), "one", "other")
     return (
-        matches.distinct()
+        _matches_under_one_key(_filed(bundles))
+        .union(within)
+        # A fixed number of partitions, since adaptive execution cannot foresee that one row becomes very many pairs.
+        .repartition(shuffle_partitions(entries.sparkSession), "one", "other")
+        .distinct()
         .select(
-            (F.col("one.text") != F.col("other.text")).cast("int").alias("edits"),
+            _edits(),
             (F.col("one") != F.col("other")).alias("two_bundles"),
             F.col("one.ids").alias("id"),
             F.col("other.ids").alias("other_id"),
@@ -52,6 +68,22 @@ def pairs_within_one_edit(rows: DataFrame, identity: str, text: str, block: Sequ
     )
 
 
+def _matches_under_one_key(keyed: DataFrame) -> DataFrame:
+    """From members and their keys, the pairs ``one``, ``other`` that match, once for each key that they share."""
+    is_match = (
+        (F.col("one.block") == F.col("other.block"))
+        & (F.col("one") < F.col("other"))
+        & (F.levenshtein("one.text", "other.text", 1) >= 0)
+    )
+    # Spark's size estimates ignore how far an explode multiplies rows, so the hint keeps it from broadcasting.
+    partners = keyed.toDF("one", "key").join(keyed.toDF("other", "key").hint("merge"), "key")
+    return partners.where(is_match).select("one", "other")
+
+
+def _edits() -> Column:
+    return (F.col("one.text") != F.col("other.text")).cast("int").alias("edits")
+
+
 def _bundles(entries: DataFrame) -> DataFrame:
     """``text``, ``block`` and ``ids``; a spelling with many entries is dealt into as many bundles as it takes."""
 
@@ -63,20 +95,18 @@ def _bundles(entries: DataFrame) -> DataFrame:
     return spellings.with_group_facts(entries=F.count("*")).transform(tie_up).reunite()
 
 
-def _matching_bundles(bundles: DataFrame) -> DataFrame:
-    """The pairs ``one``, ``other`` of different bundles that match. A pair may come more than once."""
-    filed = bundles.select("*", F.inline(_halves()))
-    company = split_hot_keys(filed, ["half"]).with_group_facts(bundles=F.count("*"), useful=F.bool_or("is_shorter"))
-    suspects = materialize(company.reunite().where((F.col("bundles") > 1) & F.col("useful")))
-    keys = F.when(F.col("bundles") <= FEW_BUNDLES, F.array("half")).otherwise(_deletions())
-    keyed = suspects.select(F.struct(*bundles.columns).alias("one"), F.explode(keys).alias("key"))
-    is_match = (
-        (F.col("one") < F.col("other"))
-        & (F.col("one.block") == F.col("other.block"))
-        & (F.levenshtein("one.text", "other.text", 1) >= 0)
+def _filed(bundles: DataFrame) -> DataFrame:
+    """Each bundle under the keys that it shares with others: its halves, or its deletions where a half is crowded."""
+    halves = split_hot_keys(bundles.select("*", F.inline(_halves())), ["half"])
+    company = halves.with_group_facts(members=F.count("*"), useful=F.bool_or("is_shorter")).reunite()
+    keys = F.when(F.col("members") <= FEW, F.array("half")).otherwise(_deletions())
+    return materialize(
+        company.where((F.col("members") > 1) & F.col("useful"))
+        .select(F.struct(*bundles.columns).alias("bundle"), F.explode(keys).alias("key"))
+        .withColumn("sharers", F.count("*").over(Window.partitionBy("key")))
+        .where(F.col("sharers") > 1)
+        .drop("sharers")
     )
-    # Spark's size estimates ignore how far an explode multiplies rows, so the hint keeps it from broadcasting.
-    return keyed.join(keyed.toDF("other", "key").hint("merge"), "key").where(is_match).select("one", "other")
 
 
 def _halves() -> Column:

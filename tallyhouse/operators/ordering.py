@@ -22,22 +22,24 @@ def first_n(rows: DataFrame, n: int, name: str, *order: str | Column) -> DataFra
 
 
 def with_row_number(rows: DataFrame, name: str, *order: str | Column) -> DataFrame:
-    """Number all rows from 1, without gaps, in an ``order`` that has no ties.
+    """All rows in an ``order`` that has no ties, numbered from 1 without gaps in a leading column ``name``.
 
-    The rows are sorted in ranges, and each range starts where the ranges before it end. Range borders come
-    from a sample, so the sorted rows are materialized for both readers to see the same ranges. The table of
-    starts has one row per shuffle partition, which bounds its window and its broadcast.
+    The rows are sorted in ranges, and each range starts where the ranges before it end. Range borders come from a
+    sample, so the sorted rows are materialized before they are counted. One count per shuffle partition is collected.
     """
     ranges = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    sizes = ranges.groupBy("_range").agg(F.count("*").alias("size"), F.max("_serial").alias("last_serial"))
-    last_number = F.sum("size").over(Window.orderBy("_range"))
-    shifts = sizes.select("_range", (last_number - F.col("last_serial")).alias("_shift"))
-    number = F.col("_serial") + F.col("_shift")
-    return ranges.join(F.broadcast(shifts), "_range").select(number.alias(name), *rows.columns)
+    sizes = ranges.groupBy("_range").agg(F.count("*"), F.min("_serial"))
+    shifts, next_number = [], 1
+    for index, size, first_serial in sorted(sizes.collect()):
+        empty_ranges = [0] * (index - len(shifts))
+        shifts += [*empty_ranges, next_number - first_serial]
+        next_number += size
+    number = F.col("_serial") + F.lit(shifts).cast("array<bigint>")[F.col("_range")]
+    return ranges.select(number.alias(name), *rows.columns)
 
 
 def with_earlier_max(rows: DataFrame, name: str, value: str, keys: Sequence[str], position: str) -> DataFrame:

@@ -10,12 +10,28 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import materialize, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 
 # A key that the sample shows less often than this is too small to burden a task, whatever its share.
-_LEAST_SIGHTINGS = 20
+_LEAST_SIGHTINGS = 10
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A left, inner or anti join of ``rows``, however skewed, with a ``table`` that has one row per key.
+
+    A table that is small enough is broadcast. Beyond that, only its rows for the hot keys are.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return split_hot_keys(materialize(rows), keys).look_up(table, how).reunite()
 
 
 @dataclass(frozen=True)
@@ -64,9 +80,12 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> SplitRows:
     and all that ``SplitRows`` broadcasts. The sample only steers the work and cannot change a result. ``rows`` are
     read several times, so materialize them first if they are costly to compute.
     """
-    marker = F.xxhash64(*keys)
-    sightings = rows.sample(SAMPLE_FRACTION, seed=0).groupBy(marker.alias("marker")).count()
-    half_partition = sightings.agg(F.sum("count")).scalar() / (2 * shuffle_partitions(rows.sparkSession))
-    hot_keys = sightings.where((F.col("count") >= _LEAST_SIGHTINGS) & (F.col("count") > half_partition))
-    is_hot = marker.isin([key.marker for key in hot_keys.collect()])
+    most_hot_keys = 2 * shuffle_partitions(rows.sparkSession)
+    # Hashed as text, a key has the same marker in a table that holds it in a wider type.
+    marker = F.xxhash64(*(F.col(name).cast("string") for name in keys))
+    sightings = rows.sample(SAMPLE_FRACTION, seed=0).select(marker.alias("marker")).rollup("marker").count()
+    frequent = sightings.where(F.col("count") >= _LEAST_SIGHTINGS).orderBy(F.desc("count"))
+    counts = dict(frequent.take(most_hot_keys + 1))
+    sample_size = counts.pop(None, 0)
+    is_hot = marker.isin([key for key, count in counts.items() if count * most_hot_keys > sample_size])
     return SplitRows(list(keys), is_hot, rows.where(~is_hot), rows.where(is_hot))

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import MINUTE
+from tallyhouse.operators.findings import row_per_finding
 from tallyhouse.operators.messages import decode_ballots
 from tallyhouse.operators.ordering import with_earlier_max
-from tallyhouse.operators.skew import split_hot_keys
+from tallyhouse.operators.skew import look_up
 from tallyhouse.plans.counting.lookup import (
     LOOKUP_TABLES,
     candidacies,
@@ -15,7 +16,6 @@ from tallyhouse.plans.counting.lookup import (
     named_parties,
 )
 from tallyhouse.schemas import VOTERS
-from tallyhouse.session import materialize
 from tallyhouse.sources import DataFolder
 
 # How far, in seconds, a ballot may trail the newest one before it is called late.
@@ -45,10 +45,11 @@ def ballots_left_out(
 def ballots_cast_elsewhere(messages: DataFrame, candidates: DataFrame) -> DataFrame:
     """Ballots and voters per pair of a ballot's constituency and the different one its candidate stands in."""
     own, other = "ballot_constituency_id", "candidate_constituency_id"
-    ballots = decode_ballots(messages, "id", "constituency_id", "candidate_id").dropna(subset="id")
+    decoded = decode_ballots(messages, "id", "constituency_id", "candidate_id").dropna(subset="id")
+    ballots = decoded.select("id", "candidate_id", F.col("constituency_id").alias(own))
+    seats = candidacies(candidates).select("candidate_id", F.col("constituency_id").alias(other))
     return (
-        ballots.withColumnRenamed("constituency_id", own)
-        .join(candidacies(candidates).withColumnRenamed("constituency_id", other), "candidate_id")
+        look_up(ballots, seats, ["candidate_id"], "inner")
         .where(~F.col(own).eqNullSafe(F.col(other)))
         .groupBy(own, other)
         .agg(F.count("*").alias("ballot_count"), F.count_distinct("id").alias("voter_count"))
@@ -58,21 +59,16 @@ def ballots_cast_elsewhere(messages: DataFrame, candidates: DataFrame) -> DataFr
 def differing_details(messages: DataFrame, voters: DataFrame) -> DataFrame:
     """One row per ballot of an enrolled voter and detail that is not as on the roll; two nulls are equal."""
 
-    def difference(name: str) -> Column:
+    def difference(name: str) -> tuple[Column, list[Column]]:
         sent, enrolled = F.col(name), F.col(f"roll_{name}")
         values = [sent.cast("string").alias("ballot_value"), enrolled.cast("string").alias("roll_value")]
-        return F.when(~sent.eqNullSafe(enrolled), F.struct(F.lit(name).alias("field_name"), *values))
+        return ~sent.eqNullSafe(enrolled), [F.lit(name).alias("field_name"), F.col("id").alias("voter_id"), *values]
 
     details = [name for name in VOTERS.columns if name != "id"]
     ballots = decode_ballots(messages, *VOTERS.columns).select("msg_offset", *VOTERS.columns).dropna(subset="id")
     roll = voters.withColumnsRenamed({name: f"roll_{name}" for name in details})
-    pairs = split_hot_keys(materialize(ballots), ["id"]).look_up(roll, "inner").reunite()
-    differences = F.array(*map(difference, details))
-    return (
-        pairs.select("msg_offset", F.col("id").alias("voter_id"), F.explode(differences).alias("found"))
-        .where(F.col("found").isNotNull())
-        .select("msg_offset", "found.field_name", "voter_id", "found.ballot_value", "found.roll_value")
-    )
+    pairs = look_up(ballots, roll, ["id"], "inner")
+    return row_per_finding(pairs, ["msg_offset"], [difference(name) for name in details])
 
 
 def lateness(messages: DataFrame, allowance: int = LATENESS_ALLOWANCE) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.draws import DEFAULT_SEED, lot
 from tallyhouse.operators.groups import first_n_per_group
 from tallyhouse.operators.messages import decode_ballots
-from tallyhouse.plans.counting.lookup import candidacies
+from tallyhouse.plans.counting.lookup import placed_votes
 from tallyhouse.plans.polling.ledger import ledger_offers
 from tallyhouse.schemas import VOTES
 from tallyhouse.sources import DataFolder
@@ -61,11 +61,12 @@ def voters_with_several_votes(votes: DataFrame) -> DataFrame:
 
 def draw_votes(votes: DataFrame, candidates: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``size`` ledger rows from every constituency, each with the same chance, and how many there were."""
-    placed = votes.join(candidacies(candidates), "candidate_id")
+    placed = placed_votes(votes, candidates)
     totals = placed.groupBy("constituency_id").agg(F.count("*").alias("constituency_votes"))
     order = [lot(seed, "audit", *VOTES.key), *VOTES.key]
     drawn = first_n_per_group(placed, ["constituency_id"], size, "draw_no", *order)
-    return drawn.join(totals, "constituency_id").select("constituency_id", "draw_no", "constituency_votes", *VOTES.columns)
+    counted = drawn.join(totals, "constituency_id")
+    return counted.select("constituency_id", "draw_no", "constituency_votes", *VOTES.columns)
 
 
 def reconcile_ballots_with_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

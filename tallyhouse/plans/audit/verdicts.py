@@ -1,11 +1,13 @@
 """A verdict on every ballot message, which leaves each voter with at most one valid ballot."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.messages import VOTE_FIELDS, decode_ballots, with_event_time
-from tallyhouse.operators.skew import split_hot_keys
-from tallyhouse.session import materialize, new_work_folder
+from tallyhouse.operators.skew import look_up, split_hot_keys
+from tallyhouse.session import materialize, new_work_folder, run_together
 from tallyhouse.sources import DataFolder
 from tallyhouse.sources.stored_table import save_table
 
@@ -28,9 +30,10 @@ def judge_ballots(messages: DataFrame, voters: DataFrame, candidates: DataFrame)
         .when(F.col("constituency_id") == F.col("stands_in"), None)
         .otherwise("wrong_constituency")
     )
-    ballots = decode_ballots(messages, *VOTE_FIELDS).select("msg_offset", *VOTE_FIELDS).withColumnRenamed("id", "voter_id")
+    decoded = decode_ballots(messages, *VOTE_FIELDS).select("msg_offset", *VOTE_FIELDS)
+    ballots = decoded.withColumnRenamed("id", "voter_id")
     compared = (
-        split_hot_keys(materialize(ballots.join(lists, "candidate_id", "left")), ["voter_id"])
+        split_hot_keys(materialize(look_up(ballots, lists, ["candidate_id"])), ["voter_id"])
         .look_up(roll)
         .with_group_facts(first=F.min(F.when(fault.isNull(), F.struct("voted_time", "msg_offset", "candidate_id"))))
         .reunite()
@@ -53,9 +56,12 @@ def audit_ballots(messages: DataFrame, voters: DataFrame, candidates: DataFrame,
     """
     judged = materialize(judge_ballots(messages, voters, candidates))
     is_valid = F.col("verdict") == "valid"
-    save_table(judged.where(is_valid).drop("verdict"), f"{output}/valid")
     set_aside = judged.where(~is_valid).select("msg_offset", "verdict")
-    save_table(messages.join(set_aside, "msg_offset"), f"{output}/quarantine")
+    run_together(
+        messages.sparkSession,
+        partial(save_table, judged.where(is_valid).drop("verdict"), f"{output}/valid"),
+        partial(save_table, messages.join(set_aside, "msg_offset"), f"{output}/quarantine"),
+    )
     return judged.select("msg_offset", "voter_id", "verdict")
 
 

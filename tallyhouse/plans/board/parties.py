@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import percentage
+from tallyhouse.functions.numbers import greatest_first, percentage
 from tallyhouse.operators.ordering import first_n
 from tallyhouse.plans.board.standings import leaders, read_standings, with_leader_flag
 
@@ -14,7 +14,7 @@ PARTIES_SHOWN = 3
 
 def vote_shares(standings: DataFrame) -> DataFrame:
     """Each party's votes, ``vote_share``, and their percentage of all parties' votes."""
-    return _with_percentage(_party_votes(standings))
+    return _against_all_parties(_party_votes(standings), standings).drop("is_leading_party")
 
 
 def party_with_most_votes(standings: DataFrame) -> DataFrame:
@@ -49,8 +49,7 @@ def party_overview(standings: DataFrame) -> DataFrame:
         F.count_if("is_leader").alias("seats_led"),
         F.sum("vote_count").alias("vote_share"),
     )
-    leading = party_with_most_votes(standings).select("party_name").scalar()
-    return _with_percentage(totals).withColumn("is_leading_party", F.col("party_name") == leading)
+    return _against_all_parties(totals, standings)
 
 
 def _per_party(standings: DataFrame, *aggregates: Column) -> DataFrame:
@@ -61,12 +60,14 @@ def _party_votes(standings: DataFrame) -> DataFrame:
     return _per_party(standings, F.sum("vote_count").alias("vote_share"))
 
 
-def _with_percentage(parties: DataFrame) -> DataFrame:
-    all_votes = parties.agg(F.sum(F.col("vote_share").cast("decimal(20,0)"))).scalar()
-    return (
-        parties.withColumn("_all_votes", all_votes)
-        .withColumn("vote_share_pct", percentage(F.col("vote_share"), F.col("_all_votes")))
-        .drop("_all_votes")
+def _against_all_parties(parties: DataFrame, standings: DataFrame) -> DataFrame:
+    """Add ``vote_share_pct`` and ``is_leading_party``."""
+    all_votes = F.sum(F.col("vote_share").cast("decimal(20,0)")).alias("votes")
+    leading = F.min(F.struct(greatest_first("vote_share"), "party_name"))["party_name"].alias("leading")
+    return parties.withColumn("_all", _party_votes(standings).agg(F.struct(all_votes, leading)).scalar()).select(
+        *parties.columns,
+        percentage(F.col("vote_share"), F.col("_all.votes")).alias("vote_share_pct"),
+        (F.col("party_name") == F.col("_all.leading")).alias("is_leading_party"),
     )
 
 
@@ -93,3 +94,8 @@ def top_parties(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_three_parties_by_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three parties that lead the most constituencies."""
     return parties_with_most_leads(read_standings(spark, data_dir, "constituency_id", "party_name"))
+
+
+def board_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The board's overview of the parties, worked out in one batch from the whole tally topic."""
+    return party_overview(read_standings(spark, data_dir, "constituency_id", "party_name"))

@@ -60,7 +60,7 @@ def ranked_results(standings: DataFrame, state: str, constituency: str | None =
     """The standings of a state by votes. Once a constituency's name is chosen, it alone decides, in any state."""
     chosen = F.col("state") == state if constituency is None else F.col("constituency_name") == constituency
     ranked = with_row_number(standings.where(chosen), "place", F.desc("vote_count"), "candidate_id")
-    return ranked.select("place", *RESULT_COLUMNS).orderBy("place")
+    return ranked.select("place", *RESULT_COLUMNS)
 
 
 def latest_votes_per_candidate(spark: SparkSession, data_dir: str) -> DataFrame:

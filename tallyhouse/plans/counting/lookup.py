@@ -3,9 +3,12 @@
 It holds the candidates whose party and constituency both exist. Votes for anyone else are in no published count.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import look_up
 from tallyhouse.session import materialize
 from tallyhouse.sources import Database, DataFolder, TableSource
 from tallyhouse.sources.database import stand_in_database
@@ -31,6 +34,11 @@ def candidacies(candidates: DataFrame) -> DataFrame:
     return standing.select(F.col("id").alias("candidate_id"), "party_id", "constituency_id")
 
 
+def placed_votes(votes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The votes for a candidate who stands somewhere, with that ``constituency_id``."""
+    return look_up(votes, candidacies(candidates).drop("party_id"), ["candidate_id"], "inner")
+
+
 def join_lookup(candidates: DataFrame, parties: DataFrame, constituencies: DataFrame) -> DataFrame:
     return (
         named_candidates(candidates)
@@ -64,10 +72,14 @@ def candidate_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lookup(DataFolder(spark, data_dir)).drop("party_id", "constituency_id")
 
 
-def candidate_dimension_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The candidate lookup as a database answers it, after the three tables are copied into a stand-in."""
-    source = DataFolder(spark, data_dir)
-    with stand_in_database(spark) as database:
-        for name in LOOKUP_TABLES:
-            database.append(name, source.table(name))
+def candidate_dimension_from_database(
+    spark: SparkSession, data_dir: str, url: str | None = None, user: str | None = None, password: str | None = None
+) -> DataFrame:
+    """The candidate lookup as a database answers it, after the three tables are copied into that database.
+
+    ``url`` is the JDBC address of an empty database. Without one, a stand-in is used that only a local session can
+    see. To read from a database that already holds the tables, give it to ``read_lookup``.
+    """
+    with stand_in_database(spark) if url is None else nullcontext(Database(spark, url, user, password)) as database:
+        database.copy_from(DataFolder(spark, data_dir), LOOKUP_TABLES)
         return materialize(query_lookup(database).drop("party_id", "constituency_id"))

@@ -47,7 +47,7 @@ def score_polling_hours(messages: DataFrame, votes: DataFrame, voters: DataFrame
     judged = cells.withColumn("normal", normal).withColumns({f"{name}_z": _against_normal(name) for name in MEASURES})
 
     score = F.sqrt(sum(F.col(f"{name}_z") ** 2 for name in MEASURES))
-    weightiest = F.greatest(*(F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in MEASURES))
+    weights = [F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in MEASURES]
     scored = judged.select(
         *_CELL,
         "electors",
@@ -57,7 +57,7 @@ def score_polling_hours(messages: DataFrame, votes: DataFrame, voters: DataFrame
         "resends",
         *(f"{name}_z" for name in MEASURES),
         score.alias("score"),
-        weightiest["name"].alias("main_reason"),
+        F.greatest(*weights)["name"].alias("main_reason"),
     )
     return with_row_number(scored, "review_rank", F.desc("score"), *_CELL)
 
@@ -83,13 +83,15 @@ def _hourly_counts(messages: DataFrame, votes: DataFrame, voters: DataFrame, can
         .select("constituency_id", hour_of("voting_time"), F.lit(1).alias("first_votes"))
     )
     party_votes = (
-        votes.join(candidacies(candidates), "candidate_id")
-        .groupBy("constituency_id", hour_of("voting_time"), "party_id")
-        .agg(F.count("*").alias("votes"))
+        votes.groupBy("candidate_id", hour_of("voting_time"))
+        .count()
+        .join(candidacies(candidates), "candidate_id")
+        .groupBy(*_CELL, "party_id")
+        .agg(F.sum("count").alias("votes"))
     )
     figures = ballots.unionByName(first_votes, allowMissingColumns=True)
     counts = sums_in_every_period(figures, *_CELL, "ballots", "resends", "usual_resends", "first_votes")
-    return counts.join(_party_mix_deviations(party_votes), [*_CELL], "left")
+    return materialize(counts.join(_party_mix_deviations(party_votes), [*_CELL], "left"))
 
 
 def _party_mix_deviations(party_votes: DataFrame) -> DataFrame:
@@ -112,7 +114,8 @@ def _party_mix_deviations(party_votes: DataFrame) -> DataFrame:
 
 
 def _with_deviations(counts: DataFrame, voters: DataFrame) -> DataFrame:
-    electors = voters.dropna(subset="constituency_id").groupBy("constituency_id").agg(F.count("*").alias("electors"))
+    enrolled = voters.dropna(subset="constituency_id")
+    electors = materialize(enrolled.groupBy("constituency_id").agg(F.count("*").alias("electors")))
     hours = counts.groupBy("hour_start").agg(
         F.sum("ballots").alias("hour_ballots"), F.sum("first_votes").alias("hour_first_votes")
     )

@@ -1,7 +1,7 @@
 """Each voter's chance of voting, learned by logistic regression from age, gender and constituency.
 
-Voters who agree in those three look the same to the model. It is therefore fitted to their counts, whose number
-does not grow with the roll, and only the scoring goes over every voter.
+Voters who agree in those three are of one kind to the model. It is fitted to the counts of the kinds, whose number
+does not grow with the roll, and each voter only looks up the chance of their kind.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import DEFAULT_SEED, happens
 from tallyhouse.functions.numbers import age_decade
+from tallyhouse.operators.skew import look_up
 from tallyhouse.plans.results.turnout import with_voted
 from tallyhouse.session import materialize, new_work_folder
 from tallyhouse.sources import DataFolder
@@ -19,7 +20,6 @@ from tallyhouse.sources.stored_table import save_table
 
 HELD_OUT_FRACTION = 0.2
 
-_TRAITS = ("age_decade", "gender", "constituency_id")
 _HASHED_FEATURES = 2**15
 _CELLS_PER_TASK = 100_000
 
@@ -34,15 +34,19 @@ _UNINFORMED_CHANCE = 0.5
 def score_turnout(voters: DataFrame, votes: DataFrame, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every voter's label, whether they were ``held_out`` of training, and their ``probability`` of voting.
 
-    The held-out error and that of a baseline go to ``<output>/errors``.
+    The learned chance of each kind of voter goes to ``<output>/chances``, and the held-out error beside that of a
+    baseline to ``<output>/errors``.
     """
     held_out = happens(HELD_OUT_FRACTION, seed, "held out", "id").alias("held_out")
-    described = voters.withColumn("age_decade", age_decade()).select("id", held_out, *_TRAITS)
-    labelled = materialize(with_voted(described, votes))
-    cells = materialize(labelled.groupBy("voted", "held_out", *_TRAITS).agg(F.count("*").alias("voters")))
+    # In a struct, a null trait joins like any other value.
+    kind = F.struct(age_decade(), "gender", "constituency_id").alias("kind")
+    labelled = materialize(with_voted(voters.select("id", held_out, kind), votes))
+    cells = materialize(labelled.groupBy("voted", "held_out", "kind").agg(F.count("*").alias("voters")))
     model = _fit(cells.where(~F.col("held_out")))
-    save_table(_held_out_errors(_with_probability(cells, model)), f"{output}/errors")
-    return _with_probability(labelled, model).select(F.col("id").alias("voter_id"), "voted", "held_out", "probability")
+    chances = save_table(_with_probability(cells.select("kind").distinct(), model), f"{output}/chances")
+    save_table(_held_out_errors(cells.join(chances, "kind").select("*", "kind.age_decade")), f"{output}/errors")
+    scored = look_up(labelled, chances, ["kind"])
+    return scored.select(F.col("id").alias("voter_id"), "voted", "held_out", "probability")
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
@@ -52,7 +56,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
     hasher = FeatureHasher(
         inputCols=[*inputs, "gender", "constituency_id"], outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    return hasher.transform(rows.withColumns(inputs))
+    return hasher.transform(rows.select("*", "kind.*").withColumns(inputs))
 
 
 def _fit(cells: DataFrame) -> LogisticRegressionModel | None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import DEFAULT_SEED, pick
 from tallyhouse.operators.messages import encode_ballots
+from tallyhouse.operators.skew import look_up
 from tallyhouse.plans.polling.ledger import as_ledger_rows
 from tallyhouse.plans.polling.roll import candidate_lists, voters_without_list
 from tallyhouse.schemas import BALLOT, VOTERS
@@ -16,7 +17,7 @@ from tallyhouse.sources.stored_table import save_table
 def draw_ballots(voters: DataFrame, candidates: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """One ballot, timed now, per voter who has a candidate list; everyone on the list has the same chance."""
     place = pick(F.array_size("candidate_ids"), seed, "ballot", "id").cast("int")
-    return voters.join(candidate_lists(candidates), "constituency_id").select(
+    return look_up(voters, candidate_lists(candidates), ["constituency_id"], "inner").select(
         *VOTERS.columns,
         F.element_at("candidate_ids", place).alias("candidate_id"),
         F.unix_seconds(F.current_timestamp()).cast("int").alias("voted_time"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.messages import VOTE_FIELDS, decode_ballots, encode_ballots
 from tallyhouse.plans.setup.intake import append_offers
 from tallyhouse.schemas import VOTES
-from tallyhouse.session import new_work_folder
+from tallyhouse.session import materialize, new_work_folder
 from tallyhouse.sources import DataFolder, FolderTopic, Sink, TableSource
 
 # What the ledger calls the fields of a ballot.
@@ -38,9 +38,10 @@ def record_ballots(messages: DataFrame, source: TableSource, target: DataFolder)
 def replay_ledger(votes: DataFrame, voters: DataFrame, topic: Sink) -> DataFrame:
     """Send every vote of a known voter to ``topic`` as a whole ballot, and return the messages."""
     ballot_names = {column: field for field, column in _LEDGER_NAMES.items()}
-    messages = encode_ballots(votes.withColumnsRenamed(ballot_names).join(voters, "id"))
+    ballots = votes.withColumnsRenamed(ballot_names).join(voters, "id")
+    messages = materialize(encode_ballots(ballots).select("msg_key", "candidate_id", "voted_time", "msg_value"))
     topic.publish(messages)
-    return messages.select("msg_key", "candidate_id", "voted_time", "msg_value")
+    return messages
 
 
 def record_ballots_in_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import with_row_number
+from tallyhouse.operators.skew import look_up
 from tallyhouse.sources import DataFolder
 
 PAGE_SIZE = 20
@@ -54,13 +55,15 @@ def lists_per_page(voters: DataFrame, candidates: DataFrame, page_size: int = PA
     """For each page, the lists of the constituencies on it, and how many of its voters need each."""
     pages = with_page(voters.select("id", "constituency_id"), page_size)
     needs = pages.groupBy("page_number", "constituency_id").agg(F.count("*").alias("voter_count"))
-    return needs.join(candidate_lists(candidates), "constituency_id").select(*needs.columns, "candidate_ids")
+    listed = look_up(needs, candidate_lists(candidates), ["constituency_id"], "inner")
+    return listed.select(*needs.columns, "candidate_ids")
 
 
 def voters_without_list(voters: DataFrame, candidates: DataFrame) -> DataFrame:
     """The voters who cannot be given a ballot: they have no constituency, or nobody stands in it."""
-    contested = candidates.select("constituency_id")
-    return voters.join(contested, "constituency_id", "left_anti").select("id", "constituency_id")
+    contested = candidates.select("constituency_id").distinct()
+    entries = voters.select("id", "constituency_id")
+    return look_up(entries, contested, ["constituency_id"], "left_anti").select(*entries.columns)
 
 
 def _full_pages(voter_count: Column, page_size: int) -> Column:

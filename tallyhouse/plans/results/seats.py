@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.groups import first_per_group
-from tallyhouse.plans.counting.lookup import candidacies, named_candidates, named_parties, read_lookup
+from tallyhouse.plans.counting.lookup import candidacies, named_candidates, named_parties, placed_votes, read_lookup
 from tallyhouse.plans.results.turnout import count_turnout
 from tallyhouse.session import new_work_folder
 from tallyhouse.sources import DataFolder
@@ -26,8 +26,7 @@ def counted_votes(votes: DataFrame, voters: DataFrame, candidates: DataFrame) ->
     The earliest vote is picked before the roll is consulted, so the aggregate and the join share one shuffle.
     """
     place = ["voter_id", "constituency_id"]
-    placed = votes.join(candidacies(candidates).drop("party_id"), "candidate_id")
-    earliest = first_per_group(placed, place, "voting_time", "candidate_id")
+    earliest = first_per_group(placed_votes(votes, candidates), place, "voting_time", "candidate_id")
     return earliest.join(voters.withColumnRenamed("id", "voter_id").select(*place), place)
 
 

@@ -13,7 +13,8 @@ from tallyhouse.sources import DataFolder
 def running_party_votes(votes: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every party's votes in every quarter hour that has votes, with its total and its share so far."""
     slot_start = period_start(F.col("voting_time"), QUARTER_HOUR).alias("slot_start")
-    named = votes.join(lookup, "candidate_id").select(slot_start, "party_name", F.lit(1).alias("slot_votes"))
+    counts = votes.groupBy("candidate_id", slot_start).agg(F.count("*").alias("slot_votes"))
+    named = counts.join(lookup, "candidate_id").select("slot_start", "party_name", "slot_votes")
     totals = running_totals(named, "running_votes", "party_name", "slot_start", "slot_votes")
     fraction = F.col("running_votes") / F.sum("running_votes").over(Window.partitionBy("slot_start"))
     return totals.select(*named.columns, "running_votes", fraction.alias("running_fraction"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import age_decade
+from tallyhouse.operators.skew import look_up
 from tallyhouse.plans.counting.lookup import named_constituencies
 from tallyhouse.session import materialize
 from tallyhouse.sources import DataFolder
@@ -54,9 +55,13 @@ def demographic_turnout(voters: DataFrame, votes: DataFrame) -> DataFrame:
 def votes_by_group_and_party(
     votes: DataFrame, voters: DataFrame, candidates: DataFrame, *groups: str | Column
 ) -> DataFrame:
-    """``vote_count`` per group of voters and candidate's ``party_id``, where both voter and candidate exist."""
+    """``vote_count`` per group of voters and candidate's ``party_id``, where both voter and candidate exist.
+
+    The ledger's key allows a voter one row per candidate, so no voter is a hot key in the join with the roll.
+    """
     parties = candidates.select(F.col("id").alias("candidate_id"), "party_id")
-    cast = votes.join(parties, "candidate_id").join(voters.withColumnRenamed("id", "voter_id"), "voter_id")
+    for_parties = look_up(votes.select("voter_id", "candidate_id"), parties, ["candidate_id"], "inner")
+    cast = for_parties.join(voters.withColumnRenamed("id", "voter_id"), "voter_id")
     return cast.groupBy(*groups, "party_id").agg(F.count("*").alias("vote_count"))
 
 

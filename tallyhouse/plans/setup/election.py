@@ -7,26 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import DEFAULT_SEED, derived_uuid
-from tallyhouse.operators.constraints import enforce_key, is_loaded, screen
+from tallyhouse.operators.constraints import enforce_key, is_loaded, refusals, screen
+from tallyhouse.operators.skew import look_up
 from tallyhouse.plans.setup.field import MAJOR_PARTIES, with_drawn_party
 from tallyhouse.plans.setup.people import failed_responses, people_in_feed
 from tallyhouse.plans.setup.registers import register_entries, unreadable_files
-from tallyhouse.schemas import CANDIDATES, CONSTITUENCIES, ELECTION_TABLES, PARTIES, VOTERS, VOTES, Table
+from tallyhouse.schemas import CANDIDATES, CONSTITUENCIES, ELECTION_TABLES, PARTIES, VOTERS, Table
 from tallyhouse.session import materialize, new_work_folder, run_together
-from tallyhouse.sources import DataFolder, TableSource
+from tallyhouse.sources import DataFolder
 from tallyhouse.sources.stored_table import save_table
 
 
 def set_up_election(
-    source: TableSource, target: DataFolder, majors: Sequence[str] = MAJOR_PARTIES, seed: int = DEFAULT_SEED
+    files: DataFrame,
+    feed: DataFrame,
+    target: DataFolder,
+    majors: Sequence[str] = MAJOR_PARTIES,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Rebuild the five tables of ``target`` from the ``register_files`` and ``person_feed`` of ``source``.
+    """Rebuild the five tables of ``target`` from the register ``files`` and the person ``feed``.
 
     Refused rows go to ``refused/<table>`` with their reason, and input that offered no rows to ``reports/``.
     Ids and parties are derived from the input, so a rerun, also after a stop, builds the same tables. Returns
     the numbers of rows offered, loaded and refused per table.
     """
-    files, feed = source.tables("register_files", "person_feed")
     run_together(
         target.spark,
         *(target.stored(name).clear for name in ELECTION_TABLES),
@@ -35,7 +39,7 @@ def set_up_election(
     )
 
     entries = register_entries(files)
-    parents = run_together(
+    refused = run_together(
         target.spark,
         partial(_load_entries, entries, PARTIES, target),
         partial(_load_entries, entries, CONSTITUENCIES, target),
@@ -43,14 +47,12 @@ def set_up_election(
 
     people = people_in_feed(feed).withColumn("id", derived_uuid("response_id", "person_no"))
     nominees, voters = (people.where(F.col("person_kind") == kind) for kind in ("candidate", "voter"))
-    children = run_together(
+    refused += run_together(
         target.spark,
         lambda: _load_people(_with_loaded_party(nominees, target.table("parties"), majors, seed), CANDIDATES, target),
         partial(_load_people, voters, VOTERS, target),
     )
-
-    no_votes = target.table("votes")
-    return reduce(DataFrame.unionByName, [*parents, *children, _account(VOTES, loaded=no_votes, refused=no_votes)])
+    return _accounts(target, refused)
 
 
 def _load_entries(entries: DataFrame, table: Table, target: DataFolder) -> DataFrame:
@@ -68,29 +70,42 @@ def _load_people(people: DataFrame, table: Table, target: DataFolder) -> DataFra
 def _with_loaded_party(candidates: DataFrame, parties: DataFrame, majors: Sequence[str], seed: int) -> DataFrame:
     """Draw parties. A place that falls to a party which was not loaded goes to the first party that was."""
     drawn = with_drawn_party(candidates, parties, majors, seed)
-    loaded = parties.select(F.col("id").alias("_loaded"))
+    loaded = parties.select(F.col("id").alias("party_id"), F.col("id").alias("_loaded"))
     party = F.coalesce("_loaded", parties.agg(F.min("id")).scalar())
-    return drawn.join(loaded, F.col("party_id") == F.col("_loaded"), "left").withColumn("party_id", party)
+    return look_up(drawn, loaded, ["party_id"]).withColumn("party_id", party)
 
 
 def _load(judged: DataFrame, table: Table, target: DataFolder) -> DataFrame:
+    """Write the loaded rows and the refused ones, and return the ``table_name`` of each refused row."""
     judged = materialize(judged)
-    target.stored(table.name).append(judged.where(is_loaded()))
-    refused = judged.where(~is_loaded()).withColumnRenamed("outcome", "reason")
-    return _account(table, target.table(table.name), save_table(refused, f"{target.path}/refused/{table.name}"))
-
-
-def _account(table: Table, loaded: DataFrame, refused: DataFrame) -> DataFrame:
-    """Count what was written."""
-    rows = loaded.select(F.lit(True).alias("loaded")).union(refused.select(F.lit(False)))
-    return rows.agg(
-        F.lit(table.name).alias("table_name"),
-        F.count("*").alias("offered"),
-        F.count_if("loaded").alias("loaded"),
-        F.count_if(~F.col("loaded")).alias("refused"),
+    _, refused = run_together(
+        target.spark,
+        partial(target.stored(table.name).append, judged.where(is_loaded())),
+        partial(save_table, refusals(judged), f"{target.path}/refused/{table.name}"),
+    )
+    return refused.select(F.lit(table.name).alias("table_name"))
+
+
+def _accounts(target: DataFolder, refused: Sequence[DataFrame]) -> DataFrame:
+    """Count what was written. Each table also gets a row that counts as nothing, so that none is missing."""
+    names = F.explode(F.lit(list(ELECTION_TABLES))).alias("table_name")
+    rows = [
+        target.spark.range(1, numPartitions=1).select(names, F.lit(None).cast("boolean").alias("is_loaded")),
+        *(target.table(name).select(F.lit(name), F.lit(True)) for name in ELECTION_TABLES),
+        *(part.withColumn("is_loaded", F.lit(False)) for part in refused),
+    ]
+    return (
+        reduce(DataFrame.union, rows)
+        .groupBy("table_name")
+        .agg(
+            F.count("is_loaded").alias("offered"),
+            F.count_if("is_loaded").alias("loaded"),
+            F.count_if(~F.col("is_loaded")).alias("refused"),
+        )
     )
 
 
 def load_election_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up the five election tables under their constraints, and account for every row offered."""
-    return set_up_election(DataFolder(spark, data_dir), DataFolder(spark, new_work_folder(spark, "election")))
+    files, feed = DataFolder(spark, data_dir).tables("register_files", "person_feed")
+    return set_up_election(files, feed, DataFolder(spark, new_work_folder(spark, "election")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import DEFAULT_SEED, happens, lot, pick
 from tallyhouse.operators.ordering import first_n, with_row_number
+from tallyhouse.operators.skew import look_up
 from tallyhouse.plans.setup.people import people_in_feed
 from tallyhouse.sources import DataFolder
 
@@ -52,7 +53,7 @@ def with_drawn_party(
     ticket = pick(minor_ids.agg(F.count("*")).scalar(), seed, "minor party", *person)
     reserved_for = F.get(F.lit(list(majors)).cast("array<string>"), F.col("person_no") - 1)
     party = F.coalesce(F.when(happens(MAJOR_PARTY_CHANCE, seed, "major party", *person), reserved_for), "_minor")
-    drawn = candidates.withColumn("_ticket", ticket).join(minors, "_ticket", "left")
+    drawn = look_up(candidates.withColumn("_ticket", ticket), minors, ["_ticket"])
     return drawn.select(*candidates.columns, party.alias("party_id"))
 
 

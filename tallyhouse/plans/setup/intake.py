@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import enforce_key, is_loaded, screen
+from tallyhouse.operators.constraints import enforce_key, is_loaded, refusals, screen
 from tallyhouse.schemas import CANDIDATES, TEXT, VOTERS, Table, record
 from tallyhouse.session import new_work_folder
 from tallyhouse.sources import DataFolder, StoredTable, TableSource
@@ -43,34 +43,35 @@ def append_offers(
 
 
 def correct_roll(forms: DataFrame, source: TableSource, target: DataFolder) -> DataFrame:
-    """Let each voter's latest valid form replace or add their entry on the roll in ``target``.
+    """Upsert each voter's latest valid form into the roll in ``target``, and return it with each ``change_kind``.
 
-    The roll starts as a copy of the one in ``source`` and changes in a single commit that holds only the changed
-    entries. Invalid forms go to ``refused/voter_corrections`` and the changes to ``reports/roll_changes``.
-    Returns the whole new roll with each entry's ``change_kind``.
+    Until ``target`` has a roll, the one in ``source`` stands for it. The new roll is written beside the old one and
+    takes its place in a single commit, so a stop leaves one or the other, and reading it stays a plain scan.
+    Invalid forms go to ``refused/voter_corrections``.
     """
-    roll = target.working_copy("voters", source)
+    roll = target.stored("voters")
+    old_roll = roll.read() if roll.commits() else source.table("voters")
     screened = screen(forms, VOTERS, source.parents_of(VOTERS))
-    invalid = screened.where(~is_loaded()).withColumnRenamed("outcome", "reason")
-    save_table(invalid, f"{target.path}/refused/voter_corrections")
+    save_table(refusals(screened), f"{target.path}/refused/voter_corrections")
+    return save_table(corrected_roll(old_roll, screened.where(is_loaded())), roll.path)
 
-    changes = roll_changes(screened.where(is_loaded()), roll.read())
-    changes = save_table(changes, f"{target.path}/reports/roll_changes")
-    untouched = roll.read().join(changes, "id", "left_anti")
-    roll.upsert(changes)
-    return untouched.withColumn("change_kind", F.lit("unchanged")).unionByName(changes)
 
+def corrected_roll(roll: DataFrame, valid_forms: DataFrame) -> DataFrame:
+    """The roll with each voter's latest form in place; ``change_kind`` is inserted, updated or unchanged.
 
-def roll_changes(valid_forms: DataFrame, roll: DataFrame) -> DataFrame:
-    """The latest form of each voter, if it is ``inserted`` into the roll or has ``updated`` an entry.
-
-    A form without a date is older than any other, and the later arrival wins a tie.
+    A form without a date is older than any other, and the later arrival wins a tie. Forms are reduced to one per
+    voter before they meet the roll, so a flood of forms under one id does not reach the join.
     """
-    entry = F.struct(*VOTERS.columns)
-    latest = valid_forms.groupBy("id").agg(F.max_by(entry, F.struct("submitted_at", "intake_id")).alias("new"))
-    compared = latest.join(roll.select("id", entry.alias("old")), "id", "left")
-    kind = F.when(F.col("old").isNull(), "inserted").otherwise("updated")
-    return compared.where(~F.col("new").eqNullSafe(F.col("old"))).select("new.*", kind.alias("change_kind"))
+    details = F.struct(*(name for name in VOTERS.columns if name != "id"))
+    latest = valid_forms.groupBy("id").agg(F.max_by(details, F.struct("submitted_at", "intake_id")).alias("new"))
+    old, new = F.col("old"), F.col("new")
+    kind = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
+    return (
+        roll.select("id", details.alias("old"))
+        .join(latest, "id", "full")
+        .select("id", F.coalesce(new, old).alias("current"), kind.alias("change_kind"))
+        .select("id", "current.*", "change_kind")
+    )
 
 
 def _append_intake(spark: SparkSession, data_dir: str, intake: str, table: Table) -> DataFrame:

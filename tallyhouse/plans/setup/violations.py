@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import check_rules, length_rules, look_up_parents, null_rules, parent_rules
+from tallyhouse.operators.findings import row_per_finding
 from tallyhouse.plans.polling.ledger import ledger_offers
 from tallyhouse.plans.setup.registers import register_entries
 from tallyhouse.schemas import CANDIDATES, CONSTITUENCIES, ELECTION_TABLES, PARTIES, VOTERS, VOTES, Table
@@ -71,15 +72,15 @@ def missing_parents(offers: DataFrame, table: Table, parents: Mapping[str, DataF
 
 
 def _breaches(offers: DataFrame, rules: Mapping[str, Column], details: Callable[[str], list[Column]]) -> DataFrame:
-    """One row per offer and broken rule. All rules are tested in a single pass over the offers."""
-    found = [F.when(broken, F.struct(F.lit(name).alias("column_name"), *details(name))) for name, broken in rules.items()]
-    breaches = offers.select("source_name", "row_id", F.explode(F.array(*found)).alias("breach"))
-    return breaches.where(F.col("breach").isNotNull()).select("source_name", "row_id", "breach.*")
+    cases = [(broken, [F.lit(name).alias("column_name"), *details(name)]) for name, broken in rules.items()]
+    return row_per_finding(offers, ["source_name", "row_id"], cases)
 
 
 def _report(source: TableSource, tables: Iterable[Table], find: Callable[[DataFrame, Table], DataFrame]) -> DataFrame:
-    reports = [find(offered_rows(source, table), table).select(F.lit(table.name).alias("table_name"), "*") for table in tables]
-    return reduce(DataFrame.unionByName, reports)
+    def report_on(table: Table) -> DataFrame:
+        return find(offered_rows(source, table), table).select(F.lit(table.name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(report_on, tables))
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

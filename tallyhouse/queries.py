@@ -6,17 +6,20 @@ from tallyhouse.plans.audit.ballots import (
     out_of_constituency_ballots,
     uncounted_votes,
 )
+from tallyhouse.plans.audit.faults import message_faults
 from tallyhouse.plans.audit.ledger import (
     audit_sample_of_votes,
     multiple_votes_in_ledger,
     reconcile_ballots_with_ledger,
     voters_yet_to_vote,
 )
+from tallyhouse.plans.audit.published import board_discrepancies, live_and_certified_leaders
 from tallyhouse.plans.audit.registrations import duplicate_registration_clusters, similar_name_registrations
 from tallyhouse.plans.audit.sketches import approx_delay_quantiles, approx_distinct_voters, approx_frequent_voter_ids
 from tallyhouse.plans.audit.verdicts import ballot_audit
 from tallyhouse.plans.board.history import distinct_tally_updates, lead_changes, tally_regressions
 from tallyhouse.plans.board.parties import (
+    board_overview,
     constituencies_led_per_party,
     leading_party,
     party_vote_share,
@@ -123,6 +126,7 @@ QUERIES = {
         constituencies_led_per_party,
         top_parties,
         top_three_parties_by_seats,
+        board_overview,
         distinct_tally_updates,
         lead_changes,
         tally_regressions,
@@ -131,6 +135,9 @@ QUERIES = {
         out_of_constituency_ballots,
         ballot_roll_mismatches,
         late_ballots,
+        message_faults,
+        board_discrepancies,
+        live_and_certified_leaders,
         reconcile_ballots_with_ledger,
         voters_yet_to_vote,
         multiple_votes_in_ledger,

@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Joins carry no broadcast hints: adaptive execution broadcasts a side whose measured size is small and
-# splits the partitions that a hot key has swollen.
 DEFAULT_SETTINGS = {
+    # Spark removes the checkpoints of its own run once nothing refers to them, which a long stream relies on.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression triples the cost of building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One batch of a stream can generate more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -6,6 +6,7 @@ one writer at a time. Nothing is deleted: commits before the last ``replace`` ar
 an audit trail.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -23,6 +24,8 @@ COMPACT_AFTER = 16
 
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-(replace|append|upsert|retract)-([\w-]+)")
 
+_log = logging.getLogger(__name__)
+
 
 class Commit(NamedTuple):
     number: int
@@ -125,6 +128,7 @@ class StoredTable:
         staging = f"{self.path}/_staging/{attempt}"
         rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema)).write.parquet(staging)
         folders.rename(self.spark, staging, f"{self.path}/{commit.folder}")
+        _log.info("wrote %s/%s", self.path, commit.folder)
         if self.key and len(self._live_commits()[1]) >= COMPACT_AFTER:
             self.replace(self.read())
 

@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,7 +109,6 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str
-    starting_offsets: str = "earliest"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def create(self) -> None:
@@ -118,18 +118,12 @@ class KafkaTopic:
         return messages_of_records(self.spark.read.load(format="kafka", subscribe=self.name, **self._connection))
 
     def stream(self, pace: Pace = Pace()) -> DataFrame:
-        records = self.spark.readStream.load(
-            format="kafka",
-            subscribe=self.name,
-            startingOffsets=self.starting_offsets,
-            maxOffsetsPerTrigger=pace.messages_per_batch,
-            **self._connection,
-        )
-        return messages_of_records(records)
+        options = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": pace.messages_per_batch, **self._connection}
+        return messages_of_records(self.spark.readStream.load(format="kafka", subscribe=self.name, **options))
 
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
         records = _keys_and_values(messages).toDF("key", "value")
-        records.write.save(format="kafka", topic=self.name, **self._connection)
+        records.write.save(format="kafka", mode="append", topic=self.name, **self._connection)
 
     @property
     def _connection(self) -> dict[str, str]:
@@ -157,10 +151,11 @@ class ConsoleSink:
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder at ``address``."""
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value&...]``, or else in the folder ``address``."""
     if not address.startswith(KAFKA_SCHEME):
         return FolderTopic(spark, address)
-    servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
+    location, _, options = address.removeprefix(KAFKA_SCHEME).partition("?")
+    servers, _, name = location.partition("/")
     if not servers or not name:
         raise ValueError(f"a Kafka address has the form {KAFKA_SCHEME}host:port/topic, not {address}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, dict(parse_qsl(options)))

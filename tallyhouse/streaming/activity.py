@@ -11,7 +11,7 @@ from tallyhouse.plans.counting.counts import count_polled
 from tallyhouse.schemas import BIGINT, TEXT, TIMESTAMP, record
 from tallyhouse.session import new_work_folder
 from tallyhouse.sources import DataFolder, StoredTable, Topic
-from tallyhouse.streaming.runner import start_batches, wait_for
+from tallyhouse.streaming.runner import start_stateful, wait_for
 
 # A silence longer than this many seconds ends a session of polling.
 SESSION_GAP = 30 * MINUTE
@@ -26,7 +26,7 @@ def start_votes_polled(ballots: Topic, output: str, pace: Pace = Pace()) -> Stre
     """Publish the changed numbers of ballots per constituency to ``polled_table`` after each batch."""
     counts = count_polled(decode_ballots(ballots.stream(pace), "id", "constituency_id"))
     table = polled_table(counts.sparkSession, output)
-    return start_batches(counts, "update", table.upsert, f"{output}/progress", pace)
+    return start_stateful(counts, "update", table.upsert, f"{output}/progress", pace)
 
 
 def minutes_table(spark: SparkSession, output: str) -> StoredTable:
@@ -43,7 +43,7 @@ def start_votes_per_minute(ballots: Topic, output: str, pace: Pace = Pace()) ->
         .agg(F.count("*").alias("ballot_count"))
     )
     table = minutes_table(counts.sparkSession, output)
-    return start_batches(counts, "update", table.upsert, f"{output}/progress", pace, large_state=True)
+    return start_stateful(counts, "update", table.upsert, f"{output}/progress", pace, large_state=True)
 
 
 def sessions_table(spark: SparkSession, output: str) -> StoredTable:
@@ -69,7 +69,7 @@ def start_sessions(ballots: Topic, output: str, pace: Pace = Pace(), gap: int =
     def rewrite(all_periods: DataFrame, token: str) -> None:
         table.replace(_join_periods(all_periods, gap), token)
 
-    return start_batches(periods, "complete", rewrite, f"{output}/progress", pace)
+    return start_stateful(periods, "complete", rewrite, f"{output}/progress", pace)
 
 
 def _join_periods(periods: DataFrame, gap: int) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyhouse.pace import Pace
 from tallyhouse.schemas import BIGINT, TEXT, TIMESTAMP, record
 from tallyhouse.session import new_work_folder
 from tallyhouse.sources import DataFolder, StoredTable, Topic
-from tallyhouse.streaming.runner import start_batches, wait_for
+from tallyhouse.streaming.runner import start_stateful, wait_for
 
 _ALERT = record(
     voter_id=TEXT,
@@ -46,7 +46,7 @@ def start_alerts(ballots: Topic, output: str, pace: Pace = Pace()) -> StreamingQ
     )
     alerts = voters.where(F.col("distinct_votes") > 1)
     table = alerts_table(alerts.sparkSession, output)
-    return start_batches(alerts, "update", table.upsert, f"{output}/progress", pace, large_state=True)
+    return start_stateful(alerts, "update", table.upsert, f"{output}/progress", pace, large_state=True)
 
 
 def stream_repeat_voter_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tallyhouse.session import new_work_folder, run_together
 from tallyhouse.sources import DataFolder, FolderTopic, StoredTable, TableSource, Topic
 from tallyhouse.sources.stored_table import load_table, save_table
 from tallyhouse.streaming.count import start_count
-from tallyhouse.streaming.runner import cached, start_batches, wait_for
+from tallyhouse.streaming.runner import start_stateless, wait_for
 
 # The tables that every refresh rewrites from the whole standings. The overview holds the parties' vote shares.
 BOARD_VIEWS = {
@@ -30,24 +30,22 @@ def standings_table(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/standings", record(TALLY, msg_offset=BIGINT), key=["candidate_id"])
 
 
-def start_board(
-    updates: Topic, output: str, pace: Pace = Pace(), tie_break: Sequence[Column] = ()
-) -> StreamingQuery:
+def start_board(updates: Topic, output: str, pace: Pace = Pace(), tie_break: Sequence[Column] = ()) -> StreamingQuery:
     """Follow ``updates`` from the earliest, and keep ``standings`` and the ``BOARD_VIEWS`` current in ``output``.
 
-    The stream's state holds each candidate's best update, so a refresh upserts only the candidates it has heard
-    of. A refresh without usable updates writes nothing.
+    A refresh upserts its updates into the stored standings: a candidate's row gives way only to a better update.
+    The standings are thus all the state there is, and hearing an update twice does no harm. A refresh without
+    usable updates writes nothing.
     """
-    best_updates = standings_of(decode_updates(updates.stream(pace)), *tie_break)
-    table = standings_table(best_updates.sparkSession, output)
+    usable = decode_updates(updates.stream(pace))
+    table = standings_table(usable.sparkSession, output)
 
-    def refresh(heard_of: DataFrame, token: str) -> None:
-        table.upsert(heard_of, token)
-        with cached(table.read()) as standings:
-            writes = [partial(save_table, view(standings), f"{output}/{name}", token) for name, view in BOARD_VIEWS.items()]
-            run_together(table.spark, *writes)
+    def refresh(fresh: DataFrame, token: str) -> None:
+        table.replace(standings_of(table.read().unionByName(fresh), *tie_break), token)
+        views = {f"{output}/{name}": view(table.read()) for name, view in BOARD_VIEWS.items()}
+        run_together(table.spark, *(partial(save_table, rows, path, token) for path, rows in views.items()))
 
-    return start_batches(best_updates, "update", refresh, f"{output}/progress", pace)
+    return start_stateless(usable, refresh, f"{output}/progress", pace)
 
 
 def run_election_night(

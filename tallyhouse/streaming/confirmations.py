@@ -11,7 +11,7 @@ from tallyhouse.pace import Pace
 from tallyhouse.schemas import BIGINT, TEXT, TIMESTAMP, VOTES, record
 from tallyhouse.session import new_work_folder
 from tallyhouse.sources import DataFolder, StoredTable, Topic
-from tallyhouse.streaming.runner import start_batches, wait_for
+from tallyhouse.streaming.runner import start_stateful, wait_for
 
 # A ledger row confirms a ballot whose time differs from its own by at most this many seconds.
 TOLERANCE = MINUTE
@@ -55,7 +55,7 @@ def start_confirmations(
         table.append(with_ledger_time(arrived).where(F.isnull("voting_time") | ~is_confirmed), token)
 
     both = sent.unionByName(touched_ledger_rows, allowMissingColumns=True)
-    return start_batches(both, "update", update, f"{output}/progress", pace, large_state=True)
+    return start_stateful(both, "update", update, f"{output}/progress", pace, large_state=True)
 
 
 def stream_unconfirmed_ballots(spark: SparkSession, data_dir: str, tolerance: int = TOLERANCE) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyhouse.plans.counting.counts import COUNT_KEY, count_votes, name_counts
 from tallyhouse.plans.counting.lookup import read_lookup
 from tallyhouse.session import new_work_folder
 from tallyhouse.sources import DataFolder, FolderTopic, Sink, TableSource, Topic
-from tallyhouse.streaming.runner import start_batches, wait_for
+from tallyhouse.streaming.runner import start_stateful, wait_for
 
 
 def start_count(ballots: Topic, source: TableSource, sink: Sink, progress: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -27,7 +27,7 @@ def start_count(ballots: Topic, source: TableSource, sink: Sink, progress: str,
     def publish(changed: DataFrame, token: str) -> None:
         sink.publish(encode_updates(name_counts(changed, read_lookup(source))), token)
 
-    return start_batches(counts, "update", publish, progress, pace)
+    return start_stateful(counts, "update", publish, progress, pace)
 
 
 def last_published(updates: Topic) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyhouse.plans.results.seats import front_runners
 from tallyhouse.schemas import BIGINT, TEXT, record
 from tallyhouse.session import new_work_folder
 from tallyhouse.sources import DataFolder, StoredTable, TableSource, Topic
-from tallyhouse.streaming.runner import start_batches, wait_for
+from tallyhouse.streaming.runner import start_stateful, wait_for
 
 _LEADER = record(
     constituency_id=TEXT,
@@ -41,7 +41,7 @@ def start_leaders(ballots: Topic, source: TableSource, output: str, pace: Pace =
         leaders = front_runners(all_counts.join(read_lookup(source), "candidate_id"))
         table.upsert(leaders.select(*_LEADER.fieldNames()).subtract(table.read()), token)
 
-    return start_batches(counts, "complete", update, f"{output}/progress", pace)
+    return start_stateful(counts, "complete", update, f"{output}/progress", pace)
 
 
 def stream_constituency_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,11 @@ from tallyhouse.operators.messages import decode_ballots, encode_updates
 from tallyhouse.pace import Pace
 from tallyhouse.plans.counting.counts import COUNT_KEY, count_votes, name_counts
 from tallyhouse.plans.counting.lookup import join_lookup
-from tallyhouse.schemas import CANDIDATES, TALLY
+from tallyhouse.schemas import CANDIDATES, TALLY, TEXT, record
 from tallyhouse.session import new_work_folder
 from tallyhouse.sources import DataFolder, FolderTopic, Sink, StoredTable, TableSource, Topic
 from tallyhouse.streaming.count import last_published
-from tallyhouse.streaming.runner import cached, start_batches, wait_for
+from tallyhouse.streaming.runner import cached, start_stateful, wait_for
 
 
 def apply_nominations(candidates: DataFrame, valid_forms: DataFrame) -> DataFrame:
@@ -39,25 +39,27 @@ def start_count_with_nominations(
 ) -> StreamingQuery:
     """Send ``sink`` every row of the tally whose count or names a batch of ballots and forms has changed.
 
-    One aggregate holds both the counts, also of ids that nobody has been nominated under yet, and the forms seen
-    so far. ``<output>/tally`` remembers what has been published.
+    The state holds all counts, also of ids that nobody has been nominated under yet. Forms are screened as they
+    arrive and kept, with their outcome, in ``<output>/nominations``. ``<output>/tally`` remembers what was published.
     """
-    forms = form_stream.select(F.struct("intake_id", *CANDIDATES.columns).alias("form"))
-    votes = decode_ballots(ballots.stream(pace), "id", *COUNT_KEY).select("id", *COUNT_KEY)
-    counts_and_forms = count_votes(votes.unionByName(forms, allowMissingColumns=True), "form")
-    published = StoredTable(votes.sparkSession, f"{output}/tally", TALLY, key=COUNT_KEY)
+    counts = count_votes(decode_ballots(ballots.stream(pace), "id", *COUNT_KEY))
+    forms = form_stream.select(F.struct("*").alias("form"))
+    journal = StoredTable(counts.sparkSession, f"{output}/nominations", record(form_stream.schema, outcome=TEXT))
+    published = StoredTable(counts.sparkSession, f"{output}/tally", TALLY, key=COUNT_KEY)
 
-    def publish(state: DataFrame, token: str) -> None:
-        all_forms = state.where(F.col("form").isNotNull()).select("form.*")
-        valid_forms = screen(all_forms, CANDIDATES, source.parents_of(CANDIDATES)).where(is_loaded())
-        candidates = apply_nominations(source.table("candidates"), valid_forms)
-        lookup = join_lookup(candidates, *source.tables("parties", "constituencies"))
-        tally = name_counts(state.where(F.col("form").isNull()).drop("form"), lookup)
+    def publish(batch: DataFrame, token: str) -> None:
+        all_counts = batch.where(F.col("form").isNull()).drop("form")
+        new_forms = batch.where(F.col("form").isNotNull()).select("form.*")
+        if not new_forms.isEmpty():
+            journal.append(screen(new_forms, CANDIDATES, source.parents_of(CANDIDATES)), token)
+        candidates = apply_nominations(source.table("candidates"), journal.read().where(is_loaded()))
+        tally = name_counts(all_counts, join_lookup(candidates, *source.tables("parties", "constituencies")))
         with cached(tally.subtract(published.read())) as changed:
             sink.publish(encode_updates(changed), token)
             published.upsert(changed, token)
 
-    return start_batches(counts_and_forms, "complete", publish, f"{output}/progress", pace)
+    both = counts.unionByName(forms, allowMissingColumns=True)
+    return start_stateful(both, "complete", publish, f"{output}/progress", pace)
 
 
 def stream_count_with_changing_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

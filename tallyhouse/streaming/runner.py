@@ -32,26 +32,34 @@ _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 _POLL_SECONDS = 1
 
 
-def start_batches(
+def start_stateful(
     rows: DataFrame, mode: str, handle: BatchHandler, progress: str, pace: Pace, large_state: bool = False
 ) -> StreamingQuery:
-    """Start a stream in output ``mode`` that saves its progress at ``progress`` and hands over its batches.
+    """Start an aggregating stream in output ``mode``, saving its progress and state at ``progress``.
 
     A batch is computed whole before ``handle`` sees it. Its state is thus saved even if the handler skips it as a
     repeat, and the handler may read it several times. Empty batches are not handed over. ``large_state`` keeps
     the state in RocksDB, unless the session has made its own choice.
     """
-    spark = rows.sparkSession
 
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    def compute_and_handle(batch: DataFrame, token: str) -> None:
         with cached(batch), overridden(batch.sparkSession, _ADAPTIVE):
             if batch.count() > 0:
-                handle(batch, f"{query_id}-{batch_id}")
+                handle(batch, token)
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(run_batch).trigger(**pace.trigger)
+    spark = rows.sparkSession
     with overridden(spark, _unless_set(spark, _NO_IDLE_BATCHES | (_STATE_ON_DISK if large_state else {}))):
-        return writer.start(checkpointLocation=progress)
+        return _start(rows, mode, compute_and_handle, progress, pace)
+
+
+def start_stateless(rows: DataFrame, handle: BatchHandler, progress: str, pace: Pace) -> StreamingQuery:
+    """Start a stream that keeps no state, and hand over each batch that has rows without computing it first."""
+
+    def handle_unless_empty(batch: DataFrame, token: str) -> None:
+        if not batch.isEmpty():
+            handle(batch, token)
+
+    return _start(rows, "append", handle_unless_empty, progress, pace)
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -83,5 +91,14 @@ def added_to_totals(totals: StoredTable, changes: DataFrame, amounts: Sequence[s
     return sums.where("_touched").drop("_touched")
 
 
+def _start(rows: DataFrame, mode: str, handle: BatchHandler, progress: str, pace: Pace) -> StreamingQuery:
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"{query_id}-{batch_id}")
+
+    writer = rows.writeStream.outputMode(mode).foreachBatch(run_batch).trigger(**pace.trigger)
+    return writer.start(checkpointLocation=progress)
+
+
 def _unless_set(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
     return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}

@@ -19,7 +19,7 @@ from tallyhouse.plans.results.turnout import with_turnout
 from tallyhouse.schemas import BIGINT, DOUBLE, TEXT, record
 from tallyhouse.session import new_work_folder
 from tallyhouse.sources import DataFolder, StoredTable, TableSource, Topic
-from tallyhouse.streaming.runner import added_to_totals, start_batches, wait_for
+from tallyhouse.streaming.runner import added_to_totals, start_stateful, wait_for
 
 
 def single_counts_table(spark: SparkSession, output: str) -> StoredTable:
@@ -56,7 +56,7 @@ def start_single_count(ballots: Topic, output: str, pace: Pace = Pace()) -> Stre
         totals.upsert(added_to_totals(totals, changes, ["vote_count"]), token)
         log.append(counted, token)
 
-    return start_batches(newly_counted, "update", publish, f"{output}/progress", pace, large_state=True)
+    return start_stateful(newly_counted, "update", publish, f"{output}/progress", pace, large_state=True)
 
 
 def turnout_table(spark: SparkSession, output: str) -> StoredTable:
@@ -83,7 +83,7 @@ def start_turnout(ballots: Topic, source: TableSource, output: str, pace: Pace =
     def update(newcomers: DataFrame, token: str) -> None:
         table.upsert(with_turnout(added_to_totals(table, newcomers, ["electors", "voted"])), token)
 
-    return start_batches(first_time_voters, "update", update, f"{output}/progress", pace, large_state=True)
+    return start_stateful(first_time_voters, "update", update, f"{output}/progress", pace, large_state=True)
 
 
 def _seen_in_several_batches() -> Column:

@@ -24,11 +24,13 @@ SEATS = [
     ("K7", "Deserted", "Isles"),
 ]
 SEAT_CHOICES = ["K1"] * 5 + ["K2", "K2", "K3", "K3", "K1 ", "", "K9", None]
-NAMES = ["Ann Lee", "ann  lee ", "Anne Lee", "Ann Le", "Ann Lea", "Nan Lee", "Änn Lee", "Ann L😀e", "", "A", "b", "Bo Ray"]
+NAMES = ["Ann Lee", "ann  lee ", "Anne Lee", "Ann Le", "Ann Lea", "Nan Lee", "Änn Lee", "Ann L😀e"]
+NAMES += ["", "A", "b", "Bo Ray"]
 GENDERS = ["male", "female"] * 5 + ["others", None, "Male", "", "prefers not to say"]
 AGES = [18, 19, 40, 40, 40, 41, 70, 0, -3, 130]
 PINCODES = ["011", "011", "11", "022", "033", "044", "", None, "01234567890"]
 PHONES = [f"00000000{number:02d}" for number in range(12)] + [None, None, "", "123", "😀" * 10, "01234567890"]
+HOME_STATES = ["Kelm"] * 9 + [LONG_TEXT]
 ODD_TIMES = [0, -1, -3601, 2**31 - 1, -(2**31)]
 UNREADABLE = [None, "", " ", "ok", "null", "7", '"text"', "[]", '[{"id":"v1"}]', "{'id':'v1'}", "{}"]
 WRONG_NUMBERS = ["12", 1.5, 3.0, True, None, [1], {"id": "v2"}, 10**30]
@@ -98,7 +100,8 @@ class _Election:
         chosen = self.pick(local) if local and self.sometimes(0.7) else f"c{self.chance.randrange(40)}"
         second = OPENING_SECOND + 900 * self.chance.randrange(44) + self.pick([0, 0, 1, 59, 60, 61, 899])
         details = self.voter(sender["id"]) if self.sometimes(0.1) else sender
-        return details | {"candidate_id": chosen, "voted_time": self.pick(ODD_TIMES) if self.sometimes(0.02) else second}
+        time = self.pick(ODD_TIMES) if self.sometimes(0.02) else second
+        return details | {"candidate_id": chosen, "voted_time": time}
 
     def ledger(self) -> list[dict]:
         times = {}
@@ -140,9 +143,11 @@ class _Election:
             body[field] = self.pick([None, 7])
         elif self.sometimes(0.1):
             body[self.pick(number_fields)] = self.pick([*WRONG_NUMBERS, too_big])
-        text = json.dumps(body | {"extra": {"id": "inner"}}, ensure_ascii=self.sometimes(0.5), sort_keys=self.sometimes(0.5))
+        body["extra"] = {"id": "inner"}
+        text = json.dumps(body, ensure_ascii=self.sometimes(0.5), sort_keys=self.sometimes(0.5))
         if self.sometimes(0.1):
-            return self.pick([*UNREADABLE, text[: self.chance.randrange(len(text))], text[:-1], text + "]", text + text])
+            cut_short = text[: self.chance.randrange(len(text))]
+            return self.pick([*UNREADABLE, cut_short, text[:-1], text + "]", text + text])
         return self.pick([text, f" {text}\n"])
 
     def register(self) -> list[dict]:
@@ -176,7 +181,7 @@ class _Election:
                     "gender": self.pick(GENDERS),
                     "name": patchy(name if self.sometimes(0.9) else dict.fromkeys(name)),
                     "dob": patchy({"age": self.pick(AGES)}),
-                    "location": patchy({"city": "Town", "state": self.pick(["Kelm"] * 9 + [LONG_TEXT]), "postcode": postcode}),
+                    "location": patchy({"city": "Town", "state": self.pick(HOME_STATES), "postcode": postcode}),
                     "phone": self.pick(PHONES),
                     "picture": patchy({"large": self.pick(["photo"] * 4 + [LONG_TEXT])}),
                 }

@@ -1,6 +1,10 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.session import SHARED_FOLDER_SETTING, build_session
+from tallyhouse.sources import folders
+from tests.outages import Outages
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -21,3 +25,24 @@ def spark(tmp_path_factory):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def outages():
+    with pytest.MonkeyPatch.context() as patch:
+        planned = Outages(folders.rename)
+        patch.setattr(folders, "rename", planned.rename)
+        yield planned
+
+
+@pytest.fixture(scope="module")
+def start_checks(request, spark):
+    """Starts ``check(session, name)`` for each ``name`` that a selected test of the module takes, a few at a time.
+
+    A small query leaves most cores idle. The test then only has to wait for the future under its name.
+    """
+    selected = [item for item in request.session.items if item.module is request.module and "name" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(5)
+    yield lambda check: {name: pool.submit(check, spark.newSession(), name) for name in names}
+    pool.shutdown(cancel_futures=True)

@@ -1,9 +1,11 @@
 """Helpers for building small inputs and for comparing results."""
 
+import io
 import json
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.schemas import DATASETS
@@ -19,6 +22,13 @@ from tallyhouse.specification import sql_of
 OPENING = datetime(2026, 4, 14, 7, tzinfo=UTC)
 OPENING_SECOND = int(OPENING.timestamp())
 
+# Settings under which small inputs take the paths meant for large ones: no table is small enough to broadcast, and
+# no shuffle is small enough to merge into one task.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def given_data(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -29,9 +39,11 @@ def add_file(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
     dataset = folder / f"{name}.parquet"
     dataset.mkdir(parents=True, exist_ok=True)
     number = len(list(dataset.iterdir()))
-    path = dataset / f"part-{number:05d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(DATASETS[name])), path)
-    os.utime(path, (OPENING_SECOND + number, OPENING_SECOND + number))
+    # A running stream must not see the file before it is whole.
+    hidden = dataset / "_arriving"
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(DATASETS[name])), hidden)
+    os.utime(hidden, (OPENING_SECOND + number, OPENING_SECOND + number))
+    hidden.rename(dataset / f"part-{number:05d}.parquet")
 
 
 def write_folder(folder: Path, **datasets: Iterable[Mapping]) -> str:
@@ -104,6 +116,17 @@ def bag(rows: DataFrame | pa.Table, *columns: str) -> Counter:
     return Counter(tuple(_plain(value) for value in row.values()) for row in chosen.to_pylist())
 
 
+def largest_partition(rows: DataFrame) -> int:
+    return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in DATASETS:

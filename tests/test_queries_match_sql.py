@@ -1,24 +1,49 @@
-"""Every query that SQL can state is held to its statement, on ordinary, awkward and empty data."""
+"""Every query that SQL can state is held to its statement, on ordinary, awkward and empty data.
+
+The ``large`` case runs awkward data through the plans that large data gets, with every hot key split off.
+"""
+
+from unittest.mock import patch
 
 import pytest
 
+from tallyhouse.operators import skew
 from tallyhouse.queries import QUERIES
+from tallyhouse.session import overridden
 from tallyhouse.specification import has_sql
 from tests.awkward_election import write_awkward_election
-from tests.support import assert_matches_sql, given_data, write_folder
+from tests.support import AS_IF_LARGE, assert_matches_sql, given_data, plan_of, write_folder
 
 STATED = [name for name in QUERIES if has_sql(name)]
 
+DATA = {
+    "ordinary": lambda folder: given_data("sf0.01"),
+    "awkward": lambda folder: write_awkward_election(folder, seed=1),
+    "large": lambda folder: write_awkward_election(folder, seed=2),
+    "empty": write_folder,
+}
+
+# Plan nodes that compare all pairs of rows or call Python row by row.
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module", params=DATA)
+def checks(request, tmp_path_factory, start_checks):
+    data_dir = DATA[request.param](tmp_path_factory.mktemp(request.param))
+    is_large = request.param == "large"
+
+    def check(session, name):
+        with overridden(session, AS_IF_LARGE if is_large else {}):
+            rows = QUERIES[name](session, data_dir)
+            assert_matches_sql(rows, name, data_dir)
+        plan = plan_of(rows)
+        assert not [node for node in UNSCALABLE if node in plan]
+        assert not session.streams.active
 
-@pytest.fixture(scope="module", params=["ordinary", "awkward", "empty"])
-def data_dir(request, tmp_path_factory):
-    if request.param == "ordinary":
-        return given_data("sf0.01")
-    folder = tmp_path_factory.mktemp(request.param)
-    return write_awkward_election(folder, seed=1) if request.param == "awkward" else write_folder(folder)
+    with patch.object(skew, "SAMPLE_FRACTION", 1.0 if is_large else skew.SAMPLE_FRACTION):
+        yield start_checks(check)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
-    assert not spark.streams.active
+def test_query_matches_its_sql(checks, name):
+    checks[name].result()
