@@ -4,6 +4,8 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from tallyhouse.cli import batch, live, reading
 from tallyhouse.cli.options import OPTIONS, Invocation, assignment
 from tallyhouse.session import build_session
@@ -33,4 +35,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    arguments.command(Invocation(arguments, lambda: build_session(arguments.master, dict(arguments.conf))))
+    try:
+        arguments.command(Invocation(arguments, lambda: build_session(arguments.master, dict(arguments.conf))))
+    except (AnalysisException, FileNotFoundError) as bad_input:
+        raise SystemExit(f"tallyhouse: {bad_input}") from bad_input

@@ -12,6 +12,7 @@ from tallyhouse.plans.setup.election import set_up_election
 from tallyhouse.plans.setup.intake import append_offers, correct_roll
 from tallyhouse.plans.setup.registers import register_files_at
 from tallyhouse.schemas import CANDIDATES, VOTERS
+from tallyhouse.sources import Catalog
 
 
 def set_up(job: Invocation) -> None:
@@ -22,7 +23,8 @@ def set_up(job: Invocation) -> None:
         files = files.union(register_files_at(job.spark, constituencies, "constituencies"))
     else:
         files = job.data.table("register_files")
-    set_up_election(files, job.data.table("person_feed"), job.target, job.arguments.majors, job.arguments.seed).show()
+    feed = job.data.table("person_feed")
+    set_up_election(files, feed, job.target, job.arguments.majors, job.arguments.seed).orderBy("table_name").show()
 
 
 def enrol(job: Invocation) -> None:
@@ -45,9 +47,16 @@ def export(job: Invocation) -> None:
     job.database(job.arguments.database).copy_from(job.data)
 
 
+def bucket(job: Invocation) -> None:
+    """Copy the five election tables into Spark's catalog, with the roll and the ledger bucketed by voter."""
+    Catalog(job.spark, job.arguments.namespace).copy_from(job.tables)
+
+
 def poll(job: Invocation) -> None:
     """Rehearse a poll: send a ballot for every voter and record it in a ledger."""
-    run_poll(job.tables, job.ballots, job.target, job.arguments.seed)
+    arguments = job.arguments
+    ballots = run_poll(job.tables, job.ballots, job.target, arguments.seed, arguments.waves, arguments.pause)
+    print(f"{ballots.count()} ballots have been cast")
 
 
 def record(job: Invocation) -> None:
@@ -86,7 +95,8 @@ COMMANDS = (
     (nominate, ("--data", *TABLES, "--output")),
     (correct, ("--data", *TABLES, "--output")),
     (export, ("--data", "--database", *DATABASE)),
-    (poll, (*TABLES, "--ballots", "--output", "--seed")),
+    (bucket, (*TABLES, "--namespace")),
+    (poll, (*TABLES, "--ballots", "--output", "--seed", "--waves", "--pause")),
     (record, (*TABLES, "--ballots", "--output")),
     (replay, (*TABLES, "--ballots")),
     (snapshot, (*TABLES, "--ballots", "--updates")),

@@ -11,7 +11,7 @@ from tallyhouse.functions.draws import DEFAULT_SEED
 from tallyhouse.pace import Pace
 from tallyhouse.plans.setup.field import MAJOR_PARTIES
 from tallyhouse.queries import QUERIES
-from tallyhouse.sources import ConsoleSink, Database, DataFolder, Sink, TableSource, Topic, open_topic
+from tallyhouse.sources import ConsoleSink, Database, DataFolder, Sink, TableSource, Topic, open_data, open_topic
 
 # The database login comes from the environment, where a list of processes does not show it.
 USER_VARIABLE = "TALLYHOUSE_DB_USER"
@@ -38,12 +38,13 @@ def _number(default: int, meaning: str) -> dict:
 # The arguments of ``add_argument`` for each option.
 OPTIONS = {
     "--data": _location("FOLDER", "the data folder to read"),
-    "--tables": _location("SOURCE", "the election tables: a data folder or a JDBC address"),
+    "--tables": _location("SOURCE", "the election tables: a data folder, a JDBC address or catalog:NAMESPACE"),
     "--ballots": _location("TOPIC", "the ballot topic: a folder or kafka://host:port/name"),
     "--updates": _location("TOPIC", f"the tally topic: a folder, kafka://host:port/name or, to print, {CONSOLE}"),
     "--output": _location("FOLDER", "where the job writes; give the same folder again to resume"),
     "--progress": _location("FOLDER", "where the stream saves its progress; give the same folder again to resume"),
     "--database": _location("ADDRESS", "a JDBC address"),
+    "--namespace": _location("NAME", "a namespace of Spark's catalog"),
     "--db-schema": {"metavar": "NAME", "help": "the database schema that holds the tables"},
     "--db-connections": _number(1, "how many tasks may use the database at once"),
     "--interval": {
@@ -60,6 +61,8 @@ OPTIONS = {
     },
     "--majors": {"nargs": "*", "default": MAJOR_PARTIES, "metavar": "ID", "help": "the ids of the major parties"},
     "--seed": _number(DEFAULT_SEED, "the seed of random draws"),
+    "--waves": _number(1, "in how many deliveries the voters come"),
+    "--pause": _number(0, "seconds to wait between two waves"),
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "a name that list-queries prints"},
     "--set": {
         "type": assignment,
@@ -70,7 +73,6 @@ OPTIONS = {
     },
     "--save": {"metavar": "FOLDER", "help": "write the whole result as a table instead of printing its start"},
     "table": {"metavar": "FOLDER", "help": "a table that a job wrote"},
-    "--key": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "the key, if a live job upserts the table"},
     "--rows": _number(20, "how many rows to print"),
 }
 
@@ -97,7 +99,7 @@ class Invocation:
     @property
     def tables(self) -> TableSource:
         address = self.arguments.tables
-        return self.database(address) if address.startswith("jdbc:") else DataFolder(self.spark, address)
+        return self.database(address) if address.startswith("jdbc:") else open_data(self.spark, address)
 
     @property
     def ballots(self) -> Topic:

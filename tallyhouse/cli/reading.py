@@ -16,7 +16,7 @@ def list_queries(job: Invocation) -> None:
 
 
 def query(job: Invocation) -> None:
-    """Run a named query on a data folder, and print or save its result."""
+    """Run a named query on a data folder or on catalog:NAMESPACE, and print or save its result."""
     function = QUERIES[job.arguments.query]
     parameters = _typed(job.arguments.set, _defaults(function))
     rows = function(job.spark, job.arguments.data, **parameters)
@@ -28,7 +28,7 @@ def query(job: Invocation) -> None:
 
 def show(job: Invocation) -> None:
     """Print the start of a table that a job has written."""
-    load_table(job.spark, job.arguments.table, job.arguments.key).show(job.arguments.rows, truncate=False)
+    load_table(job.spark, job.arguments.table).show(job.arguments.rows, truncate=False)
 
 
 def _defaults(function: Callable) -> dict[str, object]:
@@ -53,5 +53,5 @@ def _typed(assignments: Iterable[tuple[str, str]], defaults: dict[str, object])
 COMMANDS = (
     (list_queries, ()),
     (query, ("query", "--data", "--set", "--save", "--rows")),
-    (show, ("table", "--key", "--rows")),
+    (show, ("table", "--rows")),
 )

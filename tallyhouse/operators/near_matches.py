@@ -25,23 +25,28 @@ BUNDLE_SIZE = 500
 FEW = 32
 
 
-def pairs_within_one_edit(rows: DataFrame, identity: str, text: str, block: Sequence[str]) -> DataFrame:
+def pairs_within_one_edit(rows: DataFrame, identity: str, text: Column, block: Sequence[str]) -> DataFrame:
     """Every pair of rows with equal, non-null ``block`` columns whose ``text`` is at most one edit apart.
 
     The result has ``low`` and ``high``, the smaller and the greater ``identity`` of the pair, and ``edits``.
+    ``text`` is worked out only for the rows that are not alone in their block.
     """
-    entries = rows.dropna(subset=block).select(
-        F.col(identity).alias("id"), F.to_json(F.struct(*block)).alias("block"), F.col(text).alias("text")
-    )
-    sized = split_hot_keys(entries, ["block"]).with_group_facts(members=F.count("*")).reunite()
-    in_company = materialize(sized.where(F.col("members") > 1)).dropna(subset="text")
-    pairs = _pairs_in_small_blocks(in_company.where(F.col("members") <= FEW).select(*entries.columns))
-    crowded = in_company.where(F.col("members") > FEW).select(*entries.columns)
+    sized = split_hot_keys(rows.dropna(subset=block), block).with_group_facts(_members=F.count("*")).reunite()
+    entries = materialize(
+        sized.where(F.col("_members") > 1).select(
+            F.col(identity).alias("id"),
+            F.struct(*block).alias("block"),
+            text.alias("text"),
+            (F.col("_members") > FEW).alias("is_crowded"),
+        )
+    ).dropna(subset="text")
+    pairs = _pairs_in_small_blocks(entries.where(~F.col("is_crowded")).drop("is_crowded"))
+    crowded = entries.where("is_crowded").drop("is_crowded")
     return pairs if crowded.isEmpty() else pairs.union(_pairs_in_crowded_blocks(crowded))
 
 
 def _pairs_in_small_blocks(entries: DataFrame) -> DataFrame:
-    matches = _matches_under_one_key(entries.select(F.struct(*entries.columns).alias("one"), "block"))
+    matches = _matches_under_one_key(entries.select(F.struct(*entries.columns).alias("one"), F.xxhash64("block")))
     return matches.select(F.col("one.id").alias("low"), F.col("other.id").alias("high"), _edits())
 
 
@@ -71,15 +76,26 @@ def _pairs_in_crowded_blocks(entries: DataFrame) -> DataFrame:
 def _matches_under_one_key(keyed: DataFrame) -> DataFrame:
     """From members and their keys, the pairs ``one``, ``other`` that match, once for each key that they share."""
     is_match = (
-        (F.col("one.block") == F.col("other.block"))
+        (F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2)
+        & (F.col("one.block") == F.col("other.block"))
         & (F.col("one") < F.col("other"))
         & (F.levenshtein("one.text", "other.text", 1) >= 0)
     )
+    members = keyed.toDF("one", "key").withColumn("letters", _odd_letters("one.text"))
     # Spark's size estimates ignore how far an explode multiplies rows, so the hint keeps it from broadcasting.
-    partners = keyed.toDF("one", "key").join(keyed.toDF("other", "key").hint("merge"), "key")
+    partners = members.join(members.toDF("other", "key", "other_letters").hint("merge"), "key")
     return partners.where(is_match).select("one", "other")
 
 
+def _odd_letters(text: str) -> Column:
+    """64 bits, of which each character flips one. An edit changes at most two, which rules out most pairs cheaply."""
+
+    def flip(bits: Column, character: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(character) % 64))
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), flip)
+
+
 def _edits() -> Column:
     return (F.col("one.text") != F.col("other.text")).cast("int").alias("edits")
 

@@ -11,16 +11,14 @@ from pyspark.sql import functions as F
 from tallyhouse.session import materialize
 
 
-def sums_in_every_period(rows: DataFrame, key: str, period: str, *amounts: str) -> DataFrame:
-    """The summed ``amounts`` of every ``key`` in every ``period`` that any key has rows in; 0 where it has none."""
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in amounts]
-    sums = materialize(rows.groupBy(key, period).agg(*totals))
+def running_totals(rows: DataFrame, name: str, key: str, period: str, amount: str) -> DataFrame:
+    """The summed ``amount`` of every ``key`` in every ``period`` that any key has rows in; 0 where it has none.
+
+    Column ``name`` has the key's total up to the end of the period.
+    """
+    total = F.coalesce(F.sum(amount), F.lit(0)).alias(amount)
+    sums = materialize(rows.groupBy(key, period).agg(total))
     periods = sums.agg(F.collect_set(period)).scalar()
     blanks = sums.select(key).distinct().withColumn(period, periods).withColumn(period, F.explode(period))
-    return sums.unionByName(blanks, allowMissingColumns=True).groupBy(key, period).agg(*totals)
-
-
-def running_totals(rows: DataFrame, name: str, key: str, period: str, amount: str) -> DataFrame:
-    """``sums_in_every_period``, with each key's total up to the end of the period in column ``name``."""
-    so_far = Window.partitionBy(key).orderBy(period)
-    return sums_in_every_period(rows, key, period, amount).withColumn(name, F.sum(amount).over(so_far))
+    gapless = sums.unionByName(blanks, allowMissingColumns=True).groupBy(key, period).agg(total)
+    return gapless.withColumn(name, F.sum(amount).over(Window.partitionBy(key).orderBy(period)))

@@ -24,14 +24,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, rereadable: bool = False
+) -> DataFrame:
     """A left, inner or anti join of ``rows``, however skewed, with a ``table`` that has one row per key.
 
-    A table that is small enough is broadcast. Beyond that, only its rows for the hot keys are.
+    Spark broadcasts a table that is small enough by itself. Of a larger one, only the rows for hot keys are broadcast.
+    That takes several passes over ``rows``, so they are materialized unless they are ``rereadable`` at little cost.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return split_hot_keys(materialize(rows), keys).look_up(table, how).reunite()
+        return rows.join(table, list(keys), how)
+    return split_hot_keys(rows if rereadable else materialize(rows), keys).look_up(table, how).reunite()
 
 
 @dataclass(frozen=True)

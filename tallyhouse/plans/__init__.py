@@ -1,6 +1,6 @@
 """The batch jobs and reports, by stage of the election.
 
 A module first defines its work on DataFrames and locations. It ends with the named queries, functions of
-``(spark, data_dir)`` that run this work on a data folder and write, if they have to, to a fresh place in the
-shared folder. Where SQL can state a query's result, ``<query>.sql`` lies beside the module.
+``(spark, data_dir)`` that run this work on a data folder or on ``catalog:<namespace>``, and write, if they have to,
+to a fresh place in the shared folder. Where SQL can state a query's result, ``<query>.sql`` lies beside the module.
 """

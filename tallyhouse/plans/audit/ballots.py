@@ -16,7 +16,7 @@ from tallyhouse.plans.counting.lookup import (
     named_parties,
 )
 from tallyhouse.schemas import VOTERS
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 
 # How far, in seconds, a ballot may trail the newest one before it is called late.
 LATENESS_ALLOWANCE = MINUTE
@@ -34,9 +34,10 @@ def ballots_left_out(
         .when(F.isnull("party_name"), "no_party")
     )
     return (
-        counts.join(named_candidates(candidates), "candidate_id", "left")
+        named_candidates(candidates)
         .join(named_constituencies(constituencies), "constituency_id", "left")
         .join(named_parties(parties), "party_id", "left")
+        .join(counts, "candidate_id", "right")
         .select("candidate_id", reason.alias("reason"), "ballot_count")
         .dropna(subset="reason")
     )
@@ -89,19 +90,19 @@ def lateness(messages: DataFrame, allowance: int = LATENESS_ALLOWANCE) -> DataFr
 
 def uncounted_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ballots that the count leaves out because their candidate cannot be looked up."""
-    return ballots_left_out(*DataFolder(spark, data_dir).tables("ballot_messages", *LOOKUP_TABLES))
+    return ballots_left_out(*open_data(spark, data_dir).tables("ballot_messages", *LOOKUP_TABLES))
 
 
 def out_of_constituency_ballots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ballots for a candidate who stands in another constituency, which split that candidate's count."""
-    return ballots_cast_elsewhere(*DataFolder(spark, data_dir).tables("ballot_messages", "candidates"))
+    return ballots_cast_elsewhere(*open_data(spark, data_dir).tables("ballot_messages", "candidates"))
 
 
 def ballot_roll_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voter details on ballots that differ from the roll, field by field."""
-    return differing_details(*DataFolder(spark, data_dir).tables("ballot_messages", "voters"))
+    return differing_details(*open_data(spark, data_dir).tables("ballot_messages", "voters"))
 
 
 def late_ballots(spark: SparkSession, data_dir: str, allowance: int = LATENESS_ALLOWANCE) -> DataFrame:
     """How many ballots would be lost per constituency if the allowance for lateness were enforced."""
-    return lateness(DataFolder(spark, data_dir).table("ballot_messages"), allowance)
+    return lateness(open_data(spark, data_dir).table("ballot_messages"), allowance)

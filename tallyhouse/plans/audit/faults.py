@@ -11,7 +11,7 @@ from tallyhouse.operators.decoding import with_decoded_json
 from tallyhouse.operators.findings import row_per_finding
 from tallyhouse.operators.messages import VOTE_FIELDS
 from tallyhouse.schemas import BALLOT, TALLY
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 
 
 def ballot_faults(messages: DataFrame) -> DataFrame:
@@ -54,6 +54,6 @@ def _count_faults(
 
 def message_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faulty messages of the ballot topic and the tally topic, counted by hour of arrival and kind of fault."""
-    ballots, updates = DataFolder(spark, data_dir).tables("ballot_messages", "tally_messages")
+    ballots, updates = open_data(spark, data_dir).tables("ballot_messages", "tally_messages")
     of_ballots = ballot_faults(ballots).select(F.lit("ballot_messages").alias("topic"), "*")
     return of_ballots.union(update_faults(updates).select(F.lit("tally_messages"), "*"))

@@ -9,7 +9,7 @@ from tallyhouse.operators.messages import decode_ballots
 from tallyhouse.plans.counting.lookup import placed_votes
 from tallyhouse.plans.polling.ledger import ledger_offers
 from tallyhouse.schemas import VOTES
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 
 
 def disagreements(messages: DataFrame, votes: DataFrame) -> DataFrame:
@@ -71,19 +71,19 @@ def draw_votes(votes: DataFrame, candidates: DataFrame, size: int, seed: int = D
 
 def reconcile_ballots_with_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every disagreement between the ballot topic and the ledger."""
-    return disagreements(*DataFolder(spark, data_dir).tables("ballot_messages", "votes"))
+    return disagreements(*open_data(spark, data_dir).tables("ballot_messages", "votes"))
 
 
 def voters_yet_to_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voters with whom an interrupted poll has to go on."""
-    return voters_without_vote(*DataFolder(spark, data_dir).tables("voters", "votes", "ballot_messages"))
+    return voters_without_vote(*open_data(spark, data_dir).tables("voters", "votes", "ballot_messages"))
 
 
 def multiple_votes_in_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voters recorded for more than one candidate, which the ledger's key does not prevent."""
-    return voters_with_several_votes(DataFolder(spark, data_dir).table("votes"))
+    return voters_with_several_votes(open_data(spark, data_dir).table("votes"))
 
 
 def audit_sample_of_votes(spark: SparkSession, data_dir: str, size: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
     """A repeatable random sample of ledger rows from every constituency, for a check by hand."""
-    return draw_votes(*DataFolder(spark, data_dir).tables("votes", "candidates"), size, seed)
+    return draw_votes(*open_data(spark, data_dir).tables("votes", "candidates"), size, seed)

@@ -8,7 +8,7 @@ from tallyhouse.operators.messages import decode_ballots
 from tallyhouse.plans.board.standings import leaders, read_standings
 from tallyhouse.plans.counting.lookup import read_lookup
 from tallyhouse.plans.results.seats import counted_votes
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 
 # What an update says about its candidate, and the lookup says too.
 _DESCRIPTIONS = ("constituency_id", "party_name", "constituency_name", "candidate_name", "state")
@@ -58,11 +58,11 @@ def compare_leaders(messages: DataFrame, lookup: DataFrame, certified_votes: Dat
 
 def board_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates whom the results board lacks, should not have, or describes otherwise than the tables do."""
-    return standings_against_lookup(read_standings(spark, data_dir), read_lookup(DataFolder(spark, data_dir)))
+    return standings_against_lookup(read_standings(spark, data_dir), read_lookup(open_data(spark, data_dir)))
 
 
 def live_and_certified_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each constituency's live and certified leader, which differ where resends and invalid ballots tip the count."""
-    source = DataFolder(spark, data_dir)
+    source = open_data(spark, data_dir)
     certified_votes = counted_votes(*source.tables("votes", "voters", "candidates"))
     return compare_leaders(source.table("ballot_messages"), read_lookup(source), certified_votes)

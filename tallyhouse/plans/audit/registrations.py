@@ -9,7 +9,7 @@ from tallyhouse.operators.near_matches import pairs_within_one_edit
 from tallyhouse.operators.skew import split_hot_keys
 from tallyhouse.plans.results.turnout import with_voted
 from tallyhouse.session import materialize
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 
 # Entries of the same name and age are taken for one person if they share one of these details.
 LINKING_DETAILS = ("phone_number", "pincode")
@@ -17,8 +17,7 @@ LINKING_DETAILS = ("phone_number", "pincode")
 
 def similar_entries(voters: DataFrame) -> DataFrame:
     """Every pair of entries with the same postal code and age whose names are at most one edit apart."""
-    entries = voters.withColumn("name", normalised_name("name"))
-    pairs = pairs_within_one_edit(entries, "id", "name", block=["pincode", "age"])
+    pairs = pairs_within_one_edit(voters, "id", normalised_name("name"), block=["pincode", "age"])
     return pairs.withColumnsRenamed({"low": "voter_id", "high": "other_voter_id"})
 
 
@@ -42,9 +41,9 @@ def _links(voters: DataFrame) -> DataFrame:
 
 def similar_name_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of roll entries that are probably one person: same postal code and age, almost the same name."""
-    return similar_entries(DataFolder(spark, data_dir).table("voters"))
+    return similar_entries(open_data(spark, data_dir).table("voters"))
 
 
 def duplicate_registration_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of roll entries that belong to one person, and how many entries of each group voted."""
-    return entry_clusters(*DataFolder(spark, data_dir).tables("voters", "votes"))
+    return entry_clusters(*open_data(spark, data_dir).tables("voters", "votes"))

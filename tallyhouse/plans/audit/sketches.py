@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.messages import decode_ballots
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -78,14 +78,14 @@ def flooding_ids(messages: DataFrame, fraction: float = FLOOD_FRACTION) -> DataF
 
 def approx_distinct_voters(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different voters have sent ballots, which shows how far resends inflate the count."""
-    return distinct_voter_estimates(DataFolder(spark, data_dir).table("ballot_messages"))
+    return distinct_voter_estimates(open_data(spark, data_dir).table("ballot_messages"))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of the delay between casting a ballot and its arrival, per constituency."""
-    return delay_quantiles(DataFolder(spark, data_dir).table("ballot_messages"))
+    return delay_quantiles(open_data(spark, data_dir).table("ballot_messages"))
 
 
 def approx_frequent_voter_ids(spark: SparkSession, data_dir: str, fraction: float = FLOOD_FRACTION) -> DataFrame:
     """The voter ids that flood the ballot topic, such as placeholders and stuck terminals."""
-    return flooding_ids(DataFolder(spark, data_dir).table("ballot_messages"), fraction)
+    return flooding_ids(open_data(spark, data_dir).table("ballot_messages"), fraction)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.messages import VOTE_FIELDS, decode_ballots, with_event_time
 from tallyhouse.operators.skew import look_up, split_hot_keys
 from tallyhouse.session import materialize, new_work_folder, run_together
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 from tallyhouse.sources.stored_table import save_table
 
 
@@ -67,5 +67,5 @@ def audit_ballots(messages: DataFrame, voters: DataFrame, candidates: DataFrame,
 
 def ballot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ballot message's verdict against the roll and the candidate lists."""
-    tables = DataFolder(spark, data_dir).tables("ballot_messages", "voters", "candidates")
+    tables = open_data(spark, data_dir).tables("ballot_messages", "voters", "candidates")
     return audit_ballots(*tables, new_work_folder(spark, "ballot_audit"))

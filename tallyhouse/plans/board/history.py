@@ -8,7 +8,7 @@ from tallyhouse.operators.messages import decode_updates
 from tallyhouse.operators.ordering import with_earlier_max
 from tallyhouse.plans.counting.counts import COUNT_KEY
 from tallyhouse.schemas import TALLY
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 
 
 def collapse_repeats(updates: DataFrame) -> DataFrame:
@@ -48,14 +48,14 @@ def fallen_counts(updates: DataFrame) -> DataFrame:
 
 def distinct_tally_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tally topic as typed rows, with updates that were delivered more than once collapsed."""
-    return collapse_repeats(decode_updates(DataFolder(spark, data_dir).table("tally_messages")))
+    return collapse_repeats(decode_updates(open_data(spark, data_dir).table("tally_messages")))
 
 
 def lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every moment at which a constituency's lead passed to another candidate."""
-    return changes_of_lead(decode_updates(DataFolder(spark, data_dir).table("tally_messages"), "constituency_id"))
+    return changes_of_lead(decode_updates(open_data(spark, data_dir).table("tally_messages"), "constituency_id"))
 
 
 def tally_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published counts that went backwards, as they do after a restart from zero."""
-    return fallen_counts(decode_updates(DataFolder(spark, data_dir).table("tally_messages"), "constituency_id"))
+    return fallen_counts(decode_updates(open_data(spark, data_dir).table("tally_messages"), "constituency_id"))

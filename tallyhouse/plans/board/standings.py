@@ -11,7 +11,7 @@ from tallyhouse.operators.groups import first_per_group
 from tallyhouse.operators.messages import decode_updates
 from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.session import new_work_folder
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 from tallyhouse.sources.stored_table import save_table
 
 RESULT_COLUMNS = ("constituency_name", "candidate_name", "party_name", "vote_count")
@@ -29,7 +29,7 @@ def standings_of(updates: DataFrame, *tie_break: Column) -> DataFrame:
 
 def read_standings(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     """The standings of a data folder's tally topic, with the named fields or all of them."""
-    return standings_of(decode_updates(DataFolder(spark, data_dir).table("tally_messages"), *fields))
+    return standings_of(decode_updates(open_data(spark, data_dir).table("tally_messages"), *fields))
 
 
 def leaders(standings: DataFrame) -> DataFrame:

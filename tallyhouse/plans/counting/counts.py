@@ -11,7 +11,7 @@ from tallyhouse.operators.messages import decode_ballots, encode_updates, with_e
 from tallyhouse.plans.counting.lookup import read_lookup
 from tallyhouse.schemas import TALLY
 from tallyhouse.session import materialize, new_work_folder
-from tallyhouse.sources import DataFolder, FolderTopic, Sink
+from tallyhouse.sources import FolderTopic, Sink, open_data
 from tallyhouse.sources.stored_table import save_table
 
 # Votes are counted under the constituency on the ballot, which need not be the candidate's own.
@@ -67,31 +67,31 @@ def backfill_tally_log(messages: DataFrame, lookup: DataFrame, output: str) -> D
 
 def parse_ballots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ballot message as typed columns with an event time; what cannot be read is null."""
-    ballots = decode_ballots(DataFolder(spark, data_dir).table("ballot_messages"))
+    ballots = decode_ballots(open_data(spark, data_dir).table("ballot_messages"))
     return with_event_time(ballots).drop("msg_time", "msg_key", "msg_value")
 
 
 def votes_polled_per_constituency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of ballots polled in each constituency."""
-    messages = DataFolder(spark, data_dir).table("ballot_messages")
+    messages = open_data(spark, data_dir).table("ballot_messages")
     return count_polled(decode_ballots(messages, "id", "constituency_id"))
 
 
 def votes_per_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recount of the ballot topic per constituency and candidate, with names."""
-    source = DataFolder(spark, data_dir)
+    source = open_data(spark, data_dir)
     return recount(source.table("ballot_messages"), read_lookup(source))
 
 
 def publish_tally_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full snapshot of the count, published as JSON messages in the tally topic's format."""
-    source = DataFolder(spark, data_dir)
+    source = open_data(spark, data_dir)
     topic = FolderTopic(spark, new_work_folder(spark, "tally_messages"))
     return publish_snapshot(source.table("ballot_messages"), read_lookup(source), topic)
 
 
 def rebuild_tally_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tally log, backfilled from the ballot topic with one batch per minute of arrival."""
-    source = DataFolder(spark, data_dir)
+    source = open_data(spark, data_dir)
     output = new_work_folder(spark, "tally_log")
     return backfill_tally_log(source.table("ballot_messages"), read_lookup(source), output)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import look_up
 from tallyhouse.session import materialize
-from tallyhouse.sources import Database, DataFolder, TableSource
+from tallyhouse.sources import Database, TableSource, open_data
 from tallyhouse.sources.database import stand_in_database
 
 LOOKUP_TABLES = ("candidates", "parties", "constituencies")
@@ -36,7 +36,7 @@ def candidacies(candidates: DataFrame) -> DataFrame:
 
 def placed_votes(votes: DataFrame, candidates: DataFrame) -> DataFrame:
     """The votes for a candidate who stands somewhere, with that ``constituency_id``."""
-    return look_up(votes, candidacies(candidates).drop("party_id"), ["candidate_id"], "inner")
+    return look_up(votes, candidacies(candidates).drop("party_id"), ["candidate_id"], "inner", rereadable=True)
 
 
 def join_lookup(candidates: DataFrame, parties: DataFrame, constituencies: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def read_lookup(source: TableSource) -> DataFrame:
 
 def candidate_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate with the names of their party, constituency and state."""
-    return read_lookup(DataFolder(spark, data_dir)).drop("party_id", "constituency_id")
+    return read_lookup(open_data(spark, data_dir)).drop("party_id", "constituency_id")
 
 
 def candidate_dimension_from_database(
@@ -81,5 +81,5 @@ def candidate_dimension_from_database(
     see. To read from a database that already holds the tables, give it to ``read_lookup``.
     """
     with stand_in_database(spark) if url is None else nullcontext(Database(spark, url, user, password)) as database:
-        database.copy_from(DataFolder(spark, data_dir), LOOKUP_TABLES)
+        database.copy_from(open_data(spark, data_dir), LOOKUP_TABLES)
         return materialize(query_lookup(database).drop("party_id", "constituency_id"))

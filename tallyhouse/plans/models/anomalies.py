@@ -11,16 +11,17 @@ Each measure is first put in units of its own counting noise, so that small and
 Its median and spread over all hours are then learned as normal, and it is scored by its distance from that.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR, period_start
 from tallyhouse.operators.messages import VOTE_FIELDS, decode_ballots
 from tallyhouse.operators.ordering import with_row_number
-from tallyhouse.operators.periods import sums_in_every_period
 from tallyhouse.plans.counting.lookup import candidacies
 from tallyhouse.session import materialize
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 
 MEASURES = ("turnout", "pace", "resends", "party_mix")
 
@@ -33,7 +34,11 @@ _USUAL_MOST_RESENDS = 3
 # The interquartile range of a standard normal distribution.
 _NORMAL_QUARTILE_RANGE = 1.349
 
+# The polls are taken to be open in an hour that has this part of all ballots, so in a thousand hours at most.
+_OPEN_HOUR_SHARE = 0.001
+
 _CELL = ("constituency_id", "hour_start")
+_COUNTS = ("ballots", "resends", "usual_resends", "first_votes")
 
 
 def score_polling_hours(messages: DataFrame, votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -41,7 +46,11 @@ def score_polling_hours(messages: DataFrame, votes: DataFrame, voters: DataFrame
 
     ``review_rank`` 1 is the most unusual, and ``main_reason`` names the measure that weighs most.
     """
-    cells = materialize(_with_deviations(_hourly_counts(messages, votes, voters, candidates), voters))
+    enrolled = voters.dropna(subset="constituency_id")
+    electors = materialize(_electors_with_a_poll(enrolled, candidates))
+    counts = _with_silent_hours(materialize(_hourly_counts(messages, votes, enrolled)), electors)
+    party_mix = _party_mix_deviations(votes, candidates)
+    cells = materialize(_with_deviations(counts, electors).join(party_mix, [*_CELL], "left"))
     quartiles = [F.percentile_approx(f"{name}_z", [0.25, 0.5, 0.75]).alias(name) for name in MEASURES]
     normal = cells.where(F.col("expected_ballots") >= 1).agg(F.struct(*quartiles)).scalar()
     judged = cells.withColumn("normal", normal).withColumns({f"{name}_z": _against_normal(name) for name in MEASURES})
@@ -62,40 +71,61 @@ def score_polling_hours(messages: DataFrame, votes: DataFrame, voters: DataFrame
     return with_row_number(scored, "review_rank", F.desc("score"), *_CELL)
 
 
-def _hourly_counts(messages: DataFrame, votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The raw figures of every constituency in every hour. Silent hours are kept, since they show stoppages."""
+def _electors_with_a_poll(enrolled: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Electors per constituency in which somebody stands. Elsewhere it is normal that nobody votes."""
+    electors = enrolled.groupBy("constituency_id").agg(F.count("*").alias("electors"))
+    return electors.join(candidates, "constituency_id", "left_semi")
+
+
+def _hour_of(name: str) -> Column:
+    return period_start(F.col(name), HOUR).alias("hour_start")
 
-    def hour_of(name: str) -> Column:
-        return period_start(F.col(name), HOUR).alias("hour_start")
 
+def _sum_per_cell(*parts: DataFrame) -> DataFrame:
+    """Add up rows that each have some of the ``_COUNTS``."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return rows.groupBy(*_CELL).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS))
+
+
+def _hourly_counts(messages: DataFrame, votes: DataFrame, enrolled: DataFrame) -> DataFrame:
     ballots = (
         decode_ballots(messages, *VOTE_FIELDS, "constituency_id")
         .dropna(subset=["id", "voted_time", "constituency_id"])
         .groupBy(*VOTE_FIELDS, "constituency_id")
         .agg((F.count("*") - 1).alias("resends"))
-        .select("constituency_id", hour_of("voted_time"), F.lit(1).alias("ballots"), "resends")
+        .select("constituency_id", _hour_of("voted_time"), F.lit(1).alias("ballots"), "resends")
         .withColumn("usual_resends", F.least("resends", F.lit(_USUAL_MOST_RESENDS)))
     )
     first_votes = (
         votes.groupBy(F.col("voter_id").alias("id"))
         .agg(F.min("voting_time").alias("voting_time"))
-        .join(voters.dropna(subset="constituency_id"), "id")
-        .select("constituency_id", hour_of("voting_time"), F.lit(1).alias("first_votes"))
+        .join(enrolled, "id")
+        .select("constituency_id", _hour_of("voting_time"), F.lit(1).alias("first_votes"))
     )
+    return _sum_per_cell(ballots, first_votes)
+
+
+def _with_silent_hours(counts: DataFrame, electors: DataFrame) -> DataFrame:
+    """Add the hours in which the polls were open and a constituency with electors was silent: its stoppages.
+
+    Stray times and unknown constituencies keep the rows they have, but are not multiplied with each other.
+    """
+    hours = counts.groupBy("hour_start").agg(F.sum("ballots").alias("ballots"))
+    is_open = F.col("ballots") > _OPEN_HOUR_SHARE * hours.agg(F.sum("ballots")).scalar()
+    open_hours = hours.where(is_open).agg(F.collect_list("hour_start")).scalar()
+    blanks = electors.withColumn("hours", open_hours).select("constituency_id", F.explode("hours").alias("hour_start"))
+    return materialize(_sum_per_cell(counts, blanks))
+
+
+def _party_mix_deviations(votes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """A G-test of each hour's mix against the day's, as a normal deviate (Wilson and Hilferty, 1931)."""
     party_votes = (
-        votes.groupBy("candidate_id", hour_of("voting_time"))
+        votes.groupBy("candidate_id", _hour_of("voting_time"))
         .count()
         .join(candidacies(candidates), "candidate_id")
         .groupBy(*_CELL, "party_id")
         .agg(F.sum("count").alias("votes"))
     )
-    figures = ballots.unionByName(first_votes, allowMissingColumns=True)
-    counts = sums_in_every_period(figures, *_CELL, "ballots", "resends", "usual_resends", "first_votes")
-    return materialize(counts.join(_party_mix_deviations(party_votes), [*_CELL], "left"))
-
-
-def _party_mix_deviations(party_votes: DataFrame) -> DataFrame:
-    """A G-test of each hour's mix against the day's, as a normal deviate (Wilson and Hilferty, 1931)."""
     seat = Window.partitionBy("constituency_id")
 
     def votes_by(*columns: str) -> Column:
@@ -113,9 +143,7 @@ def _party_mix_deviations(party_votes: DataFrame) -> DataFrame:
     return compared.groupBy(*_CELL, "freedom").agg(deviate.alias("party_mix_z")).drop("freedom")
 
 
-def _with_deviations(counts: DataFrame, voters: DataFrame) -> DataFrame:
-    enrolled = voters.dropna(subset="constituency_id")
-    electors = materialize(enrolled.groupBy("constituency_id").agg(F.count("*").alias("electors")))
+def _with_deviations(counts: DataFrame, electors: DataFrame) -> DataFrame:
     hours = counts.groupBy("hour_start").agg(
         F.sum("ballots").alias("hour_ballots"), F.sum("first_votes").alias("hour_first_votes")
     )
@@ -153,4 +181,4 @@ def _against_normal(measure: str) -> Column:
 
 def unusual_polling_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constituencies and hours, ranked by how unusual their turnout, pace, resends or party shares look."""
-    return score_polling_hours(*DataFolder(spark, data_dir).tables("ballot_messages", "votes", "voters", "candidates"))
+    return score_polling_hours(*open_data(spark, data_dir).tables("ballot_messages", "votes", "voters", "candidates"))

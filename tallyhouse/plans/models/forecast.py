@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import DEFAULT_SEED, pick
 from tallyhouse.functions.numbers import age_decade
-from tallyhouse.plans.counting.lookup import candidacies
+from tallyhouse.plans.counting.lookup import candidacies, placed_votes
 from tallyhouse.session import materialize, new_work_folder
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 from tallyhouse.sources.stored_table import save_table
 
 # The end of the morning on polling day, in epoch seconds.
@@ -80,7 +80,8 @@ def _with_corrections(votes: DataFrame, candidates: DataFrame, voters: DataFrame
     standing = candidacies(candidates).withColumn("party", F.struct("party_id"))
     ages = voters.select(F.col("id").alias("voter_id"), age_decade())
     counts = materialize(
-        votes.join(ages, "voter_id", "left")
+        placed_votes(votes, candidates)
+        .join(ages, "voter_id", "left")
         .groupBy("candidate_id", F.struct("age_decade").alias("age_group"))
         .agg(F.count_if(F.col("voting_time") < morning_end).alias("early_votes"), F.count("*").alias("final_votes"))
         .join(standing, "candidate_id")
@@ -163,7 +164,7 @@ def forecast_final_shares(
     spark: SparkSession, data_dir: str, morning_end: int = MORNING_END, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Every candidate's final share as forecast from the morning; its error is written as a report."""
-    tables = DataFolder(spark, data_dir).tables("votes", "candidates", "voters")
+    tables = open_data(spark, data_dir).tables("votes", "candidates", "voters")
     forecasts = forecast_shares(*tables, morning_end, seed)
     save_table(forecast_errors(forecasts), f"{new_work_folder(spark, 'forecast')}/errors")
     return forecasts

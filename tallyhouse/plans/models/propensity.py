@@ -15,13 +15,12 @@ from tallyhouse.functions.numbers import age_decade
 from tallyhouse.operators.skew import look_up
 from tallyhouse.plans.results.turnout import with_voted
 from tallyhouse.session import materialize, new_work_folder
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 from tallyhouse.sources.stored_table import save_table
 
 HELD_OUT_FRACTION = 0.2
 
 _HASHED_FEATURES = 2**15
-_CELLS_PER_TASK = 100_000
 
 # Every effect is drawn towards zero as by a normal prior with this spread, in log-odds. So a small constituency
 # stays near the average, and the pull fades as the roll grows.
@@ -45,7 +44,7 @@ def score_turnout(voters: DataFrame, votes: DataFrame, output: str, seed: int =
     model = _fit(cells.where(~F.col("held_out")))
     chances = save_table(_with_probability(cells.select("kind").distinct(), model), f"{output}/chances")
     save_table(_held_out_errors(cells.join(chances, "kind").select("*", "kind.age_decade")), f"{output}/errors")
-    scored = look_up(labelled, chances, ["kind"])
+    scored = look_up(labelled, chances, ["kind"], rereadable=True)
     return scored.select(F.col("id").alias("voter_id"), "voted", "held_out", "probability")
 
 
@@ -60,8 +59,8 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def _fit(cells: DataFrame) -> LogisticRegressionModel | None:
-    cell_count, voter_count = cells.agg(F.count("*"), F.sum("voters")).first()
-    if cell_count == 0:
+    voter_count = cells.agg(F.sum("voters")).first()[0]
+    if voter_count is None:
         return None
     regression = LogisticRegression(
         weightCol="voters",
@@ -70,8 +69,7 @@ def _fit(cells: DataFrame) -> LogisticRegressionModel | None:
         standardization=False,
         tol=1e-4,
     )
-    examples = _with_features(cells.repartition(1 + cell_count // _CELLS_PER_TASK))
-    return regression.fit(examples.withColumn("label", F.col("voted").cast("double")))
+    return regression.fit(_with_features(cells).withColumn("label", F.col("voted").cast("double")))
 
 
 def _with_probability(rows: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
@@ -104,5 +102,5 @@ def _held_out_errors(cells: DataFrame) -> DataFrame:
 
 def turnout_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The whole roll, scored with each voter's learned chance of voting."""
-    voters, votes = DataFolder(spark, data_dir).tables("voters", "votes")
+    voters, votes = open_data(spark, data_dir).tables("voters", "votes")
     return score_turnout(voters, votes, new_work_folder(spark, "turnout_model"), seed)

@@ -13,7 +13,7 @@ from tallyhouse.operators.ordering import first_n, with_row_number
 from tallyhouse.plans.counting.lookup import candidacies
 from tallyhouse.plans.results.seats import with_vote_count
 from tallyhouse.session import materialize
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 
 # K-means ends in a local optimum, so the best of a few starts is kept. A start that leaves a segment empty
 # does not count as one of them.
@@ -80,5 +80,5 @@ def constituency_segments(
     spark: SparkSession, data_dir: str, segments: int = 6, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The constituencies, grouped into segments with similar voting patterns."""
-    profiles = voting_profiles(*DataFolder(spark, data_dir).tables("votes", "candidates"))
+    profiles = voting_profiles(*open_data(spark, data_dir).tables("votes", "candidates"))
     return segment_profiles(profiles, segments, seed)

@@ -11,7 +11,7 @@ from tallyhouse.plans.results.seats import with_vote_count
 from tallyhouse.plans.results.turnout import votes_by_group_and_party
 from tallyhouse.schemas import VOTES
 from tallyhouse.session import materialize
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 
 # The number of standard errors that covers 95% of a normal distribution.
 _Z_95 = 1.96
@@ -60,9 +60,9 @@ def quick_count_estimate(
     spark: SparkSession, data_dir: str, chance: float = 0.05, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Each party's national share, with a margin of error, from a repeatable random sample of the ledger."""
-    return quick_count(*DataFolder(spark, data_dir).tables("votes", "candidates", "parties"), chance, seed)
+    return quick_count(*open_data(spark, data_dir).tables("votes", "candidates", "parties"), chance, seed)
 
 
 def reweighted_party_share(spark: SparkSession, data_dir: str, sweeps: int = 10) -> DataFrame:
     """Party shares as they would be if turnout were even across constituencies, genders and ages."""
-    return raked_shares(*DataFolder(spark, data_dir).tables("votes", "voters", "candidates"), sweeps)
+    return raked_shares(*open_data(spark, data_dir).tables("votes", "voters", "candidates"), sweeps)

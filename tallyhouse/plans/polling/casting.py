@@ -1,5 +1,7 @@
 """Running a poll over the whole roll, which feeds the ballot topic and the ledger for a rehearsal."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,30 +12,36 @@ from tallyhouse.plans.polling.ledger import as_ledger_rows
 from tallyhouse.plans.polling.roll import candidate_lists, voters_without_list
 from tallyhouse.schemas import BALLOT, VOTERS
 from tallyhouse.session import new_work_folder
-from tallyhouse.sources import DataFolder, FolderTopic, Sink, StoredTable, TableSource
+from tallyhouse.sources import DataFolder, FolderTopic, Sink, TableSource, open_data
 from tallyhouse.sources.stored_table import save_table
 
 
 def draw_ballots(voters: DataFrame, candidates: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """One ballot, timed now, per voter who has a candidate list; everyone on the list has the same chance."""
     place = pick(F.array_size("candidate_ids"), seed, "ballot", "id").cast("int")
-    return look_up(voters, candidate_lists(candidates), ["constituency_id"], "inner").select(
+    return look_up(voters, candidate_lists(candidates), ["constituency_id"], "inner", rereadable=True).select(
         *VOTERS.columns,
         F.element_at("candidate_ids", place).alias("candidate_id"),
         F.unix_seconds(F.current_timestamp()).cast("int").alias("voted_time"),
     )
 
 
-def run_poll(source: TableSource, topic: Sink, target: DataFolder, seed: int = DEFAULT_SEED) -> DataFrame:
+def run_poll(
+    source: TableSource, topic: Sink, target: DataFolder, seed: int = DEFAULT_SEED, waves: int = 1, pause: float = 0
+) -> DataFrame:
     """Send a ballot for every voter to ``topic``, record it in the ledger of ``target``, and return all ballots.
 
     Ballots are first written to ``journal/ballots``, and both the messages and the ledger rows are made from
     there, so they agree. A restart passes on what a stopped run left behind, and draws ballots only for voters
     who are not in the ledger. Voters who have no candidate list go to ``reports/voters_without_candidates``.
+
+    Voters come in so many ``waves``, with a ``pause`` of seconds between them, so that a live count has news to show.
     """
+    if waves < 1:
+        raise ValueError(f"a poll has at least one wave, not {waves}")
     voters, candidates = source.tables("voters", "candidates")
     ledger = target.stored("votes")
-    journal = StoredTable(target.spark, f"{target.path}/journal/ballots", BALLOT)
+    journal = target.journal("ballots", BALLOT)
 
     def pass_on_journal() -> None:
         for commit in journal.commits_missing_from(ledger):
@@ -44,8 +52,11 @@ def run_poll(source: TableSource, topic: Sink, target: DataFolder, seed: int = D
     save_table(voters_without_list(voters, candidates), f"{target.path}/reports/voters_without_candidates")
     pass_on_journal()
     waiting = voters.join(ledger.read().select(F.col("voter_id").alias("id")).distinct(), "id", "left_anti")
-    journal.append(draw_ballots(waiting, candidates, seed))
-    pass_on_journal()
+    for wave in range(1, waves + 1):
+        journal.append(draw_ballots(waiting.where(pick(waves, seed, "wave", "id") == wave), candidates, seed))
+        pass_on_journal()
+        if wave < waves:
+            time.sleep(pause)
     return journal.read()
 
 
@@ -53,4 +64,4 @@ def cast_ballots(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -
     """One ballot per voter, sent as a keyed message and recorded in a new ledger."""
     folder = new_work_folder(spark, "poll")
     topic = FolderTopic(spark, f"{folder}/ballot_messages")
-    return run_poll(DataFolder(spark, data_dir), topic, DataFolder(spark, folder), seed)
+    return run_poll(open_data(spark, data_dir), topic, DataFolder(spark, folder), seed)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.messages import VOTE_FIELDS, decode_ballots, encode_ballots
+from tallyhouse.operators.skew import look_up
 from tallyhouse.plans.setup.intake import append_offers
 from tallyhouse.schemas import VOTES
 from tallyhouse.session import materialize, new_work_folder
-from tallyhouse.sources import DataFolder, FolderTopic, Sink, TableSource
+from tallyhouse.sources import DataFolder, FolderTopic, Sink, TableSource, open_data
 
 # What the ledger calls the fields of a ballot.
 _LEDGER_NAMES = {"id": "voter_id", "voted_time": "voting_time"}
@@ -38,7 +39,7 @@ def record_ballots(messages: DataFrame, source: TableSource, target: DataFolder)
 def replay_ledger(votes: DataFrame, voters: DataFrame, topic: Sink) -> DataFrame:
     """Send every vote of a known voter to ``topic`` as a whole ballot, and return the messages."""
     ballot_names = {column: field for field, column in _LEDGER_NAMES.items()}
-    ballots = votes.withColumnsRenamed(ballot_names).join(voters, "id")
+    ballots = look_up(votes.withColumnsRenamed(ballot_names), voters, ["id"], "inner", rereadable=True)
     messages = materialize(encode_ballots(ballots).select("msg_key", "candidate_id", "voted_time", "msg_value"))
     topic.publish(messages)
     return messages
@@ -46,7 +47,7 @@ def replay_ledger(votes: DataFrame, voters: DataFrame, topic: Sink) -> DataFrame
 
 def record_ballots_in_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the ledger, brought up to date from the ballot topic under the ledger's constraints."""
-    source = DataFolder(spark, data_dir)
+    source = open_data(spark, data_dir)
     target = DataFolder(spark, new_work_folder(spark, "ledger"))
     return record_ballots(source.table("ballot_messages"), source, target)
 
@@ -54,4 +55,4 @@ def record_ballots_in_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_ledger_as_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded votes as keyed ballot messages, from which a lost ballot topic is refilled."""
     topic = FolderTopic(spark, new_work_folder(spark, "ballot_messages"))
-    return replay_ledger(*DataFolder(spark, data_dir).tables("votes", "voters"), topic)
+    return replay_ledger(*open_data(spark, data_dir).tables("votes", "voters"), topic)

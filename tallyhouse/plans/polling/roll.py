@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.operators.skew import look_up
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 
 PAGE_SIZE = 20
 
@@ -62,8 +62,7 @@ def lists_per_page(voters: DataFrame, candidates: DataFrame, page_size: int = PA
 def voters_without_list(voters: DataFrame, candidates: DataFrame) -> DataFrame:
     """The voters who cannot be given a ballot: they have no constituency, or nobody stands in it."""
     contested = candidates.select("constituency_id").distinct()
-    entries = voters.select("id", "constituency_id")
-    return look_up(entries, contested, ["constituency_id"], "left_anti").select(*entries.columns)
+    return look_up(voters, contested, ["constituency_id"], "left_anti", rereadable=True).select("id", "constituency_id")
 
 
 def _full_pages(voter_count: Column, page_size: int) -> Column:
@@ -74,24 +73,24 @@ def _full_pages(voter_count: Column, page_size: int) -> Column:
 
 def roll_size_and_pages(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """The size of the roll and the number of full pages it makes."""
-    return roll_size(DataFolder(spark, data_dir).table("voters"), page_size)
+    return roll_size(open_data(spark, data_dir).table("voters"), page_size)
 
 
 def voter_pages(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """The page and line of every voter on the roll."""
-    return with_page(DataFolder(spark, data_dir).table("voters").select("id", "constituency_id"), page_size)
+    return with_page(open_data(spark, data_dir).table("voters").select("id", "constituency_id"), page_size)
 
 
 def page_candidate_lists(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """The candidate lists needed for each page of the roll."""
-    return lists_per_page(*DataFolder(spark, data_dir).tables("voters", "candidates"), page_size)
+    return lists_per_page(*open_data(spark, data_dir).tables("voters", "candidates"), page_size)
 
 
 def candidates_by_constituency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each constituency's candidate list and number of voters."""
-    return lists_with_voter_counts(*DataFolder(spark, data_dir).tables("candidates", "voters"))
+    return lists_with_voter_counts(*open_data(spark, data_dir).tables("candidates", "voters"))
 
 
 def voters_without_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voters in whose constituency no candidate stands."""
-    return voters_without_list(*DataFolder(spark, data_dir).tables("voters", "candidates"))
+    return voters_without_list(*open_data(spark, data_dir).tables("voters", "candidates"))

@@ -10,7 +10,7 @@ from tallyhouse.operators.groups import first_per_group
 from tallyhouse.plans.counting.lookup import candidacies, named_candidates, named_parties, placed_votes, read_lookup
 from tallyhouse.plans.results.turnout import count_turnout
 from tallyhouse.session import new_work_folder
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 from tallyhouse.sources.stored_table import save_table
 
 
@@ -104,16 +104,16 @@ def _race() -> WindowSpec:
 
 def certified_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final result sheet, written as a table, with one vote per voter cast in their own constituency."""
-    sheet = result_sheet(*DataFolder(spark, data_dir).tables("votes", "voters", "candidates", "parties"))
+    sheet = result_sheet(*open_data(spark, data_dir).tables("votes", "voters", "candidates", "parties"))
     return save_table(sheet, new_work_folder(spark, "result_sheet"))
 
 
 def victory_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each constituency's lead in the ledger, and whether it can still be overturned."""
-    return margins(*DataFolder(spark, data_dir).tables("votes", "candidates", "voters"))
+    return margins(*open_data(spark, data_dir).tables("votes", "candidates", "voters"))
 
 
 def party_results_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's seats and share of the ledger's votes, per state and for the whole country."""
-    source = DataFolder(spark, data_dir)
+    source = open_data(spark, data_dir)
     return party_results(source.table("votes"), read_lookup(source))

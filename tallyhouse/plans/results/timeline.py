@@ -7,7 +7,7 @@ from tallyhouse.functions.numbers import greatest_first
 from tallyhouse.functions.times import HOUR, QUARTER_HOUR, period_start
 from tallyhouse.operators.periods import running_totals
 from tallyhouse.plans.counting.lookup import read_lookup
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 
 
 def running_party_votes(votes: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -46,11 +46,11 @@ def hourly_seats(votes: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def party_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each party's votes and running share through polling day, in quarter hours."""
-    source = DataFolder(spark, data_dir)
+    source = open_data(spark, data_dir)
     return running_party_votes(source.table("votes"), read_lookup(source))
 
 
 def seats_led_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many constituencies each party led at the end of every hour."""
-    source = DataFolder(spark, data_dir)
+    source = open_data(spark, data_dir)
     return hourly_seats(source.table("votes"), read_lookup(source))

@@ -7,7 +7,7 @@ from tallyhouse.functions.numbers import age_decade
 from tallyhouse.operators.skew import look_up
 from tallyhouse.plans.counting.lookup import named_constituencies
 from tallyhouse.session import materialize
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 
 # The breakdowns of a cube over age and gender, in the order of their grouping ids.
 _BREAKDOWNS = ["age_gender", "age", "gender", "all"]
@@ -60,7 +60,7 @@ def votes_by_group_and_party(
     The ledger's key allows a voter one row per candidate, so no voter is a hot key in the join with the roll.
     """
     parties = candidates.select(F.col("id").alias("candidate_id"), "party_id")
-    for_parties = look_up(votes.select("voter_id", "candidate_id"), parties, ["candidate_id"], "inner")
+    for_parties = look_up(votes, parties, ["candidate_id"], "inner", rereadable=True)
     cast = for_parties.join(voters.withColumnRenamed("id", "voter_id"), "voter_id")
     return cast.groupBy(*groups, "party_id").agg(F.count("*").alias("vote_count"))
 
@@ -78,14 +78,14 @@ def party_support(votes: DataFrame, voters: DataFrame, candidates: DataFrame) ->
 
 def turnout_by_constituency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each constituency's turnout from the roll and the ledger, beside that of its state."""
-    return constituency_turnout(*DataFolder(spark, data_dir).tables("constituencies", "voters", "votes"))
+    return constituency_turnout(*open_data(spark, data_dir).tables("constituencies", "voters", "votes"))
 
 
 def turnout_by_age_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnout by age and gender, with subtotals and a grand total."""
-    return demographic_turnout(*DataFolder(spark, data_dir).tables("voters", "votes"))
+    return demographic_turnout(*open_data(spark, data_dir).tables("voters", "votes"))
 
 
 def party_support_by_age_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each age and gender group divides its votes among the parties, compared with all voters."""
-    return party_support(*DataFolder(spark, data_dir).tables("votes", "voters", "candidates"))
+    return party_support(*open_data(spark, data_dir).tables("votes", "voters", "candidates"))

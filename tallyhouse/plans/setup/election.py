@@ -14,7 +14,7 @@ from tallyhouse.plans.setup.people import failed_responses, people_in_feed
 from tallyhouse.plans.setup.registers import register_entries, unreadable_files
 from tallyhouse.schemas import CANDIDATES, CONSTITUENCIES, ELECTION_TABLES, PARTIES, VOTERS, Table
 from tallyhouse.session import materialize, new_work_folder, run_together
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import DataFolder, open_data
 from tallyhouse.sources.stored_table import save_table
 
 
@@ -34,6 +34,7 @@ def set_up_election(
     run_together(
         target.spark,
         *(target.stored(name).clear for name in ELECTION_TABLES),
+        target.clear_journals,
         partial(save_table, unreadable_files(files), f"{target.path}/reports/unreadable_files"),
         partial(save_table, failed_responses(feed), f"{target.path}/reports/failed_responses"),
     )
@@ -107,5 +108,5 @@ def _accounts(target: DataFolder, refused: Sequence[DataFrame]) -> DataFrame:
 
 def load_election_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up the five election tables under their constraints, and account for every row offered."""
-    files, feed = DataFolder(spark, data_dir).tables("register_files", "person_feed")
+    files, feed = open_data(spark, data_dir).tables("register_files", "person_feed")
     return set_up_election(files, feed, DataFolder(spark, new_work_folder(spark, "election")))

@@ -9,7 +9,7 @@ from tallyhouse.functions.draws import DEFAULT_SEED, happens, lot, pick
 from tallyhouse.operators.ordering import first_n, with_row_number
 from tallyhouse.operators.skew import look_up
 from tallyhouse.plans.setup.people import people_in_feed
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 
 # The major parties, in the order of the places that are reserved for them on each candidate list.
 MAJOR_PARTIES = ("QVL", "ZHF")
@@ -61,18 +61,18 @@ def sample_constituencies(
     spark: SparkSession, data_dir: str, size: int = 100, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A repeatable random draw of constituencies, without replacement."""
-    return draw_constituencies(DataFolder(spark, data_dir).table("constituencies"), size, seed)
+    return draw_constituencies(open_data(spark, data_dir).table("constituencies"), size, seed)
 
 
 def pick_contesting_parties(
     spark: SparkSession, data_dir: str, size: int = 5, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A field of both major parties and randomly drawn minor ones."""
-    return draw_parties(DataFolder(spark, data_dir).table("parties"), size, seed=seed)
+    return draw_parties(open_data(spark, data_dir).table("parties"), size, seed=seed)
 
 
 def assign_candidate_parties(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A party for every candidate in the person feed, with the first two places reserved for the major ones."""
-    feed, parties = DataFolder(spark, data_dir).tables("person_feed", "parties")
+    feed, parties = open_data(spark, data_dir).tables("person_feed", "parties")
     candidates = people_in_feed(feed).where(F.col("person_kind") == "candidate")
     return with_drawn_party(candidates.select("response_id", "person_no", "constituency_id"), parties, seed=seed)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.constraints import enforce_key, is_loaded, refusals, screen
 from tallyhouse.schemas import CANDIDATES, TEXT, VOTERS, Table, record
 from tallyhouse.session import new_work_folder
-from tallyhouse.sources import DataFolder, StoredTable, TableSource
+from tallyhouse.sources import DataFolder, TableSource, open_data
 from tallyhouse.sources.stored_table import save_table
 
 
@@ -29,7 +29,7 @@ def append_offers(
     applies what a stopped run left unapplied, and then judges only the offers that the journal does not hold.
     """
     stored = target.working_copy(table.name, source)
-    journal = StoredTable(target.spark, f"{target.path}/journal/{table.name}", record(offers.schema, outcome=TEXT))
+    journal = target.journal(table.name, record(offers.schema, outcome=TEXT))
 
     def apply_journal() -> None:
         for commit in journal.commits_missing_from(stored):
@@ -75,7 +75,7 @@ def corrected_roll(roll: DataFrame, valid_forms: DataFrame) -> DataFrame:
 
 
 def _append_intake(spark: SparkSession, data_dir: str, intake: str, table: Table) -> DataFrame:
-    source, target = DataFolder(spark, data_dir), DataFolder(spark, new_work_folder(spark, intake))
+    source, target = open_data(spark, data_dir), DataFolder(spark, new_work_folder(spark, intake))
     return append_offers(source.table(intake), table, source, target).select("intake_id", "id", "outcome")
 
 
@@ -91,5 +91,5 @@ def append_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_voter_roll(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roll after merging new registrations and corrections into a copy of it."""
-    source = DataFolder(spark, data_dir)
+    source = open_data(spark, data_dir)
     return correct_roll(source.table("voter_intake"), source, DataFolder(spark, new_work_folder(spark, "roll")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import full_name
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 
 STATUS_OK = 200
 
@@ -41,4 +41,4 @@ def failed_responses(feed: DataFrame) -> DataFrame:
 
 def flatten_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people in the person service's nested responses as flat rows."""
-    return people_in_feed(DataFolder(spark, data_dir).table("person_feed"))
+    return people_in_feed(open_data(spark, data_dir).table("person_feed"))

@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 from tallyhouse.operators.decoding import with_decoded_json
 from tallyhouse.schemas import TEXT, record
 from tallyhouse.session import new_work_folder
-from tallyhouse.sources import DataFolder
+from tallyhouse.sources import open_data
 from tallyhouse.sources.stored_table import save_table
 
 REGISTER_ENTRY = record(id=TEXT, name=TEXT, state=TEXT)
@@ -49,5 +49,5 @@ def _with_entries(files: DataFrame) -> DataFrame:
 
 def read_register_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the party and constituency register as typed rows."""
-    files = DataFolder(spark, data_dir).table("register_files")
+    files = open_data(spark, data_dir).table("register_files")
     return import_register(files, new_work_folder(spark, "register"))

@@ -14,7 +14,7 @@ from tallyhouse.operators.findings import row_per_finding
 from tallyhouse.plans.polling.ledger import ledger_offers
 from tallyhouse.plans.setup.registers import register_entries
 from tallyhouse.schemas import CANDIDATES, CONSTITUENCIES, ELECTION_TABLES, PARTIES, VOTERS, VOTES, Table
-from tallyhouse.sources import DataFolder, TableSource
+from tallyhouse.sources import TableSource, open_data
 
 _INTAKES = {"candidates": "candidate_intake", "voters": "voter_intake"}
 
@@ -85,28 +85,28 @@ def _report(source: TableSource, tables: Iterable[Table], find: Callable[[DataFr
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated keys among the rows offered to the five tables."""
-    return _report(DataFolder(spark, data_dir), ELECTION_TABLES.values(), bad_keys)
+    return _report(open_data(spark, data_dir), ELECTION_TABLES.values(), bad_keys)
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Required values missing from the rows offered to the five tables."""
-    return _report(DataFolder(spark, data_dir), ELECTION_TABLES.values(), missing_values)
+    return _report(open_data(spark, data_dir), ELECTION_TABLES.values(), missing_values)
 
 
 def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text too long for its column among the rows offered to the five tables."""
-    return _report(DataFolder(spark, data_dir), ELECTION_TABLES.values(), overlong_values)
+    return _report(open_data(spark, data_dir), ELECTION_TABLES.values(), overlong_values)
 
 
 def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genders that are not allowed and phone numbers of the wrong length among offered candidates and voters."""
-    report = _report(DataFolder(spark, data_dir), (CANDIDATES, VOTERS), failed_checks)
+    report = _report(open_data(spark, data_dir), (CANDIDATES, VOTERS), failed_checks)
     return report.drop("source_name").withColumnRenamed("row_id", "intake_id")
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offered candidates, voters and votes that name rows which the stored tables lack."""
-    source = DataFolder(spark, data_dir)
+    source = open_data(spark, data_dir)
 
     def find(offers: DataFrame, table: Table) -> DataFrame:
         return missing_parents(offers, table, source.parents_of(table))

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One batch of a stream can generate more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Tables that are bucketed by voter also serve a join on the voter and something more.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -1,12 +1,15 @@
-"""Where data is read and written: data folders, stored tables, topics and relational databases."""
+"""Where data is read and written: data folders, stored tables, topics, databases and Spark's catalog."""
 
+from tallyhouse.sources.addresses import open_data, open_topic
+from tallyhouse.sources.catalog import Catalog
 from tallyhouse.sources.data_folder import DataFolder
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.table_source import TableSource
-from tallyhouse.sources.topics import ConsoleSink, FolderTopic, KafkaTopic, Sink, Topic, open_topic
+from tallyhouse.sources.topics import ConsoleSink, FolderTopic, KafkaTopic, Sink, Topic
 
 __all__ = [
+    "Catalog",
     "ConsoleSink",
     "DataFolder",
     "Database",
@@ -16,5 +19,6 @@ __all__ = [
     "StoredTable",
     "TableSource",
     "Topic",
+    "open_data",
     "open_topic",
 ]

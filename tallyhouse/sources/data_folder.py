@@ -1,13 +1,19 @@
 """A folder that holds an election's tables, recorded topics and waiting input."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.pace import Pace
 from tallyhouse.schemas import DATASETS, ELECTION_TABLES
-from tallyhouse.sources.stored_table import StoredTable
+from tallyhouse.sources import folders
+from tallyhouse.sources.stored_table import StoredTable, open_table
 from tallyhouse.sources.table_source import TableSource
 from tallyhouse.sources.topics import FolderTopic, stream_files
 
+_JOURNALS = "journal"
+
 
 class DataFolder(TableSource):
     """Holds each dataset either as a table that a job wrote, ``<name>/``, or as an export, ``<name>.parquet``.
@@ -37,6 +43,16 @@ class DataFolder(TableSource):
             stored.replace(source.table(name))
         return stored
 
+    def journal(self, name: str, schema: StructType) -> StoredTable:
+        """Where a job writes down what it has decided before it changes a table, so that a restart can finish."""
+        return StoredTable(self.spark, f"{self.path}/{_JOURNALS}/{name}", schema)
+
+    def clear_journals(self) -> None:
+        """Let jobs start afresh, as they must when the tables that their journals speak of are rebuilt."""
+        for name in folders.list_names(self.spark, f"{self.path}/{_JOURNALS}"):
+            with suppress(FileNotFoundError):
+                open_table(self.spark, f"{self.path}/{_JOURNALS}/{name}").clear()
+
     def topic(self, name: str) -> FolderTopic:
         return FolderTopic(self.spark, self._files(name))
 

@@ -12,9 +12,9 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.schemas import TEXT, record
 from tallyhouse.sources import folders
@@ -24,6 +24,9 @@ COMPACT_AFTER = 16
 
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-(replace|append|upsert|retract)-([\w-]+)")
 
+# Marks the key columns in the schema that Spark saves in each file.
+_IN_KEY = "in_key"
+
 _log = logging.getLogger(__name__)
 
 
@@ -88,9 +91,10 @@ class StoredTable:
         return [Commit(int(match[1]), match[2], match[3]) for match in matches if match]
 
     def commits_missing_from(self, other: "StoredTable") -> list[Commit]:
-        """The commits whose token ``other`` has not seen: what a job has still to pass on to it."""
+        """The appends in force whose token ``other`` has not seen: what a job has still to pass on to it."""
         passed_on = {commit.token for commit in other.commits()}
-        return [commit for commit in self.commits() if commit.token not in passed_on]
+        settled, changed = self._live_commits()
+        return [commit for commit in settled + changed if commit.kind == "append" and commit.token not in passed_on]
 
     def rows_of(self, *commits: Commit) -> DataFrame:
         """The rows that the given commits wrote."""
@@ -115,6 +119,10 @@ class StoredTable:
                 changed.append(commit)
         return settled, changed
 
+    def _as_stored(self, column: StructField) -> Column:
+        marks = {_IN_KEY: column.name in self.key}
+        return F.col(column.name).cast(column.dataType).alias(column.name, metadata=marks)
+
     def _write(self, rows: DataFrame, kind: str, token: str | None) -> None:
         if kind in ("upsert", "retract") and not self.key:
             raise ValueError(f"cannot {kind}: the table at {self.path} was opened without a key")
@@ -126,7 +134,7 @@ class StoredTable:
         if not _COMMIT_FOLDER.fullmatch(commit.folder):
             raise ValueError(f"a token may hold only letters, digits, '_' and '-': {token!r}")
         staging = f"{self.path}/_staging/{attempt}"
-        rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema)).write.parquet(staging)
+        rows.select(*map(self._as_stored, self.schema)).write.parquet(staging)
         folders.rename(self.spark, staging, f"{self.path}/{commit.folder}")
         _log.info("wrote %s/%s", self.path, commit.folder)
         if self.key and len(self._live_commits()[1]) >= COMPACT_AFTER:
@@ -140,11 +148,15 @@ def save_table(rows: DataFrame, path: str, token: str | None = None) -> DataFram
     return table.read()
 
 
-def load_table(spark: SparkSession, path: str, key: Sequence[str] = ()) -> DataFrame:
-    """Read a table that a job wrote, taking the schema from its files. An upserted table needs its ``key``."""
+def load_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table that a job wrote."""
+    return open_table(spark, path).read()
+
+
+def open_table(spark: SparkSession, path: str) -> StoredTable:
+    """A table that a job wrote, with the schema and key that its last commit was written with."""
     commits = StoredTable(spark, path, StructType()).commits()
     if not commits:
         raise FileNotFoundError(f"no table has been written at {path}")
-    if not key and any(commit.kind in ("upsert", "retract") for commit in commits):
-        raise ValueError(f"the table at {path} can only be read with its key")
-    return StoredTable(spark, path, spark.read.parquet(f"{path}/{commits[-1].folder}").schema, key).read()
+    schema = spark.read.parquet(f"{path}/{commits[-1].folder}").schema
+    return StoredTable(spark, path, schema, key=[column.name for column in schema if column.metadata.get(_IN_KEY)])

@@ -8,7 +8,7 @@ from tallyhouse.schemas import Table
 
 
 class TableSource(ABC):
-    """A folder or database from which tables can be read by name."""
+    """A folder, database or catalog from which tables can be read by name."""
 
     @abstractmethod
     def table(self, name: str) -> DataFrame:

@@ -4,7 +4,6 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
-from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +14,6 @@ from tallyhouse.schemas import MESSAGE
 from tallyhouse.sources import folders
 from tallyhouse.sources.stored_table import StoredTable
 
-KAFKA_SCHEME = "kafka://"
-
 # Kafka counts offsets per partition. The low bits of msg_offset hold the partition, which makes it unique.
 _PARTITION_BITS = 16
 
@@ -43,8 +40,8 @@ class Topic(Sink, Protocol):
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
-    """Follow the Parquet files at or below ``path``, oldest first."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": pace.files_per_batch}
+    """Follow the Parquet files at or below ``path``, oldest first. No file is passed over for its age."""
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
@@ -148,14 +145,3 @@ class ConsoleSink:
 
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
         _keys_and_values(messages).show(self.rows_shown, truncate=False)
-
-
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name[?option=value&...]``, or else in the folder ``address``."""
-    if not address.startswith(KAFKA_SCHEME):
-        return FolderTopic(spark, address)
-    location, _, options = address.removeprefix(KAFKA_SCHEME).partition("?")
-    servers, _, name = location.partition("/")
-    if not servers or not name:
-        raise ValueError(f"a Kafka address has the form {KAFKA_SCHEME}host:port/topic, not {address}")
-    return KafkaTopic(spark, servers, name, dict(parse_qsl(options)))

@@ -40,10 +40,13 @@ def start_board(updates: Topic, output: str, pace: Pace = Pace(), tie_break: Seq
     usable = decode_updates(updates.stream(pace))
     table = standings_table(usable.sparkSession, output)
 
+    def write_view(name: str, standings: DataFrame, token: str) -> None:
+        save_table(BOARD_VIEWS[name](standings), f"{output}/{name}", token)
+
     def refresh(fresh: DataFrame, token: str) -> None:
         table.replace(standings_of(table.read().unionByName(fresh), *tie_break), token)
-        views = {f"{output}/{name}": view(table.read()) for name, view in BOARD_VIEWS.items()}
-        run_together(table.spark, *(partial(save_table, rows, path, token) for path, rows in views.items()))
+        standings = table.read()
+        run_together(table.spark, *(partial(write_view, name, standings, token) for name in BOARD_VIEWS))
 
     return start_stateless(usable, refresh, f"{output}/progress", pace)
 

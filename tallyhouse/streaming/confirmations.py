@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import MINUTE
 from tallyhouse.operators.messages import VOTE_FIELDS, decode_ballots, with_event_time
-from tallyhouse.operators.skew import split_hot_keys
+from tallyhouse.operators.skew import look_up
 from tallyhouse.pace import Pace
 from tallyhouse.schemas import BIGINT, TEXT, TIMESTAMP, VOTES, record
 from tallyhouse.session import new_work_folder
@@ -46,13 +46,10 @@ def start_confirmations(
         arrived = batch.where(F.col("msg_offset").isNotNull()).drop("voting_time")
         recorded = batch.where(F.col("msg_offset").isNull()).select(*VOTES.columns)
         is_confirmed = F.abs(F.unix_seconds("voted_time") - F.col("voting_time")) <= tolerance
-
-        def with_ledger_time(listed: DataFrame) -> DataFrame:
-            return split_hot_keys(listed, VOTES.key).look_up(recorded).reunite()
-
         if table.commits():
-            table.retract(with_ledger_time(table.read()).where(is_confirmed), f"{token}-confirmed")
-        table.append(with_ledger_time(arrived).where(F.isnull("voting_time") | ~is_confirmed), token)
+            table.retract(look_up(table.read(), recorded, VOTES.key).where(is_confirmed), f"{token}-confirmed")
+        matched = look_up(arrived, recorded, VOTES.key, rereadable=True)
+        table.append(matched.where(F.isnull("voting_time") | ~is_confirmed), token)
 
     both = sent.unionByName(touched_ledger_rows, allowMissingColumns=True)
     return start_stateful(both, "update", update, f"{output}/progress", pace, large_state=True)

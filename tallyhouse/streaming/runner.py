@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.pace import Pace
-from tallyhouse.session import overridden
+from tallyhouse.session import overridden, shuffle_partitions
 from tallyhouse.sources import StoredTable
 
 # Takes a batch and the token that names it. A batch that is repeated after a failure has the same token.
@@ -23,6 +23,10 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Every batch saves a file per partition of the state. Small state therefore gets only a part of the shuffle width.
+_SMALL_STATE_NARROWING = 32
+_LEAST_STATE_PARTITIONS = 8
+
 # No job expires state, so a batch without data would have nothing to do.
 _NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -38,8 +42,8 @@ def start_stateful(
     """Start an aggregating stream in output ``mode``, saving its progress and state at ``progress``.
 
     A batch is computed whole before ``handle`` sees it. Its state is thus saved even if the handler skips it as a
-    repeat, and the handler may read it several times. Empty batches are not handed over. ``large_state`` keeps
-    the state in RocksDB, unless the session has made its own choice.
+    repeat, and the handler may read it several times. Empty batches are not handed over. ``large_state`` is for
+    state that grows with the ballots, and not just with the candidates and constituencies.
     """
 
     def compute_and_handle(batch: DataFrame, token: str) -> None:
@@ -47,8 +51,7 @@ def start_stateful(
             if batch.count() > 0:
                 handle(batch, token)
 
-    spark = rows.sparkSession
-    with overridden(spark, _unless_set(spark, _NO_IDLE_BATCHES | (_STATE_ON_DISK if large_state else {}))):
+    with overridden(rows.sparkSession, _NO_IDLE_BATCHES | _state_settings(rows.sparkSession, large_state)):
         return _start(rows, mode, compute_and_handle, progress, pace)
 
 
@@ -100,5 +103,10 @@ def _start(rows: DataFrame, mode: str, handle: BatchHandler, progress: str, pace
     return writer.start(checkpointLocation=progress)
 
 
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
-    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+def _state_settings(spark: SparkSession, large_state: bool) -> dict[str, str]:
+    """RocksDB for large state, unless the session has made its own choice, and fewer partitions for small state."""
+    if large_state:
+        return {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    width = shuffle_partitions(spark)
+    narrowed = max(width // _SMALL_STATE_NARROWING, _LEAST_STATE_PARTITIONS)
+    return {"spark.sql.shuffle.partitions": str(min(width, narrowed))}

@@ -32,7 +32,7 @@ def test_every_tier_finds_what_comparing_all_pairs_finds(spark, monkeypatch, few
         if one[1] == other[1] and is_within_one_edit(one[2], other[2])
     )
     frame = spark.createDataFrame(rows, "id string, area string, name string")
-    assert bag(pairs_within_one_edit(frame, "id", "name", ["area"])) == expected
+    assert bag(pairs_within_one_edit(frame, "id", F.col("name"), ["area"])) == expected
 
 
 def test_a_block_too_large_for_all_pairs_gives_just_its_planted_matches(spark):
@@ -41,4 +41,4 @@ def test_a_block_too_large_for_all_pairs_gives_just_its_planted_matches(spark):
     respelt = F.when(F.col("id") < people, name).otherwise(F.concat(name, F.lit("x")))
     rows = spark.range(people + 5).select("id", respelt.alias("name"), F.lit(1).alias("area"))
     expected = Counter((number, people + number, 1) for number in range(5))
-    assert bag(pairs_within_one_edit(rows, "id", "name", ["area"])) == expected
+    assert bag(pairs_within_one_edit(rows, "id", F.col("name"), ["area"])) == expected

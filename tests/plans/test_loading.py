@@ -74,6 +74,15 @@ def test_later_forms_meet_the_rows_loaded_before(spark, tmp_path):
     assert bag(folder.table("voters"), "id") == {("v1",): 1, ("v2",): 1}
 
 
+def test_forms_are_loaded_anew_into_a_rebuilt_election(spark, tmp_path):
+    folder = DataFolder(spark, write_folder(tmp_path, voter_intake=forms(voter("v1", constituency_id=None))))
+    append_offers(folder.table("voter_intake"), VOTERS, folder, folder)
+    set_up_election(*folder.tables("register_files", "person_feed"), folder)
+    assert folder.table("voters").isEmpty()
+    assert bag(append_offers(folder.table("voter_intake"), VOTERS, folder, folder), "outcome") == {("loaded",): 1}
+    assert bag(folder.table("voters"), "id") == {("v1",): 1}
+
+
 def test_corrections_take_effect_at_once_and_only_once(spark, tmp_path, outages):
     offered = forms(
         voter("moved", city="Dated", submitted_at=OPENING),

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR
-from tallyhouse.operators import raking
 from tallyhouse.plans.models.anomalies import unusual_polling_scores
 from tallyhouse.plans.models.forecast import MORNING_END, forecast_errors, forecast_final_shares, forecast_shares
 from tallyhouse.plans.models.propensity import score_turnout, turnout_model
@@ -21,6 +20,7 @@ from tallyhouse.sources.stored_table import load_table
 from tests.awkward_election import write_awkward_election
 from tests.support import (
     OPENING_SECOND,
+    SMALL_FIELD,
     bag,
     ballot,
     candidate,
@@ -51,9 +51,8 @@ def test_an_empty_election_gives_no_rows(spark, tmp_path, query):
     assert query(spark, write_folder(tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize(("most_cells", "sweeps"), [(raking.MOST_CELLS_IN_ONE_TASK, 10), (0, 2)])
-def test_raking_cells_equals_raking_vote_by_vote(spark, awkward, monkeypatch, most_cells, sweeps):
-    monkeypatch.setattr(raking, "MOST_CELLS_IN_ONE_TASK", most_cells)
+@pytest.mark.parametrize("sweeps", [0, 1, 2, 10])
+def test_raking_cells_equals_raking_vote_by_vote(spark, awkward, sweeps):
     roll, field = by_id(awkward, "voters"), by_id(awkward, "candidates")
     traits = {key: (row["constituency_id"], row["gender"], row["age"] // 10) for key, row in roll.items()}
     votes = [row for row in read_rows(awkward, "votes") if row["voter_id"] in roll and row["candidate_id"] in field]
@@ -195,3 +194,11 @@ def test_awkward_data_gets_finite_scores(spark, awkward):
     scores = [row.score for row in unusual_polling_scores(spark, awkward).collect()]
     assert scores == sorted(scores, reverse=True)
     assert scores and all(map(math.isfinite, scores))
+
+
+def test_stray_times_and_unknown_constituencies_are_not_multiplied(spark, tmp_path):
+    strays = [ballot(f"stray{number}", "c1", -number * HOUR, f"unknown{number}") for number in range(1, 201)]
+    ordinary = [ballot(f"v{number}", "c1", number) for number in range(2000)]
+    roll = [voter("v1"), voter("without a poll", constituency_id="K9")]
+    data_dir = write_folder(tmp_path, voters=roll, ballot_messages=messages(*strays, *ordinary), **SMALL_FIELD)
+    assert bag(unusual_polling_scores(spark, data_dir), "ballots") == {(1,): 200, (2000,): 1}

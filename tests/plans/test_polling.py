@@ -52,9 +52,9 @@ def test_after_a_stop_no_voter_has_two_ballots(spark, tmp_path, outages, commits
     roll += [voter("homeless", constituency_id=None), voter("uncontested", constituency_id="K9")]
     source = DataFolder(spark, write_folder(tmp_path, voters=roll, **SMALL_FIELD))
     topic, target = FolderTopic(spark, str(tmp_path / "topic")), DataFolder(spark, str(tmp_path / "out"))
-    assert outages.interrupt(partial(run_poll, source, topic, target, seed=1), tmp_path, commits)
+    assert outages.interrupt(partial(run_poll, source, topic, target, seed=1, waves=3), tmp_path, commits)
 
-    ballots = run_poll(source, topic, target, seed=2)
+    ballots = run_poll(source, topic, target, seed=2, waves=2)
     assert bag(ballots, "id") == bag(topic.read(), "msg_key") == {(f"v{number}",): 1 for number in range(30)}
     assert bag(decode_ballots(topic.read()), *BALLOT.fieldNames()) == bag(ballots)
     assert bag(target.table("votes")) == bag(ballots, *VOTE_FIELDS)

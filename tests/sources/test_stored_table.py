@@ -73,14 +73,12 @@ def test_many_upserts_are_compacted(spark, table, monkeypatch):
     assert bag(table.read()) == {("a", 2): 1, ("b", 1): 1, ("c", 3): 1}
 
 
-def test_tables_can_be_read_without_knowing_their_schema(spark, table, tmp_path):
+def test_tables_can_be_read_without_knowing_their_schema_or_key(spark, table, tmp_path):
     saved = save_table(rows(spark, a=1), str(tmp_path / "saved"))
     assert bag(load_table(spark, str(tmp_path / "saved"))) == bag(saved) == {("a", 1): 1}
     table.upsert(rows(spark, a=1))
     table.upsert(rows(spark, a=2))
-    assert bag(load_table(spark, table.path, ["key"])) == {("a", 2): 1}
-    with pytest.raises(ValueError, match="key"):
-        load_table(spark, table.path)
+    assert bag(load_table(spark, table.path)) == {("a", 2): 1}
 
 
 def test_misuse_is_refused(spark, table):

@@ -1,11 +1,9 @@
 """Helpers for building small inputs and for comparing results."""
 
-import io
 import json
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -122,9 +120,7 @@ def largest_partition(rows: DataFrame) -> int:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

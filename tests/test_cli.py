@@ -124,3 +124,16 @@ def test_queries_are_listed_and_take_parameters_from_a_file(run, data, tmp_path,
 def test_a_bad_parameter_is_explained(run, data, setting, complaint):
     with pytest.raises(SystemExit, match=complaint):
         run(f"query voter_pages --data {data} --set {setting}")
+
+
+def test_a_missing_input_is_explained(run, tmp_path):
+    with pytest.raises(SystemExit, match="does not exist"):
+        run(f"board --updates {tmp_path}/misspelt --output {tmp_path}/board")
+    with pytest.raises(SystemExit, match="no table"):
+        run(f"show {tmp_path}/misspelt")
+
+
+def test_queries_run_on_bucketed_tables(run, data, capsys):
+    run(f"bucket --tables {data} --namespace by_command")
+    run("query roll_size_and_pages --data catalog:by_command")
+    assert "|2|0|2|" in capsys.readouterr().out.replace(" ", "")
