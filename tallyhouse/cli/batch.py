@@ -43,8 +43,8 @@ def correct(job: Invocation) -> None:
 
 
 def export(job: Invocation) -> None:
-    """Insert the five election tables of a data folder into a database."""
-    job.database(job.arguments.database).copy_from(job.data)
+    """Insert the election tables of a data folder into a database."""
+    job.database(job.arguments.database).copy_from(job.data, job.arguments.only)
 
 
 def bucket(job: Invocation) -> None:
@@ -94,7 +94,7 @@ COMMANDS = (
     (enrol, ("--data", *TABLES, "--output")),
     (nominate, ("--data", *TABLES, "--output")),
     (correct, ("--data", *TABLES, "--output")),
-    (export, ("--data", "--database", *DATABASE)),
+    (export, ("--data", "--database", *DATABASE, "--only")),
     (bucket, (*TABLES, "--namespace")),
     (poll, (*TABLES, "--ballots", "--output", "--seed", "--waves", "--pause")),
     (record, (*TABLES, "--ballots", "--output")),

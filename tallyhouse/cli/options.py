@@ -11,6 +11,7 @@ from tallyhouse.functions.draws import DEFAULT_SEED
 from tallyhouse.pace import Pace
 from tallyhouse.plans.setup.field import MAJOR_PARTIES
 from tallyhouse.queries import QUERIES
+from tallyhouse.schemas import ELECTION_TABLES
 from tallyhouse.sources import ConsoleSink, Database, DataFolder, Sink, TableSource, Topic, open_data, open_topic
 
 # The database login comes from the environment, where a list of processes does not show it.
@@ -21,6 +22,7 @@ CONSOLE = "console"
 
 
 def assignment(text: str) -> tuple[str, str]:
+    """Split ``NAME=VALUE``."""
     name, equals, value = text.partition("=")
     if not (name and equals):
         raise ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
@@ -44,6 +46,7 @@ OPTIONS = {
     "--output": _location("FOLDER", "where the job writes; give the same folder again to resume"),
     "--progress": _location("FOLDER", "where the stream saves its progress; give the same folder again to resume"),
     "--database": _location("ADDRESS", "a JDBC address"),
+    "--only": {"nargs": "+", "choices": ELECTION_TABLES, "default": ELECTION_TABLES, "help": "just these tables"},
     "--namespace": _location("NAME", "a namespace of Spark's catalog"),
     "--db-schema": {"metavar": "NAME", "help": "the database schema that holds the tables"},
     "--db-connections": _number(1, "how many tasks may use the database at once"),

@@ -3,11 +3,16 @@
 By itself ``from_json`` is lenient: it stops after the first value and ignores what follows, and it takes a
 lone object for an array. So the text is parsed as the first element of ``[<text>,null]``, which yields two
 elements only if the text is one whole value of the expected type.
+
+It also passes over some broken strings as if they were merely of the wrong type. That leaves a null field, so the
+few texts that have one get a second check of their syntax.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+from tallyhouse.operators.findings import any_of
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -23,4 +28,12 @@ def with_decoded_json(rows: DataFrame, name: str, text: str, shape: DataType) ->
     enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
     parsed = rows.withColumn("_parsed", F.from_json(enclosed, ArrayType(shape), _STANDARD_JSON))
     is_whole = (F.array_size("_parsed") == 2) & F.get("_parsed", 1).isNull()
-    return parsed.withColumn(name, F.explode_outer(F.when(is_whole, F.slice("_parsed", 1, 1)))).drop("_parsed")
+    is_sound = ~_may_have_null_field(F.get("_parsed", 0), shape) | F.json_array_length(enclosed).isNotNull()
+    value = F.explode_outer(F.when(is_whole & is_sound, F.slice("_parsed", 1, 1)))
+    return parsed.withColumn(name, value).drop("_parsed")
+
+
+def _may_have_null_field(value: Column, shape: DataType) -> Column:
+    if isinstance(shape, StructType):
+        return any_of(value[name].isNull() for name in shape.fieldNames())
+    return F.lit(True)

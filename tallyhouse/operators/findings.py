@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 

@@ -7,7 +7,7 @@ never splits a window. So the few hot keys are found beforehand, and their rows
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.session import materialize, shuffle_partitions
@@ -17,11 +17,14 @@ SAMPLE_FRACTION = 0.01
 # A key that the sample shows less often than this is too small to burden a task, whatever its share.
 _LEAST_SIGHTINGS = 10
 
+# A table is narrowed to the wanted keys before a join once it has this many bytes for each row that looks into it.
+_BYTES_PER_ROW_WORTH_NARROWING = 1000
+_MARKER_BYTES = 8
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the size of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return _estimated_bytes(table) <= _broadcast_threshold(table.sparkSession)
 
 
 def look_up(
@@ -45,12 +48,13 @@ class SplitRows:
     is_hot: Column
     ordinary: DataFrame
     hot: DataFrame
+    estimated_rows: float
 
     def look_up(self, table: DataFrame, how: str = "left") -> "SplitRows":
         """Join with a ``table`` that has one row per key. Only its rows for the hot keys are broadcast."""
         return replace(
             self,
-            ordinary=self.ordinary.join(table, self.keys, how),
+            ordinary=self.ordinary.join(self._narrowed(table), self.keys, how),
             hot=self.hot.join(F.broadcast(table.where(self.is_hot)), self.keys, how),
         )
 
@@ -75,20 +79,42 @@ class SplitRows:
     def reunite(self) -> DataFrame:
         return self.ordinary.unionByName(self.hot)
 
+    def _narrowed(self, table: DataFrame) -> DataFrame:
+        """Spare a vast table its shuffle if the rows are so few that the markers of their keys can be broadcast."""
+        are_few = self.estimated_rows * _MARKER_BYTES <= _broadcast_threshold(table.sparkSession)
+        is_vast = _estimated_bytes(table) >= self.estimated_rows * _BYTES_PER_ROW_WORTH_NARROWING
+        if not (are_few and is_vast) or fits_broadcast(table):
+            return table
+        wanted = self.ordinary.select(_marker(self.keys).alias("_wanted"))
+        return table.join(F.broadcast(wanted), _marker(self.keys) == F.col("_wanted"), "left_semi")
+
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> SplitRows:
     """Set apart the keys that a sample shows to fill more than half of an average shuffle partition.
 
     There are fewer such keys than twice the number of shuffle partitions, which bounds the list collected here
-    and all that ``SplitRows`` broadcasts. The sample only steers the work and cannot change a result. ``rows`` are
+    and what is broadcast for them. The sample only steers the work and cannot change a result. ``rows`` are
     read several times, so materialize them first if they are costly to compute.
     """
     most_hot_keys = 2 * shuffle_partitions(rows.sparkSession)
-    # Hashed as text, a key has the same marker in a table that holds it in a wider type.
-    marker = F.xxhash64(*(F.col(name).cast("string") for name in keys))
+    marker = _marker(keys)
     sightings = rows.sample(SAMPLE_FRACTION, seed=0).select(marker.alias("marker")).rollup("marker").count()
     frequent = sightings.where(F.col("count") >= _LEAST_SIGHTINGS).orderBy(F.desc("count"))
+    # The rollup's total comes under a null marker, unless even that is too small to count.
     counts = dict(frequent.take(most_hot_keys + 1))
-    sample_size = counts.pop(None, 0)
+    sample_size = counts.pop(None, _LEAST_SIGHTINGS)
     is_hot = marker.isin([key for key, count in counts.items() if count * most_hot_keys > sample_size])
-    return SplitRows(list(keys), is_hot, rows.where(~is_hot), rows.where(is_hot))
+    return SplitRows(list(keys), is_hot, rows.where(~is_hot), rows.where(is_hot), sample_size / SAMPLE_FRACTION)
+
+
+def _marker(keys: Sequence[str]) -> Column:
+    """A 64-bit stand-in for a key. It is taken from text, so that a key has the same one in a wider type."""
+    return F.xxhash64(*(F.col(name).cast("string") for name in keys))
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -18,6 +18,7 @@ def vote_shares(standings: DataFrame) -> DataFrame:
 
 
 def party_with_most_votes(standings: DataFrame) -> DataFrame:
+    """The leading party and its votes; the smallest name wins a tie."""
     return _party_votes(standings).orderBy(F.desc("vote_share"), "party_name").limit(1)
 
 
@@ -31,12 +32,14 @@ def candidates_and_leads(standings: DataFrame) -> DataFrame:
 
 
 def parties_with_most_candidates(standings: DataFrame, size: int = PARTIES_RANKED) -> DataFrame:
+    """The first ``size`` parties by number of standings, then by name, with those that the board shows marked."""
     counts = _per_party(standings, F.count("*").alias("candidate_count"))
     ranked = first_n(counts, size, "place", F.desc("candidate_count"), "party_name")
     return ranked.withColumn("in_top_three", F.col("place") <= PARTIES_SHOWN)
 
 
 def parties_with_most_leads(standings: DataFrame, size: int = PARTIES_SHOWN) -> DataFrame:
+    """The first ``size`` parties by number of constituencies led, then by name."""
     counts = _per_party(leaders(standings), F.count("*").alias("leading_constituencies_count"))
     return first_n(counts, size, "place", F.desc("leading_constituencies_count"), "party_name")
 

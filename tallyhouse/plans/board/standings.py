@@ -39,6 +39,7 @@ def leaders(standings: DataFrame) -> DataFrame:
 
 
 def with_leader_flag(standings: DataFrame) -> DataFrame:
+    """Add ``is_leader``: whether the standing is one of the ``leaders``."""
     leading = leaders(standings).select("candidate_id", F.lit(True).alias("is_leader"))
     flagged = standings.join(leading, "candidate_id", "left").fillna({"is_leader": False})
     return flagged.select(*standings.columns, "is_leader")

@@ -21,10 +21,12 @@ _NAMES = ("party_name", "constituency_name", "candidate_name", "state")
 
 
 def count_polled(ballots: DataFrame) -> DataFrame:
+    """``votes_polled`` per constituency on the ballots, known or not."""
     return ballots.groupBy("constituency_id").agg(F.count("id").alias("votes_polled"))
 
 
 def count_votes(ballots: DataFrame, *also_by: str) -> DataFrame:
+    """``vote_count`` per constituency and candidate on the ballots, and per any columns ``also_by``."""
     return ballots.groupBy(*also_by, *COUNT_KEY).agg(F.count("id").alias("vote_count"))
 
 

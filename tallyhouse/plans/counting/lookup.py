@@ -40,6 +40,7 @@ def placed_votes(votes: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def join_lookup(candidates: DataFrame, parties: DataFrame, constituencies: DataFrame) -> DataFrame:
+    """The lookup from its three tables."""
     return (
         named_candidates(candidates)
         .join(named_parties(parties), "party_id")

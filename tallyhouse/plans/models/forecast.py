@@ -161,10 +161,14 @@ def _fit_without_each_fold(returns: DataFrame) -> np.ndarray:
 
 
 def forecast_final_shares(
-    spark: SparkSession, data_dir: str, morning_end: int = MORNING_END, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    morning_end: int = MORNING_END,
+    seed: int = DEFAULT_SEED,
+    output: str | None = None,
 ) -> DataFrame:
     """Every candidate's final share as forecast from the morning; its error is written as a report."""
     tables = open_data(spark, data_dir).tables("votes", "candidates", "voters")
     forecasts = forecast_shares(*tables, morning_end, seed)
-    save_table(forecast_errors(forecasts), f"{new_work_folder(spark, 'forecast')}/errors")
+    save_table(forecast_errors(forecasts), f"{output or new_work_folder(spark, 'forecast')}/errors")
     return forecasts

@@ -100,7 +100,7 @@ def _held_out_errors(cells: DataFrame) -> DataFrame:
     )
 
 
-def turnout_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The whole roll, scored with each voter's learned chance of voting."""
+def turnout_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, output: str | None = None) -> DataFrame:
+    """The whole roll, scored with each voter's learned chance of voting; its error is written as a report."""
     voters, votes = open_data(spark, data_dir).tables("voters", "votes")
-    return score_turnout(voters, votes, new_work_folder(spark, "turnout_model"), seed)
+    return score_turnout(voters, votes, output or new_work_folder(spark, "turnout_model"), seed)

@@ -15,6 +15,7 @@ _LEDGER_NAMES = {"id": "voter_id", "voted_time": "voting_time"}
 
 
 def as_ledger_rows(ballots: DataFrame) -> DataFrame:
+    """Ballots under the ledger's column names."""
     return ballots.withColumnsRenamed(_LEDGER_NAMES)
 
 

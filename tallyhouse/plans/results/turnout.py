@@ -26,6 +26,7 @@ def count_turnout(voters: DataFrame, votes: DataFrame, *groups: str | Column) ->
 
 
 def with_turnout(counts: DataFrame) -> DataFrame:
+    """Add ``turnout``, the fraction of the ``electors`` who ``voted``; null where there are none."""
     return counts.withColumn("turnout", F.try_divide("voted", "electors"))
 
 

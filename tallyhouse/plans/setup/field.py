@@ -24,6 +24,7 @@ def draw_constituencies(constituencies: DataFrame, size: int, seed: int = DEFAUL
 
 
 def with_major_flag(parties: DataFrame, majors: Sequence[str] = MAJOR_PARTIES) -> DataFrame:
+    """Add ``is_major``: whether the party's id is one of ``majors``."""
     return parties.withColumn("is_major", F.col("id").isin(list(majors)))
 
 

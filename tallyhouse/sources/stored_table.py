@@ -31,6 +31,8 @@ _log = logging.getLogger(__name__)
 
 
 class Commit(NamedTuple):
+    """One finished write, as the name of its folder describes it."""
+
     number: int
     kind: str
     token: str

@@ -21,6 +21,8 @@ _MESSAGES_PER_REPLAY_FILE = 100_000
 
 
 class Sink(Protocol):
+    """Somewhere to send messages."""
+
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
         """Send each row's ``msg_value``, under its ``msg_key`` if there is such a column.
 
@@ -29,6 +31,8 @@ class Sink(Protocol):
 
 
 class Topic(Sink, Protocol):
+    """A sink whose messages can be read back."""
+
     def create(self) -> None:
         """Make sure that the topic can be subscribed to before its first message."""
 

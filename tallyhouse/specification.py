@@ -15,6 +15,7 @@ def _files() -> dict[str, Path]:
 
 
 def has_sql(name: str) -> bool:
+    """Whether SQL states the result of ``name``. It cannot for a draw, a sketch or a learned model."""
     return name in _files()
 
 

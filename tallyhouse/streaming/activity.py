@@ -18,6 +18,7 @@ SESSION_GAP = 30 * MINUTE
 
 
 def polled_table(spark: SparkSession, output: str) -> StoredTable:
+    """The ballots polled so far in each constituency."""
     schema = record(constituency_id=TEXT, votes_polled=BIGINT)
     return StoredTable(spark, f"{output}/votes_polled", schema, key=["constituency_id"])
 
@@ -30,6 +31,7 @@ def start_votes_polled(ballots: Topic, output: str, pace: Pace = Pace()) -> Stre
 
 
 def minutes_table(spark: SparkSession, output: str) -> StoredTable:
+    """The ballots cast in each constituency and minute."""
     schema = record(constituency_id=TEXT, minute_start=TIMESTAMP, ballot_count=BIGINT)
     return StoredTable(spark, f"{output}/votes_per_minute", schema, key=["constituency_id", "minute_start"])
 
@@ -47,6 +49,7 @@ def start_votes_per_minute(ballots: Topic, output: str, pace: Pace = Pace()) ->
 
 
 def sessions_table(spark: SparkSession, output: str) -> StoredTable:
+    """Each constituency's stretches of polling without a long silence."""
     schema = record(constituency_id=TEXT, first_vote=TIMESTAMP, last_vote=TIMESTAMP, ballot_count=BIGINT)
     return StoredTable(spark, f"{output}/sessions", schema)
 

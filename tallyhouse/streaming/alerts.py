@@ -22,6 +22,7 @@ _ALERT = record(
 
 
 def alerts_table(spark: SparkSession, output: str) -> StoredTable:
+    """One row per voter id that has cast two or more different votes."""
     return StoredTable(spark, f"{output}/alerts", _ALERT, key=["voter_id"])
 
 

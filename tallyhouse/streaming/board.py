@@ -27,6 +27,7 @@ BOARD_VIEWS = {
 
 
 def standings_table(spark: SparkSession, output: str) -> StoredTable:
+    """Each candidate's best update so far."""
     return StoredTable(spark, f"{output}/standings", record(TALLY, msg_offset=BIGINT), key=["candidate_id"])
 
 

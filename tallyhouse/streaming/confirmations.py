@@ -20,6 +20,7 @@ _UNCONFIRMED = record(msg_offset=BIGINT, voter_id=TEXT, candidate_id=TEXT, voted
 
 
 def unconfirmed_table(spark: SparkSession, output: str) -> StoredTable:
+    """The ballot messages that no ledger row has confirmed so far."""
     return StoredTable(spark, f"{output}/unconfirmed", _UNCONFIRMED, key=["msg_offset"])
 
 

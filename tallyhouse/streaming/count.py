@@ -18,8 +18,12 @@ from tallyhouse.streaming.runner import start_stateful, wait_for
 def start_count(ballots: Topic, source: TableSource, sink: Sink, progress: str, pace: Pace = Pace()) -> StreamingQuery:
     """Count ``ballots`` per constituency and candidate, and send each batch's counts to ``sink`` as updates.
 
-    Names are looked up in ``source`` anew for every batch. The watermark only reports, in the query's progress,
-    how far event time has come: ``voted_time`` is not part of the grouping key, so no late ballot is dropped.
+    The first start reads from the earliest message, and later ones go on from ``progress``. Of the eleven fields of
+    the declared ballot schema, only the four that the count uses are converted. Names are looked up in ``source``
+    anew for every batch.
+
+    The watermark only reports, in the query's progress, how far event time has come: ``voted_time`` is not part of
+    the grouping key, so no late ballot is dropped.
     """
     timed = with_event_time(decode_ballots(ballots.stream(pace), "id", *COUNT_KEY, "voted_time"))
     counts = count_votes(timed.withWatermark("voted_time", f"{LATENESS_ALLOWANCE} seconds"))

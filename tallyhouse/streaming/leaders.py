@@ -24,6 +24,7 @@ _LEADER = record(
 
 
 def leaders_table(spark: SparkSession, output: str) -> StoredTable:
+    """Each constituency's leading candidate, with their margin over the next."""
     return StoredTable(spark, f"{output}/leaders", _LEADER, key=["constituency_id"])
 
 

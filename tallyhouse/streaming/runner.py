@@ -1,5 +1,6 @@
 """Starting streams so that each batch takes effect exactly once, and waiting for them."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -35,6 +36,8 @@ _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
 _POLL_SECONDS = 1
 
+_log = logging.getLogger(__name__)
+
 
 def start_stateful(
     rows: DataFrame, mode: str, handle: BatchHandler, progress: str, pace: Pace, large_state: bool = False
@@ -98,6 +101,7 @@ def _start(rows: DataFrame, mode: str, handle: BatchHandler, progress: str, pace
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{query_id}-{batch_id}")
+        _log.info("finished batch %d of the stream at %s", batch_id, progress)
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(run_batch).trigger(**pace.trigger)
     return writer.start(checkpointLocation=progress)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.groups import first_per_group
 from tallyhouse.operators.messages import decode_ballots
+from tallyhouse.operators.skew import look_up
 from tallyhouse.pace import Pace
 from tallyhouse.plans.counting.counts import COUNT_KEY
 from tallyhouse.plans.counting.lookup import named_constituencies
@@ -60,6 +61,7 @@ def start_single_count(ballots: Topic, output: str, pace: Pace = Pace()) -> Stre
 
 
 def turnout_table(spark: SparkSession, output: str) -> StoredTable:
+    """Each state's electors and how many of them have sent a ballot."""
     schema = record(state=TEXT, electors=BIGINT, voted=BIGINT, turnout=DOUBLE)
     return StoredTable(spark, f"{output}/turnout", schema, key=["state"])
 
@@ -95,7 +97,8 @@ def _open_poll(source: TableSource, turnout: StoredTable, path: str) -> DataFram
     """Freeze each voter's state at ``path`` and write a turnout of zero, once. Returns the roll as a stream."""
     voters, constituencies = source.tables("voters", "constituencies")
     roll = StoredTable(turnout.spark, path, record(id=TEXT, state=TEXT))
-    roll.replace(voters.drop("state").join(named_constituencies(constituencies), "constituency_id"), "opening")
+    seats = named_constituencies(constituencies)
+    roll.replace(look_up(voters.drop("state"), seats, ["constituency_id"], "inner", rereadable=True), "opening")
     places = roll.read().unionByName(constituencies.select("state"), allowMissingColumns=True)
     nobody_yet = places.groupBy("state").agg(F.count("id").alias("electors"), F.lit(0).alias("voted"))
     turnout.replace(with_turnout(nobody_yet), "opening")

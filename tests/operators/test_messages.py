@@ -19,6 +19,7 @@ def test_anything_but_one_whole_object_gives_nulls(spark):
     values = [None, "", "null", "7", '"a"', "not json", f"[{whole}]", "{'id': 'a'}", '{"id": "a", "age": NaN}']
     values += [whole + tail for tail in ("x", "}", "]", whole, f",{whole}", ",null")]
     values += [whole[:length] for length in range(1, len(whole))]
+    values += ['{"id": "a\\u00e", "age": 3}', '{"id": "a\t, "age": 3}', '{"id": "a\tb", "age": 3}', '{"age": 03}']
     assert decoded(spark, values, "id", "age") == dict.fromkeys(values, (None, None))
 
 

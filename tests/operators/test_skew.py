@@ -39,6 +39,17 @@ def test_a_large_look_up_equals_the_join_and_overloads_no_task(spark, rows, tabl
         assert largest_partition(joined) < ROWS / 8
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_few_rows_narrow_a_vast_table_before_its_shuffle(spark, how):
+    vast = spark.range(0, 4_000_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    few = spark.range(50).select(F.nullif(F.col("id") % 20, F.lit(0)).alias("key"))
+    joined = look_up(few, vast, ["key"], how)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(joined)
+    assert bag(joined) == bag(few.join(vast, "key", how))
+    with overridden(spark, AS_IF_LARGE):
+        assert "LeftSemi" not in plan_of(look_up(few, vast, ["key"], how))
+
+
 def test_group_facts_equal_a_window_and_overload_no_task(spark, rows):
     facts = {"size": F.count("*"), "first": F.min("number")}
     with overridden(spark, AS_IF_LARGE):

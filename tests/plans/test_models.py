@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR
 from tallyhouse.plans.models.anomalies import unusual_polling_scores
-from tallyhouse.plans.models.forecast import MORNING_END, forecast_errors, forecast_final_shares, forecast_shares
+from tallyhouse.plans.models.forecast import MORNING_END, forecast_final_shares, forecast_shares
 from tallyhouse.plans.models.propensity import score_turnout, turnout_model
 from tallyhouse.plans.models.segments import constituency_segments
 from tallyhouse.plans.models.shares import reweighted_party_share
@@ -109,8 +109,8 @@ def test_a_roll_on_which_nobody_voted_is_scored_too(spark, tmp_path):
     assert bag(scores, "probability") == {(0.0,): 20}
 
 
-def test_the_forecast_beats_the_mornings_fractions(spark):
-    forecasts = forecast_final_shares(spark, given_data("sf0.1"))
+def test_the_forecast_beats_the_mornings_fractions(spark, tmp_path):
+    forecasts = forecast_final_shares(spark, given_data("sf0.1"), output=str(tmp_path))
     seats = defaultdict(list)
     for seat, _, *figures in forecasts.collect():
         seats[seat].append(figures)
@@ -119,7 +119,7 @@ def test_the_forecast_beats_the_mornings_fractions(spark):
     errors = abs(forecast - final).mean(), abs(early - final).mean()
     assert forecast.min() >= 0
     assert errors[0] < errors[1]
-    assert tuple(forecast_errors(forecasts).first()) == pytest.approx((len(final), *errors))
+    assert tuple(load_table(spark, f"{tmp_path}/errors").first()) == pytest.approx((len(final), *errors))
 
 
 def test_a_forecast_does_not_see_its_own_constituencys_later_votes(spark, awkward):

@@ -1,5 +1,7 @@
 """What the live jobs publish from one batch to the next. The broken messages are made up for the tests."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,7 +16,7 @@ from tallyhouse.sources.stored_table import load_table
 from tallyhouse.streaming.activity import SESSION_GAP, sessions_table, start_sessions
 from tallyhouse.streaming.alerts import alerts_table, start_alerts
 from tallyhouse.streaming.archive import read_archive, start_archive
-from tallyhouse.streaming.board import start_board
+from tallyhouse.streaming.board import run_election_night, start_board
 from tallyhouse.streaming.confirmations import start_confirmations, unconfirmed_table
 from tallyhouse.streaming.count import start_count
 from tallyhouse.streaming.leaders import leaders_table, start_leaders
@@ -38,9 +40,16 @@ class PollingDay:
     def add(self, dataset: str, *rows: dict) -> None:
         """Add rows and wait until every job has dealt with them."""
         add_file(self.folder, dataset, rows)
+        self.catch_up()
+
+    def catch_up(self) -> None:
         for query in self.spark.streams.active:
             query.processAllAvailable()
 
+    def stop(self) -> None:
+        for query in self.spark.streams.active:
+            query.stop()
+
     def send(self, *values: dict | str, topic: str = "ballot_messages") -> None:
         self.add(topic, *messages(*values, first_offset=self._sent))
         self._sent += len(values)
@@ -54,9 +63,9 @@ class PollingDay:
 def day(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
-    yield PollingDay(session, tmp_path)
-    for query in session.streams.active:
-        query.stop()
+    polling_day = PollingDay(session, tmp_path)
+    yield polling_day
+    polling_day.stop()
 
 
 def test_the_count_publishes_what_changed_and_drops_no_late_ballot(day):
@@ -100,6 +109,27 @@ def test_the_board_shows_the_whole_standings_and_ignores_an_empty_refresh(day):
     assert set(Path(day.output).glob("*/commit=*")) == commits
 
 
+def test_on_election_night_the_count_and_the_board_run_side_by_side(day):
+    with ThreadPoolExecutor(1) as pool:
+        night = pool.submit(run_election_night, day.spark, day.ballots, day.data, day.output, LIVE)
+        try:
+            while len(day.spark.streams.active) < 2 and not night.done():
+                time.sleep(0.1)
+            day.send(ballot("v1", "c1"), ballot("v2", "c3", constituency="K2"))
+            day.catch_up()
+        finally:
+            day.stop()
+    assert bag(night.result()) == {("Reds", 2, 2, 2, 100.0, True): 1}
+
+
+def test_small_state_is_not_spread_over_the_whole_shuffle_width(day):
+    day.spark.conf.set("spark.sql.shuffle.partitions", "320")
+    counting = start_count(day.ballots, day.data, day.log, day.output)
+    wait_for(counting)
+    assert counting.lastProgress.stateOperators[0].numShufflePartitions == 10
+    assert day.spark.conf.get("spark.sql.shuffle.partitions") == "320"
+
+
 def test_only_changed_leaders_are_written(day):
     table = leaders_table(day.spark, day.output)
     start_leaders(day.ballots, day.data, day.output, LIVE)

@@ -106,7 +106,7 @@ def test_the_count_takes_its_names_from_a_database(spark, run, data, tmp_path, m
     monkeypatch.setenv(USER_VARIABLE, "teller")
     monkeypatch.setenv(PASSWORD_VARIABLE, "made-up")
     with stand_in_database(spark) as database:
-        run(f"export --data {data} --database {database.url}")
+        run(f"export --data {data} --database {database.url} --only candidates parties constituencies")
         topics = f"--ballots {data}/ballot_messages.parquet --updates console"
         run(f"count --tables {database.url} {topics} --progress {tmp_path}")
     assert '"vote_count":2,"party_name":"Reds"' in capsys.readouterr().out
