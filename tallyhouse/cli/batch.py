@@ -43,7 +43,7 @@ def correct(job: Invocation) -> None:
 
 
 def export(job: Invocation) -> None:
-    """Insert the election tables of a data folder into a database."""
+    """Insert the rows of a data folder's election tables that a database lacks."""
     job.database(job.arguments.database).copy_from(job.data, job.arguments.only)
 
 

@@ -9,50 +9,19 @@ from pyspark.sql import functions as F
 from tallyhouse.session import materialize
 
 
-def rake(cells: DataFrame, population: DataFrame, attributes: Sequence[str], sweeps: int) -> DataFrame:
-    """Scale each cell's ``weight`` to the ``weight`` of ``population``, one attribute after another.
+def rake(cells: DataFrame, attributes: Sequence[str], sweeps: int) -> DataFrame:
+    """Scale the ``weight`` of each category to its ``population``, one attribute after another, so many times over.
 
-    Both tables are already counted by ``attributes``, in which null is a category. All members of a cell are
-    scaled alike, so the sweeps never touch the rows that the cells were counted from.
-
-    The first attribute should be the one with many categories, because the cells are shared out by it. The others
-    are adjusted on their margin, which has one row per combination of them. Its ``_factor`` is all that one sweep
-    hands to the next, since adjusting the first attribute anew undoes its earlier adjustments.
+    ``cells`` has one row per combination of the ``attributes``, in which null is a category. A cell without members
+    has a null weight and keeps it. All members of a cell are scaled alike, so the windows here hold cells, whose
+    number depends on the categories and not on how many rows were counted into them.
     """
-    if sweeps < 1:
-        return cells
-    first, *others = attributes
-    targeted = reduce(lambda rows, name: _with_target(rows, population, name), attributes, cells)
-    start = materialize(targeted.withColumn("_others", F.struct(*others, *map(_target, others))))
-
-    def sweep(weighted: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The cells adjusted for the first attribute, and the ``_step`` by which the others then scale them."""
-        adjusted = _adjust(weighted, first)
-        margin = adjusted.groupBy("_others", "_factor").agg(F.sum("weight").alias("weight"))
-        margin = reduce(_adjust, others, margin.select("*", "_others.*", F.col("weight").alias("_before")))
-        step = F.col("weight") / F.col("_before")
-        factors = margin.select("_others", step.alias("_step"), (F.col("_factor") * step).alias("_factor"))
-        return adjusted, materialize(factors)
-
-    adjusted, factors = sweep(start.withColumn("_factor", F.lit(1.0)))
-    for _ in range(sweeps - 1):
-        adjusted, factors = sweep(_multiply(start, factors, "_factor"))
-    return _multiply(adjusted, factors, "_step").select(*cells.columns)
-
-
-def _target(attribute: str) -> str:
-    return f"_target_{attribute}"
-
-
-def _with_target(cells: DataFrame, population: DataFrame, attribute: str) -> DataFrame:
-    totals = population.groupBy(F.col(attribute).alias("_category")).agg(F.sum("weight").alias(_target(attribute)))
-    return cells.join(totals, F.col(attribute).eqNullSafe(F.col("_category"))).drop("_category")
-
-
-def _adjust(rows: DataFrame, attribute: str) -> DataFrame:
-    total = F.sum("weight").over(Window.partitionBy(attribute))
-    return rows.withColumn("weight", F.col("weight") * F.col(_target(attribute)) / total)
+    for _ in range(sweeps):
+        cells = materialize(reduce(_adjust, attributes, cells))
+    return cells
 
 
-def _multiply(cells: DataFrame, factors: DataFrame, name: str) -> DataFrame:
-    return cells.join(factors.select("_others", name), "_others").withColumn("weight", F.col("weight") * F.col(name))
+def _adjust(cells: DataFrame, attribute: str) -> DataFrame:
+    category = Window.partitionBy(attribute)
+    factor = F.sum("population").over(category) / F.sum("weight").over(category)
+    return cells.withColumn("weight", F.col("weight") * factor)

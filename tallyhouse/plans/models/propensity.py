@@ -67,7 +67,7 @@ def _fit(cells: DataFrame) -> LogisticRegressionModel | None:
         family="binomial",
         regParam=1 / (voter_count * _PRIOR_SPREAD**2),
         standardization=False,
-        tol=1e-4,
+        tol=1e-3,
     )
     return regression.fit(_with_features(cells).withColumn("label", F.col("voted").cast("double")))
 

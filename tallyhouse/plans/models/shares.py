@@ -41,13 +41,20 @@ def quick_count(
 
 def raked_shares(votes: DataFrame, voters: DataFrame, candidates: DataFrame, sweeps: int) -> DataFrame:
     """Each party's share of the votes, raw and after raking them to the roll's constituency, gender and age totals."""
-    attributes = ["constituency_id", "gender", "age_decade"]
-    voters = voters.withColumn("age_decade", age_decade())
-    roll = materialize(voters.groupBy(*attributes).agg(F.count("*").alias("weight")))
-    cells = votes_by_group_and_party(votes, voters, candidates, *attributes)
-    raked = rake(cells.withColumn("weight", F.col("vote_count").cast("double")), roll, attributes, sweeps)
+    # In a struct, a null attribute joins like any other value.
+    cell = F.struct("constituency_id", "gender", age_decade()).alias("cell")
+    counts = materialize(votes_by_group_and_party(votes, voters, candidates, cell))
+    cells = (
+        voters.select(cell, F.lit(1).alias("population"))
+        .unionByName(counts, allowMissingColumns=True)
+        .groupBy("cell")
+        .agg(F.sum("population").alias("population"), F.sum("vote_count").alias("cell_votes"))
+        .withColumn("weight", F.col("cell_votes"))
+    )
+    raked = rake(cells, ["cell.constituency_id", "cell.gender", "cell.age_decade"], sweeps)
+    own_weight = F.col("weight") * F.col("vote_count") / F.col("cell_votes")
     totals = [F.sum(name).alias(name) for name in ("vote_count", "weight")]
-    parties = materialize(raked.groupBy("party_id").agg(*totals))
+    parties = materialize(counts.join(raked, "cell").withColumn("weight", own_weight).groupBy("party_id").agg(*totals))
     return parties.withColumn("all", parties.agg(F.struct(*totals)).scalar()).select(
         "party_id",
         "vote_count",

@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     # Tables that are bucketed by voter also serve a join on the voter and something more.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A folder topic is listed before every batch, by default with a task for each of its thousands of deliveries.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.ui.enabled": "false",
 }
 
