@@ -24,14 +24,13 @@ from tallyhouse.session import materialize
 _Batches = Iterator[pd.DataFrame]
 
 _EDGE = ("region", "node", "neighbour")
-_MEMBERSHIP = "region bigint, node string, piece string, priority bigint"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per ``node`` on an edge, with ``component``, the id of some node of its component.
 
-    ``edges`` has the text columns ``node`` and ``neighbour``, and a number ``region`` that is the same for all
-    edges of a component. Regions only keep related edges close together; the finer they are, the fewer the passes.
+    ``edges`` has ``node`` and ``neighbour``, both texts or both whole numbers, and a number ``region`` that is the same
+    for all edges of a component. Regions only keep related edges together; the finer they are, the fewer the passes.
     """
     passes = []
     edges = materialize(edges.select(*_EDGE))
@@ -56,7 +55,9 @@ def _memberships(edges: DataFrame, seed: int) -> DataFrame:
     both_ways = edges.union(edges.select("region", "neighbour", "node"))
     laid_out = both_ways.repartitionByRange(*_EDGE).sortWithinPartitions(*_EDGE)
     own_pieces = Window.partitionBy("node").orderBy("priority", "piece")
-    return laid_out.mapInPandas(_piece_finder(seed), _MEMBERSHIP).withColumns(
+    kind = dict(edges.dtypes)["node"]
+    schema = f"region bigint, node {kind}, piece {kind}, priority bigint"
+    return laid_out.mapInPandas(_piece_finder(seed), schema).withColumns(
         {"component": F.first("piece").over(own_pieces), "is_first": F.row_number().over(own_pieces) == 1}
     )
 
@@ -67,7 +68,7 @@ def _piece_finder(seed: int) -> Callable[[_Batches], _Batches]:
     def find_pieces(batches):
         for batch in batches:
             codes, nodes = pd.factorize(np.concatenate([batch["node"], batch["neighbour"]]))
-            priority = pd.util.hash_array(nodes, hash_key=f"{seed:016d}").view(np.int64)
+            priority = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)).view(np.int64)
             order = np.argsort(priority)
             nodes, priority, ends = nodes[order], priority[order], np.argsort(order)[codes].reshape(2, -1)
             region = np.empty(len(nodes), np.int64)
