@@ -4,13 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.jaccard_join import jaccard_join
+from tallyhouse.llm.licences import scan_licences, train_licence_model
 from tallyhouse.llm.mixing import cyclic_weights, mix_sources, prose_weight
 from tallyhouse.llm.packing import bucket_pieces, split_into_pieces
+from tallyhouse.llm.personal_data import default_detector, find_personal_data
 from tallyhouse.llm.pivot_search import build_pivot_table, quantize
 from tallyhouse.llm.quality_classifier import QualityModel, score_quality, train_quality_model
 from tallyhouse.llm.quality_rules import apply_quality_rules
+from tallyhouse.llm.style_tree import extract_main_text
 from tallyhouse.llm.tables import word_count
 from tallyhouse.llm.tokenizing import tokenizer_file
+from tallyhouse.llm.toxicity import score_toxicity, train_toxicity_model
 from tallyhouse.session import materialize
 
 MIX = {"weights": cyclic_weights((5, 2, 1)), "budget": 1.5, "max_epochs": 2}
@@ -38,6 +42,27 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return train_quality_model(read_corpus_table(spark, data_dir, "documents"), labels)
 
 
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest confirmed licence and its paragraph, or ``unknown``, and all its confirmed families."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    confirmed = F.filter("licences", lambda found: found["is_confirmed"])
+    best = F.array_max(F.transform(confirmed, lambda found: F.struct(found["probability"], found.alias("it"))))["it"]
+    return scan_licences(docs, train_licence_model(docs)).select(
+        "doc_id",
+        F.coalesce(best["family"], F.lit("unknown")).alias("licence"),
+        *(best[name].alias(name) for name in ("probability", "similarity", "start", "end")),
+        _joined("families"),
+        (F.size("licences") - F.size(confirmed)).alias("n_unconfirmed"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from the labels of four folds out of five."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), in_fold(0, 5)
+    model = train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts and ratios, and whether the rules keep it."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -53,6 +78,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies", "quality")
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without the furniture of its site."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, by the Jaccard similarity of five-word shingles, and its links."""
     return jaccard_join(read_corpus_table(spark, data_dir, "documents")).classes()
@@ -64,6 +95,32 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return bucket_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, by the classifier of ``quality_model``."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_quality(docs, quality_model(spark, data_dir))
+    return scored.select("doc_id", _held_out_of_quality().alias("held_out"), "score", "predicted")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All personal data in each document as ``kind:start:end``, with counts and a digest of the certain spans."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    certain = F.filter("spans", lambda span: span["is_certain"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str | Column) -> Column:
+        return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
+
+    return find_personal_data(docs, default_detector(spark)).select(
+        "doc_id",
+        *map(count_of, ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the greatest inner product after quantization."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")

@@ -60,16 +60,17 @@ def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def with_text_fields(
-    rows: DataFrame, text: str | Column, describe: Callable[[pa.Array], Columns], fields: str
+    rows: DataFrame, text: str | Column, describe: Callable[..., Columns], fields: str, /, **others: str | Column
 ) -> DataFrame:
-    """Add the ``fields`` that ``describe`` gives for a chunk of texts. Only the text travels to Python."""
+    """Add the ``fields`` that ``describe`` gives for a chunk. Only the text and, by name, the ``others`` travel to it."""
     as_batch = _batch_maker(rows.sparkSession, fields)
 
     @F.arrow_udf(fields)
-    def describe_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([as_batch(describe(texts[run])).to_struct_array() for run in _text_runs(texts)])
+    def describe_texts(texts: pa.Array, **more: pa.Array) -> pa.Array:
+        chunks = (describe(texts[run], **{name: more[name][run] for name in more}) for run in _text_runs(texts))
+        return pa.concat_arrays([as_batch(chunk).to_struct_array() for chunk in chunks])
 
-    return with_fields(rows, describe_texts(whole_text(text)))
+    return with_fields(rows, describe_texts(whole_text(text), **others))
 
 
 def map_text_chunks(
@@ -80,7 +81,7 @@ def map_text_chunks(
     def steps(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for run in _text_runs(batch["texts"]):
-                yield step(batch["texts"][run], **{name: batch[name][run] for name in others})
+                yield step(batch["texts"][run], **{name: batch[name][run] for name in batch.schema.names[1:]})
 
     return map_batches(rows.select(whole_text(text), *others.values()).toDF("texts", *others), steps, fields)
 
