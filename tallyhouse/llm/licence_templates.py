@@ -103,6 +103,9 @@ PASSAGES = {
 # Sentences that speak of a named licence without granting it.
 MENTIONS = ["We compared {} with other options.", "Many developers prefer {}.", "What does {} mean for my company?"]
 
+# What a grant may name that is none of the families.
+OTHER_TERMS = ["supervision", "the same license", "a custom license", "the Example Public License, version 2.0", "review"]
+
 # Sentences that use the words of licences for something else.
 LOOK_ALIKES = [
     "She studied at MIT and holds a pilot license.",

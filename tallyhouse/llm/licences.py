@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of, owners_of, runs_of
 from tallyhouse.llm.calibration import softmax
-from tallyhouse.llm.licence_templates import GRANTS, LOOK_ALIKES, MENTIONS, NAMES, PASSAGES, templates_of
+from tallyhouse.llm.licence_templates import GRANTS, LOOK_ALIKES, MENTIONS, NAMES, OTHER_TERMS, PASSAGES, templates_of
 from tallyhouse.llm.tables import bounded_sample, whole_text
 from tallyhouse.llm.tasks import Columns, with_text_fields
 from tallyhouse.llm.words import ngram_hashes, split_words
@@ -34,8 +34,8 @@ CLASSES = ("unknown", *NAMES)
 _PARAGRAPH = re.compile(r"\S.*+(?:(?:(?<=[\w,])|(?<=[\w,]\r))\n[^\S\n]*+\S.*+)*+")
 _PLAIN_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
-# A paragraph that shares this many n-grams with a long template matches it fully.
-_ENOUGH_NGRAMS = 30
+# A paragraph matches a long template fully if they share as much as this many n-grams peculiar to its family.
+_ENOUGH_NGRAMS = 15
 _LONGEST_BACKGROUND = 2_000
 _FINDINGS = """
     licences array<struct<family: string, start: int, end: int, probability: double, similarity: double,
@@ -43,23 +43,45 @@ _FINDINGS = """
 """
 
 
+@dataclass(frozen=True)
+class Templates:
+    """The class of each template, and a row per n-gram with the ``shares`` that it has in the templates."""
+
+    classes: np.ndarray
+    shares: np.ndarray
+
+    @staticmethod
+    def of(wordings: list[list[str]], vocabulary: pd.Index) -> "Templates":
+        """An n-gram weighs less the more families use it, so a name counts and "licensed under" hardly does."""
+        classes = 1 + owners_of([len(own) for own in wordings])
+        entries = _Entries.of([one for own in wordings for one in own], vocabulary)
+        holds = entries.times(np.eye(len(vocabulary), dtype=np.float32))
+        families = sum(holds[classes == own].any(axis=0) for own in np.unique(classes))
+        weights = holds / np.maximum(families, 1, dtype=np.float32)
+        return Templates(classes, np.ascontiguousarray(weights.T / np.minimum(weights.sum(axis=1), _ENOUGH_NGRAMS)))
+
+    def similarities(self, features: np.ndarray) -> np.ndarray:
+        """How much of each template a paragraph with these n-grams holds, from 0 to 1."""
+        return np.minimum(self.shares[features].sum(axis=0, dtype=float), 1).round(4)
+
+
 @dataclass(frozen=True)
 class LicenceModel:
-    """A row of ``weights`` for each n-gram of the ``vocabulary``, and each class's templates as sets of such rows."""
+    """A row of ``weights`` for each n-gram of the ``vocabulary``, with a column for each of the ``CLASSES``."""
 
     vocabulary: pd.Index
     weights: np.ndarray
     biases: np.ndarray
-    templates: list[list[set[int]]]
+    templates: Templates
 
     def classify(self, paragraphs: list[str]) -> list[tuple[int, str, float, float]]:
         """The place, family, probability and template similarity of every paragraph that is not unknown."""
         entries = _Entries.of(paragraphs, self.vocabulary)
         chances, found = softmax(entries.times(self.weights) + self.biases), []
         for place in np.flatnonzero(chances.argmax(axis=1)):
-            family, own = chances[place].argmax(), entries.features_of(place)
-            similarity = max(len(own & known) / min(len(known), _ENOUGH_NGRAMS) for known in self.templates[family])
-            found.append((place, CLASSES[family], float(chances[place, family]), min(similarity, 1.0)))
+            family = chances[place].argmax()
+            similarity = self.templates.similarities(entries.features_of(place))[self.templates.classes == family].max()
+            found.append((place, CLASSES[family], float(chances[place, family]), float(similarity)))
         return found
 
 
@@ -78,14 +100,12 @@ def train_licence_model(docs: DataFrame, max_background: int = MAX_BACKGROUND, t
 def fit_licence_model(background: list[str]) -> LicenceModel:
     """Learn the families against the given ordinary paragraphs."""
     wordings = [templates_of(family) for family in NAMES]
-    look_alikes = LOOK_ALIKES * 8 + [form.format(name) for form in MENTIONS for names in NAMES.values() for name in names]
+    mentions = [form.format(name) for form in MENTIONS for names in NAMES.values() for name in names]
+    look_alikes = LOOK_ALIKES * 8 + mentions + [grant.format(terms) for grant in GRANTS for terms in OTHER_TERMS]
     vocabulary = pd.Index(np.unique(_ngrams([*look_alikes, *(one for own in wordings for one in own)])[1]))
-    templates = [[], *(_Entries.of(own, vocabulary).sets() for own in wordings)]
-
-    def is_ordinary(own: set[int]) -> bool:
-        return all(len(own & known) < LEAST_SIMILARITY * min(len(known), _ENOUGH_NGRAMS) for some in templates for known in some)
-
-    ordinary = [one for one, own in zip(background, _Entries.of(background, vocabulary).sets()) if is_ordinary(own)]
+    templates, entries = Templates.of(wordings, vocabulary), _Entries.of(background, vocabulary)
+    resemblances = (templates.similarities(entries.features_of(row)).max() for row in range(len(background)))
+    ordinary = [paragraph for paragraph, resemblance in zip(background, resemblances) if resemblance < LEAST_SIMILARITY]
     chance = random.Random(0)
     chance.shuffle(ordinary)
     held_out = len(ordinary) // 4
@@ -100,7 +120,7 @@ def scan_licences(
     """Add ``licences``, every paragraph that is classed as a licence, and ``families``, the confirmed ones in order.
 
     A finding has its ``family``, its ``start`` and ``end`` in code points, its ``probability`` and its ``similarity``:
-    the share of the n-grams of the family's nearest template that the paragraph holds. It ``is_confirmed`` from
+    how much of the family's nearest template the paragraph holds. It ``is_confirmed`` from
     ``least_similarity`` on. A paragraph has at most one family, and a null or empty text has none.
     """
 
@@ -139,11 +159,8 @@ class _Entries:
     def transposed(self) -> "_Entries":
         return _Entries.at(self.features, owners_of(np.diff(self.offsets)), self.width, len(self.offsets) - 1)
 
-    def features_of(self, row: int) -> set[int]:
-        return set(self.features[self.offsets[row] : self.offsets[row + 1]].tolist())
-
-    def sets(self) -> list[set[int]]:
-        return [self.features_of(row) for row in range(len(self.offsets) - 1)]
+    def features_of(self, row: int) -> np.ndarray:
+        return self.features[self.offsets[row] : self.offsets[row + 1]]
 
     def times(self, dense: np.ndarray) -> np.ndarray:
         filled = np.flatnonzero(np.diff(self.offsets))

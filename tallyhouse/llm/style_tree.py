@@ -167,17 +167,13 @@ def _count_styles_and_blocks(htmls: pa.Array, hosts: pa.Array) -> Columns:
     pages, weights = Counter(), Counter()
     for host, html in zip(np.asarray(hosts), np.asarray(htmls)):
         page = parse_page(html)
-        styles = [(node, True, " ".join(node.style), 1) for node in page.nodes]
-        blocks = [(node, False, text, len(text)) for node, text in page.blocks]
+        styles = [(node, True, " ".join(node.style).encode(), 1) for node in page.nodes]
+        blocks = [(node, False, text.encode().translate(None, b"0123456789"), len(text)) for node, text in page.blocks]
         items = {
-            (host, node.key, node.parent and node.parent.key, is_style, _digest(text)): weight
-            for node, is_style, text, weight in styles + blocks
+            (host, node.key, node.parent and node.parent.key, is_style, xxh3_64_intdigest(item) >> 1): weight
+            for node, is_style, item, weight in styles + blocks
         }
         pages.update(items.keys())
         weights.update(items)
     columns = dict(zip(("host", "node", "parent", "is_style", "item"), zip(*pages)))
     return {**columns, "pages": list(pages.values()), "weight": [weights[item] for item in pages]}
-
-
-def _digest(text: str) -> int:
-    return xxh3_64_intdigest(text.encode().translate(None, b"0123456789")) >> 1
