@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import offsets_of, owners_of, to_blobs
 from tallyhouse.llm.tables import attach, unused_name
 from tallyhouse.llm.tasks import Columns, map_text_chunks
-from tallyhouse.llm.tokenizing import TOKEN_BYTES, packed, text_encoder
+from tallyhouse.llm.tokenizing import text_encoder
 from tallyhouse.session import materialize
 
 MAX_LENGTH = 4096
@@ -40,16 +40,15 @@ def split_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_len
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def split(texts: pa.Array, doc_ids: pa.Array) -> Columns:
-        encode, end = text_encoder(definition.value), packed([end_id])
-        encoded = [encode(text) + end for text in np.asarray(texts.cast(pa.large_binary()))]
-        sizes = np.array([len(ids) // TOKEN_BYTES for ids in encoded])
+        ids, sizes = text_encoder(definition.value).encode(texts)
+        ids, sizes = np.insert(ids, sizes.cumsum(), end_id), sizes + 1
         owners, lengths = binary_pieces(sizes, max_length)
         return {
             "doc_id": doc_ids.take(owners),
             "start": offsets_of(lengths)[:-1] - offsets_of(sizes)[owners],
             "length": lengths,
             "doc_tokens": sizes[owners],
-            "ids": to_blobs(np.frombuffer(b"".join(encoded), "<u4"), lengths),
+            "ids": to_blobs(ids, lengths),
         }
 
     fields = f"doc_id {docs.select('doc_id').dtypes[0][1]}, start long, length long, doc_tokens long, ids binary"

@@ -1,20 +1,28 @@
 """Token ids of whole texts, as little-endian unsigned 32-bit numbers."""
 
 import os
-from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import islice
-from struct import pack
+from itertools import chain, islice
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-TOKEN_BYTES = 4
+from tallyhouse.llm.arrays import offsets_of, ranges, to_blobs
+from tallyhouse.llm.words import split_words
 
-# A Python worker remembers the ids of at most this many words of at most this many bytes, about 130 MB in all.
-_CACHED_WORDS = 690_000
+TOKEN = np.dtype("<u4")
+
+# A Python worker remembers the ids of about this many words of at most this many bytes, some 200 MB in all.
+_CACHED_WORDS = 1_200_000
 _CACHED_WORD_BYTES = 40
 
-_PROBE = " Two  words,\tit's\n\n12 3 ? ! e ́\x0b\x0c\rend. "
+# New words are encoded many to a text, which is cheaper than one by one, each followed by this word.
+_DIVIDER = b"~"
+_WORDS_PER_TEXT = 256
+
+_CLOSING_MARKS = b".,;:!?"
+_PROBE = " Two  words,\tit's\n\n12 3. ? ! e ́\x0b\x0c\r<|endoftext|>; s'. é: END?! end. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -22,45 +30,73 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def packed(ids: Sequence[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
-
-
 @lru_cache(maxsize=1)
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to packed ids, for the JSON ``definition`` of a tokenizer. No special ids are added.
-
-    A vocabulary that marks the ends of words and drops white space gives a word the same ids wherever it stands.
-    Then each distinct word is encoded only once, which is several times faster.
-    """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+def text_encoder(definition: str) -> "TextEncoder":
+    """The encoder for the JSON ``definition`` of a tokenizer. A worker keeps it from one task to the next."""
+    return TextEncoder(Tokenizer.from_str(definition))
 
-    def encode(text: bytes) -> bytes:
-        return packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
-    known = _WordCache(encode)
+class TextEncoder:
+    """Encodes texts without adding special ids.
 
-    def encode_by_word(text: bytes) -> bytes:
-        return b"".join(map(known.__getitem__, text.split()))
-
-    marks_word_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
-    return encode_by_word if marks_word_ends and encode_by_word(_PROBE.encode()) == encode(_PROBE.encode()) else encode
-
-
-class _WordCache(dict):
-    """Ids by word. When it is full it keeps the half that it met first, which holds the frequent words."""
-
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self.encode = encode
+    A vocabulary that marks the ends of words and drops white space gives a word the same ids wherever it stands,
+    also before a full stop. Then each distinct word is encoded only once, which is several times faster.
+    """
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.encode(word)
-        if len(self) >= _CACHED_WORDS:
-            frequent = list(islice(self.items(), _CACHED_WORDS // 2))
-            self.clear()
-            self.update(frequent)
-        if len(word) <= _CACHED_WORD_BYTES:
-            self[word] = ids
-        return ids
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer, self._known = tokenizer, {}
+        self._divider = tokenizer.encode(_DIVIDER.decode(), add_special_tokens=False).ids
+        probe = pa.array([_PROBE])
+        self._goes_by_word = (
+            bool(getattr(tokenizer.model, "end_of_word_suffix", None))
+            and len(self._divider) == 1
+            and np.array_equal(self._by_word(probe)[0], self._whole([_PROBE])[0])
+        )
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts``, one text after the other, and how many each has."""
+        return self._by_word(texts) if self._goes_by_word else self._whole(texts.to_pylist())
+
+    def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), TOKEN), np.fromiter(map(len, ids), np.int64)
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = split_words(texts)
+        spelt = self._ids_of(np.asarray(words.vocabulary.cast(pa.large_binary())).tolist())
+        lengths = np.fromiter(map(len, spelt), np.int64) // TOKEN.itemsize
+        places = ranges(offsets_of(lengths)[words.codes], lengths[words.codes])
+        return np.frombuffer(b"".join(spelt), TOKEN)[places], words.total(lengths).astype(np.int64)
+
+    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+        """When the memory of words is full it keeps the half that it met first, which holds the frequent ones."""
+        if len(self._known) > _CACHED_WORDS:
+            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
+        known = self._known
+        found = list(map(known.get, words))
+        missing = {place: _parts(words[place]) for place, ids in enumerate(found) if ids is None}
+        new = list({part for parts in missing.values() for part in parts if part not in known})
+        known.update(zip(new, self._encode_words(new)))
+        for place, (stem, marks) in missing.items():
+            found[place] = known[stem] + known[marks]
+        for word in new:
+            if len(word) > _CACHED_WORD_BYTES:
+                del known[word]
+        return found
+
+    def _encode_words(self, words: list[bytes]) -> np.ndarray:
+        between = b" %s " % _DIVIDER
+        starts = range(0, len(words), _WORDS_PER_TEXT)
+        ids, _ = self._whole([between.join([*words[start : start + _WORDS_PER_TEXT], b""]).decode() for start in starts])
+        is_divider = ids == self._divider[0]
+        if is_divider.sum() != len(words):
+            return np.asarray(to_blobs(*self._whole([word.decode() for word in words])))
+        return np.asarray(to_blobs(ids[~is_divider], np.diff(np.flatnonzero(is_divider), prepend=-1) - 1))
+
+
+def _parts(word: bytes) -> tuple[bytes, bytes]:
+    """A word without the marks that follow its last letter, and those marks."""
+    stem = word.rstrip(_CLOSING_MARKS)
+    return (stem, word[len(stem) :]) if stem[-1:].isalpha() else (word, b"")
