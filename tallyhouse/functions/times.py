@@ -8,6 +8,7 @@ from tallyhouse.functions.numbers import round_down
 MINUTE = 60
 QUARTER_HOUR = 15 * MINUTE
 HOUR = 60 * MINUTE
+DAY = 24 * HOUR
 
 
 def period_start(epoch_seconds: Column, length: int) -> Column:
@@ -17,5 +18,6 @@ def period_start(epoch_seconds: Column, length: int) -> Column:
 
 def hour_label(epoch_seconds: Column) -> Column:
     """The instant's UTC hour as text fit for a folder name, such as ``2026-04-14T07``."""
-    utc_clock = F.timestamp_add("SECOND", epoch_seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
-    return F.date_format(utc_clock, "yyyy-MM-dd'T'HH")
+    day = F.date_from_unix_date(F.floor(epoch_seconds / DAY).cast("int"))
+    hour = F.floor(F.pmod(epoch_seconds, F.lit(DAY)) / HOUR)
+    return F.concat(day.cast("string"), F.lit("T"), F.lpad(hour.cast("string"), 2, "0"))

@@ -2,7 +2,8 @@
 
 By itself ``from_json`` is lenient: it stops after the first value and ignores what follows, and it takes a
 lone object for an array. So the text is parsed as the first element of ``[<text>,null]``, which yields two
-elements only if the text is one whole value of the expected type.
+elements only if the text is one whole value of the expected type, or if it closes that array itself. A text with a
+closing bracket must therefore also be whole within braces, where no tail that closes the array can stand.
 
 It also passes over some broken strings as if they were merely of the wrong type. That leaves a null field, so the
 few texts that have one get a second check of their syntax.
@@ -29,7 +30,9 @@ def with_decoded_json(rows: DataFrame, name: str, text: str, shape: DataType) ->
     parsed = rows.withColumn("_parsed", F.from_json(enclosed, ArrayType(shape), _STANDARD_JSON))
     is_whole = (F.array_size("_parsed") == 2) & F.get("_parsed", 1).isNull()
     is_sound = ~_may_have_null_field(F.get("_parsed", 0), shape) | F.json_array_length(enclosed).isNotNull()
-    value = F.explode_outer(F.when(is_whole & is_sound, F.slice("_parsed", 1, 1)))
+    in_braces = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    stays_within = ~F.col(text).contains("]") | F.json_object_keys(in_braces).isNotNull()
+    value = F.explode_outer(F.when(is_whole & is_sound & stays_within, F.slice("_parsed", 1, 1)))
     return parsed.withColumn(name, value).drop("_parsed")
 
 

@@ -23,6 +23,14 @@ def test_anything_but_one_whole_object_gives_nulls(spark):
     assert decoded(spark, values, "id", "age") == dict.fromkeys(values, (None, None))
 
 
+def test_a_text_cannot_pass_for_whole_by_closing_the_brackets_around_it(spark):
+    whole = '{"id": "a]", "candidate_id": "c1", "vote_count": 1, "list": [null]}'
+    tails = [",null]", ",null] junk", " ,\nnull ]}", ',""]', ',null],"x":[0', '},null]', ',"x":1']
+    forged = [whole + tail for tail in tails]
+    assert decoded(spark, [whole, *forged], "id") == {whole: ("a]",), **dict.fromkeys(forged, (None,))}
+    assert bag(decode_updates(spark.createDataFrame(messages(whole, *forged), MESSAGE)), "msg_offset") == {(0,): 1}
+
+
 def test_a_mistyped_number_spoils_only_its_own_field(spark):
     ages = ['"3"', '""', "3.0", "3e0", "true", "[3]", '{"id": "inner"}', str(2**31), str(-(2**31) - 1)]
     values = [f'{{"id": "a", "age": {age}, "city": "b"}}' for age in ages]

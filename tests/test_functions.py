@@ -1,4 +1,5 @@
 import uuid
+from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from tallyhouse.functions.draws import derived_uuid, happens, pick
 from tallyhouse.functions.numbers import age_decade, greatest_first, percentage
 from tallyhouse.functions.text import full_name, normalised_name
 from tallyhouse.functions.times import HOUR, hour_label, period_start
+from tallyhouse.session import overridden
 from tests.support import OPENING_SECOND, bag
 
 
@@ -37,6 +39,12 @@ def test_hours_follow_the_utc_clock(spark):
     assert evaluate(spark, "second int", seconds, hour_label(F.col("second"))) == ["2026-04-14T07", "1969-12-31T23"]
 
 
+def test_an_hour_that_the_local_clock_skips_keeps_its_label(spark):
+    in_the_gap = int(datetime(2026, 3, 8, 2, 30, tzinfo=UTC).timestamp())
+    with overridden(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert evaluate(spark, "second int", [(in_the_gap,)], hour_label(F.col("second"))) == ["2026-03-08T02"]
+
+
 def test_a_full_name_skips_null_pieces_and_keeps_empty_ones(spark):
     pieces = [("Mx", "Ray"), (None, "Ray"), ("", "Ray"), (None, None)]
     name = full_name(F.col("title"), F.col("last"))
