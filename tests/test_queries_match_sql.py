@@ -1,8 +1,10 @@
 """Every query that SQL can state is held to its statement, on ordinary, awkward and empty data.
 
-The ``large`` case runs awkward data through the plans that large data gets, with every hot key split off.
+The ``large`` case runs awkward data through the plans that large data gets, with every hot key split off. There,
+the plan of each step of each query is also checked for nodes that do not scale.
 """
 
+from contextlib import nullcontext
 from unittest.mock import patch
 
 import pytest
@@ -12,7 +14,8 @@ from tallyhouse.queries import QUERIES
 from tallyhouse.session import overridden
 from tallyhouse.specification import has_sql
 from tests.awkward_election import write_awkward_election
-from tests.support import AS_IF_LARGE, assert_matches_sql, given_data, plan_of, write_folder
+from tests.plan_watch import assert_scalable, watching_plans
+from tests.support import AS_IF_LARGE, assert_matches_sql, given_data, write_folder
 
 STATED = [name for name in QUERIES if has_sql(name)]
 
@@ -23,9 +26,6 @@ DATA = {
     "empty": write_folder,
 }
 
-# Plan nodes that compare all pairs of rows or call Python row by row.
-UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
 
 @pytest.fixture(scope="module", params=DATA)
 def checks(request, tmp_path_factory, start_checks):
@@ -34,13 +34,13 @@ def checks(request, tmp_path_factory, start_checks):
 
     def check(session, name):
         with overridden(session, AS_IF_LARGE if is_large else {}):
-            rows = QUERIES[name](session, data_dir)
-            assert_matches_sql(rows, name, data_dir)
-        plan = plan_of(rows)
-        assert not [node for node in UNSCALABLE if node in plan]
+            assert_matches_sql(QUERIES[name](session, data_dir), name, data_dir)
         assert not session.streams.active
 
-    with patch.object(skew, "SAMPLE_FRACTION", 1.0 if is_large else skew.SAMPLE_FRACTION):
+    with (
+        patch.object(skew, "SAMPLE_FRACTION", 1.0 if is_large else skew.SAMPLE_FRACTION),
+        watching_plans(assert_scalable) if is_large else nullcontext(),
+    ):
         yield start_checks(check)
 
 
