@@ -31,6 +31,9 @@ class DataFolder(TableSource):
             return stored.read()
         return self.spark.read.schema(DATASETS[name]).parquet(self._export(name))
 
+    def has(self, name: str) -> bool:
+        return bool(self.stored(name).commits() or folders.list_names(self.spark, self._export(name)))
+
     def stored(self, name: str) -> StoredTable:
         """The dataset as a table to write to."""
         key = ELECTION_TABLES[name].key if name in ELECTION_TABLES else ()

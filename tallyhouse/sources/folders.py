@@ -36,3 +36,15 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     _, new = _locate(spark, target)
     if file_system.exists(new) or not file_system.rename(old, new):
         raise OSError(f"cannot rename {source} to {target}")
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has made itself, earlier in this run."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)

@@ -2,8 +2,10 @@
 
 Every write goes to a hidden folder and is then renamed to ``commit=<number>-<kind>-<token>``, so readers see
 all of it or nothing. Like Spark's own streaming checkpoints, this needs a file system with atomic renames and
-one writer at a time. Nothing is deleted: commits before the last ``replace`` are no longer read and stay as
-an audit trail.
+one writer at a time.
+
+Commits before the last ``replace`` are no longer read. A live job removes the older ones among those that it has
+itself written since it started, so its tables keep a bounded number of folders. Nothing else is ever removed.
 """
 
 import logging
@@ -19,11 +21,19 @@ from pyspark.sql.types import StructField, StructType
 from tallyhouse.schemas import TEXT, record
 from tallyhouse.sources import folders
 
-# A table is rewritten once this many commits have to be merged by key in order to read it.
+# A table is rewritten once this many commits have to be merged by key in order to read it, if they also amount to
+# this share of its size. Smaller changes wait until there are the square of that many.
 COMPACT_AFTER = 16
+COMPACT_SHARE = 0.25
+
+# So many superseded commits stay, for readers who are still at work on them and for a batch that is repeated.
+KEPT_SUPERSEDED = 24
 
 _COMMIT_FOLDER = re.compile(r"commit=(\d+)-(replace|append|upsert|retract)-([\w-]+)")
 
+# A stream's id and the number of a batch. Only the last batch is ever repeated, so such a token need not be kept.
+_BATCH_TOKEN = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}-\d+")
+
 # Marks the key columns in the schema that Spark saves in each file.
 _IN_KEY = "in_key"
 
@@ -54,6 +64,7 @@ class StoredTable:
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self._own_commits: list[Commit] = []
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -63,9 +74,26 @@ class StoredTable:
         """Replace the table with an empty one of its schema."""
         self.replace(self.rows_of())
 
-    def append(self, rows: DataFrame, token: str | None = None) -> None:
-        """Add ``rows``; if the table has a key, theirs must be new."""
-        self._write(rows, "append", token)
+    def append(self, rows: DataFrame, token: str | None = None, least_number: int = 0) -> None:
+        """Add ``rows``; if the table has a key, theirs must be new. The commit's number is at least ``least_number``."""
+        self._write(rows, "append", token, least_number)
+
+    def append_or_set_aside(self, rows: DataFrame, belongs: Column, aside: str) -> DataFrame:
+        """In a single pass, append the rows that meet ``belongs`` and make the others the table at the path ``aside``.
+
+        The files of both have all columns of ``rows``. Returns the rows that were set aside.
+        """
+        others = StoredTable(self.spark, aside, rows.schema)
+        staging = self._new_staging()
+        rows.select(*map(self._as_stored, rows.schema), belongs.alias("own")).write.partitionBy("own").parquet(staging)
+        for table, part, kind in ((self, "own=true", "append"), (others, "own=false", "replace")):
+            if part in folders.list_names(self.spark, staging):
+                folders.create(self.spark, table.path)
+                table._commit(f"{staging}/{part}", table.commits(), kind, None)
+            elif table is others:
+                table.clear()
+        folders.remove_own(self.spark, staging)
+        return others.read()
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> None:
         """Add ``rows``, one per key, in place of the stored rows with the same key."""
@@ -76,8 +104,8 @@ class StoredTable:
         self._write(rows, "retract", token)
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        settled, changed = self._live_commits()
+        """The table as it is now. Later writes do not change the returned rows, which last while their commits do."""
+        settled, changed = _live_commits(self.commits())
         if not changed:
             return self.rows_of(*settled)
         last = F.max_by(F.struct("*"), "commit").alias("last")
@@ -95,7 +123,7 @@ class StoredTable:
     def commits_missing_from(self, other: "StoredTable") -> list[Commit]:
         """The appends in force whose token ``other`` has not seen: what a job has still to pass on to it."""
         passed_on = {commit.token for commit in other.commits()}
-        settled, changed = self._live_commits()
+        settled, changed = _live_commits(self.commits())
         return [commit for commit in settled + changed if commit.kind == "append" and commit.token not in passed_on]
 
     def rows_of(self, *commits: Commit) -> DataFrame:
@@ -109,38 +137,56 @@ class StoredTable:
         reader = self.spark.read.schema(record(self.schema, commit=TEXT)).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
 
-    def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
-        """The commits since the last replacement: those that only add up, and those to be merged by key."""
-        settled, changed = [], []
-        for commit in self.commits():
-            if commit.kind == "replace" or (commit.kind == "upsert" and not settled and not changed):
-                settled, changed = [commit], []
-            elif commit.kind == "append" and not changed:
-                settled.append(commit)
-            else:
-                changed.append(commit)
-        return settled, changed
-
     def _as_stored(self, column: StructField) -> Column:
         marks = {_IN_KEY: column.name in self.key}
         return F.col(column.name).cast(column.dataType).alias(column.name, metadata=marks)
 
-    def _write(self, rows: DataFrame, kind: str, token: str | None) -> None:
+    def _new_staging(self) -> str:
+        return f"{self.path}/_staging/{uuid.uuid4().hex}"
+
+    def _write(self, rows: DataFrame, kind: str, token: str | None, least_number: int = 0) -> None:
         if kind in ("upsert", "retract") and not self.key:
             raise ValueError(f"cannot {kind}: the table at {self.path} was opened without a key")
-        commits = self.commits()
-        if any(commit.token == token for commit in commits):
-            return
-        attempt = uuid.uuid4().hex
-        commit = Commit(commits[-1].number + 1 if commits else 0, kind, token or attempt)
-        if not _COMMIT_FOLDER.fullmatch(commit.folder):
+        if token and not _COMMIT_FOLDER.fullmatch(Commit(0, kind, token).folder):
             raise ValueError(f"a token may hold only letters, digits, '_' and '-': {token!r}")
-        staging = f"{self.path}/_staging/{attempt}"
-        rows.select(*map(self._as_stored, self.schema)).write.parquet(staging)
+        commits = self.commits()
+        if all(commit.token != token for commit in commits):
+            staging = self._new_staging()
+            rows.select(*map(self._as_stored, self.schema)).write.parquet(staging)
+            self._commit(staging, commits, kind, token, least_number)
+
+    def _commit(self, staging: str, earlier: list[Commit], kind: str, token: str | None, least_number: int = 0) -> None:
+        commit = Commit(max(earlier[-1].number + 1 if earlier else 0, least_number), kind, token or uuid.uuid4().hex)
         folders.rename(self.spark, staging, f"{self.path}/{commit.folder}")
         _log.info("wrote %s/%s", self.path, commit.folder)
-        if self.key and len(self._live_commits()[1]) >= COMPACT_AFTER:
-            self.replace(self.read())
+        if not token or _BATCH_TOKEN.match(token):
+            self._own_commits.append(commit)
+
+        settled, changed = _live_commits([*earlier, commit])
+        if kind == "replace":
+            superseded = [own for own in self._own_commits if own.number < commit.number]
+            for own in superseded[: max(len(superseded) - KEPT_SUPERSEDED, 0)]:
+                folders.remove_own(self.spark, f"{self.path}/{own.folder}")
+                self._own_commits.remove(own)
+        elif changed and len(changed) % COMPACT_AFTER == 0:
+            if len(changed) >= COMPACT_AFTER**2 or self._size(changed) >= COMPACT_SHARE * self._size(settled):
+                self.replace(self.read())
+
+    def _size(self, commits: Sequence[Commit]) -> int:
+        return sum(folders.size(self.spark, f"{self.path}/{commit.folder}") for commit in commits)
+
+
+def _live_commits(commits: Sequence[Commit]) -> tuple[list[Commit], list[Commit]]:
+    """The commits since the last replacement: those that only add up, and those to be merged by key."""
+    settled, changed = [], []
+    for commit in commits:
+        if commit.kind == "replace" or (commit.kind == "upsert" and not settled and not changed):
+            settled, changed = [commit], []
+        elif commit.kind == "append" and not changed:
+            settled.append(commit)
+        else:
+            changed.append(commit)
+    return settled, changed
 
 
 def save_table(rows: DataFrame, path: str, token: str | None = None) -> DataFrame:
@@ -150,6 +196,11 @@ def save_table(rows: DataFrame, path: str, token: str | None = None) -> DataFram
     return table.read()
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a job has finished writing a table at ``path``."""
+    return bool(StoredTable(spark, path, StructType()).commits())
+
+
 def load_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table that a job wrote."""
     return open_table(spark, path).read()

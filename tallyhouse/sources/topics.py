@@ -1,8 +1,9 @@
 """Topics of messages, kept in Kafka or in a folder. Both give rows of the shape ``schemas.MESSAGE``."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from tallyhouse.sources.stored_table import StoredTable
 # Kafka counts offsets per partition. The low bits of msg_offset hold the partition, which makes it unique.
 _PARTITION_BITS = 16
 
+# ``monotonically_increasing_id`` gives each task a range of numbers with this many bits.
+_TASK_RANGE_BITS = 33
+
 _MESSAGES_PER_REPLAY_FILE = 100_000
 
 
@@ -71,11 +75,25 @@ class FolderTopic:
         return stream_files(self.spark, self.path, MESSAGE, pace)
 
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
-        """Offsets go on from the last delivery. They have gaps, so tasks can hand them out independently."""
+        """Offsets go on from the last delivery. They have gaps, so tasks can hand them out independently.
+
+        Every task gets a range of offsets, and a delivery's commit is numbered after its first range.
+        """
         log = StoredTable(self.spark, self.path, MESSAGE)
-        offset = F.monotonically_increasing_id() + self._next_offset(log)
+        first_range = self._next_range(log)
+        offset = F.monotonically_increasing_id() + (first_range << _TASK_RANGE_BITS)
         stamps = {"msg_offset": offset, "msg_time": F.current_timestamp()}
-        log.append(_keys_and_values(messages).withColumns(stamps), token)
+        log.append(_keys_and_values(messages).withColumns(stamps), token, first_range)
+
+    def play_in_order(self, parts: int, folder: str) -> Iterator["FolderTopic"]:
+        """Copy this recorded topic to ``folder`` in so many deliveries by offset, and yield the copy after each."""
+        recorded, offset = self.read(), F.col("msg_offset")
+        quantiles = F.lit([part / parts for part in range(1, parts + 1)])
+        borders = (recorded.agg(F.percentile_approx(offset, quantiles)).first()[0] or [0] * parts)[:-1]
+        for part, (after, last) in enumerate(pairwise([None, *borders, None])):
+            delivery = recorded if after is None else recorded.where(offset > after)
+            (delivery if last is None else delivery.where(offset <= last)).write.parquet(f"{folder}/part{part}")
+            yield FolderTopic(self.spark, folder)
 
     def replay(self, batches: int, folder: str) -> tuple["FolderTopic", Pace]:
         """A topic and a pace that play this recorded topic back in about so many batches.
@@ -89,14 +107,14 @@ class FolderTopic:
             topic = FolderTopic(self.spark, folder)
         return topic, Pace(files_per_batch=max(1, len(topic.read().inputFiles()) // batches))
 
-    def _next_offset(self, log: StoredTable) -> int:
+    def _next_range(self, log: StoredTable) -> int:
+        """The names of the last delivery's files tell how many tasks wrote it. Only a recording has to be read."""
+        if deliveries := log.commits():
+            files = folders.list_names(self.spark, f"{self.path}/{deliveries[-1].folder}")
+            return deliveries[-1].number + 1 + max(int(name.split("-")[1]) for name in files if name.startswith("part-"))
         if not folders.list_names(self.spark, self.path):
             return 0
-        for delivery in reversed(log.commits()):
-            last = log.rows_of(delivery).agg(F.max("msg_offset")).first()[0]
-            if last is not None:
-                return last + 1
-        return self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        return max(self.read().agg(F.max("msg_offset")).first()[0] or 0, 0) // 2**_TASK_RANGE_BITS + 1
 
 
 @dataclass(frozen=True)
@@ -143,7 +161,7 @@ def messages_of_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ConsoleSink:
-    """Prints the first messages of each delivery in full, for watching a job while developing."""
+    """A preview for watching a job: it prints the first ``rows_shown`` messages of each delivery and keeps none."""
 
     rows_shown: int = 20
 

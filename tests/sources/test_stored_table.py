@@ -1,3 +1,5 @@
+import uuid
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -73,6 +75,25 @@ def test_many_upserts_are_compacted(spark, table, monkeypatch):
     assert bag(table.read()) == {("a", 2): 1, ("b", 1): 1, ("c", 3): 1}
 
 
+def test_small_changes_do_not_make_a_large_table_be_rewritten(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMPACT_AFTER", 2)
+    table.replace(spark.range(5000).select(F.sha1(F.col("id").cast("string")).alias("key"), F.lit(0).alias("value")))
+    for value in range(4):
+        table.upsert(rows(spark, a=value))
+    assert [commit.kind for commit in table.commits()] == ["replace", *["upsert"] * 4, "replace"]
+
+
+def test_a_writer_removes_only_its_own_superseded_batches(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "KEPT_SUPERSEDED", 1)
+    stream = uuid.uuid4()
+    StoredTable(spark, table.path, SCHEMA).replace(rows(spark, a=0), f"{stream}-0")
+    table.replace(rows(spark, a=0), "opening")
+    for batch in range(1, 6):
+        table.replace(rows(spark, a=batch), f"{stream}-{batch}")
+    assert [commit.token for commit in table.commits()] == [f"{stream}-0", "opening", f"{stream}-4", f"{stream}-5"]
+    assert bag(table.read()) == {("a", 5): 1}
+
+
 def test_tables_can_be_read_without_knowing_their_schema_or_key(spark, table, tmp_path):
     saved = save_table(rows(spark, a=1), str(tmp_path / "saved"))
     assert bag(load_table(spark, str(tmp_path / "saved"))) == bag(saved) == {("a", 1): 1}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.pace import Pace
 from tallyhouse.schemas import MESSAGE
 from tallyhouse.sources import ConsoleSink, DataFolder, FolderTopic, open_topic
+from tests.plan_watch import watching_plans
 from tests.support import OPENING, bag, messages, records, vote, write_folder
 
 KAFKA_RECORD = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
@@ -45,6 +46,20 @@ def test_a_recording_in_one_file_is_cut_up_for_replay(spark, tmp_path):
     assert bag(topic.read()) == bag(recorded.read())
 
 
+def test_a_recording_can_be_played_in_by_offset(spark, tmp_path):
+    recorded = DataFolder(spark, write_folder(tmp_path, tally_messages=messages(*"abcdef")[::-1])).topic("tally_messages")
+    arrived = [sorted(bag(topic.read(), "msg_value")) for topic in recorded.play_in_order(3, str(tmp_path / "played"))]
+    assert arrived == [list(zip(values)) for values in ("ab", "abcd", "abcdef")]
+
+
+def test_a_delivery_runs_no_job_but_its_write(spark, tmp_path):
+    topic, plans = FolderTopic(spark, str(tmp_path / "topic")), []
+    with watching_plans(plans.append):
+        for text in "abc":
+            topic.publish(values(spark, text))
+    assert len(plans) == 3
+
+
 def test_a_rewritten_table_cannot_be_followed(spark, tmp_path):
     folder = DataFolder(spark, write_folder(tmp_path, votes=[vote("v1", "c1")]))
     ledger = folder.working_copy("votes", folder)
