@@ -1,7 +1,5 @@
 """Running a poll over the whole roll, which feeds the ballot topic and the ledger for a rehearsal."""
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from tallyhouse.plans.polling.ledger import as_ledger_rows
 from tallyhouse.plans.polling.roll import candidate_lists, voters_without_list
 from tallyhouse.schemas import BALLOT, VOTERS
 from tallyhouse.session import new_work_folder
-from tallyhouse.sources import DataFolder, FolderTopic, Sink, TableSource, open_data
+from tallyhouse.sources import DataFolder, FolderTopic, TableSource, Topic, open_data
 from tallyhouse.sources.stored_table import save_table
 
 
@@ -26,37 +24,35 @@ def draw_ballots(voters: DataFrame, candidates: DataFrame, seed: int = DEFAULT_S
     )
 
 
-def run_poll(
-    source: TableSource, topic: Sink, target: DataFolder, seed: int = DEFAULT_SEED, waves: int = 1, pause: float = 0
-) -> DataFrame:
+def run_poll(source: TableSource, topic: Topic, target: DataFolder, seed: int = DEFAULT_SEED) -> DataFrame:
     """Send a ballot for every voter to ``topic``, record it in the ledger of ``target``, and return all ballots.
 
-    Ballots are first written to ``journal/ballots``, and both the messages and the ledger rows are made from
-    there, so they agree. A restart passes on what a stopped run left behind, and draws ballots only for voters
-    who are not in the ledger. Voters who have no candidate list go to ``reports/voters_without_candidates``.
+    Voters who are in that ledger already cast no ballot. Those who have no candidate list go to
+    ``reports/voters_without_candidates``.
 
-    Voters come in so many ``waves``, with a ``pause`` of seconds between them, so that a live count has news to show.
+    Ballots are first written to ``journal/ballots``, and both the messages and the ledger rows are made from
+    there, so they agree. A restart passes on what a stopped run left behind, but for the messages that the topic has.
     """
-    if waves < 1:
-        raise ValueError(f"a poll has at least one wave, not {waves}")
     voters, candidates = source.tables("voters", "candidates")
-    ledger = target.stored("votes")
+    ledger = target.working_copy("votes", target) if target.has("votes") else target.stored("votes")
     journal = target.journal("ballots", BALLOT)
 
-    def pass_on_journal() -> None:
+    def pass_on_journal(may_be_sent: bool) -> None:
         for commit in journal.commits_missing_from(ledger):
             ballots = journal.rows_of(commit)
-            topic.publish(encode_ballots(ballots), commit.token)
+            messages = encode_ballots(ballots)
+            if may_be_sent:
+                sent = topic.read().select("msg_key", "msg_value").distinct()
+                messages = messages.join(sent, sent.columns, "left_anti")
+            topic.publish(messages, commit.token)
             ledger.append(as_ledger_rows(ballots), commit.token)
 
+    topic.create()
     save_table(voters_without_list(voters, candidates), f"{target.path}/reports/voters_without_candidates")
-    pass_on_journal()
+    pass_on_journal(may_be_sent=True)
     waiting = voters.join(ledger.read().select(F.col("voter_id").alias("id")).distinct(), "id", "left_anti")
-    for wave in range(1, waves + 1):
-        journal.append(draw_ballots(waiting.where(pick(waves, seed, "wave", "id") == wave), candidates, seed))
-        pass_on_journal()
-        if wave < waves:
-            time.sleep(pause)
+    journal.append(draw_ballots(waiting, candidates, seed))
+    pass_on_journal(may_be_sent=False)
     return journal.read()
 
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.constraints import enforce_key, is_loaded, refusals, screen
 from tallyhouse.schemas import CANDIDATES, TEXT, VOTERS, Table, record
@@ -12,6 +13,31 @@ from tallyhouse.sources import DataFolder, TableSource, open_data
 from tallyhouse.sources.stored_table import save_table
 
 
+class Intake:
+    """Appends offered rows of the given ``schema`` to a table in ``target``, under the table's constraints.
+
+    The table starts as a copy of the one in ``source``, which also supplies the parent tables; the two may be
+    the same folder. Outcomes are written, with the whole offer, to ``journal/<table>`` before the table is touched.
+    Opening an intake applies what a stopped run left unapplied.
+    """
+
+    def __init__(self, table: Table, schema: StructType, source: TableSource, target: DataFolder):
+        self.table, self.source = table, source
+        self.stored = target.working_copy(table.name, source)
+        self.journal = target.journal(table.name, record(schema, outcome=TEXT))
+        self._apply_journal()
+
+    def load(self, offers: DataFrame, precedence: Sequence[str], token: str | None = None) -> None:
+        """Judge all ``offers`` and append the valid ones; of several for one key, the first by ``precedence``."""
+        screened = screen(offers, self.table, self.source.parents_of(self.table))
+        self.journal.append(enforce_key(screened, self.table, self.stored.read(), precedence), token)
+        self._apply_journal()
+
+    def _apply_journal(self) -> None:
+        for commit in self.journal.commits_missing_from(self.stored):
+            self.stored.append(self.journal.rows_of(commit).where(is_loaded()), commit.token)
+
+
 def append_offers(
     offers: DataFrame,
     table: Table,
@@ -19,27 +45,18 @@ def append_offers(
     target: DataFolder,
     precedence: Sequence[str] = ("intake_id",),
 ) -> DataFrame:
-    """Append the valid ``offers`` to the table in ``target``, and return all offers with their ``outcome``.
-
-    The table starts as a copy of the one in ``source``, which also supplies the parent tables; the two may be
-    the same folder. Of several valid offers of one key, the first by ``precedence`` is loaded. The last column
-    of ``precedence`` identifies an offer.
+    """Put ``offers`` through an ``Intake``, and return each of them with its ``outcome``.
 
-    Outcomes are written, with the whole offer, to ``journal/<table>`` before the table is touched. A rerun first
-    applies what a stopped run left unapplied, and then judges only the offers that the journal does not hold.
+    ``precedence`` must tell the offers of one run apart. An offer that the journal holds with the same number and the
+    same content keeps its earlier outcome, so a rerun adds nothing. A number that is used again for something else,
+    as in a second intake or a refilled topic, is a new offer.
     """
-    stored = target.working_copy(table.name, source)
-    journal = target.journal(table.name, record(offers.schema, outcome=TEXT))
-
-    def apply_journal() -> None:
-        for commit in journal.commits_missing_from(stored):
-            stored.append(journal.rows_of(commit).where(is_loaded()), commit.token)
-
-    apply_journal()
-    unjudged = offers.join(journal.read(), precedence[-1], "left_anti")
-    journal.append(enforce_key(screen(unjudged, table, source.parents_of(table)), table, stored.read(), precedence))
-    apply_journal()
-    return journal.read()
+    intake = Intake(table, offers.schema, source, target)
+    offered, earlier = offers.alias("offered"), intake.journal.read().alias("earlier")
+    is_same = [F.col(f"offered.{name}").eqNullSafe(F.col(f"earlier.{name}")) for name in offers.columns]
+    intake.load(offered.join(earlier, is_same, "left_anti"), precedence)
+    judged_now = intake.journal.rows_of(intake.journal.commits()[-1])
+    return earlier.join(offered, is_same, "left_semi").unionByName(judged_now)
 
 
 def correct_roll(forms: DataFrame, source: TableSource, target: DataFolder) -> DataFrame:

@@ -21,10 +21,14 @@ def forms(*voters: dict, first_id: int = 1) -> list[dict]:
 def test_register_files_are_read_from_disk_and_unreadable_ones_named(spark, tmp_path):
     (tmp_path / "whole.json").write_text('[\n {"id": "P1",\n  "name": "Reds"},\n {"id": 2}\n]')
     (tmp_path / "cut.json").write_text('[{"id": "P3", "name": "Greens"}, {"id"')
+    (tmp_path / "tail.json").write_text('[{"id": "P4", "name": "Greys"}],null] and more')
     (tmp_path / "none.json").write_text("[]")
     entries = import_register(register_files_at(spark, f"{tmp_path}/*.json", "parties"), f"{tmp_path}/out")
     assert list(bag(entries, "entry_no", "id", "name")) == [(1, "P1", "Reds"), (2, "2", None)]
-    assert bag(load_table(spark, f"{tmp_path}/out/unreadable_files")) == {("cut.json", "parties"): 1}
+    assert bag(load_table(spark, f"{tmp_path}/out/unreadable_files")) == {
+        ("cut.json", "parties"): 1,
+        ("tail.json", "parties"): 1,
+    }
 
 
 def test_setting_up_again_after_a_stop_gives_whole_and_valid_tables(spark, tmp_path, outages):
@@ -74,6 +78,15 @@ def test_later_forms_meet_the_rows_loaded_before(spark, tmp_path):
     assert bag(folder.table("voters"), "id") == {("v1",): 1, ("v2",): 1}
 
 
+def test_a_second_intake_that_uses_the_same_numbers_is_fully_accounted_for(spark, tmp_path):
+    target = DataFolder(spark, str(tmp_path / "out"))
+    for name, offered in (("first", forms(voter("v1"), voter("v2"), voter("v3"))), ("second", forms(voter("v4"), voter("v1")))):
+        source = DataFolder(spark, write_folder(tmp_path / name, voter_intake=offered, **SMALL_FIELD))
+        outcomes = append_offers(source.table("voter_intake"), VOTERS, source, target)
+    assert bag(outcomes, "intake_id", "id", "outcome") == {(1, "v4", "loaded"): 1, (2, "v1", "existing_id"): 1}
+    assert sorted(bag(target.table("voters"), "id").elements()) == [("v1",), ("v2",), ("v3",), ("v4",)]
+
+
 def test_forms_are_loaded_anew_into_a_rebuilt_election(spark, tmp_path):
     folder = DataFolder(spark, write_folder(tmp_path, voter_intake=forms(voter("v1", constituency_id=None))))
     append_offers(folder.table("voter_intake"), VOTERS, folder, folder)

@@ -9,7 +9,7 @@ from tallyhouse.operators.messages import VOTE_FIELDS, decode_ballots
 from tallyhouse.plans.polling.casting import cast_ballots, run_poll
 from tallyhouse.plans.polling.ledger import record_ballots, replay_ledger
 from tallyhouse.plans.polling.roll import fetch_page, roll_size
-from tallyhouse.schemas import BALLOT, VOTERS
+from tallyhouse.schemas import BALLOT, MESSAGE, VOTERS
 from tallyhouse.sources import DataFolder, FolderTopic
 from tallyhouse.sources.stored_table import load_table
 from tests.awkward_election import write_awkward_election
@@ -46,15 +46,22 @@ def test_every_voter_draws_evenly_from_their_own_list(spark, tmp_path):
     assert bag(ballots, "constituency_id", "candidate_id") == pytest.approx(expected, abs=2 * math.sqrt(9000))
 
 
-@pytest.mark.parametrize("commits", [2, 3, 4])
-def test_after_a_stop_no_voter_has_two_ballots(spark, tmp_path, outages, commits):
+class TopicWithoutTokens(FolderTopic):
+    """Takes a repeated delivery again, as Kafka does."""
+
+    def publish(self, messages, token=None):
+        super().publish(messages)
+
+
+@pytest.mark.parametrize(("kind", "commits"), [(FolderTopic, 2), (FolderTopic, 3), (FolderTopic, 4), (TopicWithoutTokens, 3)])
+def test_after_a_stop_no_voter_has_two_ballots(spark, tmp_path, outages, kind, commits):
     roll = [voter(f"v{number}") for number in range(30)]
     roll += [voter("homeless", constituency_id=None), voter("uncontested", constituency_id="K9")]
     source = DataFolder(spark, write_folder(tmp_path, voters=roll, **SMALL_FIELD))
-    topic, target = FolderTopic(spark, str(tmp_path / "topic")), DataFolder(spark, str(tmp_path / "out"))
-    assert outages.interrupt(partial(run_poll, source, topic, target, seed=1, waves=3), tmp_path, commits)
+    topic, target = kind(spark, str(tmp_path / "topic")), DataFolder(spark, str(tmp_path / "out"))
+    assert outages.interrupt(partial(run_poll, source, topic, target, seed=1), tmp_path, commits)
 
-    ballots = run_poll(source, topic, target, seed=2, waves=2)
+    ballots = run_poll(source, topic, target, seed=2)
     assert bag(ballots, "id") == bag(topic.read(), "msg_key") == {(f"v{number}",): 1 for number in range(30)}
     assert bag(decode_ballots(topic.read()), *BALLOT.fieldNames()) == bag(ballots)
     assert bag(target.table("votes")) == bag(ballots, *VOTE_FIELDS)
@@ -62,6 +69,30 @@ def test_after_a_stop_no_voter_has_two_ballots(spark, tmp_path, outages, commits
     assert bag(left_out) == {("homeless", None): 1, ("uncontested", "K9"): 1}
 
 
+def test_a_poll_adds_to_a_ledger_that_is_already_there(spark, tmp_path):
+    datasets = {"voters": [voter("v1"), voter("v2")], "votes": [vote("v1", "c1"), vote("moved away", "c2")]}
+    election = DataFolder(spark, write_folder(tmp_path, **datasets, **SMALL_FIELD))
+    assert bag(run_poll(election, FolderTopic(spark, str(tmp_path / "topic")), election), "id") == {("v2",): 1}
+    assert bag(election.table("votes"), "voter_id") == {("v1",): 1, ("v2",): 1, ("moved away",): 1}
+
+
+def test_a_ballot_in_a_refilled_topic_is_recorded_although_its_offset_was_used_before(spark, tmp_path):
+    election = DataFolder(spark, write_folder(tmp_path, voters=[voter("v1"), voter("v2")], **SMALL_FIELD))
+    lost, refilled = (FolderTopic(spark, str(tmp_path / name)) for name in ("lost", "refilled"))
+
+    def send(topic: FolderTopic, voter_id: str) -> None:
+        topic.publish(spark.createDataFrame(messages(ballot(voter_id, "c1")), MESSAGE).coalesce(1))
+
+    send(lost, "v1")
+    send(lost, "v1")
+    record_ballots(lost.read(), election, election)
+    replay_ledger(election.table("votes").coalesce(1), election.table("voters"), refilled)
+    send(refilled, "v2")
+    assert bag(refilled.read(), "msg_offset") == bag(lost.read(), "msg_offset")
+    ledger = record_ballots(refilled.read(), election, election)
+    assert bag(ledger, "voter_id", "is_new") == {("v1", False): 1, ("v2", True): 1}
+
+
 def test_recording_keeps_every_reason_and_adds_nothing_the_second_time(spark, tmp_path):
     sent = [ballot("v1", "c1", 9), ballot("v1", "c1", 5), ballot("v1", "c2"), ballot("v9", "c1"), ballot("v1", None)]
     datasets = {"voters": [voter("v1")], "votes": [vote("v1", "c2", 60)], "ballot_messages": messages(*sent)}
