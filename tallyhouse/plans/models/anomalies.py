@@ -5,52 +5,64 @@ Every constituency is measured in every hour against what the other hours and co
 - ``turnout``: electors casting their first recorded vote, against the national rate of that hour;
 - ``pace``: different ballots cast, against the constituency's day spread like the nation's;
 - ``resends``: extra copies of those ballots, against the usual rate of copies;
-- ``party_mix``: the parties' votes, against the constituency's mix over the whole day.
+- ``party_mix``: the parties' votes, against the constituency's mix over the whole day;
+- ``national_dip``: the whole nation's ballots, against the hours before and after, which shows a general stoppage.
 
 Each measure is first put in units of its own counting noise, so that small and large constituencies compare.
-Its median and spread over all hours are then learned as normal, and it is scored by its distance from that.
+For the first four, the median and spread over all hours are then learned as normal, and the score is the distance
+from that.
 """
 
+from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import HOUR, period_start
+from tallyhouse.functions.times import DAY, HOUR, period_start
 from tallyhouse.operators.messages import VOTE_FIELDS, decode_ballots
 from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.plans.counting.lookup import candidacies
 from tallyhouse.session import materialize
 from tallyhouse.sources import open_data
 
-MEASURES = ("turnout", "pace", "resends", "party_mix")
+MEASURES = ("turnout", "pace", "resends", "party_mix", "national_dip")
 
 # Fewer resends than usual, or a party mix that is steadier than usual, are no cause for concern.
 _ONLY_HIGH_IS_UNUSUAL = ("resends", "party_mix")
 
-# In learning the usual rate of copies a ballot weighs as this many at most, so a stuck terminal cannot set it.
-_USUAL_MOST_RESENDS = 3
-
 # The interquartile range of a standard normal distribution.
 _NORMAL_QUARTILE_RANGE = 1.349
 
-# The polls are taken to be open in an hour that has this part of all ballots, so in a thousand hours at most.
-_OPEN_HOUR_SHARE = 0.001
+# An ordinary lull between two busy hours still has about this part of the ballots of the lesser one.
+_ORDINARY_LULL = 1 / 3
 
 _CELL = ("constituency_id", "hour_start")
-_COUNTS = ("ballots", "resends", "usual_resends", "first_votes")
+_COUNTS = ("ballots", "resends", "first_votes")
 
 
-def score_polling_hours(messages: DataFrame, votes: DataFrame, voters: DataFrame, candidates: DataFrame) -> DataFrame:
+def score_polling_hours(
+    messages: DataFrame, votes: DataFrame, voters: DataFrame, candidates: DataFrame, polling_hours: range | None = None
+) -> DataFrame:
     """One row per constituency and hour, with a ``<measure>_z`` per measure and their combined ``score``.
 
     ``review_rank`` 1 is the most unusual, and ``main_reason`` names the measure that weighs most.
+
+    A constituency with a poll has a row in each of the ``polling_hours``, given as the epoch seconds at which they
+    start, however silent it or the nation was. By default they run from the first ballot of the busiest UTC day to
+    its last. Ballots outside those hours are scored too.
     """
     enrolled = voters.dropna(subset="constituency_id")
     electors = materialize(_electors_with_a_poll(enrolled, candidates))
-    counts = _with_silent_hours(materialize(_hourly_counts(messages, votes, enrolled)), electors)
-    party_mix = _party_mix_deviations(votes, candidates)
-    cells = materialize(_with_deviations(counts, electors).join(party_mix, [*_CELL], "left"))
+    counts = materialize(_hourly_counts(messages, votes, enrolled))
+    starts = _hours_of_busiest_day(counts, electors) if polling_hours is None else polling_hours
+    hours = F.transform(F.lit(list(starts)).cast("array<bigint>"), F.timestamp_seconds)
+    counts = materialize(_sum_per_cell(counts, electors.select("constituency_id", F.explode(hours).alias("hour_start"))))
+    cells = materialize(
+        _with_deviations(counts, electors)
+        .join(_party_mix_deviations(votes, candidates), [*_CELL], "left")
+        .join(_national_dips(counts.where(F.array_contains(hours, F.col("hour_start")))), "hour_start", "left")
+    )
     quartiles = [F.percentile_approx(f"{name}_z", [0.25, 0.5, 0.75]).alias(name) for name in MEASURES]
     normal = cells.where(F.col("expected_ballots") >= 1).agg(F.struct(*quartiles)).scalar()
     judged = cells.withColumn("normal", normal).withColumns({f"{name}_z": _against_normal(name) for name in MEASURES})
@@ -94,7 +106,6 @@ def _hourly_counts(messages: DataFrame, votes: DataFrame, enrolled: DataFrame) -
         .groupBy(*VOTE_FIELDS, "constituency_id")
         .agg((F.count("*") - 1).alias("resends"))
         .select("constituency_id", _hour_of("voted_time"), F.lit(1).alias("ballots"), "resends")
-        .withColumn("usual_resends", F.least("resends", F.lit(_USUAL_MOST_RESENDS)))
     )
     first_votes = (
         votes.groupBy(F.col("voter_id").alias("id"))
@@ -105,16 +116,28 @@ def _hourly_counts(messages: DataFrame, votes: DataFrame, enrolled: DataFrame) -
     return _sum_per_cell(ballots, first_votes)
 
 
-def _with_silent_hours(counts: DataFrame, electors: DataFrame) -> DataFrame:
-    """Add the hours in which the polls were open and a constituency with electors was silent: its stoppages.
+def _hours_of_busiest_day(counts: DataFrame, electors: DataFrame) -> range:
+    polled = counts.where(F.col("ballots") > 0).join(electors, "constituency_id", "left_semi")
+    start = F.unix_seconds("hour_start")
+    days = polled.groupBy(period_start(start, DAY)).agg(
+        F.sum("ballots").alias("ballots"), F.min(start).alias("first"), F.max(start).alias("last")
+    )
+    busiest = days.orderBy(F.desc("ballots"), "first").first()
+    return range(busiest["first"], busiest["last"] + HOUR, HOUR) if busiest else range(0)
+
+
+def _national_dips(in_polling_hours: DataFrame) -> DataFrame:
+    """How far each hour falls below a lull between the busiest hours before and after it.
 
-    Stray times and unknown constituencies keep the rows they have, but are not multiplied with each other.
+    The first and last hours may be cut short, so they are held against one side only if they have no ballot at all.
+    The window holds one row per polling hour.
     """
-    hours = counts.groupBy("hour_start").agg(F.sum("ballots").alias("ballots"))
-    is_open = F.col("ballots") > _OPEN_HOUR_SHARE * hours.agg(F.sum("ballots")).scalar()
-    open_hours = hours.where(is_open).agg(F.collect_list("hour_start")).scalar()
-    blanks = electors.withColumn("hours", open_hours).select("constituency_id", F.explode("hours").alias("hour_start"))
-    return materialize(_sum_per_cell(counts, blanks))
+    ballots, in_order = F.col("ballots"), Window.orderBy("hour_start")
+    before = F.max(ballots).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.max(ballots).over(in_order.rowsBetween(1, Window.unboundedFollowing))
+    level = F.when((ballots == 0) | ((before > 0) & (after > 0)), F.least(F.nullifzero(before), F.nullifzero(after)))
+    totals = in_polling_hours.groupBy("hour_start").agg(F.sum(ballots).alias("ballots"))
+    return totals.select("hour_start", (-_count_deviation("ballots", _ORDINARY_LULL * level)).alias("national_dip_z"))
 
 
 def _party_mix_deviations(votes: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -151,7 +174,8 @@ def _with_deviations(counts: DataFrame, electors: DataFrame) -> DataFrame:
         "day_ballots": F.sum("ballots").over(Window.partitionBy("constituency_id")),
         "all_electors": electors.agg(F.sum("electors")).scalar(),
         "all_ballots": counts.agg(F.sum("ballots")).scalar(),
-        "resend_rate": counts.agg(F.try_divide(F.sum("usual_resends"), F.sum("ballots"))).scalar(),
+        # The median over the ballots of the rate in their hour and place, which no stuck terminal can move.
+        "resend_rate": counts.agg(F.percentile(F.try_divide("resends", "ballots"), 0.5, F.col("ballots"))).scalar(),
     }
     cells = counts.join(hours, "hour_start").join(electors, "constituency_id", "left").fillna({"electors": 0})
     expected_ballots = F.col("day_ballots") * F.try_divide("hour_ballots", "all_ballots")
@@ -173,12 +197,28 @@ def _count_deviation(observed: str, expected: Column) -> Column:
 
 def _against_normal(measure: str) -> Column:
     """A deviation, centred on its median and scaled by its spread, which is never less than counting noise."""
+    if measure == "national_dip":
+        return F.greatest("national_dip_z", F.lit(0.0))
     lower, median, upper = (F.col("normal")[measure][index] for index in range(3))
     spread = F.greatest((upper - lower) / _NORMAL_QUARTILE_RANGE, F.lit(1.0))
     distance = F.coalesce((F.col(f"{measure}_z") - F.coalesce(median, F.lit(0.0))) / spread, F.lit(0.0))
     return F.greatest(distance, F.lit(0.0)) if measure in _ONLY_HIGH_IS_UNUSUAL else distance
 
 
-def unusual_polling_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Constituencies and hours, ranked by how unusual their turnout, pace, resends or party shares look."""
-    return score_polling_hours(*open_data(spark, data_dir).tables("ballot_messages", "votes", "voters", "candidates"))
+def unusual_polling_scores(
+    spark: SparkSession, data_dir: str, opens: str | None = None, closes: str | None = None
+) -> DataFrame:
+    """Constituencies and hours, ranked by how unusual their turnout, pace, resends or party shares look.
+
+    ``opens`` and ``closes`` give the polling hours as ISO times, in UTC unless they say otherwise.
+    """
+    if (opens is None) != (closes is None):
+        raise ValueError("give both the opening and the closing time, or neither")
+    hours = None if opens is None else range(_epoch_second(opens) // HOUR * HOUR, _epoch_second(closes), HOUR)
+    tables = open_data(spark, data_dir).tables("ballot_messages", "votes", "voters", "candidates")
+    return score_polling_hours(*tables, hours)
+
+
+def _epoch_second(text: str) -> int:
+    moment = datetime.fromisoformat(text)
+    return int(moment.replace(tzinfo=moment.tzinfo or UTC).timestamp())

@@ -4,8 +4,9 @@ Voters who agree in those three are of one kind to the model. It is fitted to th
 does not grow with the roll, and each voter only looks up the chance of their kind.
 """
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,16 @@ from tallyhouse.sources.stored_table import save_table
 
 HELD_OUT_FRACTION = 0.2
 
-_HASHED_FEATURES = 2**15
+# Each combination of values of these traits has an effect of its own.
+_EFFECTS = {
+    "by_decade": ["age_decade"],
+    "by_gender": ["gender"],
+    "by_gender_and_decade": ["gender", "age_decade"],
+    "by_constituency": ["constituency_id"],
+}
+
+# The fit ends when it no longer improves, which takes a small part of this many steps.
+_MOST_STEPS = 10_000
 
 # Every effect is drawn towards zero as by a normal prior with this spread, in log-odds. So a small constituency
 # stays near the average, and the pull fades as the roll grows.
@@ -41,41 +51,44 @@ def score_turnout(voters: DataFrame, votes: DataFrame, output: str, seed: int =
     kind = F.struct(age_decade(), "gender", "constituency_id").alias("kind")
     labelled = materialize(with_voted(voters.select("id", held_out, kind), votes))
     cells = materialize(labelled.groupBy("voted", "held_out", "kind").agg(F.count("*").alias("voters")))
-    model = _fit(cells.where(~F.col("held_out")))
+    model = fit_turnout(cells.where(~F.col("held_out")))
     chances = save_table(_with_probability(cells.select("kind").distinct(), model), f"{output}/chances")
     save_table(_held_out_errors(cells.join(chances, "kind").select("*", "kind.age_decade")), f"{output}/errors")
     scored = look_up(labelled, chances, ["kind"], rereadable=True)
     return scored.select(F.col("id").alias("voter_id"), "voted", "held_out", "probability")
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Hashing needs no list of categories, and gives a null or unseen one no effect of its own."""
-    decade = F.col("age_decade").cast("string")
-    inputs = {"decade": decade, "gender_and_decade": F.concat_ws(":", "gender", decade)}
-    hasher = FeatureHasher(
-        inputCols=[*inputs, "gender", "constituency_id"], outputCol="features", numFeatures=_HASHED_FEATURES
-    )
-    return hasher.transform(rows.select("*", "kind.*").withColumns(inputs))
-
-
-def _fit(cells: DataFrame) -> LogisticRegressionModel | None:
+def fit_turnout(cells: DataFrame) -> PipelineModel | None:
+    """Fit the numbers of ``voters`` of each ``kind`` who ``voted`` or did not. An unseen category has no effect."""
     voter_count = cells.agg(F.sum("voters")).first()[0]
     if voter_count is None:
         return None
-    regression = LogisticRegression(
-        weightCol="voters",
-        family="binomial",
-        regParam=1 / (voter_count * _PRIOR_SPREAD**2),
-        standardization=False,
-        tol=1e-3,
-    )
-    return regression.fit(_with_features(cells).withColumn("label", F.col("voted").cast("double")))
-
-
-def _with_probability(rows: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    numbers, vectors = ([f"{name}_{form}" for name in _EFFECTS] for form in ("number", "vector"))
+    stages = [
+        StringIndexer(inputCols=list(_EFFECTS), outputCols=numbers, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=numbers, outputCols=vectors),
+        VectorAssembler(inputCols=vectors, outputCol="features"),
+        LogisticRegression(
+            weightCol="voters",
+            family="binomial",
+            regParam=1 / (voter_count * _PRIOR_SPREAD**2),
+            standardization=False,
+            maxIter=_MOST_STEPS,
+        ),
+    ]
+    return Pipeline(stages=stages).fit(_with_categories(cells).withColumn("label", F.col("voted").cast("double")))
+
+
+def _with_categories(rows: DataFrame) -> DataFrame:
+    """As JSON, a null is a category like any other and no two combinations look alike."""
+    kind = F.col("kind")
+    return rows.withColumns({name: F.to_json(F.struct(*map(kind.getField, own))) for name, own in _EFFECTS.items()})
+
+
+def _with_probability(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
     if model is None:
         return rows.withColumn("probability", F.lit(_UNINFORMED_CHANCE))
-    scored = model.transform(_with_features(rows))
+    scored = model.transform(_with_categories(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 
 

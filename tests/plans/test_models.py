@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import HOUR
 from tallyhouse.plans.models.anomalies import unusual_polling_scores
 from tallyhouse.plans.models.forecast import MORNING_END, forecast_final_shares, forecast_shares
-from tallyhouse.plans.models.propensity import score_turnout, turnout_model
+from tallyhouse.plans.models.propensity import fit_turnout, score_turnout, turnout_model
 from tallyhouse.plans.models.segments import constituency_segments
 from tallyhouse.plans.models.shares import reweighted_party_share
 from tallyhouse.sources import DataFolder
@@ -109,6 +109,15 @@ def test_a_roll_on_which_nobody_voted_is_scored_too(spark, tmp_path):
     assert bag(scores, "probability") == {(0.0,): 20}
 
 
+def test_the_fit_converges_and_gives_every_constituency_an_effect_of_its_own(spark):
+    seats = spark.range(1000).select("id", F.explode(F.lit([True, False])).alias("voted")).coalesce(1)
+    kind = F.struct(F.lit(40).alias("age_decade"), F.lit("male").alias("gender"), F.col("id").alias("constituency_id"))
+    voters = F.when(F.col("voted") == (F.col("id") % 2 == 0), 9_000_000).otherwise(1_000_000)
+    regression = fit_turnout(seats.select("voted", kind.alias("kind"), voters.alias("voters"))).stages[-1]
+    shared, own = np.split(regression.coefficients.toArray(), [3])
+    assert sorted(own + shared.sum() + regression.intercept) == pytest.approx([-math.log(9)] * 500 + [math.log(9)] * 500, abs=1e-3)
+
+
 def test_the_forecast_beats_the_mornings_fractions(spark, tmp_path):
     forecasts = forecast_final_shares(spark, given_data("sf0.1"), output=str(tmp_path))
     seats = defaultdict(list)
@@ -190,6 +199,29 @@ def test_planted_irregularities_rank_first(spark, tmp_path):
     assert reasons == {stuck_terminal: "resends", stuffed_box: "party_mix"}
 
 
+@pytest.mark.parametrize(("hours", "silent"), [({}, [2]), ({"opens": "2026-04-14T07:00", "closes": "2026-04-14T13:00"}, [2, 5])])
+def test_an_hour_in_which_the_whole_nation_was_silent_ranks_first(spark, tmp_path, hours, silent):
+    seats = [f"K{number}" for number in range(5)]
+    cast = [(f"{seat}-{hour}-{n}", seat, hour * HOUR + n) for seat in seats for hour in (0, 1, 3, 4) for n in range(30)]
+    data_dir = write_folder(
+        tmp_path,
+        candidates=[candidate(seat, constituency=seat) for seat in seats],
+        voters=[voter(voter_id, constituency_id=seat) for voter_id, seat, _ in cast],
+        votes=[vote(*one) for one in cast],
+        ballot_messages=messages(*(ballot(*one, one[1]) for one in cast)),
+    )
+    ranked = records(unusual_polling_scores(spark, data_dir, **hours))
+    flagged = [row for row in ranked if row["score"] > 3]
+    assert Counter((row["hour_start"].timestamp() - OPENING_SECOND) // HOUR for row in flagged) == dict.fromkeys(silent, 5)
+    assert {row["main_reason"] for row in flagged} == {"national_dip"}
+
+
+def test_a_high_rate_of_resends_is_normal_if_everyone_has_it(spark, tmp_path):
+    sent = [ballot(f"v{n}", "c1", hour * HOUR + n) for hour, size in enumerate([5, 5, 5, 5, 300]) for n in range(size)]
+    data_dir = write_folder(tmp_path, voters=[voter("v1")], ballot_messages=messages(*sent * 9), **SMALL_FIELD)
+    assert bag(unusual_polling_scores(spark, data_dir), "resends_z") == {(0.0,): 5}
+
+
 def test_awkward_data_gets_finite_scores(spark, awkward):
     scores = [row.score for row in unusual_polling_scores(spark, awkward).collect()]
     assert scores == sorted(scores, reverse=True)
