@@ -3,25 +3,33 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import materialize
 
+# The factors of an attribute are broadcast if its categories measure no more than this as JSON.
+_BROADCAST_BYTES = 8 * 2**20
+
 
 def rake(cells: DataFrame, attributes: Sequence[str], sweeps: int) -> DataFrame:
     """Scale the ``weight`` of each category to its ``population``, one attribute after another, so many times over.
 
     ``cells`` has one row per combination of the ``attributes``, in which null is a category. A cell without members
-    has a null weight and keeps it. All members of a cell are scaled alike, so the windows here hold cells, whose
-    number depends on the categories and not on how many rows were counted into them.
+    has a null weight and keeps it. Each step adds up one margin and joins its factors back, so the cells are never
+    shuffled by an attribute that has few categories.
     """
-    for _ in range(sweeps):
-        cells = materialize(reduce(_adjust, attributes, cells))
-    return cells
+    cells = materialize(cells)
+    labels = cells.select(F.posexplode(F.array(*(F.to_json(F.struct(name)) for name in attributes)))).distinct()
+    sizes = labels.groupBy("pos").agg(F.sum(F.octet_length("col"))).collect()
+    small = {attributes[place] for place, size in sizes if size <= _BROADCAST_BYTES}
 
+    def adjust(rows: DataFrame, attribute: str) -> DataFrame:
+        category = F.struct(attribute)
+        factors = rows.groupBy(category.alias("_category")).agg((F.sum("population") / F.sum("weight")).alias("_factor"))
+        scaled = rows.join(F.broadcast(factors) if attribute in small else factors, category == F.col("_category"))
+        return scaled.withColumn("weight", F.col("weight") * F.col("_factor")).select(*rows.columns)
 
-def _adjust(cells: DataFrame, attribute: str) -> DataFrame:
-    category = Window.partitionBy(attribute)
-    factor = F.sum("population").over(category) / F.sum("weight").over(category)
-    return cells.withColumn("weight", F.col("weight") * factor)
+    for _ in range(sweeps):
+        cells = materialize(reduce(adjust, attributes, cells))
+    return cells

@@ -47,16 +47,17 @@ def voters_without_vote(voters: DataFrame, votes: DataFrame, messages: DataFrame
 def voters_with_several_votes(votes: DataFrame) -> DataFrame:
     """The voters with more than one ledger row, each with their candidates in the order of voting.
 
-    The ledger's key allows a voter one row per candidate, which bounds each list.
+    The ledger's key allows a voter one row per candidate, which bounds each list. Rows are counted first, so that lists
+    are built only for the few voters who need one.
     """
+    repeaters = votes.groupBy("voter_id").count().where(F.col("count") > 1)
     in_order = F.sort_array(F.collect_list(F.struct("voting_time", "candidate_id")))
-    voters = votes.groupBy("voter_id").agg(
+    return votes.join(repeaters, "voter_id", "left_semi").groupBy("voter_id").agg(
         F.count("*").alias("vote_count"),
         in_order["candidate_id"].alias("candidate_ids"),
         F.min("voting_time").alias("first_time"),
         F.max("voting_time").alias("last_time"),
     )
-    return voters.where(F.col("vote_count") > 1)
 
 
 def draw_votes(votes: DataFrame, candidates: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import DEFAULT_SEED, derived_uuid
-from tallyhouse.operators.constraints import enforce_key, is_loaded, refusals, screen
+from tallyhouse.operators.constraints import enforce_key, is_loaded, screen
 from tallyhouse.operators.skew import look_up
 from tallyhouse.plans.setup.field import MAJOR_PARTIES, with_drawn_party
 from tallyhouse.plans.setup.people import failed_responses, people_in_feed
 from tallyhouse.plans.setup.registers import register_entries, unreadable_files
 from tallyhouse.schemas import CANDIDATES, CONSTITUENCIES, ELECTION_TABLES, PARTIES, VOTERS, Table
-from tallyhouse.session import materialize, new_work_folder, run_together
+from tallyhouse.session import new_work_folder, run_together
 from tallyhouse.sources import DataFolder, open_data
 from tallyhouse.sources.stored_table import save_table
 
@@ -77,13 +77,10 @@ def _with_loaded_party(candidates: DataFrame, parties: DataFrame, majors: Sequen
 
 
 def _load(judged: DataFrame, table: Table, target: DataFolder) -> DataFrame:
-    """Write the loaded rows and the refused ones, and return the ``table_name`` of each refused row."""
-    judged = materialize(judged)
-    _, refused = run_together(
-        target.spark,
-        partial(target.stored(table.name).append, judged.where(is_loaded())),
-        partial(save_table, refusals(judged), f"{target.path}/refused/{table.name}"),
-    )
+    """Write the loaded rows and the refused ones in one pass, and return the ``table_name`` of each refused row."""
+    rows = judged.withColumn("reason", F.when(~is_loaded(), F.col("outcome"))).drop("outcome")
+    aside = f"{target.path}/refused/{table.name}"
+    refused = target.stored(table.name).append_or_set_aside(rows, F.isnull("reason"), aside)
     return refused.select(F.lit(table.name).alias("table_name"))
 
 

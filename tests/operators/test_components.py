@@ -19,3 +19,11 @@ def test_components_may_be_larger_than_what_one_task_sees(spark, batch_rows):
         for node, component in connected_components(frame).collect():
             members[component].append(node)
     assert sorted(map(sorted, members.values())) == [["", "😀"], ["a", "b"], sorted(chain), sorted(star), ["z"]]
+
+
+def test_nodes_may_be_numbers(spark):
+    edges = spark.range(120).selectExpr("0L AS region", "id AS node", "id + 2 AS neighbour")
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        found = connected_components(edges).collect()
+    assert len(found) == 122
+    assert len({(node % 2, component) for node, component in found}) == len({component for _, component in found}) == 2

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tallyhouse.queries import QUERIES
-from tallyhouse.session import overridden
+from tallyhouse.session import materialize, overridden
+from tallyhouse.sources.stored_table import save_table
+from tests.plan_watch import assert_scalable, watching_plans
 from tests.support import AS_IF_LARGE, given_data, plan_of
 
 
@@ -14,6 +16,21 @@ def plan(spark, query: str) -> str:
         return plan_of(QUERIES[query](spark, given_data("sf0.001")))
 
 
+def steps_of(spark, query: str, **parameters) -> list[str]:
+    """The plans of all that the query runs before it returns."""
+    plans = []
+    with overridden(spark, AS_IF_LARGE), watching_plans(plans.append):
+        QUERIES[query](spark, given_data("sf0.001"), **parameters)
+    return plans
+
+
+def test_an_unscalable_step_is_seen_behind_a_checkpoint_or_a_write(spark, tmp_path):
+    all_pairs = spark.range(2).crossJoin(spark.range(2).toDF("other"))
+    for hide in (materialize, lambda rows: save_table(rows, str(tmp_path))):
+        with watching_plans(assert_scalable), pytest.raises(AssertionError, match="NestedLoopJoin"):
+            hide(all_pairs)
+
+
 @pytest.mark.parametrize("query", ["votes_per_candidate", "votes_polled_per_constituency", "uncounted_votes"])
 def test_a_count_reads_only_values_and_adds_them_up_before_any_shuffle(spark, query):
     steps = plan(spark, query)
@@ -37,3 +54,21 @@ def test_the_topic_and_the_ledger_are_reconciled_in_one_shuffle(spark):
 
 def test_the_audit_sample_is_cut_down_before_its_shuffle(spark):
     assert "row_number(), 20, Partial" in plan(spark, "audit_sample_of_votes")
+
+
+def test_the_raw_topic_is_thinned_out_before_it_is_shuffled_for_the_quarantine(spark):
+    (quarantine,) = (steps.partition("\n\n")[0] for steps in steps_of(spark, "ballot_audit") if "msg_key" in steps)
+    above_scan = re.findall(r"Exchange|BroadcastHashJoin LeftSemi", quarantine[: quarantine.index("Scan parquet")])
+    assert above_scan[-2:] == ["Exchange", "BroadcastHashJoin LeftSemi"]
+
+
+def test_raking_does_not_shuffle_the_cells_by_an_attribute(spark):
+    (sweep,) = (steps for steps in steps_of(spark, "reweighted_party_share", sweeps=1) if "_factor" in steps)
+    assert "Window" not in sweep and "SortMergeJoin" not in sweep
+
+
+def test_setting_up_writes_the_roll_once(spark):
+    plans = []
+    with watching_plans(plans.append):
+        QUERIES["load_election_tables"](spark, given_data("sf0.001"))
+    assert sum("pincode" in steps and "LocalTableScan" not in steps for steps in plans) == 1
