@@ -133,4 +133,5 @@ DATASETS = {
     ),
     "voter_intake": record(record(intake_id=BIGINT, submitted_at=TIMESTAMP), VOTERS.schema),
     "candidate_intake": record(record(intake_id=BIGINT), CANDIDATES.schema),
+    "nomination_feed": record(record(form_id=BIGINT, arrived_at=TIMESTAMP), CANDIDATES.schema),
 }

@@ -55,24 +55,29 @@ def sessions_table(spark: SparkSession, output: str) -> StoredTable:
 
 
 def start_sessions(ballots: Topic, output: str, pace: Pace = Pace(), gap: int = SESSION_GAP) -> StreamingQuery:
-    """Rewrite ``sessions_table`` after each batch, since a late ballot may unite two sessions.
+    """Keep ``sessions_table`` current. A late ballot may unite two sessions.
 
     Ballots within one clock period of ``gap`` seconds always share a session. So the state holds only the first
     time, last time and count of each period, which tasks sum up before the shuffle however busy a constituency is.
+    Changed periods go to ``<output>/periods``, and sessions are formed again only where a period has changed.
     """
     fields = ["id", "constituency_id", "voted_time"]
     periods = (
         decode_ballots(ballots.stream(pace), *fields)
         .dropna(subset=fields)
-        .groupBy("constituency_id", period_start(F.col("voted_time"), gap))
+        .groupBy("constituency_id", period_start(F.col("voted_time"), gap).alias("period"))
         .agg(F.min("voted_time").alias("first"), F.max("voted_time").alias("last"), F.count("*").alias("ballots"))
     )
+    stored = StoredTable(periods.sparkSession, f"{output}/periods", periods.schema, key=["constituency_id", "period"])
     table = sessions_table(periods.sparkSession, output)
 
-    def rewrite(all_periods: DataFrame, token: str) -> None:
-        table.replace(_join_periods(all_periods, gap), token)
+    def update(changed: DataFrame, token: str) -> None:
+        stored.upsert(changed, token)
+        touched = changed.select("constituency_id").distinct()
+        formed = _join_periods(stored.read().join(touched, "constituency_id", "left_semi"), gap).drop("session")
+        table.replace(table.read().join(touched, "constituency_id", "left_anti").unionByName(formed), token)
 
-    return start_stateful(periods, "complete", rewrite, f"{output}/progress", pace)
+    return start_stateful(periods, "update", update, f"{output}/progress", pace, large_state=True)
 
 
 def _join_periods(periods: DataFrame, gap: int) -> DataFrame:

@@ -11,7 +11,7 @@ from tallyhouse.pace import Pace
 from tallyhouse.schemas import BIGINT, TEXT, TIMESTAMP, VOTES, record
 from tallyhouse.session import new_work_folder
 from tallyhouse.sources import DataFolder, StoredTable, Topic
-from tallyhouse.streaming.runner import start_stateful, wait_for
+from tallyhouse.streaming.runner import start_stateful, wait_for, write_unless_empty
 
 # A ledger row confirms a ballot whose time differs from its own by at most this many seconds.
 TOLERANCE = MINUTE
@@ -31,26 +31,31 @@ def start_confirmations(
 
     An outer join of the two streams would need a watermark, and so a limit on how late either side may be.
     Instead the state holds the ledger's time for each voter and candidate, and gives it out for just the pairs
-    that a batch touches from either side. The ledger is thus never scanned again.
+    that a batch touches from either side. The ledger is thus never scanned again, and the list only by a batch that
+    brings new ledger rows.
     """
     decoded = with_event_time(decode_ballots(ballots.stream(pace), *VOTE_FIELDS))
     sent = decoded.withColumnRenamed("id", "voter_id").select(*_UNCONFIRMED.fieldNames()).dropna()
     touched_ledger_rows = (
-        ledger_stream.unionByName(sent.select(*VOTES.key), allowMissingColumns=True)
+        ledger_stream.withColumn("batch", F.current_timestamp())
+        .unionByName(sent.select(*VOTES.key), allowMissingColumns=True)
         .groupBy(*VOTES.key)
-        .agg(F.max("voting_time").alias("voting_time"))
+        .agg(F.max("voting_time").alias("voting_time"), F.max("batch").alias("batch"))
         .dropna(subset="voting_time")
+        .select(*VOTES.columns, (F.col("batch") == F.current_timestamp()).alias("is_new"))
     )
     table = unconfirmed_table(sent.sparkSession, output)
 
     def update(batch: DataFrame, token: str) -> None:
         arrived = batch.where(F.col("msg_offset").isNotNull()).drop("voting_time")
         recorded = batch.where(F.col("msg_offset").isNull()).select(*VOTES.columns)
+        newly_recorded = batch.where("is_new").select(*VOTES.columns)
         is_confirmed = F.abs(F.unix_seconds("voted_time") - F.col("voting_time")) <= tolerance
-        if table.commits():
-            table.retract(look_up(table.read(), recorded, VOTES.key).where(is_confirmed), f"{token}-confirmed")
+        if table.commits() and not newly_recorded.isEmpty():
+            confirmed = look_up(table.read(), newly_recorded, VOTES.key, "inner").where(is_confirmed)
+            write_unless_empty(table.retract, confirmed, f"{token}-confirmed")
         matched = look_up(arrived, recorded, VOTES.key, rereadable=True)
-        table.append(matched.where(F.isnull("voting_time") | ~is_confirmed), token)
+        write_unless_empty(table.append, matched.where(F.isnull("voting_time") | ~is_confirmed), token)
 
     both = sent.unionByName(touched_ledger_rows, allowMissingColumns=True)
     return start_stateful(both, "update", update, f"{output}/progress", pace, large_state=True)

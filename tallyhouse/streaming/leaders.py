@@ -11,7 +11,7 @@ from tallyhouse.plans.results.seats import front_runners
 from tallyhouse.schemas import BIGINT, TEXT, record
 from tallyhouse.session import new_work_folder
 from tallyhouse.sources import DataFolder, StoredTable, TableSource, Topic
-from tallyhouse.streaming.runner import start_stateful, wait_for
+from tallyhouse.streaming.runner import cached, start_stateful, wait_for
 
 _LEADER = record(
     constituency_id=TEXT,
@@ -31,18 +31,22 @@ def leaders_table(spark: SparkSession, output: str) -> StoredTable:
 def start_leaders(ballots: Topic, source: TableSource, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Upsert the constituencies whose leader or margin has changed into ``leaders_table`` after each batch.
 
-    A ballot counts where its candidate stands. Every batch sees the counts of all candidates, because a margin
-    also depends on rivals who got no vote in it.
+    A ballot counts where its candidate stands. A margin also depends on rivals who got no vote in the batch, so the
+    counts are kept in ``<output>/counts``, and only the constituencies that the batch touches are ranked again.
     """
     counted = decode_ballots(ballots.stream(pace), "id", "candidate_id").dropna(subset=["id", "candidate_id"])
     counts = counted.groupBy("candidate_id").agg(F.count("*").alias("vote_count"))
+    stored_counts = StoredTable(counts.sparkSession, f"{output}/counts", counts.schema, key=["candidate_id"])
     table = leaders_table(counts.sparkSession, output)
 
-    def update(all_counts: DataFrame, token: str) -> None:
-        leaders = front_runners(all_counts.join(read_lookup(source), "candidate_id"))
-        table.upsert(leaders.select(*_LEADER.fieldNames()).subtract(table.read()), token)
+    def update(changed: DataFrame, token: str) -> None:
+        stored_counts.upsert(changed, token)
+        with cached(read_lookup(source)) as lookup:
+            touched = lookup.join(changed, "candidate_id", "left_semi").select("constituency_id")
+            rivals = stored_counts.read().join(lookup.join(touched, "constituency_id", "left_semi"), "candidate_id")
+            table.upsert(front_runners(rivals).select(*_LEADER.fieldNames()).subtract(table.read()), token)
 
-    return start_stateful(counts, "complete", update, f"{output}/progress", pace)
+    return start_stateful(counts, "update", update, f"{output}/progress", pace, large_state=True)
 
 
 def stream_constituency_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,14 @@ The plain live count names a candidate only when a further ballot changes their
 corrected name is an event of its own, which publishes all the votes that the candidate has gathered so far.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.constraints import is_loaded, screen
+from tallyhouse.operators.groups import first_per_group
 from tallyhouse.operators.messages import decode_ballots, encode_updates
 from tallyhouse.pace import Pace
 from tallyhouse.plans.counting.counts import COUNT_KEY, count_votes, name_counts
@@ -17,56 +20,94 @@ from tallyhouse.schemas import CANDIDATES, TALLY, TEXT, record
 from tallyhouse.session import new_work_folder
 from tallyhouse.sources import DataFolder, FolderTopic, Sink, StoredTable, TableSource, Topic
 from tallyhouse.streaming.count import last_published
-from tallyhouse.streaming.runner import cached, start_stateful, wait_for
+from tallyhouse.streaming.runner import start_stateful, wait_for, write_unless_empty
+
+# The datasets that hold forms, each with the columns that give their order of arrival.
+FORM_ORDERS = {"candidate_intake": ("intake_id",), "nomination_feed": ("arrived_at", "form_id")}
 
+# A form speaks of the same person as a candidate only if they agree in all of these.
+_IDENTITY = ("id", "party_id", "constituency_id")
+_TAKEN = "existing_id"
 
-def apply_nominations(candidates: DataFrame, valid_forms: DataFrame) -> DataFrame:
-    """The candidates after the forms: the first form of a new id adds one, and later forms correct the name.
 
-    A candidate's party and constituency never change, so that votes already cast do not move.
+def apply_nominations(candidates: DataFrame, valid_forms: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The candidates after the forms: the first form of a new id adds one, and later forms may correct the name.
+
+    A form corrects a name only if it also has the candidate's party and constituency. Any other form under that id is
+    somebody else's and changes nothing.
     """
     versions = valid_forms.unionByName(candidates, allowMissingColumns=True)
-    # A stored candidate has no intake_id, which in a struct sorts before that of every form.
-    arrival = F.struct("intake_id")
-    current = versions.groupBy("id").agg(
-        F.min_by(F.struct(*CANDIDATES.columns), arrival).alias("first"), F.max_by("name", arrival).alias("latest_name")
+    # A stored candidate has nulls here, which in a struct sort before those of every form.
+    arrival = F.struct(*order)
+    persons = versions.groupBy(*_IDENTITY).agg(
+        F.min(arrival).alias("arrival"),
+        F.min_by(F.struct(*CANDIDATES.columns), arrival).withField("name", F.max_by("name", arrival)).alias("row"),
     )
-    return current.select(F.col("first").withField("name", F.col("latest_name")).alias("row")).select("row.*")
+    return first_per_group(persons, ["id"], "arrival").select("row.*")
 
 
 def start_count_with_nominations(
-    ballots: Topic, form_stream: DataFrame, source: TableSource, sink: Sink, output: str, pace: Pace = Pace()
+    ballots: Topic,
+    form_stream: DataFrame,
+    source: TableSource,
+    sink: Sink,
+    output: str,
+    pace: Pace = Pace(),
+    order: Sequence[str] = FORM_ORDERS["candidate_intake"],
 ) -> StreamingQuery:
     """Send ``sink`` every row of the tally whose count or names a batch of ballots and forms has changed.
 
-    The state holds all counts, also of ids that nobody has been nominated under yet. Forms are screened as they
-    arrive and kept, with their outcome, in ``<output>/nominations``. ``<output>/tally`` remembers what was published.
+    ``<output>/counts`` holds all counts, also of ids that nobody has been nominated under yet. Forms are screened as
+    they arrive and kept in ``<output>/nominations`` with their outcome, which is ``existing_id`` for a form under
+    another person's id. ``<output>/tally`` remembers what was published.
     """
     counts = count_votes(decode_ballots(ballots.stream(pace), "id", *COUNT_KEY))
     forms = form_stream.select(F.struct("*").alias("form"))
     journal = StoredTable(counts.sparkSession, f"{output}/nominations", record(form_stream.schema, outcome=TEXT))
+    stored_counts = StoredTable(counts.sparkSession, f"{output}/counts", counts.schema, key=COUNT_KEY)
     published = StoredTable(counts.sparkSession, f"{output}/tally", TALLY, key=COUNT_KEY)
 
+    def candidates_after(judged_forms: DataFrame) -> DataFrame:
+        valid_forms = judged_forms.where(is_loaded() | (F.col("outcome") == _TAKEN))
+        return apply_nominations(source.table("candidates"), valid_forms, order)
+
+    def judge(new_forms: DataFrame) -> DataFrame:
+        screened = screen(new_forms, CANDIDATES, source.parents_of(CANDIDATES))
+        holders = candidates_after(journal.read().unionByName(screened)).select("id", F.struct(*_IDENTITY).alias("holder"))
+        is_taken = is_loaded() & (F.struct(*_IDENTITY) != F.col("holder"))
+        return screened.join(holders, "id", "left").withColumn("outcome", F.when(is_taken, _TAKEN).otherwise(F.col("outcome")))
+
     def publish(batch: DataFrame, token: str) -> None:
-        all_counts = batch.where(F.col("form").isNull()).drop("form")
         new_forms = batch.where(F.col("form").isNotNull()).select("form.*")
         if not new_forms.isEmpty():
-            journal.append(screen(new_forms, CANDIDATES, source.parents_of(CANDIDATES)), token)
-        candidates = apply_nominations(source.table("candidates"), journal.read().where(is_loaded()))
-        tally = name_counts(all_counts, join_lookup(candidates, *source.tables("parties", "constituencies")))
-        with cached(tally.subtract(published.read())) as changed:
-            sink.publish(encode_updates(changed), token)
-            published.upsert(changed, token)
+            journal.append(judge(new_forms), token)
+        write_unless_empty(stored_counts.upsert, batch.where(F.col("form").isNull()), token)
+        touched = batch.select(F.coalesce("candidate_id", "form.id").alias("candidate_id")).distinct()
+        lookup = join_lookup(candidates_after(journal.read()), *source.tables("parties", "constituencies"))
+        tally = name_counts(stored_counts.read().join(touched, "candidate_id", "left_semi"), lookup)
+        write_unless_empty(send, tally.subtract(published.read()), token)
+
+    def send(changed: DataFrame, token: str) -> None:
+        sink.publish(encode_updates(changed), token)
+        published.upsert(changed, token)
 
     both = counts.unionByName(forms, allowMissingColumns=True)
-    return start_stateful(both, "complete", publish, f"{output}/progress", pace)
+    return start_stateful(both, "update", publish, f"{output}/progress", pace, large_state=True)
 
 
-def stream_count_with_changing_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts last published when both the ballot stream and the stream of nominations have ended."""
+def stream_count_with_changing_candidates(
+    spark: SparkSession, data_dir: str, forms: str = "candidate_intake"
+) -> DataFrame:
+    """The counts last published when both the ballot stream and the stream of nominations have ended.
+
+    The ``forms``, which may also be ``nomination_feed``, arrive when half of the ballots have been counted.
+    """
     source, output = DataFolder(spark, data_dir), new_work_folder(spark, "count_with_nominations")
-    updates = FolderTopic(spark, f"{output}/tally_messages")
+    updates, arrived = FolderTopic(spark, f"{output}/tally_messages"), DataFolder(spark, f"{output}/arrived")
     updates.create()
-    ballots, forms = source.topic("ballot_messages"), source.stream("candidate_intake")
-    wait_for(start_count_with_nominations(ballots, forms, source, updates, output))
+    halves = source.topic("ballot_messages").play_in_order(2, f"{output}/ballot_messages")
+    for ballots, due in zip(halves, (source.table(forms).limit(0), source.table(forms))):
+        arrived.stored(forms).append(due)
+        stream = arrived.stream(forms)
+        wait_for(start_count_with_nominations(ballots, stream, source, updates, output, order=FORM_ORDERS[forms]))
     return last_published(updates)

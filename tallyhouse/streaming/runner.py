@@ -88,6 +88,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def write_unless_empty(write: BatchHandler, rows: DataFrame, token: str) -> None:
+    """Spare a table the commit of a batch that has nothing for it."""
+    with cached(rows):
+        if rows.count() > 0:
+            write(rows, token)
+
+
 def added_to_totals(totals: StoredTable, changes: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """The stored ``amounts`` plus a batch's ``changes``, for just the keys that the batch touches."""
     both = changes.withColumn("_touched", F.lit(True)).unionByName(totals.read(), allowMissingColumns=True)

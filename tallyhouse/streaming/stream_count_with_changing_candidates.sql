@@ -5,7 +5,8 @@ WITH versions AS (
 ),
 nominees AS (
     SELECT id, party_id, constituency_id,
-           first_value(name) OVER (PARTITION BY id ORDER BY intake_id DESC NULLS LAST) AS latest_name
+           first_value(name) OVER (PARTITION BY id, party_id, constituency_id ORDER BY intake_id DESC NULLS LAST)
+               AS latest_name
     FROM versions
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY intake_id NULLS FIRST) = 1
 )

@@ -69,7 +69,8 @@ class _Election:
             "register_files": self.register(),
             "person_feed": responses + responses[:1] * 20 + responses[1:4],
             "voter_intake": self.forms(self.voter, "v", 150),
-            "candidate_intake": self.forms(self.candidate, "c", 15),
+            "candidate_intake": (nominations := self.forms(self.candidate, "c", 15)),
+            "nomination_feed": [form | {"form_id": form["intake_id"], "arrived_at": OPENING} for form in nominations],
         }
 
     def sometimes(self, rate: float) -> bool:
