@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.cli.options import DATABASE, TABLES, Invocation
+from tallyhouse.cli.options import DATABASE, TABLES, UPDATE_SINK, Invocation
 from tallyhouse.plans.audit.verdicts import audit_ballots
 from tallyhouse.plans.counting.counts import backfill_tally_log, publish_snapshot
 from tallyhouse.plans.counting.lookup import read_lookup
 from tallyhouse.plans.polling.casting import run_poll
 from tallyhouse.plans.polling.ledger import record_ballots, replay_ledger
 from tallyhouse.plans.setup.election import set_up_election
+from tallyhouse.plans.setup.export import export_election
 from tallyhouse.plans.setup.intake import append_offers, correct_roll
 from tallyhouse.plans.setup.registers import register_files_at
 from tallyhouse.schemas import CANDIDATES, VOTERS
@@ -43,8 +44,10 @@ def correct(job: Invocation) -> None:
 
 
 def export(job: Invocation) -> None:
-    """Insert the rows of a data folder's election tables that a database lacks."""
-    job.database(job.arguments.database).copy_from(job.data, job.arguments.only)
+    """Declare the election tables in a database, with their constraints, and insert the valid rows that it lacks."""
+    arguments = job.arguments
+    contents = export_election(job.data, job.database(arguments.database), job.output, arguments.only, arguments.recreate)
+    contents.select("table_name", "stored_rows").distinct().orderBy("table_name").show()
 
 
 def bucket(job: Invocation) -> None:
@@ -54,8 +57,7 @@ def bucket(job: Invocation) -> None:
 
 def poll(job: Invocation) -> None:
     """Rehearse a poll: send a ballot for every voter and record it in a ledger."""
-    arguments = job.arguments
-    ballots = run_poll(job.tables, job.ballots, job.target, arguments.seed, arguments.waves, arguments.pause)
+    ballots = run_poll(job.tables, job.ballots, job.target, job.arguments.seed)
     print(f"{ballots.count()} ballots have been cast")
 
 
@@ -94,12 +96,12 @@ COMMANDS = (
     (enrol, ("--data", *TABLES, "--output")),
     (nominate, ("--data", *TABLES, "--output")),
     (correct, ("--data", *TABLES, "--output")),
-    (export, ("--data", "--database", *DATABASE, "--only")),
+    (export, ("--data", "--database", *DATABASE, "--output", "--only", "--recreate")),
     (bucket, (*TABLES, "--namespace")),
-    (poll, (*TABLES, "--ballots", "--output", "--seed", "--waves", "--pause")),
+    (poll, (*TABLES, "--ballots", "--output", "--seed")),
     (record, (*TABLES, "--ballots", "--output")),
     (replay, (*TABLES, "--ballots")),
-    (snapshot, (*TABLES, "--ballots", "--updates")),
+    (snapshot, (*TABLES, "--ballots", *UPDATE_SINK)),
     (backfill, (*TABLES, "--ballots", "--output")),
     (audit, (*TABLES, "--ballots", "--output")),
 )

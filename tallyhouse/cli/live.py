@@ -1,6 +1,7 @@
 """The commands that run a live job. Each blocks until its stream has ended or is interrupted."""
 
-from tallyhouse.cli.options import PACE, TABLES, Invocation
+from tallyhouse.cli.options import PACE, TABLES, UPDATE_SINK, Invocation
+from tallyhouse.sources.stored_table import save_table
 from tallyhouse.streaming.activity import start_sessions, start_votes_per_minute, start_votes_polled
 from tallyhouse.streaming.alerts import start_alerts
 from tallyhouse.streaming.archive import start_archive
@@ -8,7 +9,9 @@ from tallyhouse.streaming.board import run_election_night, start_board
 from tallyhouse.streaming.confirmations import start_confirmations
 from tallyhouse.streaming.count import start_count
 from tallyhouse.streaming.leaders import start_leaders
-from tallyhouse.streaming.nominations import start_count_with_nominations
+from tallyhouse.streaming.ledger import start_ledger
+from tallyhouse.streaming.nominations import FORM_ORDERS, start_count_with_nominations
+from tallyhouse.streaming.rehearsal import run_rehearsal
 from tallyhouse.streaming.runner import wait_for
 from tallyhouse.streaming.voters import start_single_count, start_turnout
 
@@ -29,10 +32,21 @@ def night(job: Invocation) -> None:
     overview.orderBy(overview.vote_share.desc(), "party_name").show(truncate=False)
 
 
+def rehearse(job: Invocation) -> None:
+    """Set up, poll, count and fill the board, and compare the votes at every stage."""
+    comparison = run_rehearsal(job.data, job.target, job.arguments.seed)
+    save_table(comparison, f"{job.output}/reports/stages").orderBy("constituency_id").show(job.arguments.rows)
+
+
+def follow_ledger(job: Invocation) -> None:
+    """Record ballots in the ledger as they arrive."""
+    wait_for(start_ledger(job.ballots, job.tables, job.target, job.arguments.progress, job.pace))
+
+
 def follow_nominations(job: Invocation) -> None:
-    """Count ballots while following the nominations in candidate_intake."""
-    forms = job.data.stream("candidate_intake", job.pace)
-    wait_for(start_count_with_nominations(job.ballots, forms, job.tables, job.update_sink, job.output, job.pace))
+    """Count ballots while following the nominations in the data folder."""
+    forms, order = job.data.stream(job.arguments.forms, job.pace), FORM_ORDERS[job.arguments.forms]
+    wait_for(start_count_with_nominations(job.ballots, forms, job.tables, job.update_sink, job.output, job.pace, order))
 
 
 def follow_single_count(job: Invocation) -> None:
@@ -84,10 +98,12 @@ _FOLLOW = ("--ballots", "--output", *PACE)
 
 # Each command with its options.
 COMMANDS = (
-    (count, (*TABLES, "--ballots", "--updates", "--progress", *PACE)),
+    (count, (*TABLES, "--ballots", *UPDATE_SINK, "--progress", *PACE)),
     (board, ("--updates", "--output", *PACE)),
     (night, (*TABLES, *_FOLLOW)),
-    (follow_nominations, ("--data", *TABLES, "--updates", *_FOLLOW)),
+    (rehearse, ("--data", "--output", "--seed", "--rows")),
+    (follow_ledger, (*TABLES, "--progress", *_FOLLOW)),
+    (follow_nominations, ("--data", "--forms", *TABLES, *UPDATE_SINK, *_FOLLOW)),
     (follow_single_count, _FOLLOW),
     (follow_leaders, (*TABLES, *_FOLLOW)),
     (follow_turnout, (*TABLES, *_FOLLOW)),

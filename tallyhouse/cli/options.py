@@ -13,6 +13,7 @@ from tallyhouse.plans.setup.field import MAJOR_PARTIES
 from tallyhouse.queries import QUERIES
 from tallyhouse.schemas import ELECTION_TABLES
 from tallyhouse.sources import ConsoleSink, Database, DataFolder, Sink, TableSource, Topic, open_data, open_topic
+from tallyhouse.streaming.nominations import FORM_ORDERS
 
 # The database login comes from the environment, where a list of processes does not show it.
 USER_VARIABLE = "TALLYHOUSE_DB_USER"
@@ -42,7 +43,7 @@ OPTIONS = {
     "--data": _location("FOLDER", "the data folder to read"),
     "--tables": _location("SOURCE", "the election tables: a data folder, a JDBC address or catalog:NAMESPACE"),
     "--ballots": _location("TOPIC", "the ballot topic: a folder or kafka://host:port/name"),
-    "--updates": _location("TOPIC", f"the tally topic: a folder, kafka://host:port/name or, to print, {CONSOLE}"),
+    "--updates": _location("TOPIC", f"the tally topic: a folder, kafka://host:port/name or, for a preview, {CONSOLE}"),
     "--output": _location("FOLDER", "where the job writes; give the same folder again to resume"),
     "--progress": _location("FOLDER", "where the stream saves its progress; give the same folder again to resume"),
     "--database": _location("ADDRESS", "a JDBC address"),
@@ -64,8 +65,12 @@ OPTIONS = {
     },
     "--majors": {"nargs": "*", "default": MAJOR_PARTIES, "metavar": "ID", "help": "the ids of the major parties"},
     "--seed": _number(DEFAULT_SEED, "the seed of random draws"),
-    "--waves": _number(1, "in how many deliveries the voters come"),
-    "--pause": _number(0, "seconds to wait between two waves"),
+    "--forms": {"choices": FORM_ORDERS, "default": "candidate_intake", "help": "the dataset that holds the nominations"},
+    "--recreate": {"action": "store_true", "help": "first drop the five tables from the database, with their rows"},
+    "--preview": _number(ConsoleSink.rows_shown, f"how many updates of each batch {CONSOLE} prints; it keeps none"),
+    "--board": _location("FOLDER", "the output of a board, which may still be running"),
+    "--state": {"metavar": "NAME", "help": "the chosen state (default: list what can be chosen)"},
+    "--constituency": {"metavar": "NAME", "help": "the chosen constituency (default: the whole state)"},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "a name that list-queries prints"},
     "--set": {
         "type": assignment,
@@ -81,6 +86,7 @@ OPTIONS = {
 
 DATABASE = ("--db-schema", "--db-connections")
 TABLES = ("--tables", *DATABASE)
+UPDATE_SINK = ("--updates", "--preview")
 PACE = ("--interval", "--files-per-batch", "--messages-per-batch")
 
 
@@ -114,7 +120,7 @@ class Invocation:
 
     @property
     def update_sink(self) -> Sink:
-        return ConsoleSink() if self.arguments.updates == CONSOLE else self.updates
+        return ConsoleSink(self.arguments.preview) if self.arguments.updates == CONSOLE else self.updates
 
     @property
     def output(self) -> str:

@@ -4,6 +4,7 @@ import inspect
 from collections.abc import Callable, Iterable
 
 from tallyhouse.cli.options import Invocation
+from tallyhouse.plans.board.standings import constituency_menu, ranked_results, standings_table
 from tallyhouse.queries import QUERIES
 from tallyhouse.sources.stored_table import load_table, save_table
 
@@ -31,6 +32,17 @@ def show(job: Invocation) -> None:
     load_table(job.spark, job.arguments.table).show(job.arguments.rows, truncate=False)
 
 
+def results(job: Invocation) -> None:
+    """Print the ranked results of a state or constituency from a board's standings, or list what can be chosen."""
+    state, constituency = job.arguments.state, job.arguments.constituency
+    standings = load_table(job.spark, standings_table(job.spark, job.arguments.board).path)
+    if state is None and constituency is None:
+        shown = constituency_menu(standings).orderBy("state")
+    else:
+        shown = ranked_results(standings, state, constituency).orderBy("place")
+    shown.show(job.arguments.rows, truncate=False)
+
+
 def _defaults(function: Callable) -> dict[str, object]:
     parameters = inspect.signature(function).parameters.values()
     return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
@@ -54,4 +66,5 @@ COMMANDS = (
     (list_queries, ()),
     (query, ("query", "--data", "--set", "--save", "--rows")),
     (show, ("table", "--rows")),
+    (results, ("--board", "--state", "--constituency", "--rows")),
 )

@@ -3,15 +3,16 @@
 Counts are running totals, so the greatest one is the current one, however often or late updates are delivered.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import greatest_first
 from tallyhouse.operators.groups import first_per_group
 from tallyhouse.operators.messages import decode_updates
 from tallyhouse.operators.ordering import with_row_number
+from tallyhouse.schemas import BIGINT, TALLY, record
 from tallyhouse.session import new_work_folder
-from tallyhouse.sources import open_data
+from tallyhouse.sources import StoredTable, open_data
 from tallyhouse.sources.stored_table import save_table
 
 RESULT_COLUMNS = ("constituency_name", "candidate_name", "party_name", "vote_count")
@@ -27,8 +28,18 @@ def standings_of(updates: DataFrame, *tie_break: Column) -> DataFrame:
     return first_per_group(updates, ["candidate_id"], *order)
 
 
-def read_standings(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    """The standings of a data folder's tally topic, with the named fields or all of them."""
+def standings_table(spark: SparkSession, board: str) -> StoredTable:
+    """Each candidate's best update so far, as the live board at ``board`` keeps it."""
+    return StoredTable(spark, f"{board}/standings", record(TALLY, msg_offset=BIGINT), key=["candidate_id"])
+
+
+def read_standings(spark: SparkSession, data_dir: str, *fields: str, board: str | None = None) -> DataFrame:
+    """The standings of a data folder's tally topic, with the named fields or all of them.
+
+    Given a live ``board``, they are those of its last completed refresh, and the topic is not read.
+    """
+    if board is not None:
+        return standings_table(spark, board).read()
     return standings_of(decode_updates(open_data(spark, data_dir).table("tally_messages"), *fields))
 
 
@@ -64,6 +75,28 @@ def ranked_results(standings: DataFrame, state: str, constituency: str | None =
     return ranked.select("place", *RESULT_COLUMNS)
 
 
+def results_of_choices(standings: DataFrame, state: str | None = None, constituency: str | None = None) -> DataFrame:
+    """The ``ranked_results`` of every choice in the ``constituency_menu``, or only of the given one.
+
+    A choice is a ``chosen_state`` with a ``chosen_constituency``, which is null for the whole state.
+    """
+
+    def ranked_by(column: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(column).orderBy(F.desc("vote_count"), "candidate_id"))
+        shown = [place.cast("bigint").alias("place"), "candidate_id", *RESULT_COLUMNS]
+        return standings.dropna(subset=column).select(F.col(column).alias("chosen"), *shown)
+
+    menu = standings.select(F.col("state").alias("chosen_state"), F.col("constituency_name").alias("chosen"))
+    of_seats = menu.dropna().distinct().join(ranked_by("constituency_name"), "chosen")
+    of_seats = of_seats.select("chosen_state", F.col("chosen").alias("chosen_constituency"), *of_seats.columns[2:])
+    results = of_seats.unionByName(ranked_by("state").withColumnRenamed("chosen", "chosen_state"), True)
+    if state is not None:
+        results = results.where(F.col("chosen_state") == state)
+    if state is not None or constituency is not None:
+        results = results.where(F.col("chosen_constituency").eqNullSafe(constituency))
+    return results
+
+
 def latest_votes_per_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tally topic, compacted into a table with one current row per candidate."""
     return save_table(read_standings(spark, data_dir), new_work_folder(spark, "standings"))
@@ -74,18 +107,22 @@ def lead_candidate_per_constituency(spark: SparkSession, data_dir: str) -> DataF
     return leader_table(read_standings(spark, data_dir, "constituency_id", *RESULT_COLUMNS))
 
 
-def constituencies_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def constituencies_by_state(spark: SparkSession, data_dir: str, board: str | None = None) -> DataFrame:
     """The states and constituency names that a viewer can choose from."""
-    return constituency_menu(read_standings(spark, data_dir, "state", "constituency_name"))
+    return constituency_menu(read_standings(spark, data_dir, "state", "constituency_name", board=board))
 
 
-def state_results(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
+def state_results(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, board: str | None = None) -> DataFrame:
     """The ranked results of all candidates in one state."""
-    return ranked_results(read_standings(spark, data_dir, "state", *RESULT_COLUMNS), state)
+    return ranked_results(read_standings(spark, data_dir, "state", *RESULT_COLUMNS, board=board), state)
 
 
 def constituency_results(
-    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, constituency: str = DEFAULT_CONSTITUENCY
+    spark: SparkSession,
+    data_dir: str,
+    state: str = DEFAULT_STATE,
+    constituency: str = DEFAULT_CONSTITUENCY,
+    board: str | None = None,
 ) -> DataFrame:
     """The ranked results of the candidates under one constituency name."""
-    return ranked_results(read_standings(spark, data_dir, "state", *RESULT_COLUMNS), state, constituency)
+    return ranked_results(read_standings(spark, data_dir, "state", *RESULT_COLUMNS, board=board), state, constituency)

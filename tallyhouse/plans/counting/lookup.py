@@ -78,11 +78,10 @@ def candidate_dimension_from_database(
 ) -> DataFrame:
     """The candidate lookup as a database answers it, after the three tables are copied into that database.
 
-    ``url`` is the JDBC address of an empty database. Without one, a stand-in is used that only a local session can
-    see. To read from a database that already holds the tables, give it to ``read_lookup``.
+    ``url`` is a JDBC address; rows that are there already are not copied again. Without one, a stand-in is used that
+    only a local session can see. To read from a database without copying anything, give it to ``read_lookup``.
     """
     source = open_data(spark, data_dir)
     with stand_in_database(spark) if url is None else nullcontext(Database(spark, url, user, password)) as database:
-        for name in LOOKUP_TABLES:
-            database.append(name, source.table(name))
+        database.copy_from(source, LOOKUP_TABLES)
         return materialize(query_lookup(database).drop("party_id", "constituency_id"))

@@ -81,6 +81,11 @@ def voter_pages(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE)
     return with_page(open_data(spark, data_dir).table("voters").select("id", "constituency_id"), page_size)
 
 
+def voters_on_page(spark: SparkSession, data_dir: str, page_number: int = 1, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The voters on one page of the roll, each with their line."""
+    return fetch_page(open_data(spark, data_dir).table("voters"), page_number, page_size)
+
+
 def page_candidate_lists(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """The candidate lists needed for each page of the roll."""
     return lists_per_page(*open_data(spark, data_dir).tables("voters", "candidates"), page_size)

@@ -53,6 +53,7 @@ from tallyhouse.plans.polling.roll import (
     page_candidate_lists,
     roll_size_and_pages,
     voter_pages,
+    voters_on_page,
     voters_without_candidates,
 )
 from tallyhouse.plans.results.seats import certified_results, party_results_by_state, victory_margins
@@ -63,6 +64,7 @@ from tallyhouse.plans.results.turnout import (
     turnout_by_constituency,
 )
 from tallyhouse.plans.setup.election import load_election_tables
+from tallyhouse.plans.setup.export import export_election_to_database
 from tallyhouse.plans.setup.field import assign_candidate_parties, pick_contesting_parties, sample_constituencies
 from tallyhouse.plans.setup.intake import append_candidates, append_voters, upsert_voter_roll
 from tallyhouse.plans.setup.people import flatten_people
@@ -77,11 +79,13 @@ from tallyhouse.plans.setup.violations import (
 from tallyhouse.streaming.activity import stream_polling_sessions, stream_votes_per_minute, stream_votes_polled
 from tallyhouse.streaming.alerts import stream_repeat_voter_alerts
 from tallyhouse.streaming.archive import stream_archive_ballots
-from tallyhouse.streaming.board import election_night_run, refresh_results_board
+from tallyhouse.streaming.board import election_night_run, refresh_results_board, serve_results_from_board
 from tallyhouse.streaming.confirmations import stream_unconfirmed_ballots
 from tallyhouse.streaming.count import live_vote_count
 from tallyhouse.streaming.leaders import stream_constituency_leaders
+from tallyhouse.streaming.ledger import stream_ballots_to_ledger
 from tallyhouse.streaming.nominations import stream_count_with_changing_candidates
+from tallyhouse.streaming.rehearsal import rehearse_election
 from tallyhouse.streaming.voters import stream_one_vote_per_voter, stream_turnout_by_state
 
 QUERIES = {
@@ -96,6 +100,7 @@ QUERIES = {
         append_voters,
         append_candidates,
         upsert_voter_roll,
+        export_election_to_database,
         primary_key_violations,
         not_null_violations,
         length_violations,
@@ -103,6 +108,7 @@ QUERIES = {
         foreign_key_violations,
         roll_size_and_pages,
         voter_pages,
+        voters_on_page,
         page_candidate_lists,
         candidates_by_constituency,
         voters_without_candidates,
@@ -163,7 +169,10 @@ QUERIES = {
         unusual_polling_scores,
         live_vote_count,
         refresh_results_board,
+        serve_results_from_board,
         election_night_run,
+        rehearse_election,
+        stream_ballots_to_ledger,
         stream_count_with_changing_candidates,
         stream_votes_polled,
         stream_votes_per_minute,

@@ -10,11 +10,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.messages import decode_updates
 from tallyhouse.pace import Pace
 from tallyhouse.plans.board.parties import parties_with_most_candidates, party_overview
-from tallyhouse.plans.board.standings import leader_table, standings_of, with_leader_flag
-from tallyhouse.schemas import BIGINT, TALLY, record
+from tallyhouse.plans.board.standings import (
+    leader_table,
+    results_of_choices,
+    standings_of,
+    standings_table,
+    with_leader_flag,
+)
 from tallyhouse.session import new_work_folder, run_together
 from tallyhouse.sources import DataFolder, FolderTopic, StoredTable, TableSource, Topic
-from tallyhouse.sources.stored_table import load_table, save_table
+from tallyhouse.sources.stored_table import load_table
 from tallyhouse.streaming.count import start_count
 from tallyhouse.streaming.runner import start_stateless, wait_for
 
@@ -26,11 +31,6 @@ BOARD_VIEWS = {
 }
 
 
-def standings_table(spark: SparkSession, output: str) -> StoredTable:
-    """Each candidate's best update so far."""
-    return StoredTable(spark, f"{output}/standings", record(TALLY, msg_offset=BIGINT), key=["candidate_id"])
-
-
 def start_board(updates: Topic, output: str, pace: Pace = Pace(), tie_break: Sequence[Column] = ()) -> StreamingQuery:
     """Follow ``updates`` from the earliest, and keep ``standings`` and the ``BOARD_VIEWS`` current in ``output``.
 
@@ -40,9 +40,11 @@ def start_board(updates: Topic, output: str, pace: Pace = Pace(), tie_break: Seq
     """
     usable = decode_updates(updates.stream(pace))
     table = standings_table(usable.sparkSession, output)
+    views: dict[str, StoredTable] = {}
 
     def write_view(name: str, standings: DataFrame, token: str) -> None:
-        save_table(BOARD_VIEWS[name](standings), f"{output}/{name}", token)
+        rows = BOARD_VIEWS[name](standings)
+        views.setdefault(name, StoredTable(table.spark, f"{output}/{name}", rows.schema)).replace(rows, token)
 
     def refresh(fresh: DataFrame, token: str) -> None:
         table.replace(standings_of(table.read().unionByName(fresh), *tie_break), token)
@@ -77,10 +79,29 @@ def run_election_night(
 
 def refresh_results_board(spark: SparkSession, data_dir: str, refreshes: int = 3) -> DataFrame:
     """The stored standings, with leaders marked, after the tally topic is played in over several refreshes."""
+    return with_leader_flag(_filled_board(spark, data_dir, refreshes).drop("msg_offset"))
+
+
+def serve_results_from_board(
+    spark: SparkSession,
+    data_dir: str,
+    board: str | None = None,
+    state: str | None = None,
+    constituency: str | None = None,
+) -> DataFrame:
+    """The ranked results of every choice that a viewer can make, or of one, from a board's stored standings alone.
+
+    The ``board`` may still be running. Without one, a new board is first filled from the tally topic.
+    """
+    standings = _filled_board(spark, data_dir, 1) if board is None else standings_table(spark, board).read()
+    return results_of_choices(standings, state, constituency)
+
+
+def _filled_board(spark: SparkSession, data_dir: str, refreshes: int) -> DataFrame:
     folder = new_work_folder(spark, "board")
     updates, pace = DataFolder(spark, data_dir).topic("tally_messages").replay(refreshes, f"{folder}/replay")
     wait_for(start_board(updates, folder, pace))
-    return with_leader_flag(standings_table(spark, folder).read().drop("msg_offset"))
+    return standings_table(spark, folder).read()
 
 
 def election_night_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -10,20 +11,21 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.functions.times import HOUR
 from tallyhouse.operators.messages import decode_updates
 from tallyhouse.pace import Pace
+from tallyhouse.plans.board.standings import constituencies_by_state, state_results
 from tallyhouse.schemas import MESSAGE
-from tallyhouse.sources import DataFolder, FolderTopic, StoredTable
-from tallyhouse.sources.stored_table import load_table
+from tallyhouse.sources import DataFolder, FolderTopic, StoredTable, stored_table
+from tallyhouse.sources.stored_table import load_table, open_table
 from tallyhouse.streaming.activity import SESSION_GAP, sessions_table, start_sessions
 from tallyhouse.streaming.alerts import alerts_table, start_alerts
 from tallyhouse.streaming.archive import read_archive, start_archive
-from tallyhouse.streaming.board import run_election_night, start_board
+from tallyhouse.streaming.board import run_election_night, serve_results_from_board, start_board
 from tallyhouse.streaming.confirmations import start_confirmations, unconfirmed_table
 from tallyhouse.streaming.count import start_count
 from tallyhouse.streaming.leaders import leaders_table, start_leaders
-from tallyhouse.streaming.nominations import start_count_with_nominations
+from tallyhouse.streaming.nominations import start_count_with_nominations, stream_count_with_changing_candidates
 from tallyhouse.streaming.runner import start_stateless, wait_for
 from tallyhouse.streaming.voters import start_turnout, turnout_table
-from tests.support import SMALL_FIELD, add_file, bag, ballot, candidate, messages, vote, voter, write_folder
+from tests.support import OPENING, SMALL_FIELD, add_file, bag, ballot, candidate, messages, vote, voter, write_folder
 
 LIVE = Pace(interval=0.1)
 
@@ -89,6 +91,33 @@ def test_a_nomination_publishes_the_votes_gathered_so_far(day):
     assert day.last_delivery() == [("Candidate c9", 2)]
     day.add("candidate_intake", candidate("c1", name="Respelt", intake_id=3))
     assert day.last_delivery() == [("Respelt", 1)]
+    impostors = [candidate("c1", "P2", name="Other", intake_id=4), candidate("c1", "P1", "K2", name="Other", intake_id=5)]
+    day.add("candidate_intake", *impostors)
+    day.send(ballot("v5", "c1"))
+    assert day.last_delivery() == [("Respelt", 2)]
+    outcomes = dict(bag(load_table(day.spark, f"{day.output}/nominations"), "intake_id", "outcome").keys())
+    assert outcomes == {1: "loaded", 2: "unknown_parent", 3: "loaded", 4: "existing_id", 5: "existing_id"}
+
+
+def test_the_nomination_feed_takes_effect_in_order_of_arrival(day):
+    later = OPENING + timedelta(minutes=1)
+    feed = [(1, later, "Middle"), (2, later, "Last"), (3, OPENING, "First")]
+    day.add("nomination_feed", *(candidate("c9", form_id=form, arrived_at=time, name=name) for form, time, name in feed))
+    day.send(ballot("v1", "c9"), ballot("v2", "c1"))
+    tally = stream_count_with_changing_candidates(day.spark, day.data.path, forms="nomination_feed")
+    assert bag(tally, "candidate_name", "vote_count") == {("Last", 1): 1, ("Candidate c1", 1): 1}
+
+
+def test_a_running_board_serves_its_last_refresh_and_keeps_a_bounded_number_of_folders(day, monkeypatch):
+    monkeypatch.setattr(stored_table, "KEPT_SUPERSEDED", 1)
+    start_board(day.data.topic("tally_messages"), day.output, LIVE)
+    for votes in range(1, 5):
+        day.send({"candidate_id": "a", "vote_count": votes, "state": "North", "constituency_name": "Hill"}, topic="tally_messages")
+        shown = serve_results_from_board(day.spark, "no topic here", day.output, "North", "Hill")
+        assert bag(shown, "chosen_constituency", "place", "vote_count") == {("Hill", 1, votes): 1}
+    assert len(list(Path(day.output).glob("*/commit=*"))) == 4 * 2
+    assert bag(state_results(day.spark, "no topic here", "North", day.output), "vote_count") == {(4,): 1}
+    assert bag(constituencies_by_state(day.spark, "no topic here", day.output)) == {("North", ("Hill",)): 1}
 
 
 def test_the_board_shows_the_whole_standings_and_ignores_an_empty_refresh(day):
@@ -136,6 +165,8 @@ def test_only_changed_leaders_are_written(day):
     day.send(ballot("v1", "c1"), ballot("v2", "c1"), ballot("v3", "c3"))
     day.send(ballot("v4", "c2"))
     assert bag(table.rows_of(table.commits()[-1]), "constituency_id") == {("K1",): 1}
+    counts = open_table(day.spark, f"{day.output}/counts")
+    assert bag(counts.rows_of(counts.commits()[-1])) == {("c2", 1): 1}
     assert bag(table.read(), "candidate_id", "vote_count", "margin") == {("c1", 2, 1): 1, ("c3", 1, 1): 1}
 
 
@@ -179,6 +210,9 @@ def test_a_ballot_is_listed_until_its_ledger_row_comes(day):
     assert bag(table.read(), "voter_id") == {("late",): 1, ("apart",): 1}
     day.add("votes", vote("late", "c1"), vote("apart", "c1", 61))
     assert bag(table.read(), "voter_id") == {("apart",): 1}
+    day.send(ballot("late", "c1"))
+    day.add("votes", vote("unsent", "c1"))
+    assert [commit.kind for commit in table.commits()] == ["append", "retract"]
 
 
 def test_the_archive_has_a_folder_per_hour_and_keeps_unusable_messages_raw(day):

@@ -1,5 +1,6 @@
 """Every live job reaches the right result although its input comes piecemeal and it stops after every write."""
 
+from functools import partial
 from operator import itemgetter
 from pathlib import Path
 
@@ -7,12 +8,26 @@ import pytest
 
 from tallyhouse.pace import Pace
 from tallyhouse.plans.board.standings import with_leader_flag
-from tallyhouse.schemas import DATASETS
+from tallyhouse.schemas import DATASETS, TALLY
 from tallyhouse.sources import DataFolder, FolderTopic
+from tallyhouse.sources.stored_table import load_table
 from tallyhouse.streaming import activity, alerts, archive, board, confirmations, count, leaders, nominations, voters
+from tallyhouse.streaming.ledger import ledger_with_offsets, start_ledger
+from tallyhouse.streaming.rehearsal import compare_stages, run_rehearsal
 from tallyhouse.streaming.runner import wait_for
 from tests.awkward_election import write_awkward_election
-from tests.support import add_file, assert_matches_sql, read_rows
+from tests.support import (
+    SMALL_FIELD,
+    add_file,
+    assert_matches_sql,
+    bag,
+    ballot,
+    messages,
+    read_rows,
+    vote,
+    voter,
+    write_folder,
+)
 
 PACE = Pace(files_per_batch=1)
 STREAMED = ("ballot_messages", "tally_messages", "votes", "candidate_intake")
@@ -104,3 +119,37 @@ def checks(tmp_path_factory, start_checks, outages):
 @pytest.mark.parametrize("name", [name for name in vars(LiveJobs) if not name.startswith("_")])
 def test_batches_and_restarts_do_not_change_the_result(checks, name):
     checks[name].result()
+
+
+def test_the_live_ledger_accounts_for_every_message_although_it_stops_after_every_write(spark, tmp_path, outages):
+    source = DataFolder(spark, write_awkward_election(tmp_path / "input", seed=5))
+    target = DataFolder(spark, str(tmp_path / "ledger"))
+    for ballots in source.topic("ballot_messages").play_in_order(2, str(tmp_path / "topic")):
+        start = partial(start_ledger, ballots, source, target, str(tmp_path / "progress"))
+        while outages.interrupt(lambda: wait_for(start()), tmp_path / "ledger"):
+            assert not spark.streams.active
+    assert_matches_sql(ledger_with_offsets(source, target), "stream_ballots_to_ledger", source.path)
+    journal = load_table(spark, f"{target.path}/journal/votes")
+    assert bag(journal, "msg_offset") == bag(source.table("ballot_messages"), "msg_offset")
+
+
+def test_a_rehearsal_that_stops_in_every_stage_loses_and_repeats_no_vote(spark, tmp_path, outages):
+    source = DataFolder(spark, write_awkward_election(tmp_path / "input", seed=4))
+    rehearse = partial(run_rehearsal, source, DataFolder(spark, str(tmp_path / "election")))
+    for written in ("parties", "ballot_messages", "tally_messages", "board"):
+        assert outages.interrupt(rehearse, tmp_path / "election" / written)
+    seats = rehearse().collect()
+    assert any(seat.board_votes for seat in seats)
+    for seat in seats:
+        expected = seat.electors if seat.candidate_count else 0
+        assert (seat.ballots_sent, seat.ledger_votes, seat.board_votes, seat.miscounted_candidates) == (*[expected] * 3, 0)
+
+
+def test_comparing_the_stages_shows_a_vote_that_went_to_the_wrong_candidate(spark, tmp_path):
+    datasets = {"voters": [voter("v1")], "votes": [vote("v1", "c1")], "ballot_messages": messages(*[ballot("v1", "c1")] * 2)}
+    election = DataFolder(spark, write_folder(tmp_path, **datasets, **SMALL_FIELD))
+    standings = spark.createDataFrame([{"constituency_id": "K1", "candidate_id": "c2", "vote_count": 3}], TALLY)
+    assert sorted(bag(compare_stages(election, election.table("ballot_messages"), standings))) == [
+        ("K1", "Hill", "North", 1, 2, 2, 1, 3, 2),
+        ("K2", "Dale", "South", 0, 1, 0, 0, 0, 0),
+    ]

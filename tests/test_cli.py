@@ -25,6 +25,8 @@ JOBS = {
     "backfill": (FOLLOW + "/log --tables {data}", "log", 2),
     "audit": (FOLLOW + " --tables {data}", "valid", 2),
     "night": (FOLLOW + " --tables {data}", "board/party_overview", 2),
+    "rehearse": ("--data {data} --output {out}", "reports/accounts", 5),
+    "follow-ledger": (FOLLOW + " --tables {data} --progress {out}/progress", "votes", 3),
     "follow-nominations": (FOLLOW + " --data {data} --tables {data} --updates {out}/topic", "topic", 2),
     "follow-single-count": (FOLLOW, "counts", 1),
     "follow-leaders": (FOLLOW + " --tables {data}", "leaders", 1),
@@ -100,16 +102,22 @@ def test_a_whole_election_from_register_files_to_the_board(spark, run, tmp_path,
     capsys.readouterr()
     run(f"show {tmp_path}/board/leaders")
     assert "|Hill" in capsys.readouterr().out
+    run(f"results --board {tmp_path}/board")
+    assert "|North|[Hill]" in capsys.readouterr().out
+    run(f"results --board {tmp_path}/board --state North")
+    assert capsys.readouterr().out.count("|Hill") == 3
 
 
 def test_the_count_takes_its_names_from_a_database(spark, run, data, tmp_path, monkeypatch, capsys):
     monkeypatch.setenv(USER_VARIABLE, "teller")
     monkeypatch.setenv(PASSWORD_VARIABLE, "made-up")
     with stand_in_database(spark) as database:
-        run(f"export --data {data} --database {database.url} --only candidates parties constituencies")
+        run(f"export --data {data} --database {database.url} --output {tmp_path}/export")
         topics = f"--ballots {data}/ballot_messages.parquet --updates console"
-        run(f"count --tables {database.url} {topics} --progress {tmp_path}")
-    assert '"vote_count":2,"party_name":"Reds"' in capsys.readouterr().out
+        run(f"count --tables {database.url} {topics} --progress {tmp_path}/all")
+        assert '"vote_count":2,"party_name":"Reds"' in capsys.readouterr().out
+        run(f"count --tables {database.url} {topics} --progress {tmp_path}/first --preview 1")
+    assert capsys.readouterr().out.count("vote_count") == 1
 
 
 def test_queries_are_listed_and_take_parameters_from_a_file(run, data, tmp_path, capsys):
