@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import split_hot_keys
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, new_work_folder
+from tallyhouse.sources import folders
 
 _Batches = Iterator[pd.DataFrame]
 
@@ -32,8 +33,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has ``node`` and ``neighbour``, both texts or both whole numbers, and a number ``region`` that is the same
     for all edges of a component. Regions only keep related edges together; the finer they are, the fewer the passes.
     """
-    passes = []
-    edges = materialize(edges.select(*_EDGE))
+    # Unlike a checkpoint, a written table has its true size and not an estimate that every earlier join has multiplied.
+    spark, passes = edges.sparkSession, []
+    edges, folder = edges.select(*_EDGE), new_work_folder(spark, "edges")
+    edges.write.parquet(folder)
+    edges = spark.read.schema(edges.schema).parquet(folder)
     for seed in count():
         memberships = materialize(_memberships(edges, seed))
         passes.append(memberships.where("is_first").select("node", "component"))
@@ -41,6 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if overlaps.isEmpty():
             break
         edges = overlaps.select("region", "piece", "component").distinct().toDF(*_EDGE)
+    folders.remove_own(spark, folder)
     return reduce(_follow, reversed(passes))
 
 
