@@ -66,6 +66,7 @@ class Node:
     key: int
     parent: "Node | None" = None
     tag: str = ""
+    label: str = ""
     is_furniture: bool = False
     # The outermost element around it, or itself, that the page calls its article or its main part.
     scope: "Node | None" = None
@@ -191,7 +192,7 @@ class _PageBuilder:
     def _add_node(self, parent: Node, tag: str, label: str, is_furniture: bool, is_article: bool) -> Node:
         """Containers with the same label are told apart by their order; paragraphs with the same label are not."""
         parent.label_counts[label] = order = parent.label_counts.get(label, 0) + (tag not in _PROSE)
-        node = Node(xxh3_64_intdigest(f"{label} {order}".encode(), parent.key) >> 1, parent, tag, is_furniture)
+        node = Node(xxh3_64_intdigest(f"{label} {order}".encode(), parent.key) >> 1, parent, tag, label, is_furniture)
         node.scope = parent.scope or (node if is_article else None)
         self.nodes.append(node)
         return node

@@ -1,6 +1,6 @@
 """Lexicons of abuse: short given lists, and a way to learn more from labelled texts in any language.
 
-A term is a word, or a stem that ends in an asterisk and stands for every word that starts so.
+A term is a word, or a stem that ends in an asterisk and stands for every longer word that starts so.
 """
 
 from collections.abc import Sequence
@@ -14,10 +14,14 @@ from tallyhouse.llm.words import Words
 
 # Common English insults, swear words and words of violence.
 INSULTS = """
-    bastard* clown clowns coward* creep cretin* disgusting dumb* filth* fool fools freak freaks idiot* imbecil*
-    jerk jerks loser losers moron* pathetic scum scumbag* stupid* trash ugly vermin worthless
+    bastard bastards clown clowns coward cowards creep cretin cretins disgusting dumb dumbass filth filthy fool fools
+    freak freaks idiot idiot* imbecil* jerk jerks loser losers moron moron* pathetic scum scumbag stupid stupid* trash
+    ugly vermin worthless
+    """.split()
+PROFANITY = """
+    arse ass asshol* bitch bitch* bullshit crap crappy damn damned dickhead fuck fuck* motherfuck* piss pissed shit
+    shitty wanker
     """.split()
-PROFANITY = "arse* ass asshole* bitch* bullshit crap crappy damn* dickhead* fuck* motherfuck* piss* shit* wanker*".split()
 THREATS = "choke destroy hurt kill lynch murder punch shoot slaughter stab strangle".split()
 
 # Ways to address the reader in English, German, French and Spanish that are not common words of another of them.
@@ -67,7 +71,7 @@ def matches(spellings: pa.Array, *lexicons: Sequence[str]) -> np.ndarray:
 def all_terms(spellings: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Every term that stands for one of the ``spellings``, after the place of that spelling."""
     lengths = pc.utf8_length(spellings).to_numpy()
-    places = [np.flatnonzero(lengths > 0), *(np.flatnonzero(lengths >= length) for length in _STEM_LENGTHS)]
+    places = [np.flatnonzero(lengths > 0), *(np.flatnonzero(lengths > length) for length in _STEM_LENGTHS)]
     stems = [
         pc.utf8_replace_slice(spellings.take(own), length, 2**31, "*") for own, length in zip(places[1:], _STEM_LENGTHS)
     ]

@@ -78,7 +78,8 @@ class QualityModel:
         weights = np.zeros(2**self.ngrams.bits + 1, np.float32)
         weights[self.features] = self.weights
         owners, features, values = self.ngrams.of(texts)
-        return sigmoid(np.bincount(owners, weights[features] * values, len(texts)) + float(weights[-1]))
+        margins = np.bincount(owners, weights[features] * values, len(texts)) + float(weights[-1])
+        return np.where(np.bincount(owners, minlength=len(texts)) > 0, sigmoid(margins), 0.0)
 
 
 def train_quality_model(
@@ -91,7 +92,7 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn from the texts of at most ``max_examples`` documents whose ``label`` in ``labels`` is 1 (good) or 0.
 
-    Rows with any other label, or a null one, are ignored. Without examples every text scores one half. The model
+    Rows with any other label, or a null one, are ignored. Without examples any words score one half. The model
     has a fixed greatest size and does not depend on how the input is partitioned.
     """
     examples = materialize(labelled_sample(docs, labels, label, max_examples))
@@ -111,7 +112,7 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
     """Add ``score``, the probability that the text is good, and ``predicted``, which is 1 from ``threshold`` on.
 
-    A null or empty text has no n-grams and gets the score of the intercept.
+    A null or blank text has nothing to learn from and scores 0.
     """
 
     def score(texts: pa.Array) -> Columns:

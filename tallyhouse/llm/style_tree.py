@@ -104,13 +104,13 @@ def prune(page: Page, tree: dict[int, float], threshold: float = THRESHOLD) -> s
 
     A node that the tree lacks is peculiar to the page, and so fully important. The importance of a branch is the
     mean over its text. The main node, which has the most important text, is never removed, nor are its ancestors.
+    Where the page shows how far the article around that node reaches, nothing outside it has any importance.
     """
     furniture = _furniture(page)
     own = {node: tree.get(node.key, 1.0) * _unlinked_share(node) for node in page.nodes if node not in furniture}
     main = max(own, key=lambda node: node.characters * (own[node] + 0.1) * (10 if node.scope else 1))
-    spine = set(_lineage(main))
-    if main.scope:
-        own = {node: importance for node, importance in own.items() if node.scope is main.scope}
+    spine = _lineage(main)
+    own = {node: own[node] for node in _article(list(own), spine)}
 
     characters, mass = Counter(), Counter()
     for node in reversed(own):
@@ -139,6 +139,32 @@ def _lineage(node: Node | None) -> list[Node]:
     return nodes
 
 
+def _has_title(node: Node) -> bool:
+    return node.tag == "h1" or "h1" in node.style
+
+
+def _article(nodes: list[Node], spine: list[Node]) -> list[Node]:
+    """Those ``nodes`` that lie in the article around the main node, whose lineage is the ``spine``.
+
+    The article is the nearest element that says so itself, or that also holds a title and has no sibling like it.
+    """
+    with_title = set()
+    for node in reversed(nodes):
+        if _has_title(node) or node in with_title:
+            with_title.update((node, node.parent))
+
+    def is_whole(node: Node) -> bool:
+        return not node.parent or (node in with_title and (node.label == "div" or node.parent.label_counts[node.label] == 1))
+
+    scope = spine[0].scope
+    top = next((node for node in spine if node.tag == "article"), None)
+    inside = {top or next(node for node in spine if node is scope or is_whole(node))}
+    for node in nodes:
+        if node.parent in inside:
+            inside.add(node)
+    return [node for node in nodes if node in inside]
+
+
 def _furniture(page: Page) -> set[Node]:
     """The nodes within an element that is marked as furniture, unless that element wraps the page's article.
 
@@ -150,7 +176,7 @@ def _furniture(page: Page) -> set[Node]:
         characters[node.parent] += characters[node]
         if node.tag == "main" or node in with_main:
             with_main.add(node.parent)
-        if "h1" in node.style or node.tag == "h1" or node in with_title:
+        if _has_title(node) or node in with_title:
             with_title.update((node, node.parent))
 
     furniture = set()

@@ -66,13 +66,13 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, most: int, *identity: str) -> DataFrame:
-    """The ``most`` rows with the smallest draws, or all rows if there are no more.
+    """One row for each of the ``most`` identities with the smallest draws, or for all if there are no more.
 
     Rows whose draw is far too large are left at the scan, so the sort sees about twice the sample.
     """
     draw = unit_draw(F.lit("sample"), *identity)
     share = (2 * most + 100) / max(rows.count(), 1)
-    return rows.where(draw <= share).orderBy(draw).limit(most)
+    return rows.where(draw <= share).dropDuplicates(list(identity)).orderBy(draw).limit(most)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:

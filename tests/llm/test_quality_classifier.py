@@ -60,7 +60,7 @@ def test_odd_texts_repeated_rows_clashing_columns_and_empty_tables(spark, corpus
     scored = score_quality(with_clashing_columns(docs, "score", "label"), model)
     scores = bag(scored, "text", "score")
     assert set(scores.values()) == {2} and all(0 <= score <= 1 for _, score in scores)
-    assert dict(scores.keys())[None] == dict(scores.keys())[""] < 0.7 < dict(scores.keys())[texts[-1]]
+    assert dict(scores.keys())[None] == dict(scores.keys())[""] == 0 < 0.7 < dict(scores.keys())[texts[-1]]
     assert_passed_through(scored, "label")
     assert score_quality(docs.limit(0), model).collect() == []
     untrained = train_quality_model(docs.limit(0), corpus[1])

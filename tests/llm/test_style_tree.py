@@ -69,6 +69,8 @@ def test_an_article_that_a_site_repeats_is_not_lost(spark):
         ("<div><a href=/>Home</a> <a href=/a>About</a></div><div>Read <a href=/b>this</a> story.</div>", "Read this story."),
         ("<form><div class='has-sidebar'><h1>Title</h1><p>Text</p></div></form>", "Title\nText"),
         ("<div>A long unmarked notice</div><article><header><h1>Title</h1>By A</header><p>Text</article>", "Title\nText"),
+        ("<div><h1>Title</h1><p>The story</div><div><p>A reader</div>", "Title\nThe story"),
+        ("<section><h1>Title</h1><p>The story</section><section><p>goes on</section>", "Title\nThe story\ngoes on"),
         ("<nav>only furniture</nav>", ""),
         ("<p>cut<a href='short", "cut"),
         ("&#" + "9" * 5000 + ";", "�"),
