@@ -8,11 +8,11 @@ An n-gram stands for itself as a 64-bit hash. Two documents of 20,000 words each
 chance of 1 in 10^10.
 """
 
+import itertools
 import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tallyhouse.llm.arrays import from_blobs, offsets_of, owners_of, ranges, runs_of, to_blobs, to_lists
+from tallyhouse.llm.arrays import from_blobs, offsets_of, ranges, runs_of, to_blobs, to_lists
 from tallyhouse.llm.tasks import Columns, map_text_chunks, per_cogroup, per_group
 from tallyhouse.llm.words import extend_hashes, ngram_hashes, split_words
 from tallyhouse.session import shuffle_partitions
 
-# A task holds about this many entries of the matrix.
+# A task holds about this many entries of the matrix. A small matrix is cut finer, but not into blocks of only a few.
 ENTRIES_PER_BLOCK = 2_000_000
+_FEW_ENTRIES = 10_000
 
 # Columns that a sample shows this often are hot. The sample only steers the work and cannot change a result.
 HOT_SAMPLE_FRACTION = 0.01
@@ -55,7 +56,7 @@ class Shingling:
         hashes, word_offsets = words.hashes(), offsets_of(words.counts)
         grams, _ = ngram_hashes(hashes, words.owners, self.width)
         gram_offsets = offsets_of(np.maximum(words.counts - self.width + 1, 0))
-        sets = [_distinct(grams[start:stop]) for start, stop in pairwise(gram_offsets.tolist())]
+        sets = [_distinct(grams[start:stop]) for start, stop in itertools.pairwise(gram_offsets.tolist())]
         for text in np.flatnonzero((words.counts > 0) & (words.counts < self.width)):
             sets[text] = reduce(extend_hashes, hashes[word_offsets[text] : word_offsets[text + 1], None])
         return sets
@@ -78,8 +79,8 @@ def shared_rows(texts: DataFrame, sets: DataFrame, shingling: Shingling, thresho
     """
     spark = texts.sparkSession
     entries = sets.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 0
-    blocks = max(math.ceil(entries / ENTRIES_PER_BLOCK), min(shuffle_partitions(spark), entries // 10_000), 1)
-    hot = spark.sparkContext.broadcast(_hot_columns(texts, shingling))
+    blocks = _prime_from(1 + max(entries // ENTRIES_PER_BLOCK, min(shuffle_partitions(spark), entries // _FEW_ENTRIES)))
+    hot = spark.sparkContext.broadcast(_hot_columns(texts, shingling, entries))
 
     def deal(chunk: pa.Array, rows: pa.Array) -> Columns:
         return _column_cells(rows.to_numpy(), shingling.sets(chunk), hot.value, blocks)
@@ -102,22 +103,28 @@ def _distinct(hashes: np.ndarray) -> np.ndarray:
     return np.delete(hashes, np.flatnonzero(repeats)) if repeats.any() else hashes
 
 
-def _hot_columns(texts: DataFrame, shingling: Shingling) -> pd.Series:
-    """The heights of the hot columns by hash. Any other column is low, or holds less than a millionth of all entries."""
+def _prime_from(least: int) -> int:
+    """With a prime number of blocks, rows whose numbers go up in even steps are still spread over all of them."""
+    return next(n for n in itertools.count(least) if all(n % divisor for divisor in range(2, math.isqrt(n) + 1)))
+
+
+def _hot_columns(texts: DataFrame, shingling: Shingling, entries: int) -> pd.Series:
+    """The heights of the hot columns by hash. Any other is low, or holds less than a millionth of the ``entries``."""
 
     def count(chunk: pa.Array) -> Columns:
         hashes, sightings = np.unique(np.concatenate(shingling.sets(chunk)), return_counts=True)
         return {"hash": hashes.view(np.int64), "sightings": sightings}
 
     sample = map_text_chunks(texts.sample(HOT_SAMPLE_FRACTION, seed=0), "text", count, "hash long, sightings long")
-    seen = sample.groupBy("hash").agg(F.sum("sightings").alias("sightings")).where(F.col("sightings") >= HOT_SIGHTINGS)
+    least = max(HOT_SIGHTINGS, entries * HOT_SAMPLE_FRACTION / MOST_HOT_COLUMNS)
+    seen = sample.groupBy("hash").agg(F.sum("sightings").alias("sightings")).where(F.col("sightings") >= least)
     hottest = seen.orderBy(F.desc("sightings"), "hash").limit(MOST_HOT_COLUMNS).toArrow()
     heights = _HOT_HEIGHT + np.minimum(hottest["sightings"].to_numpy(), _HOT_HEIGHT - 1)
     return pd.Series(heights, hottest["hash"].to_numpy().view(np.uint64))
 
 
 def _column_cells(rows: np.ndarray, sets: list[np.ndarray], hot: pd.Series, blocks: int) -> Columns:
-    """Deal the entries of some rows to the blocks of their columns. Those of a hot column are spread over all blocks."""
+    """Deal the entries of some rows to the blocks of their columns. A hot column is spread over all blocks."""
     rows, hashes = np.repeat(rows, [len(grams) for grams in sets]), np.concatenate(sets)
     salt = np.where(hot.index.get_indexer(hashes) >= 0, rows, 0).view(np.uint64)
     return _cells((hashes + salt) % np.uint64(blocks), rows, hashes=hashes)

@@ -2,88 +2,96 @@
 
 1. Equal sets become one row.
 2. Columns with one entry are dropped, and so are the rows that are left with less than the overlap that their own
-   size demands (see ``incidence``). That removes documents which share nothing but boilerplate.
-3. The other rows are sorted so that near copies lie together, and cut into blocks of bounded size.
-4. A tile is the product of two blocks. Beside the diagonal, it holds only the rows whose prefix meets a prefix in the
-   other block, among rows of a fitting size. Nearly all such tiles are empty and are never formed.
-5. Each tile accumulates its overlaps and keeps the pairs that reach the bound which follows from their sizes.
+   size demands (``incidence``). That removes documents which share nothing but boilerplate.
+3. The other rows are cut into blocks of bounded size, and pairs of blocks into tiles (``tiles``).
+4. Each tile accumulates its overlaps and keeps the pairs that reach the bound which follows from their sizes
+   (``tile_product``).
 
 All bounds are exact, so no link is lost. No task holds more than two blocks, however large a group of copies is.
 """
 
-from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tallyhouse.llm import tiles
 from tallyhouse.llm.incidence import Shingling, shared_rows
-from tallyhouse.llm.tables import attach, unused_name, whole_text
-from tallyhouse.llm.tasks import Columns, map_batches, per_group, runs_within, with_text_fields
-from tallyhouse.llm.tile_product import tile_pairs, tile_summary
+from tallyhouse.llm.tables import attach, unused_name
+from tallyhouse.llm.tasks import with_text_fields
+from tallyhouse.llm.tile_product import PAIRS, SUMMARY, tile_pairs, tile_summary
 from tallyhouse.operators.components import connected_components
 from tallyhouse.session import materialize, overridden
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
-# A block ends at whichever limit it reaches first.
-BLOCK_ROWS = 512
-BLOCK_ENTRIES = 2**18
+# If more rows than this might all be near copies of each other, they are first connected along a chain of tiles.
+CHAINED_FROM_ROWS = 10_000
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """The outcome of ``jaccard_join``, to be read as classes or as pairs."""
+    """The outcome of ``jaccard_join``, to be read as classes, as numbers of links or as pairs."""
 
+    # Every input row under its ``own`` number, with the ``row`` of the matrix that stands for its set.
     _members: DataFrame
-    _tiles: DataFrame
+    _rows: DataFrame
     _threshold: Fraction
 
     def classes(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
-
-        The component is the least id that links lead to, the row's own included. ``n_links`` counts the other input
-        rows that it links with directly.
-        """
-        summaries = materialize(self._multiply(tile_summary, "row long, root long, links long"))
-        edges = summaries.where(F.col("row") != F.col("root")).select(F.lit(0).cast("long"), "row", "root")
-        components = connected_components(edges.toDF("region", "node", "neighbour")).toDF("row", "component")
-        linked = components.join(summaries.groupBy("row").agg(F.sum("links").alias("links")), "row")
-
-        members = attach(self._members, linked, ["row"])
-        named = members.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("doc_id").alias("least"))
-        return attach(members, named, ["component"]).select(
-            "doc_id",
-            F.col("size").cast("long").alias("n_shingles"),
-            F.coalesce("least", "representative_id").alias("component_id"),
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        """Per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that its links lead to."""
+        return self._classed.select(
+            "doc_id", F.col("size").cast("long").alias("n_shingles"), F.col("first.doc_id").alias("component_id")
         )
 
+    def link_counts(self) -> DataFrame:
+        """Per input row: ``doc_id`` and ``n_links``, the number of other input rows that it links with directly."""
+        totals = self._tiling.multiply(tile_summary, SUMMARY).groupBy("row").agg(F.sum("links").alias("links"))
+        links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+        return attach(self._members, totals, ["row"]).select("doc_id", links.alias("n_links"))
+
     def membership(self) -> DataFrame:
         """Per input row: ``doc_id`` and ``representative_id``, the least id with the same non-empty set."""
-        return self._members.select("doc_id", "representative_id")
+        return self._members.select("doc_id", F.col("first.doc_id").alias("representative_id"))
 
     def pairs(self) -> DataFrame:
         """Every link between representatives: ``left_id`` below ``right_id``, ``overlap`` and ``similarity``."""
-        pairs = materialize(self._multiply(tile_pairs, "row long, other long, overlap long, similarity double"))
-        names = self._members.where(F.col("row").isNotNull()).select("row", "representative_id").distinct()
+        pairs = materialize(self._tiling.multiply(tile_pairs, PAIRS))
+        names = self._members.select("row", "first").distinct()
         named = attach(attach(pairs, names.toDF("row", "one"), ["row"]), names.toDF("other", "two"), ["other"])
-        return named.select(
-            F.least("one", "two").alias("left_id"), F.greatest("one", "two").alias("right_id"), "overlap", "similarity"
-        )
+        left, right = F.least("one", "two")["doc_id"], F.greatest("one", "two")["doc_id"]
+        return named.select(left.alias("left_id"), right.alias("right_id"), "overlap", "similarity")
 
-    def _multiply(self, product: Callable[..., Columns], fields: str) -> DataFrame:
-        step = partial(product, threshold=self._threshold)
-        return self._tiles.groupBy("left", "right").applyInArrow(*per_group(self._tiles.sparkSession, step, fields))
+    @cached_property
+    def _tiling(self) -> tiles.Tiling:
+        return tiles.Tiling(self._rows.withColumn("group", F.lit(None).cast("long")), self._threshold)
+
+    @cached_property
+    def _classed(self) -> DataFrame:
+        """The members, each with the ``first`` member of its class."""
+        members = attach(self._members, self._components(), ["row"])
+        firsts = members.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("first").alias("least"))
+        return attach(members, firsts, ["component"]).withColumn("first", F.coalesce("least", "first"))
+
+    def _components(self) -> DataFrame:
+        """Each linked ``row`` and its ``component``.
+
+        The links of a large group of near copies grow with the square of its size, but a few of them connect it. So
+        those are found first, and rows that they have connected are then not compared with each other.
+        """
+        if self._tiling.most_rows_that_meet() <= CHAINED_FROM_ROWS:
+            return _components_of(self._tiling.multiply(tile_summary, SUMMARY))
+        chained = materialize(_components_of(self._tiling.multiply_neighbours(tile_summary, SUMMARY)))
+        large = chained.groupBy("component").count().where(F.col("count") >= tiles.BLOCK_ROWS)
+        groups = attach(chained, large, ["component"]).dropna().select("row", F.col("component").alias("group"))
+        rest = tiles.Tiling(attach(self._rows, groups, ["row"]), self._threshold).multiply(tile_summary, SUMMARY)
+        return _components_of(rest.select("row", "root").union(chained))
 
 
 def jaccard_join(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS) -> JaccardJoin:
@@ -91,114 +99,61 @@ def jaccard_join(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: i
 
     Only ``doc_id`` and ``text`` are read. Words are split at ASCII white space, with A-Z in lower case. A text with
     fewer than ``shingle_words`` words has one n-gram; a null or blank text has none and links with nothing. Every row
-    counts on its own, so repeated rows link with each other. A row with a null id links like any other, but never
-    names its class. The threshold is read as a fraction, so a pair that lies exactly on it is linked.
+    counts on its own, so repeated rows link with each other. A null id links like any other and sorts last. The
+    threshold is read as a fraction, so a pair that lies exactly on it is linked.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must be above 0 and at most 1, and an n-gram needs a word")
-    bound, shingling = Fraction(threshold).limit_denominator(10**6), Shingling(shingle_words)
-    texts = docs.select("doc_id", "text", _row_number(docs).alias("row"))
-    profiles = materialize(with_text_fields(texts, "text", shingling.profile, "size int, fingerprint binary").drop("text"))
-    sets = materialize(
-        profiles.where(F.col("size") > 0)
-        .groupBy("fingerprint", "size")
-        .agg(F.min("row").alias("row"), F.count("*").alias("copies"), F.min("doc_id").alias("representative_id"))
-    )
-    # Dealing out the whole matrix is by far the largest shuffle, and is not needed once its result is safe.
-    with overridden(docs.sparkSession, _RELEASE_SHUFFLES):
-        rows = materialize(shared_rows(texts, sets, shingling, bound))
-    return JaccardJoin(_members(profiles, sets), _tiles(_in_blocks(rows), bound), bound)
+    return _join(docs, F.col("doc_id").cast("long") if _has_key(docs) else _content_key(), threshold, shingle_words)
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Keep one row of every class of ``jaccard_join``: the one with the least ``doc_id``.
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
+    """Keep one row of every class of ``jaccard_join``, one with the least ``doc_id``, with all its columns.
 
-    Rows are told apart by id. Of the rows that repeat an id only the one with the least text is considered, and rows
-    without an id are dropped.
+    Texts without words are each a class of their own and stay, but rows that are equal in id and text never do.
     """
-    docs = _one_row_per_id(docs)
-    classes = jaccard_join(docs, threshold, shingle_words).classes()
-    is_copy = unused_name(docs, "is_copy")
-    copies = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id", F.lit(True).alias(is_copy))
-    return attach(docs, copies, ["doc_id"]).where(F.col(is_copy).isNull()).drop(is_copy)
-
+    own, is_copy, has_key = unused_name(docs, "own"), unused_name(docs, "is_copy"), _has_key(docs)
+    number = F.col("doc_id").cast("long") if has_key else _content_key()
+    classed = _join(docs, number, threshold, shingle_words)._classed
+    copies = classed.where(F.col("own") != F.col("first.own")).select("own", F.lit(True)).distinct().toDF(own, is_copy)
+    kept = attach(docs.withColumn(own, number), copies, [own]).where(F.col(is_copy).isNull())
+    return (kept if has_key else kept.dropDuplicates([own])).drop(own, is_copy)
 
-def _repeated_ids(docs: DataFrame) -> DataFrame:
-    return docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
 
+def _has_key(docs: DataFrame) -> bool:
+    """Whether ``doc_id`` can number the rows of the matrix, which packs much better than a hash."""
+    if not isinstance(docs.select("doc_id").schema[0].dataType, IntegralType):
+        return False
+    return docs.groupBy("doc_id").count().where((F.col("count") > 1) | F.col("doc_id").isNull()).isEmpty()
 
-def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    docs = docs.where(F.col("doc_id").isNotNull())
-    if _repeated_ids(docs).isEmpty():
-        return docs
-    return docs.groupBy("doc_id").agg(F.min_by(F.struct("*"), whole_text("text")).alias("first")).select("first.*")
 
-
-def _row_number(docs: DataFrame) -> Column:
-    """What names a row of the matrix: the id if it is a proper key, which packs best, or else a hash of id and text."""
-    ids = docs.select("doc_id")
-    is_number = isinstance(ids.schema[0].dataType, IntegralType)
-    if is_number and _repeated_ids(ids).union(ids.where(F.col("doc_id").isNull())).isEmpty():
-        return F.col("doc_id").cast("long")
+def _content_key() -> Column:
     return F.xxhash64("doc_id", F.col("doc_id").isNull(), "text")
 
 
-def _members(profiles: DataFrame, sets: DataFrame) -> DataFrame:
-    """Every input row with the ``row`` that stands for its set, which is null for the empty set."""
-    copied = sets.where(F.col("copies") > 1).select("fingerprint", F.col("row").alias("first"), "copies", "representative_id")
-    return attach(profiles, copied, ["fingerprint"]).select(
-        "doc_id",
-        "size",
-        F.when(F.col("size") > 0, F.coalesce("first", "row")).alias("row"),
-        F.coalesce("copies", F.lit(1)).alias("copies"),
-        F.coalesce("representative_id", "doc_id").alias("representative_id"),
+def _join(docs: DataFrame, number: Column, threshold: float, shingle_words: int) -> JaccardJoin:
+    if not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("the threshold must be above 0 and at most 1, and an n-gram needs a word")
+    bound, shingling = Fraction(threshold).limit_denominator(10**6), Shingling(shingle_words)
+    texts = docs.select("doc_id", "text", number.alias("own"))
+    profiles = with_text_fields(texts, "text", shingling.profile, "size int, fingerprint binary")
+    profiles = materialize(profiles.drop("text"))
+
+    name = F.struct(F.col("doc_id").isNull().alias("is_null"), "doc_id", "own")
+    sets = profiles.where(F.col("size") > 0).groupBy("fingerprint", "size")
+    sets = materialize(sets.agg(F.min(name).alias("first"), F.count("*").alias("copies")))
+    members = attach(profiles, sets.where(F.col("copies") > 1).drop("size"), ["fingerprint"]).withColumns(
+        {"first": F.coalesce("first", name), "copies": F.coalesce("copies", F.lit(1))}
     )
 
+    row = F.col("first.own")
+    texts, sets = texts.withColumnRenamed("own", "row"), sets.withColumn("row", row)
+    # Dealing out the whole matrix is by far the largest shuffle, and is not needed once its result is safe.
+    with overridden(docs.sparkSession, _RELEASE_SHUFFLES):
+        rows = materialize(shared_rows(texts, sets, shingling, bound))
+    return JaccardJoin(members.withColumn("row", row), rows, bound)
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
-    """Add a ``block``, which is named after its first row."""
-    least_weight, limit = BLOCK_ENTRIES // BLOCK_ROWS, BLOCK_ENTRIES
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for run in runs_within(np.maximum(pc.list_value_length(batch["columns"]), least_weight), limit):
-                block = {name: batch[name][run] for name in batch.schema.names}
-                yield {**block, "block": pa.repeat(block["row"][0], len(block["row"]))}
-
-    order = ("anchor", "size", "row")
-    laid_out = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("anchor")
-    return materialize(map_batches(laid_out, cut, f"block long, {laid_out.schema.toDDL()}"))
-
-
-def _tiles(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every row once for each tile that needs it. A tile is named by its ``left`` and ``right`` block."""
-    prefixes = rows.select("block", "row", "size", F.explode(F.slice("columns", 1, F.col("prefix"))).alias("column"))
-    postings = prefixes.groupBy("column", "block").agg(
-        F.sort_array(F.collect_list("row")).alias("rows"), F.min("size").alias("least"), F.max("size").alias("most")
-    )
-    # A column has at most one posting per block, and the columns that stay within one block need no other tile.
-    crossing = postings.withColumn("blocks", F.count("*").over(Window.partitionBy("column"))).where(F.col("blocks") > 1)
-    crossing = materialize(crossing)
-    others = crossing.select("column", "block", "least", "most").toDF("column", "other", "other_least", "other_most")
-
-    def fits(smaller: str, larger: str) -> Column:
-        return F.col(smaller).cast("long") * threshold.denominator >= F.col(larger).cast("long") * threshold.numerator
 
-    meetings = crossing.join(others, "column").where(
-        (F.col("block") != F.col("other")) & fits("most", "other_least") & fits("other_most", "least")
-    )
-    visits = (
-        meetings.groupBy("block", "other")
-        .agg(F.array_distinct(F.flatten(F.collect_set("rows"))).alias("rows"))
-        .select(F.explode("rows").alias("row"), "other")
-    )
-    placed = rows.withColumn("other", F.col("block")).unionByName(rows.join(visits, "row"))
-    return placed.select(
-        F.least("block", "other").alias("left"),
-        F.greatest("block", "other").alias("right"),
-        (F.col("block") > F.col("other")).alias("is_right"),
-        "row",
-        "size",
-        "copies",
-        "columns",
-    )
+def _components_of(summaries: DataFrame) -> DataFrame:
+    edges = summaries.where(F.col("row") != F.col("root")).select(F.lit(0).cast("long"), "row", "root").distinct()
+    return connected_components(edges.toDF("region", "node", "neighbour")).toDF("row", "component")

@@ -21,7 +21,4 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT reached.one, other FROM reached JOIN links ON links.one = reaches
 )
-SELECT doc_id, size AS n_shingles,
-       (SELECT min(reaches) FROM reached WHERE one = doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
-FROM sizes
+SELECT doc_id, size AS n_shingles, (SELECT min(reaches) FROM reached WHERE one = doc_id) AS component_id FROM sizes

@@ -85,7 +85,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near copies, by the Jaccard similarity of five-word shingles, and its links."""
+    """Each document's class of near copies, by the Jaccard similarity of five-word shingles."""
     return jaccard_join(read_corpus_table(spark, data_dir, "documents")).classes()
 
 

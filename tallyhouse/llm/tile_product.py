@@ -10,6 +10,9 @@ import pyarrow as pa
 from tallyhouse.llm.arrays import from_lists, offsets_of, owners_of, ranges
 from tallyhouse.llm.tasks import Columns, runs_within
 
+PAIRS = "row long, other long, overlap long, similarity double"
+SUMMARY = "row long, root long, links long"
+
 # A column that adds to more than this share of a tile is cheaper to multiply as a dense vector.
 _DENSE_SHARE = 1 / 256
 _DENSE_COLUMNS_AT_ONCE = 4096

@@ -5,9 +5,8 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from tallyhouse.llm import incidence, tables
+from tallyhouse.llm import incidence, tables, tiles
 from tallyhouse.llm import jaccard_join as join_module
 from tallyhouse.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tallyhouse.llm.tile_product import Block, overlaps
@@ -23,8 +22,8 @@ def shingles(text: str | None, width: int) -> frozenset:
     return frozenset(tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words))))
 
 
-def compared_by_hand(texts: list[str | None], threshold: Fraction, width: int) -> tuple[dict, dict]:
-    """The classes, and the links between the first documents of distinct sets."""
+def compared_by_hand(texts: list[str | None], threshold: Fraction, width: int) -> tuple[dict, dict, dict]:
+    """The classes, the numbers of links, and the links between the first documents of distinct sets."""
     sets = [shingles(text, width) for text in texts]
     links = [
         (one, other)
@@ -36,9 +35,10 @@ def compared_by_hand(texts: list[str | None], threshold: Fraction, width: int) -
         for one, other in links:
             least[one] = least[other] = min(least[one], least[other])
     degrees = np.bincount(np.ravel(links), minlength=len(sets))
-    classes = {(row, len(own), least[row], degrees[row]): 1 for row, own in enumerate(sets)}
+    classes = {(row, len(own), least[row]): 1 for row, own in enumerate(sets)}
     firsts = {sets.index(own) for own in sets}
-    return classes, {(one, other, len(sets[one] & sets[other])): 1 for one, other in links if {one, other} <= firsts}
+    pairs = {(one, other, len(sets[one] & sets[other])): 1 for one, other in links if {one, other} <= firsts}
+    return classes, dict.fromkeys(enumerate(degrees), 1), pairs
 
 
 def corpus_with_copies() -> list[str | None]:
@@ -67,14 +67,16 @@ def test_the_join_equals_comparing_all_pairs(spark, monkeypatch, threshold, widt
     if as_if_large:
         monkeypatch.setattr(incidence, "ENTRIES_PER_BLOCK", 3000)
         monkeypatch.setattr(incidence, "HOT_SAMPLE_FRACTION", 0.5)
-        monkeypatch.setattr(join_module, "BLOCK_ROWS", 16)
-        monkeypatch.setattr(join_module, "BLOCK_ENTRIES", 2048)
+        monkeypatch.setattr(tiles, "BLOCK_ROWS", 16)
+        monkeypatch.setattr(tiles, "BLOCK_ENTRIES", 2048)
+        monkeypatch.setattr(join_module, "CHAINED_FROM_ROWS", 30)
         monkeypatch.setattr(tables, "BROADCAST_BYTES", -1)
     texts = corpus_with_copies()
-    classes, pairs = compared_by_hand(texts, Fraction(str(threshold)), width)
+    classes, link_counts, pairs = compared_by_hand(texts, Fraction(str(threshold)), width)
     with overridden(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "3"} if as_if_large else {}):
         joined = jaccard_join(documents(spark, texts), threshold, width)
         assert bag(joined.classes()) == classes
+        assert bag(joined.link_counts()) == link_counts
         assert bag(joined.pairs(), "left_id", "right_id", "overlap") == pairs
 
 
@@ -94,14 +96,16 @@ def test_the_sparse_product_equals_the_dense_one(density):
 def test_null_and_repeated_ids_count_as_rows_of_their_own(spark):
     text, other = (prose(random.Random(seed), 60) for seed in (1, 2))
     rows = [(None, text), (4, text + " more"), (4, text + " more"), (4, other), (9, other + " too"), (None, None)]
-    docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"), "row", "size", "is_copy")
-    classes = bag(jaccard_join(docs).classes(), "doc_id", "component_id", "n_links")
-    assert classes == {(None, 4, 2): 1, (4, 4, 2): 2, (4, 4, 1): 1, (9, 4, 1): 1, (None, None, 0): 1}
-
-    kept = drop_near_duplicates(docs.where(F.col("text") != other))
-    assert bag(kept, "doc_id", "text") == {(4, text + " more"): 1, (9, other + " too"): 1}
+    names = ("row", "own", "size", "first", "is_copy")
+    docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"), *names)
+    joined = jaccard_join(docs)
+    assert bag(joined.classes(), "doc_id", "component_id") == {(None, 4): 1, (4, 4): 3, (9, 4): 1, (None, None): 1}
+    assert bag(joined.link_counts()) == {(None, 2): 1, (4, 2): 2, (4, 1): 1, (9, 1): 1, (None, 0): 1}
+
+    kept = drop_near_duplicates(docs)
+    assert bag(kept, "doc_id", "text") == {(4, text + " more"): 1, (4, other): 1, (None, None): 1}
     assert kept.columns == docs.columns
-    assert_passed_through(kept, "row", "size", "is_copy")
+    assert_passed_through(kept, *names)
 
 
 def test_empty_tables_and_tables_without_words(spark):
