@@ -41,7 +41,9 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 def to_blobs(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Each list as its raw bytes, which Spark moves much faster than an array."""
     offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(values.tobytes())])
+    return pa.Array.from_buffers(
+        pa.binary(), len(lengths), [None, offsets.buffers()[1], pa.py_buffer(values.tobytes())]
+    )
 
 
 def from_blobs(blobs: pa.Array | pa.ChunkedArray, dtype: np.dtype | type | str) -> np.ndarray:

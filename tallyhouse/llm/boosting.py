@@ -25,7 +25,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Trees:
-    """Complete binary trees, a row for each. The children of node ``i`` are ``2i + 1`` and, above the cut, ``2i + 2``."""
+    """Complete binary trees, a row for each. Node ``i`` leads to ``2i + 1`` or, above its cut, to ``2i + 2``."""
 
     base: float
     features: np.ndarray
@@ -100,7 +100,7 @@ def _borders(values: np.ndarray) -> np.ndarray:
 def _best_splits(
     bins: np.ndarray, nodes: np.ndarray, width: int, gradients: np.ndarray, curvatures: np.ndarray, boosting: Boosting
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each of the ``width`` nodes of a level, a feature and the last bin that goes left; all do if nothing gains."""
+    """For each of a level's ``width`` nodes, a feature and the last bin that goes left; all do if nothing gains."""
     shape = (width, bins.shape[1], _BINS)
     cells = ((nodes[:, None] * shape[1] + np.arange(shape[1])) * _BINS + bins).ravel()
 

@@ -149,7 +149,9 @@ class _PageBuilder:
     def open(self, tag: str, attributes: str) -> None:
         if tag == "br":
             # One line break is a space, and two in a row part paragraphs.
-            self.end_block() if self.after_break else self.pieces.append(" ")
+            if self.after_break:
+                self.end_block()
+            self.pieces.append(" ")
             self.after_break = True
             return
         label, is_furniture, is_article = _read_tag(tag, attributes)

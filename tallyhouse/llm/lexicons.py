@@ -121,5 +121,7 @@ def learn_lexicons(
             break
         core.append(candidates[best])
         unexplained[texts[terms == best]] *= _DISCOUNT
-        is_open &= ~(np.strings.startswith(openings, openings[best]) | np.strings.startswith(openings[[best]], openings))
+        # Its own stems and longer forms would only explain the same words again.
+        chosen = openings[[best]]
+        is_open &= ~(np.strings.startswith(openings, chosen) | np.strings.startswith(chosen, openings))
     return core, broad

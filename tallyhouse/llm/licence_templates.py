@@ -3,7 +3,12 @@
 # The names and identifiers of each family.
 NAMES = {
     "mit": ["the MIT License", "MIT", "the Expat License", "an MIT-style license"],
-    "apache": ["the Apache License, Version 2.0", "Apache-2.0", "the Apache 2.0 license", "the Apache Software License"],
+    "apache": [
+        "the Apache License, Version 2.0",
+        "Apache-2.0",
+        "the Apache 2.0 license",
+        "the Apache Software License",
+    ],
     "bsd": ["the BSD 3-Clause License", "BSD-2-Clause", "the New BSD License", "a BSD-style license"],
     "isc": ["the ISC License", "ISC"],
     "mpl": ["the Mozilla Public License, v. 2.0", "MPL-2.0", "the Mozilla Public License Version 1.1"],
@@ -66,8 +71,8 @@ PASSAGES = {
         "following disclaimer.",
     ],
     "isc": [
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
     "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
@@ -104,7 +109,13 @@ PASSAGES = {
 MENTIONS = ["We compared {} with other options.", "Many developers prefer {}.", "What does {} mean for my company?"]
 
 # What a grant may name that is none of the families.
-OTHER_TERMS = ["supervision", "the same license", "a custom license", "the Example Public License, version 2.0", "review"]
+OTHER_TERMS = [
+    "supervision",
+    "the same license",
+    "a custom license",
+    "the Example Public License, version 2.0",
+    "review",
+]
 
 # Sentences that use the words of licences for something else.
 LOOK_ALIKES = [

@@ -125,7 +125,9 @@ def scan_licences(
     """
 
     def scan(texts: pa.Array) -> Columns:
-        paragraphs = [(row, found) for row, whole in enumerate(np.asarray(texts)) for found in _PARAGRAPH.finditer(whole)]
+        paragraphs = [
+            (row, found) for row, whole in enumerate(np.asarray(texts)) for found in _PARAGRAPH.finditer(whole)
+        ]
         findings = [[] for _ in range(len(texts))]
         for place, family, probability, similarity in model.classify([found[0] for _, found in paragraphs]):
             row, found = paragraphs[place]
@@ -190,9 +192,7 @@ def _examples(
         return " ".join([around[0], *kept, around[1]])
 
     def wording_of(family: str) -> str:
-        if family in PASSAGES and chance.random() < len(PASSAGES[family]) / (len(PASSAGES[family]) + len(NAMES[family])):
-            return chance.choice(PASSAGES[family])
-        return chance.choice(GRANTS).format(chance.choice(NAMES[family]))
+        return chance.choice([*map(chance.choice(GRANTS).format, NAMES[family]), *PASSAGES.get(family, [])])
 
     unknown = ["", *ordinary, *map(varied, chance.choices(look_alikes, k=3 * per_family))]
     known = [varied(wording_of(family)) for family in NAMES for _ in range(per_family)]

@@ -84,10 +84,10 @@ def mix_sources(
     grouped = docs.withColumns(
         {
             group: F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")),
-            weight: F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(_LEAST_QUALITY)),
+            weight: F.least(F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(_LEAST_QUALITY)), F.lit(1 / _LEAST_QUALITY)),
         }
     )
-    log_key = F.log(-F.log(unit_draw(F.lit(seed), "doc_id", weight))) - F.log(F.least(weight, F.lit(1 / _LEAST_QUALITY)))
+    log_key = F.log(-F.log(unit_draw(F.lit(seed), "doc_id", weight)) / F.col(weight))
     entries = materialize(grouped.select(group, log_key, size).toDF("group", "key", "size"))
 
     sizes = entries.groupBy("group").agg(F.sum("size").alias("source_size"))
@@ -143,10 +143,13 @@ def _cut_offs(entries: DataFrame, targets: DataFrame) -> DataFrame:
     last_slices = _reaching(slices.join(targets.select("group", "rest"), "group"), "slice").drop("size")
     candidates = attach(sliced, last_slices, ["group", "slice"]).where(F.col("rest").isNotNull())
     last_keys = _reaching(candidates.groupBy("group", "rest", "key").agg(F.sum("size").alias("size")), "key")
-    return last_keys.select("group", F.col("key").alias("cut"), (2 * F.col("rest") >= F.col("size")).alias("cut_is_taken"))
+    return last_keys.select(
+        "group", F.col("key").alias("cut"), (2 * F.col("rest") >= F.col("size")).alias("cut_is_taken")
+    )
 
 
 def _reaching(parts: DataFrame, order: str) -> DataFrame:
     """Each group's part in which the running ``size`` reaches ``rest``, with the rest that is left for that part."""
     before = F.sum("size").over(Window.partitionBy("group").orderBy(order)) - F.col("size")
-    return parts.withColumn("rest", F.col("rest") - before).where((F.col("rest") > 0) & (F.col("rest") <= F.col("size")))
+    rest = F.col("rest")
+    return parts.withColumn("rest", rest - before).where((rest > 0) & (rest <= F.col("size")))

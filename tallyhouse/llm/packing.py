@@ -78,7 +78,7 @@ def bucket_pieces(pieces: DataFrame) -> DataFrame:
     runs = materialize(bucketed.groupBy("length", task).agg(F.count("*").alias("pieces"), F.min(serial).alias("first")))
     # There is one bucket for each binary digit.
     buckets = runs.groupBy("length").agg(F.sum("pieces")).collect()
-    in_longer_buckets = sum((F.when(F.col("length") < length, count).otherwise(0) for length, count in buckets), F.lit(0).cast("long"))
+    in_longer_buckets = sum((F.col("length") < length).cast("long") * count for length, count in buckets)
     in_earlier_tasks = F.sum("pieces").over(Window.partitionBy("length").orderBy(task)) - F.col("pieces")
     shifts = runs.select("length", task, (in_longer_buckets + in_earlier_tasks - F.col("first")).alias(shift))
     numbered = attach(bucketed, shifts, ["length", task]).withColumns(

@@ -43,7 +43,7 @@ class Detector:
     thresholds: dict[str, float]
 
     def find(self, text: str) -> list[Finding]:
-        """The kind, start, end, probability and certainty of every span, by start and then in the order of ``KINDS``."""
+        """The kind, start, end, probability and certainty of every span, by start and then as in ``KINDS``."""
         certain = certain_spans(text)
         in_certain, in_added = bytearray(len(text)), bytearray(len(text))
         for _, start, end in certain:
@@ -51,7 +51,8 @@ class Detector:
         proposed = [span for span in proposed_spans(text) if in_certain.find(0, span.start, span.end) >= 0]
 
         found = {span: (1.0, True) for span in certain}
-        for probability, span in sorted(self._accepted(text, proposed), key=lambda it: (-it[0], it[1].start - it[1].end)):
+        best_first = sorted(self._accepted(text, proposed), key=lambda it: (-it[0], it[1].start - it[1].end))
+        for probability, span in best_first:
             if in_added.find(1, span.start, span.end) < 0:
                 in_added[span.start : span.end] = b"\1" * (span.end - span.start)
                 found[span] = (probability, False)
@@ -92,7 +93,9 @@ def train_detector(examples: DataFrame, max_examples: int = MAX_EXAMPLES, boosti
     values, labels = from_lists(candidates["values"])[0].reshape(-1, _FEATURES), candidates["label"].to_numpy()
     classifier, held_out = fit_calibrated_trees(values, labels, candidates["key"].to_numpy() % FOLDS, boosting)
     kinds = candidates["kind"].to_numpy()
-    return Detector(classifier, {kind: _best_threshold(held_out[kinds == kind], labels[kinds == kind]) for kind in KINDS})
+    return Detector(
+        classifier, {kind: _best_threshold(held_out[kinds == kind], labels[kinds == kind]) for kind in KINDS}
+    )
 
 
 def default_detector(spark: SparkSession) -> Detector:

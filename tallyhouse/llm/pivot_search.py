@@ -35,7 +35,7 @@ _LONG = np.iinfo(np.int64)
 
 
 def quantize(vector: str | Column, scale: float) -> Column:
-    """Each component times ``scale``, rounded down to a long. Null if the vector or a component is null or not finite."""
+    """Each component times ``scale``, rounded down. Null if the vector or a component is null or not finite."""
     exact = F.transform(vector, lambda component: component.cast("double"))
     is_finite = F.forall(exact, lambda component: F.abs(component) < math.inf)
     return F.when(is_finite, F.transform(exact, lambda component: F.floor(component * scale)))

@@ -133,7 +133,9 @@ def _repeat_words(words: Column) -> Column:
     )
     windows = F.transform(
         starts,
-        lambda start: F.struct(F.array_join(F.slice(words, start, REPEAT_WINDOW), " ").alias("text"), start.alias("start")),
+        lambda start: F.struct(
+            F.array_join(F.slice(words, start, REPEAT_WINDOW), " ").alias("text"), start.alias("start")
+        ),
     )
     return (
         F.when(F.size(words) <= REPEAT_WINDOW, 0)
@@ -177,5 +179,9 @@ def _verdict(counts: Column, rules: Sequence[Rule]) -> Column:
     base_failed = (words < LEAST_WORDS) | (100 * counts["n_repeat_words"] > MOST_REPEAT_PERCENT * words)
     broken = [F.when(rule.is_broken(measures), rule.measure) for rule in rules]
     failed_rules = F.array_compact(F.array(*broken).cast("array<string>"))
-    verdict = {"base_failed": base_failed, "failed_rules": failed_rules, "kept": ~base_failed & (F.size(failed_rules) == 0)}
+    verdict = {
+        "base_failed": base_failed,
+        "failed_rules": failed_rules,
+        "kept": ~base_failed & (F.size(failed_rules) == 0),
+    }
     return F.struct(*(value.alias(name) for name, value in (measures | verdict).items()))

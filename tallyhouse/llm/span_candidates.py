@@ -50,7 +50,10 @@ _GENERATORS = [
         ("ip", r"(?<![\w:])((?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{1,4})(?![\w:])"),
         ("card", r"(?<![0-9])([0-9]{12,19})(?![0-9])"),
         ("card", r"(?<![0-9])(?=([0-9]{4}([ .-])(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{4,5}))(?![0-9]))"),
-        ("phone", r"(?<![0-9])(?=((?:\+?[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})(?![0-9]))"),
+        (
+            "phone",
+            r"(?<![0-9])(?=((?:\+?[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})(?![0-9]))",
+        ),
         ("phone", r"(?<![0-9])((?:\(0[0-9]{1,4}\)|0[0-9]{1,4})(?:[ ./-][0-9]{2,8}){1,4})(?![0-9])"),
         ("phone", r"(?<![0-9])([0-9]{3}-[0-9]{4}|[0-9]{7,11})(?![0-9])"),
         ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b"),

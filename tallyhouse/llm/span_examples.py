@@ -27,8 +27,24 @@ _ALPHABETS = {
 _PERSONAL = {
     "email": ["~@~.com", "~é~.~##@~.de", "~ [at] ~ [dot] org", "~(at)~.net", "~ at ~ dot com", "~.~ @ ~.com"],
     "ip": ["1##.^#.#.1##", "^#[.]1##[.]^#[.]#", "2001:db8:%%%%::%%%:%%%%", "2%%%:%%%%:%%%%:%%:%%%%:%%%%:%%%:%%%%"],
-    "card": ["#" * 16, "4" + "#" * 15, "#### #### #### ####", "5###-####-####-####", "4###.####.####.####", "37## ###### #####"],
-    "phone": ["(###) ###-####", "^##-###-####", "^##.###.####", "+1 (###) ###-####", "1-^##-###-####", "0^ ## ## ## ##", "0^# #### ####", "(0^#) #######"],
+    "card": [
+        "#" * 16,
+        "4" + "#" * 15,
+        "#### #### #### ####",
+        "5###-####-####-####",
+        "4###.####.####.####",
+        "37## ###### #####",
+    ],
+    "phone": [
+        "(###) ###-####",
+        "^##-###-####",
+        "^##.###.####",
+        "+1 (###) ###-####",
+        "1-^##-###-####",
+        "0^ ## ## ## ##",
+        "0^# #### ####",
+        "(0^#) #######",
+    ],
     "iban": ["DE00 #### #### #### #### ##", "FR00" + "#" * 23, "GB00 BANK #### #### #### ##", "ES00" + "#" * 20],
     "ssn": ["1##-##-####", "4##-##-####", "7##-##-####", "0^#-##-####"],
     "secret": [opening + body for opening in KEY_OPENINGS for body in ("&" * 18, "*" * 36)],
@@ -38,14 +54,18 @@ _PERSONAL_AFTER_A_CUE = {
     "ssn": ["1########", "5## ## ####"],
     "secret": ["%" * 32, "%" * 40, "%" * 64, "&" * 40, "*" * 24, "*" * 10, "~##!", "~~#"],
 }
-_HARMLESS = [
-    *("~@~", "~@^.#.#", "~ at ~.com", "~ at ~.~"),
-    *("^.#.#.#.##", "^^#.9##.#.#", "##:##:##", "%%:%%:%%:%%:%%:%%", "^.###.###.9##"),
-    *("1" + "#" * 12, "978" + "#" * 10, "#" * 12, "1" + "#" * 18, "0." + "#" * 16, "19## 19## 20## 20##"),
-    *("^######", "^########", "1#########", "0^/1#/20##", "0^.1#.19##", "20##-0^-1#", "^##-####", "0^.##", "978-#-###-#####-#"),
-    *("AB##" + "&" * 12, "XY## #### #### ####", "###-##-####-##", "9##-##-####"),
-    *("%" * 32, "%" * 40, "%" * 64, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "~-~-~-20##-~", "~_~#.txt", "~~", "https://~.org/~/##"),
-]
+_LOOK_ALIKES = {
+    "handles and sites": ["~@~", "~@^.#.#", "~ at ~.com", "~ at ~.~", "https://~.org/~/##"],
+    "versions": ["^.#.#.#.##", "^^#.9##.#.#"],
+    "dates and times": ["##:##:##", "0^/1#/20##", "0^.1#.19##", "20##-0^-1#", "19## 19## 20## 20##"],
+    "amounts": ["^.###.###.9##", "0." + "#" * 16, "0^.##", "^######", "^########"],
+    "timestamps": ["1" + "#" * 9, "1" + "#" * 12, "1" + "#" * 18],
+    "article numbers": ["978" + "#" * 10, "978-#-###-#####-#", "#" * 12, "^##-####", "###-##-####-##", "9##-##-####"],
+    "serial numbers": ["AB##" + "&" * 12, "XY## #### #### ####", "%%:%%:%%:%%:%%:%%"],
+    "digests": ["%" * 32, "%" * 40, "%" * 64, "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"],
+    "names": ["~-~-~-20##-~", "~_~#.txt", "~~"],
+}
+_HARMLESS = [form for forms in _LOOK_ALIKES.values() for form in forms]
 _AFTER_CUE = [" ", " ", ": ", ": ", " = ", "=", ' = "', ': "', " is ", " number "]
 
 

@@ -154,7 +154,9 @@ def _article(nodes: list[Node], spine: list[Node]) -> list[Node]:
             with_title.update((node, node.parent))
 
     def is_whole(node: Node) -> bool:
-        return not node.parent or (node in with_title and (node.label == "div" or node.parent.label_counts[node.label] == 1))
+        if not node.parent:
+            return True
+        return node in with_title and (node.label == "div" or node.parent.label_counts[node.label] == 1)
 
     scope = spine[0].scope
     top = next((node for node in spine if node.tag == "article"), None)

@@ -62,7 +62,7 @@ def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def with_text_fields(
     rows: DataFrame, text: str | Column, describe: Callable[..., Columns], fields: str, /, **others: str | Column
 ) -> DataFrame:
-    """Add the ``fields`` that ``describe`` gives for a chunk. Only the text and, by name, the ``others`` travel to it."""
+    """Add the ``fields`` that ``describe`` gives for a chunk. It gets only the texts and, by name, the ``others``."""
     as_batch = _batch_maker(rows.sparkSession, fields)
 
     @F.arrow_udf(fields)
@@ -100,7 +100,9 @@ def per_group(spark: SparkSession, step: Callable[[pa.Table], Columns], fields:
     return lambda group: pa.table(as_batch(step(group))), fields
 
 
-def per_cogroup(spark: SparkSession, step: Callable[[pa.Table, pa.Table], Columns], fields: str) -> tuple[Callable, str]:
+def per_cogroup(
+    spark: SparkSession, step: Callable[[pa.Table, pa.Table], Columns], fields: str
+) -> tuple[Callable, str]:
     """As ``per_group``, for a ``step`` that takes the two sides of a cogroup."""
     as_batch = _batch_maker(spark, fields)
     return lambda left, right: pa.table(as_batch(step(left, right))), fields

@@ -89,7 +89,9 @@ class TextEncoder:
     def _encode_words(self, words: list[bytes]) -> np.ndarray:
         between = b" %s " % _DIVIDER
         starts = range(0, len(words), _WORDS_PER_TEXT)
-        ids, _ = self._whole([between.join([*words[start : start + _WORDS_PER_TEXT], b""]).decode() for start in starts])
+        ids, _ = self._whole(
+            [between.join([*words[start : start + _WORDS_PER_TEXT], b""]).decode() for start in starts]
+        )
         is_divider = ids == self._divider[0]
         if is_divider.sum() != len(words):
             return np.asarray(to_blobs(*self._whole([word.decode() for word in words])))

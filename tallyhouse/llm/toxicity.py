@@ -123,7 +123,9 @@ def train_toxicity_model(
     return ToxicityModel(features, classifier)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text"
+) -> DataFrame:
     """Add ``score``, the probability that the text is toxic, and ``predicted``, which is 1 from ``threshold`` on.
 
     A null or empty text has zero for every feature, and scores like a very short text without any abuse.

@@ -29,7 +29,11 @@ def prose(chance: random.Random, words: int) -> str:
 def junk(chance: random.Random, words: int) -> str:
     """Prose that has been spoilt in one of three ways."""
     plain = prose(chance, words).split()
-    spoilt = [[word + "###" for word in plain], [word.upper() + "!!" for word in plain], sorted(plain[:4] * (words // 4))]
+    spoilt = [
+        [word + "###" for word in plain],
+        [word.upper() + "!!" for word in plain],
+        sorted(plain[:4] * (words // 4)),
+    ]
     return " ".join(chance.choice(spoilt))
 
 

@@ -37,6 +37,10 @@ def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
 
 
 def test_a_labelled_sample_has_one_usable_label_and_one_text_per_document(spark):
-    docs = spark.createDataFrame([(1, "b"), (1, "a"), (2, None), (3, "c"), (4, "d"), (None, "e")], "doc_id long, text string")
-    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (3, None), (4, 7), (None, 1), (9, 1)], "doc_id long, mark int")
+    docs = spark.createDataFrame(
+        [(1, "b"), (1, "a"), (2, None), (3, "c"), (4, "d"), (None, "e")], "doc_id long, text string"
+    )
+    labels = spark.createDataFrame(
+        [(1, 0), (1, 1), (2, 0), (3, None), (4, 7), (None, 1), (9, 1)], "doc_id long, mark int"
+    )
     assert bag(labelled_sample(docs, labels, "mark", 10), "doc_id", "text", "label") == {(1, "a", 1): 1, (2, "", 0): 1}

@@ -57,7 +57,13 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
 
 
 def test_odd_sizes_qualities_and_weights(spark):
-    rows = [(1, "a", None, 1.0), (2, "a", -5, 1.0), (3, "a", 10, math.inf), (4, "unnamed", 10, 1.0), (5, "empty", 0, 1.0)]
+    rows = [
+        (1, "a", None, 1.0),
+        (2, "a", -5, 1.0),
+        (3, "a", 10, math.inf),
+        (4, "unnamed", 10, 1.0),
+        (5, "empty", 0, 1.0),
+    ]
     rows += [(number, "a", 10, quality) for number, quality in enumerate([None, math.nan, 0.0, -1.0], 6)]
     mixed = mix(spark.createDataFrame(rows, SCHEMA), named_weights({"a": 1, "empty": 1}), 1 / 6)
     assert [row["taken"] for row in by_id(mixed)] == [0, 0, 10, 0, 0, 0, 0, 0, 0]
@@ -71,6 +77,8 @@ def test_odd_texts_repeated_rows_clashing_columns_and_empty_tables(spark):
     docs = with_clashing_columns(docs, "size", "target", "group", "plan", "key", "weight")
     mixed = mix_sources(docs, cyclic_weights([1]), budget=5, max_epochs=2)
     sizes = Counter([0, 0, 0, 1, 3, 3, 200_000] * 2)
-    assert bag(repeat_copies(mixed), "size", "epoch") == {(size, epoch): sizes[size] for size in sizes for epoch in (0, 1)}
+    assert bag(repeat_copies(mixed), "size", "epoch") == {
+        (size, epoch): sizes[size] for size in sizes for epoch in (0, 1)
+    }
     assert_passed_through(mixed, "group", "plan", "key", "weight")
     assert mix_sources(docs.limit(0), cyclic_weights([1])).collect() == []

@@ -43,14 +43,19 @@ def test_query_matches_its_sql(spark, query, statement):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "fold", "folds"), [(queries.toxicity_scores, "toxic", 0, 5), (queries.quality_scores, "quality", 2, 4)]
+    ("query", "label", "fold", "folds"), [
+        (queries.toxicity_scores, "toxic", 0, 5),
+        (queries.quality_scores, "quality", 2, 4),
+    ]
 )
 def test_classifiers_are_right_on_the_held_out_fold(spark, query, label, fold, folds):
     data_dir = given_data("sf0.1")
     rows, marks = by_id(query(spark, data_dir)), {row["doc_id"]: row[label] for row in read_rows(data_dir, "labels")}
     assert len(rows) == len(read_rows(data_dir, "documents"))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % folds == fold) for row in rows)
-    outcomes = Counter((marks[row["doc_id"]], row["predicted"]) for row in rows if row["held_out"] and row["doc_id"] in marks)
+    outcomes = Counter(
+        (marks[row["doc_id"]], row["predicted"]) for row in rows if row["held_out"] and row["doc_id"] in marks
+    )
     for mark in (0, 1):
         assert outcomes[mark, mark] >= 9 * max(outcomes[mark, 1 - mark], outcomes[1 - mark, mark])
 
@@ -76,7 +81,9 @@ def test_every_source_comes_near_its_target(spark, texts):
 def test_main_texts_are_the_articles(spark):
     def article(page: str) -> str:
         blocks = re.split(r"</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
+        )
 
     articles = {(row["page_id"], row["url"], article(row["html"])) for row in read_rows(DATA, "pages")}
     assert bag(queries.page_main_texts(spark, DATA)) == {(*row, len(row[2])): 1 for row in articles}

@@ -38,7 +38,9 @@ def test_a_template_without_telling_markup_is_removed_by_its_entropy(spark, monk
     rows.append((60, "https://other.example/", rows[0][2]))
     monkeypatch.setattr(tables, "BROADCAST_BYTES", -1 if as_if_large else tables.BROADCAST_BYTES)
     with overridden(spark, AS_IF_LARGE if as_if_large else {}):
-        *on_site, elsewhere = (row["text"] for row in by_id(extract_main_text(spark.createDataFrame(rows, SCHEMA)), "page_id"))
+        *on_site, elsewhere = (
+            row["text"] for row in by_id(extract_main_text(spark.createDataFrame(rows, SCHEMA)), "page_id")
+        )
     assert on_site == articles
     assert "Welcome, visitor 0" in elsewhere and articles[0] in elsewhere
 
@@ -51,9 +53,9 @@ def test_importance_is_one_minus_the_entropy_over_the_pages(spark):
 
 
 def test_an_article_that_a_site_repeats_is_not_lost(spark):
-    html = "<div>Offer {}</div><article><h1>Title</h1><div class='text'><p>The one article of this site.</div></article>"
+    html = "<div>Offer {}</div><article><h1>Title</h1><div class='text'><p>This site's only story.</div></article>"
     pages = spark.createDataFrame([(0, "http://site.example", html.format(word)) for word in ("one", "two")], SCHEMA)
-    assert bag(extract_main_text(pages), "text") == {("Title\nThe one article of this site.",): 2}
+    assert bag(extract_main_text(pages), "text") == {("Title\nThis site's only story.",): 2}
 
 
 @pytest.mark.parametrize(
@@ -66,9 +68,15 @@ def test_an_article_that_a_site_repeats_is_not_lost(spark):
         ("<header>no</header><nav>no</nav><p>yes<aside>no</aside><form>no</form><footer>no", "yes"),
         ("<p>yes</p><div id=comments><article>no, no, no</article></div><div class='cookieNotice'>no</div>", "yes"),
         ("<p>a <span class=ad>no <span>no</span> no</span>b <button>no</button>c<p hidden>no", "a b c"),
-        ("<div><a href=/>Home</a> <a href=/a>About</a></div><div>Read <a href=/b>this</a> story.</div>", "Read this story."),
+        (
+            "<div><a href=/>Home</a> <a href=/a>About</a></div><div>Read <a href=/b>this</a> story.</div>",
+            "Read this story.",
+        ),
         ("<form><div class='has-sidebar'><h1>Title</h1><p>Text</p></div></form>", "Title\nText"),
-        ("<div>A long unmarked notice</div><article><header><h1>Title</h1>By A</header><p>Text</article>", "Title\nText"),
+        (
+            "<div>A long unmarked notice</div><article><header><h1>Title</h1>By A</header><p>Text</article>",
+            "Title\nText",
+        ),
         ("<div><h1>Title</h1><p>The story</div><div><p>A reader</div>", "Title\nThe story"),
         ("<section><h1>Title</h1><p>The story</section><section><p>goes on</section>", "Title\nThe story\ngoes on"),
         ("<nav>only furniture</nav>", ""),
