@@ -33,7 +33,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and correct ``n_chars``. Documents without any, null texts too, stay as they are."""
+    """Replace personal data by tags and correct ``n_chars``. Other documents, null texts too, stay as they are."""
     found = redact_personal_data(_with_original(docs, "text"), default_detector(spark))
     changed = F.col("original").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
