@@ -46,7 +46,9 @@ def correct(job: Invocation) -> None:
 def export(job: Invocation) -> None:
     """Declare the election tables in a database, with their constraints, and insert the valid rows that it lacks."""
     arguments = job.arguments
-    contents = export_election(job.data, job.database(arguments.database), job.output, arguments.only, arguments.recreate)
+    contents = export_election(
+        job.data, job.database(arguments.database), job.output, arguments.only, arguments.recreate
+    )
     contents.select("table_name", "stored_rows").distinct().orderBy("table_name").show()
 
 

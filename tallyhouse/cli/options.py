@@ -65,7 +65,11 @@ OPTIONS = {
     },
     "--majors": {"nargs": "*", "default": MAJOR_PARTIES, "metavar": "ID", "help": "the ids of the major parties"},
     "--seed": _number(DEFAULT_SEED, "the seed of random draws"),
-    "--forms": {"choices": FORM_ORDERS, "default": "candidate_intake", "help": "the dataset that holds the nominations"},
+    "--forms": {
+        "choices": FORM_ORDERS,
+        "default": "candidate_intake",
+        "help": "the dataset that holds the nominations",
+    },
     "--recreate": {"action": "store_true", "help": "first drop the five tables from the database, with their rows"},
     "--preview": _number(ConsoleSink.rows_shown, f"how many updates of each batch {CONSOLE} prints; it keeps none"),
     "--board": _location("FOLDER", "the output of a board, which may still be running"),

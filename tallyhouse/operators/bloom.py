@@ -18,4 +18,5 @@ def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     bits = [F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key, F.lit(n))) for n in range(_BITS_PER_KEY)]
     mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask), "left_semi")
+    has_bits = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(F.broadcast(words), has_bits, "left_semi")

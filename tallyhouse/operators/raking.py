@@ -25,8 +25,8 @@ def rake(cells: DataFrame, attributes: Sequence[str], sweeps: int) -> DataFrame:
     small = {attributes[place] for place, size in sizes if size <= _BROADCAST_BYTES}
 
     def adjust(rows: DataFrame, attribute: str) -> DataFrame:
-        category = F.struct(attribute)
-        factors = rows.groupBy(category.alias("_category")).agg((F.sum("population") / F.sum("weight")).alias("_factor"))
+        category, factor = F.struct(attribute), F.sum("population") / F.sum("weight")
+        factors = rows.groupBy(category.alias("_category")).agg(factor.alias("_factor"))
         scaled = rows.join(F.broadcast(factors) if attribute in small else factors, category == F.col("_category"))
         return scaled.withColumn("weight", F.col("weight") * F.col("_factor")).select(*rows.columns)
 

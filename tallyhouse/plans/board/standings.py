@@ -112,7 +112,9 @@ def constituencies_by_state(spark: SparkSession, data_dir: str, board: str | Non
     return constituency_menu(read_standings(spark, data_dir, "state", "constituency_name", board=board))
 
 
-def state_results(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, board: str | None = None) -> DataFrame:
+def state_results(
+    spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE, board: str | None = None
+) -> DataFrame:
     """The ranked results of all candidates in one state."""
     return ranked_results(read_standings(spark, data_dir, "state", *RESULT_COLUMNS, board=board), state)
 

@@ -57,7 +57,8 @@ def score_polling_hours(
     counts = materialize(_hourly_counts(messages, votes, enrolled))
     starts = _hours_of_busiest_day(counts, electors) if polling_hours is None else polling_hours
     hours = F.transform(F.lit(list(starts)).cast("array<bigint>"), F.timestamp_seconds)
-    counts = materialize(_sum_per_cell(counts, electors.select("constituency_id", F.explode(hours).alias("hour_start"))))
+    blanks = electors.select("constituency_id", F.explode(hours).alias("hour_start"))
+    counts = materialize(_sum_per_cell(counts, blanks))
     cells = materialize(
         _with_deviations(counts, electors)
         .join(_party_mix_deviations(votes, candidates), [*_CELL], "left")

@@ -65,7 +65,9 @@ def fit_turnout(cells: DataFrame) -> PipelineModel | None:
         return None
     numbers, vectors = ([f"{name}_{form}" for name in _EFFECTS] for form in ("number", "vector"))
     stages = [
-        StringIndexer(inputCols=list(_EFFECTS), outputCols=numbers, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        StringIndexer(
+            inputCols=list(_EFFECTS), outputCols=numbers, handleInvalid="keep", stringOrderType="alphabetAsc"
+        ),
         OneHotEncoder(inputCols=numbers, outputCols=vectors),
         VectorAssembler(inputCols=vectors, outputCol="features"),
         LogisticRegression(

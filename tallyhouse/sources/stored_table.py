@@ -75,7 +75,7 @@ class StoredTable:
         self.replace(self.rows_of())
 
     def append(self, rows: DataFrame, token: str | None = None, least_number: int = 0) -> None:
-        """Add ``rows``; if the table has a key, theirs must be new. The commit's number is at least ``least_number``."""
+        """Add ``rows``; if the table has a key, theirs must be new. The commit is numbered from ``least_number``."""
         self._write(rows, "append", token, least_number)
 
     def append_or_set_aside(self, rows: DataFrame, belongs: Column, aside: str) -> DataFrame:

@@ -111,7 +111,8 @@ class FolderTopic:
         """The names of the last delivery's files tell how many tasks wrote it. Only a recording has to be read."""
         if deliveries := log.commits():
             files = folders.list_names(self.spark, f"{self.path}/{deliveries[-1].folder}")
-            return deliveries[-1].number + 1 + max(int(name.split("-")[1]) for name in files if name.startswith("part-"))
+            last_task = max(int(name.split("-")[1]) for name in files if name.startswith("part-"))
+            return deliveries[-1].number + last_task + 1
         if not folders.list_names(self.spark, self.path):
             return 0
         return max(self.read().agg(F.max("msg_offset")).first()[0] or 0, 0) // 2**_TASK_RANGE_BITS + 1

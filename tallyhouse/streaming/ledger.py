@@ -36,7 +36,7 @@ def start_ledger(
 
 
 def ledger_with_offsets(source: TableSource, target: DataFolder) -> DataFrame:
-    """The ledger in ``target`` with the ``msg_offset`` that added each row, which is null for a row that it began with."""
+    """The ledger in ``target`` with the ``msg_offset`` that added each row; null for a row that it began with."""
     intake = Intake(VOTES, _OFFER, source, target)
     added = intake.journal.read().where(is_loaded()).select(*VOTES.key, "msg_offset")
     return intake.stored.read().join(added, list(VOTES.key), "left")

@@ -73,9 +73,10 @@ def start_count_with_nominations(
 
     def judge(new_forms: DataFrame) -> DataFrame:
         screened = screen(new_forms, CANDIDATES, source.parents_of(CANDIDATES))
-        holders = candidates_after(journal.read().unionByName(screened)).select("id", F.struct(*_IDENTITY).alias("holder"))
+        holders = candidates_after(journal.read().unionByName(screened))
         is_taken = is_loaded() & (F.struct(*_IDENTITY) != F.col("holder"))
-        return screened.join(holders, "id", "left").withColumn("outcome", F.when(is_taken, _TAKEN).otherwise(F.col("outcome")))
+        compared = screened.join(holders.select("id", F.struct(*_IDENTITY).alias("holder")), "id", "left")
+        return compared.withColumn("outcome", F.when(is_taken, _TAKEN).otherwise(F.col("outcome")))
 
     def publish(batch: DataFrame, token: str) -> None:
         new_forms = batch.where(F.col("form").isNotNull()).select("form.*")

@@ -38,7 +38,7 @@ def run_rehearsal(raw_input: TableSource, election: DataFolder, seed: int = DEFA
 def compare_stages(election: TableSource, messages: DataFrame, standings: DataFrame) -> DataFrame:
     """Per constituency, its electors and candidates, and its votes in the ballot topic, the ledger and the board.
 
-    ``miscounted_candidates`` is how many of its candidates have another number of votes on the board than in the ledger.
+    ``miscounted_candidates`` is how many of its candidates have other votes on the board than in the ledger.
     """
     voters, candidates, votes = election.tables("voters", "candidates", "votes")
     on_board = standings.select("candidate_id", F.col("vote_count").alias("standing"))

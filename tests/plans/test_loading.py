@@ -80,7 +80,9 @@ def test_later_forms_meet_the_rows_loaded_before(spark, tmp_path):
 
 def test_a_second_intake_that_uses_the_same_numbers_is_fully_accounted_for(spark, tmp_path):
     target = DataFolder(spark, str(tmp_path / "out"))
-    for name, offered in (("first", forms(voter("v1"), voter("v2"), voter("v3"))), ("second", forms(voter("v4"), voter("v1")))):
+    for name, offered in (
+        ("first", forms(voter("v1"), voter("v2"), voter("v3"))), ("second", forms(voter("v4"), voter("v1")))
+    ):
         source = DataFolder(spark, write_folder(tmp_path / name, voter_intake=offered, **SMALL_FIELD))
         outcomes = append_offers(source.table("voter_intake"), VOTERS, source, target)
     assert bag(outcomes, "intake_id", "id", "outcome") == {(1, "v4", "loaded"): 1, (2, "v1", "existing_id"): 1}

@@ -115,7 +115,9 @@ def test_the_fit_converges_and_gives_every_constituency_an_effect_of_its_own(spa
     voters = F.when(F.col("voted") == (F.col("id") % 2 == 0), 9_000_000).otherwise(1_000_000)
     regression = fit_turnout(seats.select("voted", kind.alias("kind"), voters.alias("voters"))).stages[-1]
     shared, own = np.split(regression.coefficients.toArray(), [3])
-    assert sorted(own + shared.sum() + regression.intercept) == pytest.approx([-math.log(9)] * 500 + [math.log(9)] * 500, abs=1e-3)
+    assert sorted(own + shared.sum() + regression.intercept) == pytest.approx(
+        [-math.log(9)] * 500 + [math.log(9)] * 500, abs=1e-3
+    )
 
 
 def test_the_forecast_beats_the_mornings_fractions(spark, tmp_path):
@@ -199,7 +201,9 @@ def test_planted_irregularities_rank_first(spark, tmp_path):
     assert reasons == {stuck_terminal: "resends", stuffed_box: "party_mix"}
 
 
-@pytest.mark.parametrize(("hours", "silent"), [({}, [2]), ({"opens": "2026-04-14T07:00", "closes": "2026-04-14T13:00"}, [2, 5])])
+@pytest.mark.parametrize(
+    ("hours", "silent"), [({}, [2]), ({"opens": "2026-04-14T07:00", "closes": "2026-04-14T13:00"}, [2, 5])]
+)
 def test_an_hour_in_which_the_whole_nation_was_silent_ranks_first(spark, tmp_path, hours, silent):
     seats = [f"K{number}" for number in range(5)]
     cast = [(f"{seat}-{hour}-{n}", seat, hour * HOUR + n) for seat in seats for hour in (0, 1, 3, 4) for n in range(30)]
@@ -212,7 +216,9 @@ def test_an_hour_in_which_the_whole_nation_was_silent_ranks_first(spark, tmp_pat
     )
     ranked = records(unusual_polling_scores(spark, data_dir, **hours))
     flagged = [row for row in ranked if row["score"] > 3]
-    assert Counter((row["hour_start"].timestamp() - OPENING_SECOND) // HOUR for row in flagged) == dict.fromkeys(silent, 5)
+    assert Counter(
+        (row["hour_start"].timestamp() - OPENING_SECOND) // HOUR for row in flagged
+    ) == dict.fromkeys(silent, 5)
     assert {row["main_reason"] for row in flagged} == {"national_dip"}
 
 

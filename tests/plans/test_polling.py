@@ -53,7 +53,9 @@ class TopicWithoutTokens(FolderTopic):
         super().publish(messages)
 
 
-@pytest.mark.parametrize(("kind", "commits"), [(FolderTopic, 2), (FolderTopic, 3), (FolderTopic, 4), (TopicWithoutTokens, 3)])
+@pytest.mark.parametrize(
+    ("kind", "commits"), [(FolderTopic, 2), (FolderTopic, 3), (FolderTopic, 4), (TopicWithoutTokens, 3)]
+)
 def test_after_a_stop_no_voter_has_two_ballots(spark, tmp_path, outages, kind, commits):
     roll = [voter(f"v{number}") for number in range(30)]
     roll += [voter("homeless", constituency_id=None), voter("uncontested", constituency_id="K9")]

@@ -11,7 +11,18 @@ import pytest
 
 from tallyhouse.functions.times import HOUR, QUARTER_HOUR
 from tallyhouse.queries import QUERIES
-from tests.support import OPENING, OPENING_SECOND, SMALL_FIELD, bag, ballot, candidate, messages, vote, voter, write_folder
+from tests.support import (
+    OPENING,
+    OPENING_SECOND,
+    SMALL_FIELD,
+    bag,
+    ballot,
+    candidate,
+    messages,
+    vote,
+    voter,
+    write_folder,
+)
 
 LONG = "é" * 256
 
@@ -87,11 +98,19 @@ OFFERS = {
         voter(None, name=None, age=None, gender="", phone_number="0" * 11, pincode="0" * 11, constituency_id="K1 "),
         voter("", phone_number="😀" * 10, pincode="0" * 10, gender="female"),
     ),
-    "ballot_messages": messages(ballot("v1", "c1"), ballot("v1", "c1", 1), ballot("V1", "c9"), ballot("v1", None), "junk"),
+    "ballot_messages": messages(
+        ballot("v1", "c1"), ballot("v1", "c1", 1), ballot("V1", "c9"), ballot("v1", None), "junk"
+    ),
 }
 
 ANN = {"name": {"title": None, "first": "Ann", "last": ""}, "dob": {"age": 30}, "location": {"postcode": 7}}
-RESPONSE = {"response_id": 1, "person_kind": "voter", "constituency_id": "K1", "status_code": 200, "results": [ANN, None]}
+RESPONSE = {
+    "response_id": 1,
+    "person_kind": "voter",
+    "constituency_id": "K1",
+    "status_code": 200,
+    "results": [ANN, None],
+}
 NAMED = {"party_name": "Reds", "constituency_name": "Hill", "candidate_name": "Candidate c1", "state": "North"}
 
 # Each query's input and its whole result.
@@ -127,7 +146,9 @@ EXAMPLES = {
             (after(2 * HOUR), "Blues", 1, 2, 0.4),
         ],
     ),
-    "seats_led_by_hour": (LEDGER, [(after(HOUR), "Reds", 2), (after(3 * HOUR), "Reds", 1), (after(3 * HOUR), "Blues", 1)]),
+    "seats_led_by_hour": (
+        LEDGER, [(after(HOUR), "Reds", 2), (after(3 * HOUR), "Reds", 1), (after(3 * HOUR), "Blues", 1)]
+    ),
     "turnout_by_constituency": (
         LEDGER,
         [
@@ -155,7 +176,11 @@ EXAMPLES = {
     "late_ballots": (
         {
             "ballot_messages": messages(
-                ballot("v1", "c1", 100), ballot("v2", "c1", 40), ballot(None, None, 39, None), "junk", ballot("v3", "c3", 500, "K2")
+                ballot("v1", "c1", 100),
+                ballot("v2", "c1", 40),
+                ballot(None, None, 39, None),
+                "junk",
+                ballot("v3", "c3", 500, "K2"),
             )
         },
         [("K1", 2, 0, 60), (None, 1, 1, 61), ("K2", 1, 0, 0)],
@@ -163,7 +188,9 @@ EXAMPLES = {
     "ballot_roll_mismatches": (
         {
             "voters": [voter("v1", pincode="011"), voter("v2", pincode="11")],
-            "ballot_messages": messages(voter("v1", pincode=11, age=None, city=""), voter("v2", pincode=11), voter("V1")),
+            "ballot_messages": messages(
+                voter("v1", pincode=11, age=None, city=""), voter("v2", pincode=11), voter("V1")
+            ),
         },
         [(0, "age", "v1", None, "40"), (0, "city", "v1", "", None), (0, "pincode", "v1", "11", "011")],
     ),
@@ -278,7 +305,9 @@ EXAMPLES = {
 @pytest.fixture(scope="module")
 def results(tmp_path_factory, start_checks):
     root = tmp_path_factory.mktemp("examples")
-    return start_checks(lambda session, name: bag(QUERIES[name](session, write_folder(root / name, **EXAMPLES[name][0]))))
+    return start_checks(
+        lambda session, name: bag(QUERIES[name](session, write_folder(root / name, **EXAMPLES[name][0])))
+    )
 
 
 @pytest.mark.parametrize("name", EXAMPLES)

@@ -47,7 +47,9 @@ def test_a_recording_in_one_file_is_cut_up_for_replay(spark, tmp_path):
 
 
 def test_a_recording_can_be_played_in_by_offset(spark, tmp_path):
-    recorded = DataFolder(spark, write_folder(tmp_path, tally_messages=messages(*"abcdef")[::-1])).topic("tally_messages")
+    recorded = DataFolder(
+        spark, write_folder(tmp_path, tally_messages=messages(*"abcdef")[::-1])
+    ).topic("tally_messages")
     arrived = [sorted(bag(topic.read(), "msg_value")) for topic in recorded.play_in_order(3, str(tmp_path / "played"))]
     assert arrived == [list(zip(values)) for values in ("ab", "abcd", "abcdef")]
 

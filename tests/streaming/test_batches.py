@@ -91,7 +91,10 @@ def test_a_nomination_publishes_the_votes_gathered_so_far(day):
     assert day.last_delivery() == [("Candidate c9", 2)]
     day.add("candidate_intake", candidate("c1", name="Respelt", intake_id=3))
     assert day.last_delivery() == [("Respelt", 1)]
-    impostors = [candidate("c1", "P2", name="Other", intake_id=4), candidate("c1", "P1", "K2", name="Other", intake_id=5)]
+    impostors = [
+        candidate("c1", "P2", name="Other", intake_id=4),
+        candidate("c1", "P1", "K2", name="Other", intake_id=5),
+    ]
     day.add("candidate_intake", *impostors)
     day.send(ballot("v5", "c1"))
     assert day.last_delivery() == [("Respelt", 2)]
@@ -102,7 +105,9 @@ def test_a_nomination_publishes_the_votes_gathered_so_far(day):
 def test_the_nomination_feed_takes_effect_in_order_of_arrival(day):
     later = OPENING + timedelta(minutes=1)
     feed = [(1, later, "Middle"), (2, later, "Last"), (3, OPENING, "First")]
-    day.add("nomination_feed", *(candidate("c9", form_id=form, arrived_at=time, name=name) for form, time, name in feed))
+    day.add(
+        "nomination_feed", *(candidate("c9", form_id=form, arrived_at=time, name=name) for form, time, name in feed)
+    )
     day.send(ballot("v1", "c9"), ballot("v2", "c1"))
     tally = stream_count_with_changing_candidates(day.spark, day.data.path, forms="nomination_feed")
     assert bag(tally, "candidate_name", "vote_count") == {("Last", 1): 1, ("Candidate c1", 1): 1}
@@ -112,7 +117,10 @@ def test_a_running_board_serves_its_last_refresh_and_keeps_a_bounded_number_of_f
     monkeypatch.setattr(stored_table, "KEPT_SUPERSEDED", 1)
     start_board(day.data.topic("tally_messages"), day.output, LIVE)
     for votes in range(1, 5):
-        day.send({"candidate_id": "a", "vote_count": votes, "state": "North", "constituency_name": "Hill"}, topic="tally_messages")
+        day.send(
+            {"candidate_id": "a", "vote_count": votes, "state": "North", "constituency_name": "Hill"},
+            topic="tally_messages",
+        )
         shown = serve_results_from_board(day.spark, "no topic here", day.output, "North", "Hill")
         assert bag(shown, "chosen_constituency", "place", "vote_count") == {("Hill", 1, votes): 1}
     assert len(list(Path(day.output).glob("*/commit=*"))) == 4 * 2

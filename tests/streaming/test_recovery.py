@@ -142,11 +142,17 @@ def test_a_rehearsal_that_stops_in_every_stage_loses_and_repeats_no_vote(spark,
     assert any(seat.board_votes for seat in seats)
     for seat in seats:
         expected = seat.electors if seat.candidate_count else 0
-        assert (seat.ballots_sent, seat.ledger_votes, seat.board_votes, seat.miscounted_candidates) == (*[expected] * 3, 0)
+        assert (
+            seat.ballots_sent, seat.ledger_votes, seat.board_votes, seat.miscounted_candidates
+        ) == (*[expected] * 3, 0)
 
 
 def test_comparing_the_stages_shows_a_vote_that_went_to_the_wrong_candidate(spark, tmp_path):
-    datasets = {"voters": [voter("v1")], "votes": [vote("v1", "c1")], "ballot_messages": messages(*[ballot("v1", "c1")] * 2)}
+    datasets = {
+        "voters": [voter("v1")],
+        "votes": [vote("v1", "c1")],
+        "ballot_messages": messages(*[ballot("v1", "c1")] * 2),
+    }
     election = DataFolder(spark, write_folder(tmp_path, **datasets, **SMALL_FIELD))
     standings = spark.createDataFrame([{"constituency_id": "K1", "candidate_id": "c2", "vote_count": 3}], TALLY)
     assert sorted(bag(compare_stages(election, election.table("ballot_messages"), standings))) == [
