@@ -166,7 +166,7 @@ class _PageBuilder:
             return
         if tag in _BLOCKS:
             # The header of an article is furniture, but its title belongs to the article.
-            node = node.parent if tag == "h1" and node.tag == "header" and node.scope else node
+            node = node.parent if tag == "h1" and "header" in node.label and node.parent.scope else node
             if is_furniture or label != tag or tag in _CONTAINERS or (tag in _LISTS and not node.scope):
                 node = self._add_node(node, tag, label, is_furniture, is_article)
         elif inner_tag in _BLOCKS or not inner_tag:

@@ -1,9 +1,9 @@
 """Main text of web pages by a site style tree (Yi, Liu and Li, "Eliminating noisy information in web pages", 2003).
 
 The trees of all pages of a host are merged, node by node. Where the pages show the same styles and the same text
-there is a template, and where they differ there is content. A style or a text block that k of a node's m pages share
-is spread over them with an entropy of log k / log m. The node's presentation importance and its content importance are
-each one minus the mean of that entropy.
+there is a template, and where they differ there is content. A style or a text block that k of the site's m pages have
+in a node is spread over them with an entropy of log k / log m. The node's presentation importance and its content
+importance are each one minus the mean of that entropy.
 
 A page is then pruned against its host's tree. Entropy cannot tell comments or rotating adverts from an article, and
 says nothing about a host with one page, so importance is also weighted by the page's own markup and links.
@@ -27,6 +27,12 @@ from tallyhouse.session import materialize
 # A branch is removed if its importance is below this share of that of the page's main node.
 THRESHOLD = 0.5
 
+# In the choice of the main node, repeated text keeps this much weight. A node that the page calls its article weighs
+# this many times more, and as if it had this many characters more, so that even an empty one outweighs a template.
+_LEAST_WEIGHT = 0.1
+_ARTICLE_FACTOR = 10
+_ARTICLE_CHARACTERS = 20
+
 # A node is part of a site's style if it is on two pages and on this share of all. So a tree has at most a hundred
 # times the nodes of the site's average page.
 LEAST_PAGE_SHARE = 0.01
@@ -47,31 +53,30 @@ def build_style_trees(pages: DataFrame) -> DataFrame:
     """One row per ``host`` and ``node`` of its style tree, from all ``pages`` with their ``url`` and ``html``.
 
     A node has its ``parent``, its number of ``pages``, its ``presentation`` and ``content`` importance, and the two
-    combined as ``importance``, all from 0 to 1.
+    combined as ``importance``, all from 0 to 1. The last two are null for a node that never holds text itself.
     """
     hosted = pages.select(host_of("url").alias("host"), "html").where(F.col("host").isNotNull())
     sightings = map_text_chunks(hosted, "html", _count_styles_and_blocks, _SIGHTINGS, hosts="host")
     items = sightings.groupBy("host", "node", "parent", "is_style", "item").agg(
         F.sum("pages").alias("pages"), F.sum("weight").alias("weight")
     )
-    node_pages = F.sum(F.when(F.col("is_style"), F.col("pages")))
 
-    def importance(is_counted: Column) -> Column:
+    def spread(is_counted: Column) -> Column:
         weight = F.when(is_counted, F.col("weight"))
-        entropy = F.try_divide(F.sum(weight * F.log("pages")), F.sum(weight) * F.log(node_pages))
-        # Rounding hides the order in which the sum was taken.
-        return F.round(1 - F.coalesce(entropy, F.lit(0.0)), 6)
+        return F.sum(weight * F.log("pages")) / F.sum(weight)
 
     nodes = items.groupBy("host", "node", "parent").agg(
-        node_pages.alias("pages"),
-        importance(F.col("is_style")).alias("presentation"),
-        importance(~F.col("is_style")).alias("content"),
+        F.sum(F.when(F.col("is_style"), F.col("pages"))).alias("pages"),
+        spread(F.col("is_style")).alias("presentation"),
+        spread(~F.col("is_style")).alias("content"),
     )
     repeated = materialize(nodes.where(F.col("pages") > 1))
     sites = repeated.where(F.col("parent").isNull()).select("host", F.col("pages").alias("site_pages"))
     common = attach(repeated, sites, ["host"]).where(F.col("pages") >= LEAST_PAGE_SHARE * F.col("site_pages"))
+    # Rounding hides the order in which the sums were taken.
+    importances = {name: F.round(1 - F.col(name) / F.log("site_pages"), 6) for name in ("presentation", "content")}
     combined = F.col("content") + PRESENTATION_WEIGHT * F.col("presentation") * (1 - F.col("content"))
-    return common.drop("site_pages").withColumn("importance", combined)
+    return common.withColumns(importances).drop("site_pages").withColumn("importance", combined)
 
 
 def extract_main_text(pages: DataFrame, trees: DataFrame | None = None, threshold: float = THRESHOLD) -> DataFrame:
@@ -82,7 +87,7 @@ def extract_main_text(pages: DataFrame, trees: DataFrame | None = None, threshol
     empty text. A page whose ``url`` is null or whose host has no tree is judged by its markup alone, and so in effect
     is a site whose pages are all the same.
     """
-    trees = build_style_trees(pages) if trees is None else trees
+    trees = (build_style_trees(pages) if trees is None else trees).dropna(subset="importance")
     host, nodes, importances = (unused_name(pages, name) for name in ("host", "nodes", "importances"))
     by_host = trees.groupBy(F.col("host").alias(host)).agg(F.collect_list(F.struct("node", "importance")).alias("tree"))
     by_host = by_host.select(host, F.col("tree.node").alias(nodes), F.col("tree.importance").alias(importances))
@@ -103,12 +108,13 @@ def prune(page: Page, tree: dict[int, float], threshold: float = THRESHOLD) -> s
     """The text of the branches of ``page`` that matter, given the importance of the nodes of its site's ``tree``.
 
     A node that the tree lacks is peculiar to the page, and so fully important. The importance of a branch is the
-    mean over its text. The main node, which has the most important text, is never removed, nor are its ancestors.
-    Where the page shows how far the article around that node reaches, nothing outside it has any importance.
+    mean over its text, and is held against that of the main node, which has the most important text. Where the page
+    shows how far the article around that node reaches, nothing outside it has any importance. A page has no text if its
+    main node is unmarked and far less important than the best of the site.
     """
     furniture = _furniture(page)
     own = {node: tree.get(node.key, 1.0) * _unlinked_share(node) for node in page.nodes if node not in furniture}
-    main = max(own, key=lambda node: node.characters * (own[node] + 0.1) * (10 if node.scope else 1))
+    main = max(own, key=lambda node: _prominence(node) * (own[node] + _LEAST_WEIGHT))
     spine = _lineage(main)
     own = {node: own[node] for node in _article(list(own), spine)}
 
@@ -119,13 +125,18 @@ def prune(page: Page, tree: dict[int, float], threshold: float = THRESHOLD) -> s
         characters[node.parent] += characters[node]
         mass[node.parent] += mass[node]
 
-    least, kept = threshold * own[main], set(spine)
+    standard = own[main] if main.scope else max(own[main], threshold * max(tree.values(), default=1.0))
+    least, kept = threshold * standard, set(spine)
     for node in own:
         if node.parent in kept and mass[node] >= least * characters[node]:
             kept.add(node)
     return "\n".join(text for node, text in page.blocks if node in kept and own.get(node, -1) >= least)
 
 
+def _prominence(node: Node) -> int:
+    return _ARTICLE_FACTOR * (node.characters + _ARTICLE_CHARACTERS) if node.scope else node.characters
+
+
 def _unlinked_share(node: Node) -> float:
     return max(1 - node.link_characters / max(node.characters, 1), 0)
 
@@ -139,8 +150,13 @@ def _lineage(node: Node | None) -> list[Node]:
     return nodes
 
 
-def _has_title(node: Node) -> bool:
-    return node.tag == "h1" or "h1" in node.style
+def _holding(nodes: list[Node], tag: str) -> set[Node]:
+    """Those of the ``nodes`` that are, or have somewhere below them, an element with that ``tag``."""
+    found = set()
+    for node in reversed(nodes):
+        if node in found or node.tag == tag or tag in node.style:
+            found.update((node, node.parent))
+    return found
 
 
 def _article(nodes: list[Node], spine: list[Node]) -> list[Node]:
@@ -148,15 +164,12 @@ def _article(nodes: list[Node], spine: list[Node]) -> list[Node]:
 
     The article is the nearest element that says so itself, or that also holds a title and has no sibling like it.
     """
-    with_title = set()
-    for node in reversed(nodes):
-        if _has_title(node) or node in with_title:
-            with_title.update((node, node.parent))
+    with_title = _holding(nodes, "h1")
 
     def is_whole(node: Node) -> bool:
         if not node.parent:
             return True
-        return node in with_title and (node.label == "div" or node.parent.label_counts[node.label] == 1)
+        return node in with_title and (node.label in ("div", "td") or node.parent.label_counts[node.label] == 1)
 
     scope = spine[0].scope
     top = next((node for node in spine if node.tag == "article"), None)
@@ -172,14 +185,10 @@ def _furniture(page: Page) -> set[Node]:
 
     It does if it holds the ``main`` element, or a top heading together with most of the text.
     """
-    characters, with_main, with_title = Counter(), set(), set()
+    characters, with_main, with_title = Counter(), _holding(page.nodes, "main"), _holding(page.nodes, "h1")
     for node in reversed(page.nodes):
         characters[node] += node.characters
         characters[node.parent] += characters[node]
-        if node.tag == "main" or node in with_main:
-            with_main.add(node.parent)
-        if _has_title(node) or node in with_title:
-            with_title.update((node, node.parent))
 
     furniture = set()
     for node in page.nodes:

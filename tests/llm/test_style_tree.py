@@ -52,6 +52,13 @@ def test_importance_is_one_minus_the_entropy_over_the_pages(spark):
     assert bag(build_style_trees(pages), "pages", "content", "presentation") == {(4, 0.5, 0.75): 1}
 
 
+def test_the_end_of_a_long_article_that_appears_twice_is_no_template_and_a_bare_template_is_no_article(spark):
+    articles = [[f"Story {'x' * number}"] for number in range(1, 30)] + [["A long story", "that", "goes on"]] * 2 + [[]]
+    htmls = [f"<div>Welcome</div><div>{''.join(f'<div>{block}</div>' for block in own)}</div>" for own in articles]
+    pages = spark.createDataFrame([(number, "//site.example", html) for number, html in enumerate(htmls)], SCHEMA)
+    assert [row["text"] for row in by_id(extract_main_text(pages), "page_id")] == list(map("\n".join, articles))
+
+
 def test_an_article_that_a_site_repeats_is_not_lost(spark):
     html = "<div>Offer {}</div><article><h1>Title</h1><div class='text'><p>This site's only story.</div></article>"
     pages = spark.createDataFrame([(0, "http://site.example", html.format(word)) for word in ("one", "two")], SCHEMA)
