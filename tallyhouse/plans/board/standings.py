@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import greatest_first
 from tallyhouse.operators.groups import first_per_group
 from tallyhouse.operators.messages import decode_updates
-from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.schemas import BIGINT, TALLY, record
 from tallyhouse.session import new_work_folder
 from tallyhouse.sources import StoredTable, open_data
@@ -70,9 +69,8 @@ def constituency_menu(standings: DataFrame) -> DataFrame:
 
 def ranked_results(standings: DataFrame, state: str, constituency: str | None = None) -> DataFrame:
     """The standings of a state by votes. Once a constituency's name is chosen, it alone decides, in any state."""
-    chosen = F.col("state") == state if constituency is None else F.col("constituency_name") == constituency
-    ranked = with_row_number(standings.where(chosen), "place", F.desc("vote_count"), "candidate_id")
-    return ranked.select("place", *RESULT_COLUMNS)
+    column, chosen = ("state", state) if constituency is None else ("constituency_name", constituency)
+    return _ranked_by(standings, column).where(F.col("chosen") == chosen).select("place", *RESULT_COLUMNS)
 
 
 def results_of_choices(standings: DataFrame, state: str | None = None, constituency: str | None = None) -> DataFrame:
@@ -80,16 +78,11 @@ def results_of_choices(standings: DataFrame, state: str | None = None, constitue
 
     A choice is a ``chosen_state`` with a ``chosen_constituency``, which is null for the whole state.
     """
-
-    def ranked_by(column: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(column).orderBy(F.desc("vote_count"), "candidate_id"))
-        shown = [place.cast("bigint").alias("place"), "candidate_id", *RESULT_COLUMNS]
-        return standings.dropna(subset=column).select(F.col(column).alias("chosen"), *shown)
-
     menu = standings.select(F.col("state").alias("chosen_state"), F.col("constituency_name").alias("chosen"))
-    of_seats = menu.dropna().distinct().join(ranked_by("constituency_name"), "chosen")
+    of_seats = menu.dropna().distinct().join(_ranked_by(standings, "constituency_name"), "chosen")
     of_seats = of_seats.select("chosen_state", F.col("chosen").alias("chosen_constituency"), *of_seats.columns[2:])
-    results = of_seats.unionByName(ranked_by("state").withColumnRenamed("chosen", "chosen_state"), True)
+    of_states = _ranked_by(standings, "state").withColumnRenamed("chosen", "chosen_state")
+    results = of_seats.unionByName(of_states, allowMissingColumns=True)
     if state is not None:
         results = results.where(F.col("chosen_state") == state)
     if state is not None or constituency is not None:
@@ -97,6 +90,13 @@ def results_of_choices(standings: DataFrame, state: str | None = None, constitue
     return results
 
 
+def _ranked_by(standings: DataFrame, column: str) -> DataFrame:
+    """Each standing's ``place`` among those with the same ``column``. A window holds candidates, not updates."""
+    place = F.row_number().over(Window.partitionBy(column).orderBy(F.desc("vote_count"), "candidate_id"))
+    shown = [place.cast("bigint").alias("place"), "candidate_id", *RESULT_COLUMNS]
+    return standings.dropna(subset=column).select(F.col(column).alias("chosen"), *shown)
+
+
 def latest_votes_per_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tally topic, compacted into a table with one current row per candidate."""
     return save_table(read_standings(spark, data_dir), new_work_folder(spark, "standings"))
