@@ -13,8 +13,9 @@ from tallyhouse.llm.tasks import Columns, runs_within
 PAIRS = "row long, other long, overlap long, similarity double"
 SUMMARY = "row long, root long, links long"
 
-# A column that adds to more than this share of a tile is cheaper to multiply as a dense vector.
+# A column that adds to more than this share of a tile, and this many cells, is cheaper to multiply as a dense vector.
 _DENSE_SHARE = 1 / 256
+_DENSE_CELLS = 16
 _DENSE_COLUMNS_AT_ONCE = 4096
 _SPARSE_PRODUCTS_AT_ONCE = 2**21
 
@@ -39,7 +40,7 @@ def overlaps(left: Block, right: Block, width: int) -> np.ndarray:
     """``left`` times the transpose of ``right``, accumulated column by column."""
     total = np.zeros((left.height, right.height), np.int64)
     in_right = np.bincount(right.columns, minlength=width)
-    is_dense = np.bincount(left.columns, minlength=width) * in_right > total.size * _DENSE_SHARE
+    is_dense = np.bincount(left.columns, minlength=width) * in_right > max(total.size * _DENSE_SHARE, _DENSE_CELLS)
 
     dense = np.flatnonzero(is_dense)
     for start in range(0, len(dense), _DENSE_COLUMNS_AT_ONCE):

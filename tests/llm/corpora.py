@@ -56,3 +56,22 @@ def assert_passed_through(rows: DataFrame, *names: str) -> None:
 
 def by_id(rows: DataFrame, key: str = "doc_id") -> list[dict]:
     return sorted(rows.toArrow().to_pylist(), key=lambda row: (row[key] is None, row[key]))
+
+
+def matched_plainly(text: str) -> list[tuple[str, int, int]]:
+    """The kind, start and end of all personal data in a strict format, found without regard to speed."""
+
+    def digits(value: str) -> list[int]:
+        return [int(character) for character in value if character in "0123456789"]
+
+    def passes_luhn(numbers: list[int]) -> bool:
+        return (sum(numbers[::-2]) + sum(2 * digit - 9 * (digit > 4) for digit in numbers[-2::-2])) % 10 == 0
+
+    formats = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and passes_luhn(digits(value))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
+    }
+    found = ((kind, match) for kind, (pattern, _) in formats.items() for match in re.finditer(pattern, text))
+    return [(kind, *match.span()) for kind, match in found if formats[kind][1](match[0])]

@@ -80,6 +80,12 @@ def test_the_join_equals_comparing_all_pairs(spark, monkeypatch, threshold, widt
         assert bag(joined.pairs(), "left_id", "right_id", "overlap") == pairs
 
 
+def test_very_long_texts_are_compared_to_their_ends(spark):
+    words = [f"w{number}" for number in range(400_000)]
+    texts = [" ".join(words[:length]) for length in (400_000, 300_001, 225_001)]
+    assert bag(jaccard_join(documents(spark, texts)).pairs()) == {(0, 1, 299_997, 0.75): 1}
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     joined = jaccard_join(documents(spark, ["a b c d e f g", "a b c d e f g h", "a b c d e f", "A b c d e f g h"]))
     assert bag(joined.pairs()) == {(0, 1, 3, 0.75): 1}

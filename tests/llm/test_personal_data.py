@@ -1,7 +1,6 @@
 """All addresses, numbers and keys here are made up for the tests."""
 
 import random
-import re
 import time
 
 import pytest
@@ -11,7 +10,15 @@ from hypothesis import strategies as st
 from tallyhouse.llm.personal_data import default_detector, find_personal_data, redact_personal_data, train_detector
 from tallyhouse.llm.span_candidates import certain_spans
 from tallyhouse.llm.span_examples import SPANS, made_up_sentence
-from tests.llm.corpora import ODD_TEXTS, assert_passed_through, by_id, documents, prose, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_passed_through,
+    by_id,
+    documents,
+    matched_plainly,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import bag
 
 
@@ -20,23 +27,6 @@ def detector(spark):
     return default_detector(spark)
 
 
-def matched_plainly(text: str) -> list[tuple[str, int, int]]:
-    def digits(value: str) -> list[int]:
-        return [int(character) for character in value if character in "0123456789"]
-
-    def passes_luhn(numbers: list[int]) -> bool:
-        return (sum(numbers[::-2]) + sum(2 * digit - 9 * (digit > 4) for digit in numbers[-2::-2])) % 10 == 0
-
-    formats = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and passes_luhn(digits(value))),
-        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
-    }
-    found = ((kind, match) for kind, (pattern, _) in formats.items() for match in re.finditer(pattern, text))
-    return [(kind, *match.span()) for kind, match in found if formats[kind][1](match[0])]
-
-
 PIECES = [*"a@.+- (\né٣1", "a@b.c", "1.2.3.4", "256", "0000", "4111 1111 1111 1111", "+1 (555) 010-9999"]
 
 

@@ -12,8 +12,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.specification import sql_of
-from tests.llm.corpora import WORD, by_id
-from tests.llm.test_personal_data import matched_plainly
+from tests.llm.corpora import WORD, by_id, matched_plainly
 from tests.support import bag, given_data, read_rows
 
 DATA = given_data("sf0.01")
