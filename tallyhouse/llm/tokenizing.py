@@ -1,28 +1,34 @@
 """Token ids of whole texts, as little-endian unsigned 32-bit numbers."""
 
 import os
-from functools import lru_cache
-from itertools import chain, islice
+from collections.abc import Callable
+from functools import lru_cache, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.arrays import offsets_of, ranges, to_blobs
-from tallyhouse.llm.words import split_words
+from tallyhouse.llm.arrays import offsets_of, ranges
+from tallyhouse.llm.words import extend_hashes, split_words
 
 TOKEN = np.dtype("<u4")
 
-# A Python worker remembers the ids of about this many words of at most this many bytes, some 200 MB in all.
-_CACHED_WORDS = 1_200_000
-_CACHED_WORD_BYTES = 40
+# The ids of several texts or words, one after the other, and how many each has.
+Encoded = tuple[np.ndarray, np.ndarray]
+
+# A Python worker remembers this many words, if they have fewer bytes and no more ids than this: about 50 MB.
+_CACHED_WORDS = 2**20
+_KEY_BYTES = 24
+_CACHED_IDS = 12
 
 # New words are encoded many to a text, which is cheaper than one by one, each followed by this word.
-_DIVIDER = b"~"
+_DIVIDER = "~"
 _WORDS_PER_TEXT = 256
 
-_CLOSING_MARKS = b".,;:!?"
-_PROBE = " Two  words,\tit's\n\n12 3. ? ! e ́\x0b\x0c\r<|endoftext|>; s'. é: END?! end. "
+_CLOSING_MARKS = r"([A-Za-z])([!#$%&)*,.:;?]+)$"
+_PROBE = " Two  words,\tit's\n\n12 3. ? ! e \u0301\x0b\x0c\r<|endoftext|>; s'. é: END?! end. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,6 +39,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 @lru_cache(maxsize=1)
 def text_encoder(definition: str) -> "TextEncoder":
     """The encoder for the JSON ``definition`` of a tokenizer. A worker keeps it from one task to the next."""
+    # Spark already runs a worker on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(Tokenizer.from_str(definition))
 
 
@@ -40,65 +48,77 @@ class TextEncoder:
     """Encodes texts without adding special ids.
 
     A vocabulary that marks the ends of words and drops white space gives a word the same ids wherever it stands,
-    also before a full stop. Then each distinct word is encoded only once, which is several times faster.
+    also before a full stop. Then a word that was met recently need not be encoded again, which saves most of the work.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer, self._known = tokenizer, {}
-        self._divider = tokenizer.encode(_DIVIDER.decode(), add_special_tokens=False).ids
-        probe = pa.array([_PROBE])
+        self._tokenizer = tokenizer
+        self._cache = _WordCache(self._encode_words, tokenizer.get_vocab_size())
+        self._divider, _ = self._whole([_DIVIDER])
         self._goes_by_word = (
             bool(getattr(tokenizer.model, "end_of_word_suffix", None))
             and len(self._divider) == 1
-            and np.array_equal(self._by_word(probe)[0], self._whole([_PROBE])[0])
+            and np.array_equal(self._by_word(pa.array([_PROBE]))[0], self._whole([_PROBE])[0])
         )
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts``, one text after the other, and how many each has."""
+    def encode(self, texts: pa.Array) -> Encoded:
         return self._by_word(texts) if self._goes_by_word else self._whole(texts.to_pylist())
 
-    def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _whole(self, texts: list[str]) -> Encoded:
+        ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(ids), TOKEN), np.fromiter(map(len, ids), np.int64)
 
-    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _by_word(self, texts: pa.Array) -> Encoded:
         words = split_words(texts)
-        spelt = self._ids_of(np.asarray(words.vocabulary.cast(pa.large_binary())).tolist())
-        lengths = np.fromiter(map(len, spelt), np.int64) // TOKEN.itemsize
-        places = ranges(offsets_of(lengths)[words.codes], lengths[words.codes])
-        return np.frombuffer(b"".join(spelt), TOKEN)[places], words.total(lengths).astype(np.int64)
-
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        """When the memory of words is full it keeps the half that it met first, which holds the frequent ones."""
-        if len(self._known) > _CACHED_WORDS:
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
-        known = self._known
-        found = list(map(known.get, words))
-        missing = {place: _parts(words[place]) for place, ids in enumerate(found) if ids is None}
-        new = list({part for parts in missing.values() for part in parts if part not in known})
-        known.update(zip(new, self._encode_words(new)))
-        for place, (stem, marks) in missing.items():
-            found[place] = known[stem] + known[marks]
-        for word in new:
-            if len(word) > _CACHED_WORD_BYTES:
-                del known[word]
-        return found
-
-    def _encode_words(self, words: list[bytes]) -> np.ndarray:
-        between = b" %s " % _DIVIDER
-        starts = range(0, len(words), _WORDS_PER_TEXT)
-        ids, _ = self._whole(
-            [between.join([*words[start : start + _WORDS_PER_TEXT], b""]).decode() for start in starts]
-        )
-        is_divider = ids == self._divider[0]
+        parts = split_words(pc.replace_substring_regex(words.vocabulary, _CLOSING_MARKS, r"\1 \2"))
+        ids, lengths = self._cache.encode(parts.vocabulary)
+        for level in (parts, words):
+            ids = ids[ranges(offsets_of(lengths)[level.codes], lengths[level.codes])]
+            lengths = level.total(lengths).astype(np.int64)
+        return ids, lengths
+
+    def _encode_words(self, words: list[str]) -> Encoded:
+        groups = (words[start : start + _WORDS_PER_TEXT] for start in range(0, len(words), _WORDS_PER_TEXT))
+        ids, _ = self._whole([f" {_DIVIDER} ".join([*group, ""]) for group in groups])
+        is_divider = ids == self._divider
         if is_divider.sum() != len(words):
-            return np.asarray(to_blobs(*self._whole([word.decode() for word in words])))
-        return np.asarray(to_blobs(ids[~is_divider], np.diff(np.flatnonzero(is_divider), prepend=-1) - 1))
-
-
-def _parts(word: bytes) -> tuple[bytes, bytes]:
-    """A word without the marks that follow its last letter, and those marks."""
-    stem = word.rstrip(_CLOSING_MARKS)
-    return (stem, word[len(stem) :]) if stem[-1:].isalpha() else (word, b"")
+            return self._whole(words)
+        return ids[~is_divider], np.diff(np.flatnonzero(is_divider), prepend=-1) - 1
+
+
+class _WordCache:
+    """A table of fixed size in which each word has one place, and displaces the word that was there."""
+
+    def __init__(self, encode_new: Callable[[list[str]], Encoded], vocabulary_size: int):
+        self._encode_new = encode_new
+        self._keys = np.zeros((_CACHED_WORDS, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((_CACHED_WORDS, _CACHED_IDS), np.min_scalar_type(vocabulary_size))
+        self._lengths = np.zeros(_CACHED_WORDS, np.uint8)
+
+    def encode(self, words: pa.Array) -> Encoded:
+        keys = _keys_of(words)
+        places = (reduce(extend_hashes, [*keys.T, np.uint64(0)]) % np.uint64(len(self._keys))).astype(np.intp)
+        is_known = (self._keys[places] == keys).all(axis=1)
+        new = np.flatnonzero(~is_known)
+        lengths = self._lengths[places].astype(np.int64)
+        new_ids, lengths[new] = self._encode_new(np.asarray(words.take(new)).tolist())
+
+        ids, from_table = np.empty(lengths.sum(), TOKEN), np.repeat(is_known, lengths)
+        ids[from_table] = self._ids.take(ranges(places[is_known] * _CACHED_IDS, lengths[is_known]))
+        ids[~from_table] = new_ids
+
+        kept = new[(pc.binary_length(words).to_numpy()[new] < _KEY_BYTES) & (lengths[new] <= _CACHED_IDS)]
+        taken, first = np.unique(places[kept], return_index=True)
+        kept = kept[first]
+        self._keys[taken], self._lengths[taken] = keys[kept], lengths[kept]
+        self._ids.put(ranges(taken * _CACHED_IDS, lengths[kept]), ids[ranges(offsets_of(lengths)[kept], lengths[kept])])
+        return ids, lengths
+
+
+def _keys_of(words: pa.Array) -> np.ndarray:
+    """Each word's first bytes, padded, and last its length. That is all of a word that is short enough to be kept."""
+    keys = np.asarray(words.cast(pa.large_binary())).astype(f"S{_KEY_BYTES}").view(np.uint8).reshape(-1, _KEY_BYTES)
+    keys[:, -1] = np.minimum(pc.binary_length(words), _KEY_BYTES)
+    return keys.view(np.uint64)

@@ -50,7 +50,9 @@ def test_the_pieces_of_a_document_are_its_tokens(spark, vocabulary):
 def test_encoding_word_by_word_equals_encoding_the_whole_text(tokenizer, monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 50)
     encoder = text_encoder(tokenizer.to_str())
-    tricky = st.sampled_from([" ", "\n", "\x1c", "\x85", "\xa0", "́", "'s", "<|endoftext|>", *"'ΣİaB1~.,!"])
+    tricky = st.sampled_from(
+        [" ", "\n", "\x1c", "\x85", "\xa0", "\u0301", "'s", "<|endoftext|>", "ab" * 11, *"'ΣİaB1~.,!#\0"]
+    )
 
     @settings(max_examples=500, deadline=None, derandomize=True, database=None)
     @given(st.lists(tricky | st.text(max_size=5)).map("".join))
