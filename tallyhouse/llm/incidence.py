@@ -28,7 +28,7 @@ from tallyhouse.llm.words import extend_hashes, ngram_hashes, split_words
 from tallyhouse.session import shuffle_partitions
 
 # A task holds about this many entries of the matrix. A small matrix is cut finer, but not into blocks of only a few.
-ENTRIES_PER_BLOCK = 2_000_000
+ENTRIES_PER_BLOCK = 1_250_000
 _FEW_ENTRIES = 10_000
 
 # Columns that a sample shows this often are hot. The sample only steers the work and cannot change a result.

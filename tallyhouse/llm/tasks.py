@@ -4,6 +4,8 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 from typing import Any
 
@@ -22,7 +24,7 @@ from tallyhouse.session import new_work_folder
 Columns = Mapping[str, Any]
 
 # A task works on this much text at once, or on a single text that is longer.
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**20
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
@@ -68,7 +70,8 @@ def with_text_fields(
     @F.arrow_udf(fields)
     def describe_texts(texts: pa.Array, **more: pa.Array) -> pa.Array:
         chunks = (describe(texts[run], **{name: more[name][run] for name in more}) for run in _text_runs(texts))
-        return pa.concat_arrays([as_batch(chunk).to_struct_array() for chunk in chunks])
+        with _releasing_memory():
+            return pa.concat_arrays([as_batch(chunk).to_struct_array() for chunk in chunks])
 
     return with_fields(rows, describe_texts(whole_text(text), **others))
 
@@ -91,12 +94,17 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a ``step`` that yields columns by name."""
     as_batch = _batch_maker(rows.sparkSession, fields)
-    return rows.mapInArrow(lambda batches: map(as_batch, step(batches)), fields)
+
+    def map_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with _releasing_memory():
+            yield from map(as_batch, step(batches))
+
+    return rows.mapInArrow(map_task, fields)
 
 
 def per_group(spark: SparkSession, step: Callable[[pa.Table], Columns], fields: str) -> tuple[Callable, str]:
     """The arguments of ``applyInArrow`` for a ``step`` that takes a group and returns columns by name."""
-    as_batch = _batch_maker(spark, fields)
+    as_batch, step = _batch_maker(spark, fields), partial(_run_on_groups, step)
     return lambda group: pa.table(as_batch(step(group))), fields
 
 
@@ -104,10 +112,23 @@ def per_cogroup(
     spark: SparkSession, step: Callable[[pa.Table, pa.Table], Columns], fields: str
 ) -> tuple[Callable, str]:
     """As ``per_group``, for a ``step`` that takes the two sides of a cogroup."""
-    as_batch = _batch_maker(spark, fields)
+    as_batch, step = _batch_maker(spark, fields), partial(_run_on_groups, step)
     return lambda left, right: pa.table(as_batch(step(left, right))), fields
 
 
+def _run_on_groups(step: Callable[..., Columns], *groups: pa.Table) -> Columns:
+    with _releasing_memory():
+        return step(*groups)
+
+
+@contextmanager
+def _releasing_memory() -> Iterator[None]:
+    """A worker outlives its tasks, and would otherwise keep the peak of each of its two allocators for good."""
+    yield
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _text_runs(texts: pa.Array) -> Iterator[slice]:
     return runs_within(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
 

@@ -18,7 +18,7 @@ from tallyhouse.llm.tasks import Columns, map_batches, per_group, runs_within
 from tallyhouse.session import materialize
 
 # A block ends at whichever limit it reaches first.
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 512
 BLOCK_ENTRIES = 2**18
 
 _EXTENT = ("block", "least", "reach")
