@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.bloom import probably_among
 from tallyhouse.operators.messages import VOTE_FIELDS, decode_ballots, with_event_time
-from tallyhouse.operators.skew import look_up, split_hot_keys
+from tallyhouse.operators.skew import fits_broadcast, look_up, split_hot_keys
 from tallyhouse.session import materialize, new_work_folder, run_together
 from tallyhouse.sources import open_data
 from tallyhouse.sources.stored_table import save_table
@@ -54,16 +54,16 @@ def audit_ballots(messages: DataFrame, voters: DataFrame, candidates: DataFrame,
     """Write the valid ballots to ``<output>/valid`` and all other messages, raw, to ``<output>/quarantine``.
 
     Raw values are fetched by offset at the end, so they are not carried through the shuffles of the judging.
-    A filter of those offsets keeps the valid messages out of that join.
+    A filter of those offsets keeps the valid messages of a large topic out of that join.
     """
     judged = materialize(judge_ballots(messages, voters, candidates))
     is_valid = F.col("verdict") == "valid"
     set_aside = judged.where(~is_valid).select("msg_offset", "verdict")
-    quarantined = probably_among(messages, set_aside, "msg_offset").join(set_aside, "msg_offset")
+    suspects = messages if fits_broadcast(messages) else probably_among(messages, set_aside, "msg_offset")
     run_together(
         messages.sparkSession,
         partial(save_table, judged.where(is_valid).drop("verdict"), f"{output}/valid"),
-        partial(save_table, quarantined, f"{output}/quarantine"),
+        partial(save_table, suspects.join(set_aside, "msg_offset"), f"{output}/quarantine"),
     )
     return judged.select("msg_offset", "voter_id", "verdict")
 
