@@ -86,8 +86,11 @@ def shared_rows(texts: DataFrame, sets: DataFrame, shingling: Shingling, thresho
         return _column_cells(rows.to_numpy(), shingling.sets(chunk), hot.value, blocks)
 
     by_column = map_text_chunks(texts, "text", deal, _COLUMN_CELL, rows="row")
-    by_row = by_column.groupBy("block").applyInArrow(
-        *per_group(spark, lambda cells: _row_cells(cells, hot.value, blocks), _ROW_CELL)
+    # Blocks are of one size, so dealing them out in turn loads the tasks more evenly than hashing their numbers.
+    by_row = (
+        by_column.repartitionById(min(blocks, 4 * shuffle_partitions(spark)), "block")
+        .groupBy("block")
+        .applyInArrow(*per_group(spark, lambda cells: _row_cells(cells, hot.value, blocks), _ROW_CELL))
     )
     known = sets.select("row", "size", "copies", F.pmod("row", F.lit(blocks)).cast("int").alias("block"))
     return (
