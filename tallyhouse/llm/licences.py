@@ -8,6 +8,7 @@ Scanning shuffles nothing.
 
 import random
 import re
+import string
 from dataclasses import dataclass, replace
 from itertools import product
 
@@ -25,14 +26,18 @@ from tallyhouse.llm.tasks import Columns, with_text_fields
 from tallyhouse.llm.words import ngram_hashes, split_words
 
 MAX_BACKGROUND = 2_000
-EXAMPLES_PER_FAMILY = 250
+EXAMPLES_PER_FAMILY = 400
 LEAST_SIMILARITY = 0.6
 
 CLASSES = ("unknown", *NAMES)
 
 # A paragraph is a line, with the following lines if it breaks off after a letter, a digit or a comma.
 _PARAGRAPH = re.compile(r"\S.*+(?:(?:(?<=[\w,])|(?<=[\w,]\r))\n[^\S\n]*+\S.*+)*+")
-_PLAIN_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
+
+# Case and punctuation say nothing about a family, and neither does which version it is, so all digits are read as 0.
+_PLAIN_BYTES = bytes.maketrans(
+    (string.digits + string.punctuation).encode(), b"0" * len(string.digits) + b" " * len(string.punctuation)
+).lower()
 
 # A paragraph matches a long template fully if they share as much as this many n-grams peculiar to its family.
 _ENOUGH_NGRAMS = 15
@@ -172,7 +177,7 @@ class _Entries:
 
 
 def _ngrams(paragraphs: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The paragraph and hash of every word and word pair, without regard to ASCII case and punctuation."""
+    """The paragraph and hash of every word and word pair."""
     plain = [paragraph.encode().translate(_PLAIN_BYTES).replace(b"licence", b"license") for paragraph in paragraphs]
     words = split_words(pa.array(plain, pa.binary()).cast(pa.string()))
     hashes = words.hashes()
@@ -183,13 +188,15 @@ def _ngrams(paragraphs: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _examples(
     ordinary: list[str], look_alikes: list[str], per_family: int, chance: random.Random
 ) -> tuple[list[str], np.ndarray]:
-    """Paragraphs and their classes. Wordings lose a word now and then, and half are set among ordinary text."""
+    """Paragraphs and their classes. Wordings lose a word now and then, and most are set among ordinary text."""
+
+    def surroundings() -> list[str]:
+        return chance.choice(ordinary or [""]).split()[: chance.choice((0, 0, 3, 8, None))]
 
     def varied(wording: str) -> str:
         words = wording.split()
         kept = [word for word in words if len(words) < 8 or chance.random() > 0.05]
-        around = [chance.choice(ordinary) if ordinary and chance.random() < 0.3 else "" for _ in range(2)]
-        return " ".join([around[0], *kept, around[1]])
+        return " ".join([*surroundings(), *kept, *surroundings()])
 
     def wording_of(family: str) -> str:
         return chance.choice([*map(chance.choice(GRANTS).format, NAMES[family]), *PASSAGES.get(family, [])])
