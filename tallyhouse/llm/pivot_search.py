@@ -65,7 +65,9 @@ class PivotTable:
         def in_tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
             placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int"))
             copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-            return copied.repartition(tasks, "query_block", "block").groupBy("query_block", "block")
+            tile = F.col("query_block").cast("long") * candidate_blocks + F.col("block")
+            dealt = copied.withColumn("task", (tile % tasks).cast("int")).repartitionById(tasks, "task")
+            return dealt.groupBy("task", "query_block", "block")
 
         step = partial(_search_tile, k=k, skip_own_id=skip_own_id)
         best = (
