@@ -10,7 +10,6 @@ pseudo-random order. So even a long chain shrinks by a constant factor per pass
 """
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -18,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import split_hot_keys
+from tallyhouse.operators.skew import look_up
 from tallyhouse.session import materialize, new_work_folder
 from tallyhouse.sources import folders
 
@@ -33,11 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has ``node`` and ``neighbour``, both texts or both whole numbers, and a number ``region`` that is the same
     for all edges of a component. Regions only keep related edges together; the finer they are, the fewer the passes.
     """
-    # Unlike a checkpoint, a written table has its true size and not an estimate that every earlier join has multiplied.
-    spark, passes = edges.sparkSession, []
-    edges, folder = edges.select(*_EDGE), new_work_folder(spark, "edges")
-    edges.write.parquet(folder)
-    edges = spark.read.schema(edges.schema).parquet(folder)
+    folder, passes = new_work_folder(edges.sparkSession, "components"), []
+    edges = _written(edges.select(*_EDGE), f"{folder}/edges")
     for seed in count():
         memberships = materialize(_memberships(edges, seed))
         passes.append(memberships.where("is_first").select("node", "component"))
@@ -45,14 +41,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if overlaps.isEmpty():
             break
         edges = overlaps.select("region", "piece", "component").distinct().toDF(*_EDGE)
-    folders.remove_own(spark, folder)
-    return reduce(_follow, reversed(passes))
 
-
-def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Move the nodes of an earlier pass to the components that their pieces ended up in."""
-    moved = split_hot_keys(earlier, ["component"]).look_up(materialize(later).toDF("component", "merged")).reunite()
-    return moved.select("node", F.coalesce("merged", "component").alias("component"))
+    # Move the nodes of each earlier pass to the components that their pieces ended up in.
+    found = passes.pop()
+    for number, earlier in enumerate(reversed(passes)):
+        later = _written(found.toDF("component", "merged"), f"{folder}/merged{number}")
+        moved = look_up(earlier, later, ["component"], rereadable=True)
+        found = moved.select("node", F.coalesce("merged", "component").alias("component"))
+    found = materialize(found) if passes else found
+    folders.remove_own(found.sparkSession, folder)
+    return found
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """Unlike a checkpoint, a written table has its true size, and not an estimate that every join has multiplied."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _memberships(edges: DataFrame, seed: int) -> DataFrame:
