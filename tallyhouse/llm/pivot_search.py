@@ -1,26 +1,34 @@
 """Exact search for the greatest inner products, with a table of distances to pivots (Micó, Oncina and Vidal, 1994).
 
-By the triangle inequality, two vectors are at least as far apart as their distances to any pivot differ. The greatest
-such difference is a lower bound on their distance d, and so gives an upper bound on their inner product,
-(|q|² + |x|² - d²) / 2. A query scores candidates in the order of that bound, and stops as soon as the next bound is
-below its k-th best score. How early that is depends on the data; the result does not.
+The table is sorted by each vector's nearest pivots and cut into blocks, so a block holds vectors that lie together.
 
-Queries and candidates are both cut into blocks and every pair of blocks is one task, so neither has to fit anywhere.
+1. A query searches its home, the block into which it would itself be sorted. Its k-th score there is its floor.
+2. The extent of every other block is held against that floor, and the query is sent only to those that might reach it.
+3. Within a block, candidates are scored in the order of their bounds, until the next bound is below the k-th score.
+
+How much the bounds (``pivot_bounds``) rule out depends on the data; the result does not. A task holds one block and a
+bounded number of queries, so neither the queries, nor the candidates, nor the extents have to fit anywhere.
 """
 
 import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import from_lists, to_lists
-from tallyhouse.llm.tables import bounded_sample
-from tallyhouse.llm.tasks import Columns, per_cogroup, ship_library
+from tallyhouse.llm import pivot_bounds
+from tallyhouse.llm.arrays import to_lists
+from tallyhouse.llm.pivot_bounds import NO_FLOOR, as_matrix
+from tallyhouse.llm.tables import attach, bounded_sample
+from tallyhouse.llm.tasks import Columns, map_batches, per_group
 from tallyhouse.operators.groups import first_n_per_group
+from tallyhouse.operators.ordering import with_row_number
 from tallyhouse.session import materialize, shuffle_partitions
 
 PIVOTS = 32
@@ -28,10 +36,10 @@ PIVOT_SAMPLE = 2048
 
 CANDIDATES_PER_BLOCK = 8192
 QUERIES_PER_BLOCK = 1024
+EXTENTS_PER_SHELF = 8192
 
-# Distances are kept in single precision. Bounds are widened by this share, which is far more than rounding can take.
-_SLACK = 1e-5
-_LONG = np.iinfo(np.int64)
+_LOCATED = "id long, vector array<long>, square double, distances array<float>, cell long"
+_FOUND = "query_id long, vec_id long, score long"
 
 
 def quantize(vector: str | Column, scale: float) -> Column:
@@ -43,10 +51,15 @@ def quantize(vector: str | Column, scale: float) -> Column:
 
 @dataclass(frozen=True)
 class PivotTable:
-    """The ``pivots``, and as ``rows`` every indexed ``id`` and ``vector`` with its ``distances`` to them."""
+    """The ``pivots``, and as ``rows`` every indexed ``id`` and ``vector`` with its ``distances`` and its ``block``.
+
+    ``extents`` has a row per block: its first ``cell``, the greatest ``square`` of a length in it, and its ``nearest``
+    and ``farthest`` distance to each pivot.
+    """
 
     pivots: np.ndarray
     rows: DataFrame
+    extents: DataFrame
 
     def search(self, queries: DataFrame, k: int, *, skip_own_id: bool = True) -> DataFrame:
         """For ``queries`` with ``vec_id`` and ``vector``: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -56,28 +69,35 @@ class PivotTable:
         """
         if k < 1:
             raise ValueError(f"k must be positive, not {k}")
-        asked = materialize(_with_distances(_usable(queries), self.pivots))
-        query_blocks = max(math.ceil(asked.count() / QUERIES_PER_BLOCK), 1)
-        candidate_blocks = max(math.ceil(self.rows.count() / CANDIDATES_PER_BLOCK), 1)
-        # A tile is much work on few bytes, so it must not be merged with others for being small.
-        tasks = min(query_blocks * candidate_blocks, 16 * shuffle_partitions(asked.sparkSession))
-
-        def in_tiles(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
-            placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int"))
-            copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
-            tile = F.col("query_block").cast("long") * candidate_blocks + F.col("block")
-            dealt = copied.withColumn("task", (tile % tasks).cast("int")).repartitionById(tasks, "task")
-            return dealt.groupBy("task", "query_block", "block")
-
-        step = partial(_search_tile, k=k, skip_own_id=skip_own_id)
-        best = (
-            in_tiles(asked, "query_block", query_blocks, "block", candidate_blocks)
-            .cogroup(in_tiles(self.rows, "block", candidate_blocks, "query_block", query_blocks))
-            .applyInArrow(*per_cogroup(asked.sparkSession, step, "query_id long, vec_id long, score long"))
-        )
-        ranked = first_n_per_group(best, ["query_id"], k, "rank", F.desc("score"), "vec_id")
+        search_block = partial(pivot_bounds.search_block, k=k, skip_own_id=skip_own_id)
+        asked = self._with_homes(materialize(_located(_usable(queries), self.pivots)))
+        first_visits = asked.withColumns({"block": F.col("home"), "floor": F.lit(NO_FLOOR)})
+        at_home = materialize(_meet(first_visits, self.rows, "block", search_block, _FOUND))
+        elsewhere = _meet(self._further_visits(asked, at_home, k), self.rows, "block", search_block, _FOUND)
+        ranked = first_n_per_group(at_home.union(elsewhere), ["query_id"], k, "rank", F.desc("score"), "vec_id")
         return ranked.select("query_id", "rank", "vec_id", "score")
 
+    def _with_homes(self, asked: DataFrame) -> DataFrame:
+        offers = self._meet_extents(asked.select("id", "cell"), pivot_bounds.home_blocks, "id long, home long")
+        return materialize(asked.join(offers.groupBy("id").agg(F.max("home").alias("home")), "id"))
+
+    def _further_visits(self, asked: DataFrame, at_home: DataFrame, k: int) -> DataFrame:
+        """Each query with its ``floor``, once for every ``block`` that the floor does not rule out."""
+        kth_score = F.when(F.count("*") == k, F.min("score"))
+        floors = at_home.groupBy(F.col("query_id").alias("id")).agg(kth_score.alias("floor"))
+        floored = asked.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", F.lit(NO_FLOOR)))
+        routes = self._meet_extents(floored, pivot_bounds.open_blocks, f"{_LOCATED}, floor long, blocks array<long>")
+        return materialize(routes).withColumn("block", F.explode("blocks")).drop("blocks")
+
+    def _meet_extents(self, asked: DataFrame, step: Callable[..., Columns], fields: str) -> DataFrame:
+        """Apply ``step`` to all queries and all extents, a shelf of extents at a time."""
+        visits = asked.withColumn("shelf", F.explode(F.sequence(F.lit(0), F.lit(self._shelves - 1))))
+        return _meet(visits, self.extents.withColumn("shelf", F.col("block") % self._shelves), "shelf", step, fields)
+
+    @cached_property
+    def _shelves(self) -> int:
+        return max(math.ceil(self.extents.count() / EXTENTS_PER_SHELF), 1)
+
 
 def build_pivot_table(vectors: DataFrame, pivots: int = PIVOTS, sample: int = PIVOT_SAMPLE) -> PivotTable:
     """Index all ``vectors``, which have a whole number ``vec_id`` and a ``vector`` of whole numbers.
@@ -87,54 +107,16 @@ def build_pivot_table(vectors: DataFrame, pivots: int = PIVOTS, sample: int = PI
     zeros. Other columns are ignored.
     """
     usable = materialize(_usable(vectors))
-    chosen = _far_apart(_matrix(bounded_sample(usable, sample, "id").toArrow()["vector"]).astype(float), pivots)
-    return PivotTable(chosen, materialize(_with_distances(usable, chosen)))
-
+    sampled = as_matrix(bounded_sample(usable, sample, "id").toArrow()["vector"])
+    chosen = pivot_bounds.far_apart(sampled.astype(float), pivots)
+    numbered = with_row_number(_located(usable, chosen), "place", "cell", "id")
+    rows = numbered.withColumn("block", F.floor((F.col("place") - 1) / CANDIDATES_PER_BLOCK)).drop("place")
 
-def best_in_bound_order(
-    query: np.ndarray, candidates: np.ndarray, ids: np.ndarray, bounds: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """The ids and scores of the ``k`` best candidates, and how many were scored. A bound of minus infinity excludes.
+    def per_pivot(extreme: Callable[[Column], Column]) -> Column:
+        return F.array(*(extreme(F.col("distances")[pivot]) for pivot in range(len(chosen)))).cast("array<float>")
 
-    Candidates are scored in batches of growing size, each holding the greatest ``bounds`` that are left.
-    """
-    best_ids, best_scores = np.empty(0, np.int64), np.empty(0, np.int64)
-    waiting, batch_size, scored = np.flatnonzero(bounds > -np.inf), 4 * k, 0
-    while len(waiting):
-        if len(waiting) > batch_size:
-            waiting = waiting[np.argpartition(-bounds[waiting], batch_size)]
-        batch, waiting = waiting[:batch_size], waiting[batch_size:]
-        products = candidates.take(batch, axis=0) @ query
-        if products.dtype == object:
-            products = products.clip(_LONG.min + 1, _LONG.max)
-        seen_ids, scores = np.append(best_ids, ids[batch]), np.append(best_scores, products.astype(np.int64))
-        if len(best_ids) == k:
-            seen_ids, scores = seen_ids[scores >= best_scores[-1]], scores[scores >= best_scores[-1]]
-        order = np.lexsort((seen_ids, -scores))[:k]
-        best_ids, best_scores = seen_ids[order], scores[order]
-        if len(best_ids) == k:
-            waiting = waiting[bounds[waiting] >= best_scores[-1]]
-        batch_size, scored = 4 * batch_size, scored + len(batch)
-    return best_ids, best_scores, scored
-
-
-def score_bounds(
-    query_distances: np.ndarray, query_square: float, distances: np.ndarray, squares: np.ndarray
-) -> np.ndarray:
-    """An upper bound on a query's inner product with each candidate. ``distances`` has a row for each pivot."""
-    gaps = distances - query_distances[:, None]
-    apart = np.abs(gaps, out=gaps).max(axis=0, initial=0).astype(float)
-    apart = np.maximum(apart - _SLACK * (apart + query_distances.max(initial=0)), 0)
-    return ((query_square + squares) * (1 + _SLACK) - apart**2) / 2
-
-
-def pivot_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The distance of every vector to every pivot, a row for each vector."""
-    width = max(vectors.shape[1], pivots.shape[1])
-    vectors, distances = _widened(vectors, width).astype(float), np.empty((len(vectors), len(pivots)), np.float32)
-    for place, pivot in enumerate(_widened(pivots, width)):
-        distances[:, place] = np.linalg.norm(vectors - pivot, axis=1)
-    return distances
+    extents = rows.groupBy("block").agg(F.min("cell"), F.max("square"), per_pivot(F.min), per_pivot(F.max))
+    return PivotTable(chosen, rows, materialize(extents.toDF("block", "cell", "square", "nearest", "farthest")))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -143,51 +125,45 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return complete.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
-    ship_library(rows.sparkSession)
-
-    @F.arrow_udf("array<float>")
-    def distances(vectors: pa.Array) -> pa.Array:
-        return to_lists(pivot_distances(_matrix(vectors), pivots).ravel(), np.full(len(vectors), len(pivots)))
-
-    return rows.withColumn("distances", distances("vector"))
-
+def _located(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Add the ``square`` of each vector's length, its ``distances`` to the pivots and the ``cell`` that they give."""
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values, lengths = from_lists(lists)
-    matrix = np.zeros((len(lengths), lengths.max(initial=0)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
+    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            vectors = as_matrix(batch["vector"])
+            distances = pivot_bounds.pivot_distances(vectors, pivots)
+            yield {
+                "id": batch["id"],
+                "vector": batch["vector"],
+                "square": np.square(vectors, dtype=float).sum(axis=1),
+                "distances": to_lists(distances.ravel(), np.full(len(batch), len(pivots))),
+                "cell": pivot_bounds.cells_of(distances),
+            }
 
+    return map_batches(rows, locate, _LOCATED)
 
-def _widened(matrix: np.ndarray, width: int) -> np.ndarray:
-    return np.pad(matrix, ((0, 0), (0, width - matrix.shape[1])))
 
+def _meet(visits: DataFrame, hosts: DataFrame, key: str, step: Callable[..., Columns], fields: str) -> DataFrame:
+    """Apply ``step`` to the queries that visit a ``key`` and the bounded group of ``hosts`` that have it.
 
-def _far_apart(sample: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` vectors, each the farthest from those before it."""
-    chosen, nearest = [], np.full(len(sample), np.inf)
-    while len(chosen) < count and nearest.max(initial=0) > 0:
-        chosen.append(nearest.argmax())
-        nearest = np.minimum(nearest, np.linalg.norm(sample - sample[chosen[-1]], axis=1))
-    return sample[chosen]
-
-
-def _search_tile(queries: pa.Table, block: pa.Table, k: int, skip_own_id: bool) -> Columns:
-    if not len(queries) or not len(block):
-        return {"query_id": [], "vec_id": [], "score": []}
-    vectors = _matrix(pa.chunked_array(queries["vector"].chunks + block["vector"].chunks))
-    squares = np.square(vectors, dtype=float).sum(axis=1)
-    # No partial sum of a product exceeds the greatest square, so the narrowest type that holds that is exact.
-    vectors = vectors.astype(np.float32 if squares.max() < 2**24 else float if squares.max() < 2**52 else object)
-    candidates, candidate_squares = vectors[len(queries) :], squares[len(queries) :]
-    ids, distances = block["id"].to_numpy(), np.ascontiguousarray(_matrix(block["distances"]).T)
-
-    found = []
-    for query_id, own, query, square in zip(queries["id"].to_numpy(), _matrix(queries["distances"]), vectors, squares):
-        bounds = np.maximum(score_bounds(own, square, distances, candidate_squares), _LONG.min)
-        if skip_own_id:
-            bounds[ids == query_id] = -np.inf
-        best_ids, scores, _ = best_in_bound_order(query, candidates, ids, bounds, k)
-        found.append([np.full(len(scores), query_id), best_ids, scores])
-    return dict(zip(("query_id", "vec_id", "score"), np.concatenate(found, axis=1)))
+    A group is copied once for every ``QUERIES_PER_BLOCK`` of its visitors. So a popular one is shared out among tasks,
+    and one without visitors is not shuffled at all.
+    """
+    spark, parts = visits.sparkSession, F.col("parts")
+    loads = visits.groupBy(key).agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("parts"))
+    tiles, keys = loads.agg(F.sum(parts), F.max(key) + 1).fillna(1).first()
+    # A tile is much work on few bytes, so it must not be merged with others for being small.
+    tasks = min(tiles, 16 * shuffle_partitions(spark))
+
+    def run_tile(tile: pa.Table) -> Columns:
+        queries, group = tile.filter(tile["is_query"]), tile.filter(pc.is_null(tile["is_query"]))
+        return step(queries, group) if len(queries) and len(group) else defaultdict(list)
+
+    both = visits.withColumn("is_query", F.lit(True)).unionByName(hosts, allowMissingColumns=True)
+    own_part, every_part = F.array(F.pmod(F.xxhash64("id"), parts)), F.sequence(F.lit(0), parts - 1)
+    placed = attach(both, loads, [key]).withColumn(
+        "part", F.explode(F.when(F.col("is_query"), own_part).otherwise(every_part))
+    )
+    task = ((F.col("part") * keys + F.col(key)) % tasks).cast("int")
+    dealt = placed.withColumn("task", task).repartitionById(tasks, "task")
+    return dealt.groupBy("task", key, "part").applyInArrow(*per_group(spark, run_tile, fields))

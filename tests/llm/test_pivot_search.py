@@ -4,10 +4,12 @@ from itertools import zip_longest
 import numpy as np
 import pytest
 
-from tallyhouse.llm import pivot_search
-from tallyhouse.llm.pivot_search import best_in_bound_order, build_pivot_table, pivot_distances, quantize, score_bounds
+from tallyhouse.llm import pivot_search, tables
+from tallyhouse.llm.pivot_bounds import best_in_bound_order, pivot_distances, score_bounds
+from tallyhouse.llm.pivot_search import PivotTable, build_pivot_table, quantize
+from tallyhouse.session import overridden
 from tests.llm.corpora import with_clashing_columns
-from tests.support import bag
+from tests.support import AS_IF_LARGE, bag
 
 SCHEMA = "vec_id long, vector array<long>"
 
@@ -43,6 +45,38 @@ def test_bounds_hold_and_stop_the_search_early_on_clustered_data():
         assert scored <= 300
 
 
+def test_most_blocks_of_clustered_data_are_never_visited(spark, monkeypatch):
+    monkeypatch.setattr(pivot_search, "CANDIDATES_PER_BLOCK", 20)
+    monkeypatch.setattr(pivot_search, "EXTENTS_PER_SHELF", 12)
+    further_visits, visits = PivotTable._further_visits, []
+
+    def recorded(*arguments):
+        visits.append(further_visits(*arguments))
+        return visits[-1]
+
+    monkeypatch.setattr(PivotTable, "_further_visits", recorded)
+    centres = 500 * np.eye(10, dtype=int).repeat(60, axis=0)
+    vectors = dict(enumerate((centres + np.random.default_rng(0).integers(-9, 9, centres.shape)).tolist()))
+    rows = spark.createDataFrame(list(vectors.items()), SCHEMA)
+    assert bag(build_pivot_table(rows, pivots=10).search(rows, 5)) == searched_by_hand(vectors, 5)
+    # Of the 30 blocks, a query needs only the three of its own cluster, and one of those is its home.
+    assert visits[0].count() <= 2 * len(vectors)
+
+
+def test_a_vector_that_fills_several_blocks_ties_across_them(spark, monkeypatch):
+    monkeypatch.setattr(pivot_search, "CANDIDATES_PER_BLOCK", 12)
+    monkeypatch.setattr(pivot_search, "QUERIES_PER_BLOCK", 25)
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", -1)
+    # The last block has fewer rows than a query asks for, so it gives no floor.
+    others = np.random.default_rng(0).integers(-4, 4, (99, 3)).tolist()
+    vectors = {key: vector if key % 3 else [3, -2, 3] for key, vector in enumerate(others)}
+    rows = spark.createDataFrame(list(vectors.items()), SCHEMA)
+    with overridden(spark, AS_IF_LARGE):
+        table = build_pivot_table(rows, pivots=4)
+        assert max(bag(table.rows, "block").values()) == 12
+        assert bag(table.search(rows, 5)) == searched_by_hand(vectors, 5)
+
+
 def test_quantization_rounds_down_and_refuses_broken_vectors(spark):
     rows = [([0.5, -0.001, 0.0],), ([],), (None,), ([1.0, None],), ([math.nan],), ([-math.inf],)]
     vectors = spark.createDataFrame(rows, "embedding array<float>").select(quantize("embedding", 64))
