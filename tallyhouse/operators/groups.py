@@ -19,6 +19,25 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], *order: str | Column)
     return rows.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*").select(*rows.columns)
 
 
+def thin_out_lesser(rows: DataFrame, major: str, minor: str) -> DataFrame:
+    """Of rows that differ only in two longs, keep the one with the greatest ``major`` and then ``minor``.
+
+    Spark sorts the input of an aggregate of structs, such as ``first_per_group``. This step before it needs only a hash
+    table, because it packs the lower halves of both numbers into one. Rows that differ in an upper half all stay.
+    """
+    others = [name for name in rows.columns if name not in (major, minor)]
+    lower_half, sign = 2**32 - 1, -(2**63)
+    uppers = [F.shiftleft(F.shiftright(name, 32), 32).alias(name) for name in (major, minor)]
+    lowers = F.shiftleft(F.zeroifnull(major), 32).bitwiseOR(F.zeroifnull(minor).bitwiseAND(lower_half))
+    # With the sign bit flipped, longs compare as if they had no sign.
+    greatest = F.max(lowers.bitwiseXOR(sign)).bitwiseXOR(sign)
+    whole = {
+        major: F.col(major).bitwiseOR(F.shiftrightunsigned("_lowers", 32)),
+        minor: F.col(minor).bitwiseOR(F.col("_lowers").bitwiseAND(lower_half)),
+    }
+    return rows.groupBy(*others, *uppers).agg(greatest.alias("_lowers")).withColumns(whole).select(*rows.columns)
+
+
 def first_n_per_group(
     rows: DataFrame, keys: Sequence[str], n: int, name: str, *order: str | Column
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import greatest_first
-from tallyhouse.operators.groups import first_per_group
+from tallyhouse.operators.groups import first_per_group, thin_out_lesser
 from tallyhouse.operators.messages import decode_updates
 from tallyhouse.schemas import BIGINT, TALLY, record
 from tallyhouse.session import new_work_folder
@@ -39,7 +39,8 @@ def read_standings(spark: SparkSession, data_dir: str, *fields: str, board: str
     """
     if board is not None:
         return standings_table(spark, board).read()
-    return standings_of(decode_updates(open_data(spark, data_dir).table("tally_messages"), *fields))
+    updates = decode_updates(open_data(spark, data_dir).table("tally_messages"), *fields)
+    return standings_of(thin_out_lesser(updates, "vote_count", "msg_offset"))
 
 
 def leaders(standings: DataFrame) -> DataFrame:

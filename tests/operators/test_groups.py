@@ -1,7 +1,9 @@
+from itertools import combinations, product
+
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.groups import first_n_per_group, first_per_group, thin_out_copies
+from tallyhouse.operators.groups import first_n_per_group, first_per_group, thin_out_copies, thin_out_lesser
 from tallyhouse.operators.periods import running_totals
 from tallyhouse.session import overridden
 from tests.support import bag
@@ -13,6 +15,17 @@ def test_first_per_group_keeps_one_whole_row_per_key(spark):
     assert bag(firsts) == {("a", 1, None): 1, (None, None, "z"): 1}
 
 
+def test_thinning_out_lesser_rows_keeps_the_greatest_and_makes_none_up(spark):
+    edges = [None, -(2**63), -(2**31), -1, 0, 2**31 - 1, 2**31, 2**32, 2**63 - 1]
+    contests = list(enumerate(combinations(product(edges, edges), 2)))
+    rows = [(key, *pair) for key, pairs in contests for pair in pairs]
+    kept = bag(thin_out_lesser(spark.createDataFrame(rows, "key int, major long, minor long"), "major", "minor"))
+    assert {(key, *greater) for key, (_, greater) in contests} <= set(kept) <= set(rows)
+
+    rising = spark.range(900).select((F.col("id") % 2).alias("key"), (F.col("id") % 7).alias("major"), "id")
+    assert bag(thin_out_lesser(rising, "major", "id")) == {(0, 6, 888): 1, (1, 6, 895): 1}
+
+
 @pytest.mark.parametrize("threshold", ["1000", "1"])
 def test_first_n_per_group_on_either_side_of_the_group_limit_threshold(spark, threshold):
     rows = spark.range(500).withColumn("is_small", F.col("id") < 2)

@@ -44,6 +44,12 @@ def test_work_on_single_rows_needs_no_shuffle(spark, query):
     assert "Exchange" not in plan(spark, query)
 
 
+def test_the_tally_topic_is_reduced_before_anything_is_sorted(spark):
+    (steps,) = steps_of(spark, "latest_votes_per_candidate")
+    after_scan = steps[steps.index("ReadSchema") :]
+    assert after_scan.index("HashAggregate") < after_scan.index("Exchange") < after_scan.index("Sort")
+
+
 def test_failed_responses_are_skipped_at_the_scan(spark):
     assert re.search(r"PushedFilters: .*EqualTo\(status_code,200\)", plan(spark, "flatten_people"))
 
