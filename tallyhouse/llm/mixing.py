@@ -21,6 +21,10 @@ from tallyhouse.session import materialize, shuffle_partitions
 # Adds a ``weight`` to a table with one row per ``source``.
 SourceWeights = Callable[[DataFrame], DataFrame]
 
+# A source that misses its target by more than this share is cut again, at most so many times.
+TOLERANCE = 0.01
+MOST_RECUTS = 3
+
 _LEAST_QUALITY = 1e-9
 
 
@@ -61,6 +65,7 @@ def mix_sources(
     size: Column | None = None,
     quality: Column | None = None,
     seed: int = 0,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Decide how often the mix takes each row of ``docs``, which has a ``doc_id`` and a ``source``.
 
@@ -69,7 +74,9 @@ def mix_sources(
     ``size`` defaults to the words of ``text`` and ``quality`` to its ``prose_weight``.
 
     Adds ``size``, ``source_size``, the source's ``target``, ``copies`` and ``taken``, which is size times copies.
-    Documents are taken whole, and a source misses its target by at most half of the document at the cut.
+    Documents are taken whole. Where the one at the cut is so long that its source would miss the target by more than
+    the share ``tolerance``, it is settled first, and the cut moves among the others to make up for it. No source misses
+    its target by more than half of its longest document.
 
     The null source is a source like any other, and a null or negative size is 0. Rows whose quality is null, NaN or not
     positive are drawn last. Rows with equal id and quality have the same key and are taken or left together.
@@ -93,12 +100,14 @@ def mix_sources(
     sizes = entries.groupBy("group").agg(F.sum("size").alias("source_size"))
     sources = sizes.withColumn("source", F.when(F.col("group") != "", F.substr("group", F.lit(2))))
     targets = _with_targets(materialize(weights(sources)), budget, max_epochs)
-    plans = targets.join(_cut_offs(entries, targets), "group", "left").select(
-        F.col("group").alias(group), F.struct("source_size", "target", "epochs", "cut", "cut_is_taken").alias(plan)
+    plans = _with_cuts(targets, entries, tolerance).select(
+        F.col("group").alias(group),
+        F.struct("source_size", "target", "epochs", "cut", "cut_is_taken", "keys_in", "keys_out").alias(plan),
     )
 
     own = F.col(plan)
-    is_drawn = (log_key < own["cut"]) | (own["cut_is_taken"] & (log_key == own["cut"]))
+    makes_cut = (log_key < own["cut"]) | (own["cut_is_taken"] & (log_key == own["cut"]))
+    is_drawn = F.array_contains(own["keys_in"], log_key) | (makes_cut & ~F.array_contains(own["keys_out"], log_key))
     copies = own["epochs"] + F.when(is_drawn, 1).otherwise(0)
     decided = attach(grouped, plans, [group]).withColumns(
         {"size": size, "source_size": own["source_size"], "target": own["target"], "copies": copies}
@@ -131,8 +140,44 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataF
     return sources.withColumns({"target": target, "epochs": epochs, "rest": target - epochs * F.col("source_size")})
 
 
+def _with_cuts(targets: DataFrame, entries: DataFrame, tolerance: float) -> DataFrame:
+    """Add each source's cut-off, and as ``keys_in`` and ``keys_out`` the long documents that were settled before it."""
+    no_keys = F.array().cast("array<double>")
+    draws = targets.withColumns({"pool": F.col("source_size"), "keys_in": no_keys, "keys_out": no_keys})
+    is_far = F.coalesce(F.col("miss") > tolerance * F.col("target"), F.lit(False))
+    for recuts in range(MOST_RECUTS + 1):
+        plans = materialize(draws.join(_cut_offs(entries, draws), "group", "left"))
+        far = plans.where(is_far)
+        if recuts == MOST_RECUTS or far.isEmpty():
+            break
+        marked = attach(entries, far.select("group", F.col("cut").alias("key"), "miss"), ["group", "key"])
+        entries = marked.where(F.col("miss").isNull()).drop("miss")
+        draws = plans.where(~is_far).unionByName(_settled(far)).select(*draws.columns)
+    return plans
+
+
+def _settled(plans: DataFrame) -> DataFrame:
+    """Take the document at the cut out of the ``pool``, and decide it so that the others can best fill the ``rest``."""
+    rest, size = F.col("rest"), F.col("cut_size")
+    others = F.col("pool") - size
+    excess, shortfall = F.greatest(size - rest, F.lit(0)), F.greatest(rest - others, F.lit(0))
+    is_taken = F.when(excess == shortfall, F.col("cut_is_taken")).otherwise(excess < shortfall)
+
+    def with_cut(keys: str, belongs: Column) -> Column:
+        return F.when(belongs, F.array_append(keys, F.col("cut"))).otherwise(F.col(keys))
+
+    return plans.withColumns(
+        {
+            "pool": others,
+            "rest": F.least(F.when(is_taken, rest - size).otherwise(rest), others),
+            "keys_in": with_cut("keys_in", is_taken),
+            "keys_out": with_cut("keys_out", ~is_taken),
+        }
+    )
+
+
 def _cut_offs(entries: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source, the key at which the running size reaches the rest, and whether taking that key comes closer.
+    """Per source: the key where the running size reaches the rest, whether taking it comes closer, and the ``miss``.
 
     The running size is found in two steps, so that no task sorts a whole source: over slices of the keys, and then
     within the one slice where it reaches the rest. The logarithm of an exponential draw has a density below 1/e, so
@@ -143,9 +188,9 @@ def _cut_offs(entries: DataFrame, targets: DataFrame) -> DataFrame:
     last_slices = _reaching(slices.join(targets.select("group", "rest"), "group"), "slice").drop("size")
     candidates = attach(sliced, last_slices, ["group", "slice"]).where(F.col("rest").isNotNull())
     last_keys = _reaching(candidates.groupBy("group", "rest", "key").agg(F.sum("size").alias("size")), "key")
-    return last_keys.select(
-        "group", F.col("key").alias("cut"), (2 * F.col("rest") >= F.col("size")).alias("cut_is_taken")
-    )
+    under, over = F.col("rest"), F.col("size") - F.col("rest")
+    cuts = last_keys.select("group", "key", "size", under >= over, F.least(under, over))
+    return cuts.toDF("group", "cut", "cut_size", "cut_is_taken", "miss")
 
 
 def _reaching(parts: DataFrame, order: str) -> DataFrame:

@@ -49,6 +49,21 @@ def test_the_mix_equals_sorting_each_source_by_its_keys(spark, monkeypatch, as_i
         assert abs(sum(row["taken"] for row in own) - own[0]["target"]) <= 30
 
 
+def test_short_documents_make_up_for_a_long_one_at_the_cut(spark):
+    # Each of the sources has 2,000 words, half of them in two documents. Their targets are 300, 1,050 and 1,650.
+    sizes = [600, 400] + [5] * 200
+    rows = [(len(sizes) * own + place, f"s{own:02}", size, 1.0) for own in range(30) for place, size in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+
+    def worst_miss(**options) -> float:
+        mixed = mix(docs, cyclic_weights((2, 7, 11)), 0.5, **options)
+        assert set(bag(mixed, "copies")) == {(0,), (1,)}
+        return max(abs(taken - target) for _, target, taken in bag(mixed.groupBy("source", "target").sum("taken")))
+
+    assert worst_miss(tolerance=1) > 200
+    assert worst_miss() <= 0.01 * 1650
+
+
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     docs = spark.createDataFrame([(number, "one", 1, 1.0 + 3 * (number % 2)) for number in range(20_000)], SCHEMA)
     taken = bag(repeat_copies(mix(docs, named_weights({"one": 1}), 0.05)), "quality")

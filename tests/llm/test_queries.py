@@ -74,7 +74,7 @@ def test_every_source_comes_near_its_target(spark, texts):
         assert row["taken"] in (0, row["size"], 2 * row["size"])
         taken[row["source"], row["target"]] += row["taken"]
     assert sum(target for _, target in taken) == pytest.approx(1.5 * sum(row["size"] for row in rows))
-    assert all(words == pytest.approx(target, rel=0.15) for (_, target), words in taken.items())
+    assert all(words == pytest.approx(target, rel=0.01) for (_, target), words in taken.items())
 
 
 def test_main_texts_are_the_articles(spark):
