@@ -20,7 +20,8 @@ def _names(text: str) -> frozenset[str]:
 # Elements of HTML by the part that they play.
 _RAW = _names("script style title textarea noscript noframes noembed iframe template")
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
-_PROSE = _names("p h1 h2 h3 h4 h5 h6 hgroup li dt dd pre blockquote figure figcaption caption summary address hr")
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_PROSE = _HEADINGS | _names("p hgroup li dt dd pre blockquote figure figcaption caption summary address hr")
 _LISTS = _names("ul ol dl table thead tbody tfoot tr td th")
 _CONTAINERS = _names("div section article main center details fieldset nav aside header footer form menu dialog")
 _BLOCKS = _PROSE | _LISTS | _CONTAINERS
@@ -47,6 +48,8 @@ _FURNITURE_WORDS = _names(
 )
 # A class such as has-sidebar describes the page and not the element.
 _DESCRIBING_WORDS = _names("has with no layout tag category")
+# What these elements call a header heads a section or a table, and not the page.
+_OWN_HEADERS = _HEADINGS | _names("thead tr th")
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
@@ -113,10 +116,13 @@ def _read_tag(tag: str, attributes: str) -> tuple[str, bool, bool]:
     The label leaves out digits, which tell one page's element from the same element on the next page.
     """
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(attribute, "") for attribute in ("id", "class", "role")).split()
+    # The id of a heading is made from its own words, such as related-work.
+    naming = ("class", "role") if tag in _HEADINGS else ("id", "class", "role")
+    names = " ".join(values.get(attribute, "") for attribute in naming).split()
     worded = sorted({tuple(word.lower() for word in _NAME_WORDS.findall(name)) for name in names})
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    is_named = any(_FURNITURE_WORDS.intersection(words) and _DESCRIBING_WORDS.isdisjoint(words) for words in worded)
+    telling = _FURNITURE_WORDS - {"header"} if tag in _OWN_HEADERS else _FURNITURE_WORDS
+    is_named = any(telling.intersection(words) and _DESCRIBING_WORDS.isdisjoint(words) for words in worded)
     is_main = tag == "main" or values.get("role") == "main"
     label = ".".join([tag, *map("-".join, worded)])
     return label, is_hidden or tag in _FURNITURE_TAGS or (is_named and not is_main), is_main or tag == "article"
@@ -134,7 +140,8 @@ class _PageBuilder:
         if tag in _BLOCKS or not tag:
             self.pieces.append(unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self.after_break &= text.isspace()
-            if self.in_link:
+            # The title of an article often links to the article itself.
+            if self.in_link and not (tag == "h1" and node.scope):
                 node.link_characters += len(self.pieces[-1].strip())
 
     def end_block(self) -> None:
@@ -166,7 +173,7 @@ class _PageBuilder:
             return
         if tag in _BLOCKS:
             # The header of an article is furniture, but its title belongs to the article.
-            node = node.parent if tag == "h1" and "header" in node.label and node.parent.scope else node
+            node = node.parent if tag in _HEADINGS and "header" in node.label and node.parent.scope else node
             if is_furniture or label != tag or tag in _CONTAINERS or (tag in _LISTS and not node.scope):
                 node = self._add_node(node, tag, label, is_furniture, is_article)
         elif inner_tag in _BLOCKS or not inner_tag:

@@ -40,6 +40,9 @@ LEAST_PAGE_SHARE = 0.01
 # How far varied presentation makes up for repeated content.
 PRESENTATION_WEIGHT = 0.3
 
+# Elements that may wrap an article, whatever their class says.
+_WRAPPERS = ("div", "form", "section", "article")
+
 _SIGHTINGS = "host string, node long, parent long, is_style boolean, item long, pages long, weight long"
 
 
@@ -183,20 +186,29 @@ def _article(nodes: list[Node], spine: list[Node]) -> list[Node]:
 def _furniture(page: Page) -> set[Node]:
     """The nodes within an element that is marked as furniture, unless that element wraps the page's article.
 
-    It does if it holds the ``main`` element, or a top heading together with most of the text.
+    It does if it holds the ``main`` element, or a top heading together with most of the text. Where that would leave
+    the page without any top heading, so do the plain containers around the first ``article`` that has one.
     """
     characters, with_main, with_title = Counter(), _holding(page.nodes, "main"), _holding(page.nodes, "h1")
     for node in reversed(page.nodes):
         characters[node] += node.characters
         characters[node.parent] += characters[node]
 
-    furniture = set()
-    for node in page.nodes:
-        holds_most = node.tag in ("div", "form") and 2 * characters[node] > characters[page.nodes[0]]
-        is_wrapper = node in with_main or (holds_most and node in with_title)
-        if node.parent in furniture or (node.is_furniture and not is_wrapper):
-            furniture.add(node)
-    return furniture
+    def marked_but_for(wrappers: set[Node]) -> set[Node]:
+        marked = set()
+        for node in page.nodes:
+            if node.parent in marked or (node.is_furniture and node not in wrappers):
+                marked.add(node)
+        return marked
+
+    titled = [node for node in page.nodes if node in with_title and node.tag in _WRAPPERS]
+    half = characters[page.nodes[0]] / 2
+    wrappers = with_main | {node for node in titled if node.tag in ("div", "form") and characters[node] > half}
+    furniture = marked_but_for(wrappers)
+    if any("h1" in (node.tag, *node.style) for node in page.nodes if node not in furniture):
+        return furniture
+    article = next((node for node in titled if node.tag == "article"), None)
+    return marked_but_for(wrappers | set(titled).intersection(_lineage(article)))
 
 
 def _count_styles_and_blocks(htmls: pa.Array, hosts: pa.Array) -> Columns:

@@ -52,7 +52,7 @@ def test_the_mix_equals_sorting_each_source_by_its_keys(spark, monkeypatch, as_i
 def test_short_documents_make_up_for_a_long_one_at_the_cut(spark):
     # Each of the sources has 2,000 words, half of them in two documents. Their targets are 300, 1,050 and 1,650.
     sizes = [600, 400] + [5] * 200
-    rows = [(len(sizes) * own + place, f"s{own:02}", size, 1.0) for own in range(30) for place, size in enumerate(sizes)]
+    rows = [(number, f"s{number // len(sizes):02}", size, 1.0) for number, size in enumerate(sizes * 30)]
     docs = spark.createDataFrame(rows, SCHEMA)
 
     def worst_miss(**options) -> float:

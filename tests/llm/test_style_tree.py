@@ -86,6 +86,14 @@ def test_an_article_that_a_site_repeats_is_not_lost(spark):
         ),
         ("<div><h1>Title</h1><p>The story</div><div><p>A reader</div>", "Title\nThe story"),
         ("<section><h1>Title</h1><p>The story</section><section><p>goes on</section>", "Title\nThe story\ngoes on"),
+        ("<article class='post comments-open'><h1>Title</h1><p>Text</article><footer>no, no, no, no", "Title\nText"),
+        ("<section class='content-sidebar'><article><h1>Title</h1><p>Text</article><aside>no</aside>", "Title\nText"),
+        ("<h1>Title</h1><p>Text<section id=comments><article><h1>No</h1><p>no, no, no, no</article>", "Title\nText"),
+        ("<aside><article><h1>No</h1><p>no, no, no</article></aside><p>Text", "Text"),
+        ("<h1 class='entry-header'>Title</h1><h2 id='related-work'>Part</h2><p>Text", "Title\nPart\nText"),
+        ("<article><header><h2>Title</h2>By A</header><p>Text<h3 class='share'>no</h3></article>", "Title\nText"),
+        ("<article><h1 class='title'><a href=/self>Title</a></h1><p>Text</article>", "Title\nText"),
+        ("<article><p>Text<table><tr class='header'><th>Head<tr><td>Cell</table></article>", "Text\nHead\nCell"),
         ("<nav>only furniture</nav>", ""),
         ("<p>cut<a href='short", "cut"),
         ("&#" + "9" * 5000 + ";", "�"),
