@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.skew import look_up
 from tallyhouse.session import materialize
 from tallyhouse.sources import Database, TableSource, open_data
-from tallyhouse.sources.database import stand_in_database
+from tallyhouse.sources.database_file import shared_stand_in
 
 LOOKUP_TABLES = ("candidates", "parties", "constituencies")
 
@@ -58,7 +58,8 @@ def query_lookup(database: Database) -> DataFrame:
         FROM {database.qualified("candidates")} nominee
         JOIN {database.qualified("parties")} party ON {same_party}
         JOIN {database.qualified("constituencies")} seat ON {same_seat}
-        """
+        """,
+        sliced="candidates",
     )
     return named_candidates(answer)
 
@@ -78,10 +79,10 @@ def candidate_dimension_from_database(
 ) -> DataFrame:
     """The candidate lookup as a database answers it, after the three tables are copied into that database.
 
-    ``url`` is a JDBC address; rows that are there already are not copied again. Without one, a stand-in is used that
-    only a local session can see. To read from a database without copying anything, give it to ``read_lookup``.
+    ``url`` is a JDBC address; rows that are there already are not copied again. Without one, a stand-in is made in
+    the shared folder. To read from a database without copying anything, give it to ``read_lookup``.
     """
     source = open_data(spark, data_dir)
-    with stand_in_database(spark) if url is None else nullcontext(Database(spark, url, user, password)) as database:
+    with shared_stand_in(spark) if url is None else nullcontext(Database(spark, url, user, password)) as database:
         database.copy_from(source, LOOKUP_TABLES)
         return materialize(query_lookup(database).drop("party_id", "constituency_id"))

@@ -2,6 +2,8 @@
 
 import json
 import os
+import subprocess
+import sys
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
@@ -123,6 +125,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def count_elsewhere(url: str, table: str) -> int:
+    """The number of rows that another process finds in a table of the database file at ``url``."""
+    count = f"sqlite3.connect({url + '?mode=ro'!r}, uri=True).execute('SELECT COUNT(*) FROM {table}').fetchone()"
+    return int(subprocess.check_output([sys.executable, "-c", f"import sqlite3; print(*{count})"], timeout=60))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in DATASETS:
